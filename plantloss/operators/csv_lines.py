@@ -20,7 +20,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     wanted = f"array({', '.join(map(repr, CSV_HEADERS.values()))})"
     return (
         lines.where("line_no = 1")
-        .withColumn("header", F.regexp_replace("line_text", "^﻿", ""))
+        .withColumn("header", F.regexp_replace("line_text", "^\ufeff", ""))
         .withColumn("names", split_fields("header"))
         .selectExpr(
             "file_name",

@@ -16,6 +16,9 @@ class ProductionStore:
         schema = schema_of(production_id=BIGINT, **feed.PROVENANCE, **RUN_TYPES)
         self.table = KeyedTable(spark, location, schema, ["production_id"])
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def load(self, runs: DataFrame) -> None:
         """Start over from a closed production table."""
         self.table.replace(feed.without_message(runs))

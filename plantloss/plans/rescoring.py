@@ -36,6 +36,9 @@ class ScoreStore:
         self.spark, self.settings = spark, settings
         self.table = KeyedTable(spark, location, _SCHEMA, ["production_id"])
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def load(self, runs: DataFrame) -> None:
         """Start over by scoring a closed production table."""
         with scratch.scope(self.spark):

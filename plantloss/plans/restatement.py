@@ -37,6 +37,9 @@ class MonthlyLedger:
         self.spark, self.location, self.rates = spark, str(location), rates
         self.index = KeyedTable(spark, files.join(location, "index"), _INDEX, ["period"])
 
+    def exists(self) -> bool:
+        return self.index.exists()
+
     def load(self, runs: DataFrame) -> None:
         """Start over from a closed production table."""
         self.index.replace(self._store(self._as_entries(feed.without_message(runs).withColumn(VOID, F.lit(False)))))

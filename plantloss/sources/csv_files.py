@@ -38,8 +38,9 @@ def write_csv(table: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. A wrong header or an unreadable value fails the job."""
-    options = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(str(folder))
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # Left unset, this option is the NUL character, which the parser then drops from quoted text.
+    return reader.option("charToEscapeQuoteEscaping", '"').csv(str(folder))
 
 
 def write_production(runs: DataFrame, folder: str) -> None:

@@ -41,6 +41,9 @@ class KeyedTable:
         self._compact_after = compact_after
         self._stored_schema = StructType([*schema, StructField(VOID, BOOLEAN)])
 
+    def exists(self) -> bool:
+        return bool(self._commits())
+
     def next_version(self) -> int:
         """The version after the latest complete one; 0 for a table that does not exist yet."""
         commits = self._commits()

@@ -145,14 +145,11 @@ class RejectionAlerts(LiveTable):
             .where(F.col("runs") >= min_runs)
         )
 
-    def has_limits(self) -> bool:
-        return self.limits.next_version() > 0
-
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(self._folder("alerts"))
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
-        if not self.has_limits():
+        if not self.limits.exists():
             raise RuntimeError("learn_limits must run before the first start")
         alerts = (
             arriving.where(f"NOT {VOID}")
