@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.distributed.ordering import running_totals
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import row_count, total
 from plantloss.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def exact_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     bracket = f"percentile_approx(value, array({0.5 - _BRACKET}D, {0.5 + _BRACKET}D), {_SKETCH_ACCURACY}) AS bracket"
     brackets = materialize(values.groupBy(*keys).agg(F.expr(bracket)), "median_brackets")
     counts = (
-        values.join(brackets, keys)
+        look_up(values, brackets, keys)
         .groupBy(*keys, F.expr("least(greatest(value, bracket[0]), bracket[1]) AS value"))
         .agg(row_count("copies"))
     )
@@ -53,7 +54,7 @@ def exact_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     lower = "min(value) FILTER (WHERE 2 * (through - before) >= value_count)"
     upper = "min(value) FILTER (WHERE 2 * (through - before) > value_count)"
     return (
-        ranked.join(materialize(extents, "median_extents"), keys)
+        look_up(ranked, materialize(extents, "median_extents"), keys)
         .groupBy(*keys, "value_count")
         .agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
     )

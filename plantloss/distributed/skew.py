@@ -34,13 +34,22 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX
     if large_keys.isEmpty():
         return SplitGroups(rows, None)
     large_keys = materialize(large_keys, "large_groups")
-    return SplitGroups(
-        ordinary=rows.join(large_keys, list(keys), "left_anti").select(*rows.columns),
-        large=rows.join(large_keys, list(keys), "left_semi").select(*rows.columns),
-    )
+    return SplitGroups(*(look_up(rows, large_keys, keys, how) for how in ("left_anti", "left_semi")))
 
 
-def group_or_alone(keys: Sequence[str]) -> list[Column | str]:
-    """Partitioning columns that keep each group of runs together and scatter the runs with a null key."""
+def look_up(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a stored table with one row per key. Null matches null.
+
+    Spark broadcasts the stored table if its files are small enough, and otherwise splits the hot
+    partitions of a shuffled join. It would skip that split to keep the rows partitioned by key for
+    a later step, but a null-safe join leaves no such partitioning to keep.
+    """
+    aliases = {key: f"_stored_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(stored.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def null_key_salt(keys: Sequence[str]) -> Column:
+    """A partitioning column to go with ``keys`` that keeps groups together but scatters runs with a null key."""
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    return [*keys, F.expr(f"IF({keyless}, production_id, NULL)")]
+    return F.expr(f"IF({keyless}, production_id, NULL)")

@@ -35,21 +35,3 @@ def merged_mean(name: str, of: str | None = None) -> Column:
     """The per-row mean of a column that was pre-aggregated with ``mean_parts``."""
     column = of or name
     return F.expr(f"try_divide(sum({column}_sum), sum({column}_count)) AS {name}")
-
-
-def paired_moments(name: str, x: str, y: str) -> Column:
-    """Count, means and sums of squares over the rows where both ``x`` and ``y`` are known.
-
-    ``sxx`` and ``syy`` are null for a constant column. That is decided on the values themselves,
-    because merging partial moments can leave a variance that is tiny instead of zero.
-    """
-    both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
-    return F.expr(f"""
-        named_struct(
-            'n', regr_count({y}, {x}),
-            'mean_x', regr_avgx({y}, {x}),
-            'mean_y', regr_avgy({y}, {x}),
-            'sxy', regr_sxy({y}, {x}),
-            'sxx', CASE WHEN min({x}) {both} < max({x}) {both} THEN regr_sxx({y}, {x}) END,
-            'syy', CASE WHEN min({y}) {both} < max({y}) {both} THEN regr_syy({y}, {x}) END
-        ) AS {name}""")

@@ -12,6 +12,9 @@ from pyspark.sql.types import DataType
 
 from plantloss.schemas import BIGINT, DATE, DOUBLE, STRING
 
+# The spellings of a missing value, as a SQL list.
+MISSING = "('', 'NaN')"
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
@@ -34,6 +37,11 @@ def split_fields(line: str) -> Column:
         END""")
 
 
+def parse_text(text: str) -> Column:
+    """Text exactly as written, unless it stands for a missing value."""
+    return F.expr(f"IF({text} IN {MISSING}, NULL, {text})")
+
+
 def parse_date(text: str) -> Column:
     """A real day written as ``yyyy-MM-dd``."""
     return F.expr(f"CASE WHEN {text} RLIKE r'{_DAY}' THEN try_cast({text} AS date) END")
@@ -68,7 +76,7 @@ def parse_bigint(text: str) -> Column:
 
 def parse_as(text: str, data_type: DataType) -> Column:
     """Read a text column as one of the types that a run has."""
-    return {DATE: parse_date, DOUBLE: parse_double, BIGINT: parse_bigint, STRING: F.expr}[data_type](text)
+    return {DATE: parse_date, DOUBLE: parse_double, BIGINT: parse_bigint, STRING: parse_text}[data_type](text)
 
 
 def _significant_digits(number: str) -> str:

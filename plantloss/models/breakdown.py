@@ -38,13 +38,13 @@ def backtest(runs: DataFrame, machines: DataFrame, test_days: int = 90) -> DataF
     them, so the model is fitted on weighted machine days instead of on runs.
     """
     is_test = is_held_out(runs, test_days)
-    days = materialize(machine_days(runs), "machine_days")
-    base_rate = days.where(~is_test).agg(F.expr("sum(breakdowns) / sum(runs)")).first()[0]
-    tested = runs.where(is_test & F.isnotnull("machine_id")).withColumn("is_breakdown", F.expr(IS_BREAKDOWN))
+    labelled = runs.where("machine_id IS NOT NULL").withColumn("is_breakdown", F.expr(IS_BREAKDOWN))
+    base_rate = labelled.where(~is_test).agg(F.expr("avg(int(is_breakdown))")).first()[0]
+    tested = labelled.where(is_test)
     if base_rate in (None, 0, 1):
         scored = tested.withColumn("risk", F.lit(base_rate).cast("double"))
     else:
-        features = materialize(_features(days, machines, base_rate), "breakdown_features")
+        features = materialize(_features(machine_days(runs), machines, base_rate), "breakdown_features")
         risks = features.where(is_test).select("machine_id", "run_date", _fit(features.where(~is_test)).alias("risk"))
         scored = tested.join(risks, ["machine_id", "run_date"])
     return scored.select("production_id", "machine_id", "is_breakdown", "risk")

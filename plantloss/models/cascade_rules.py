@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.config import DEFAULT_RULES, CascadeRule
-from plantloss.functions.aggregates import paired_moments, total
+from plantloss.functions.aggregates import mean, total
+from plantloss.operators.moments import paired_moments
 from plantloss.schemas import PAIR
 
 # Loss measures in the order in which they arise during a run. A cause comes before its effect.
@@ -54,19 +55,18 @@ class _Slope(NamedTuple):
 
 def fit_coefficients(runs: DataFrame, rules: Sequence[CascadeRule] = DEFAULT_RULES) -> DataFrame:
     """For each rule, the least-squares line of its effect on its cause, beside the assumed coefficient."""
-    moments = runs.agg(*[paired_moments(f"rule_{index}", rule.cause, rule.effect) for index, rule in enumerate(rules)])
-    rows = [f"'{rule.cause}', '{rule.effect}', {rule.coefficient}D, rule_{index}" for index, rule in enumerate(rules)]
+    assumed = ", ".join(f"{rule.coefficient}D" for rule in rules)
     return (
-        moments.selectExpr(f"stack({len(rules)}, {', '.join(rows)}) AS (cause, effect, assumed, m)")
-        .withColumn("coefficient", F.expr("IF(m.n < 3, NULL, try_divide(m.sxy, m.sxx))"))
+        paired_moments(runs, [(rule.cause, rule.effect) for rule in rules])
+        .withColumn("coefficient", F.expr("IF(n < 3, NULL, try_divide(covariance, variance_x))"))
         .selectExpr(
-            "cause",
-            "effect",
-            "assumed",
-            "m.n AS run_count",
+            "x AS cause",
+            "y AS effect",
+            f"array({assumed})[position] AS assumed",
+            "n AS run_count",
             "coefficient",
-            "m.mean_y - coefficient * m.mean_x AS intercept",
-            "try_divide(coefficient * m.sxy, m.syy) AS r_squared",
+            "mean_y - coefficient * mean_x AS intercept",
+            "try_divide(coefficient * covariance, variance_y) AS r_squared",
         )
     )
 
@@ -115,19 +115,20 @@ def supported_rules(findings: DataFrame) -> tuple[CascadeRule, ...]:
 
 
 def _scatter_of_halves(runs: DataFrame, measures: Sequence[str]) -> list[_Scatter]:
-    """One pass over the runs, which leaves one small matrix for each half of the pairs."""
+    """One small matrix for each half of the pairs.
+
+    The scatter within pairs is that of all runs less that of the pairs' means, so only a pair's
+    means are shuffled, not its matrix.
+    """
     cells = {f"cell_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(measures)), 2)}
-    within_pair = [
-        F.expr(f"sum({measures[i]} * {measures[j]}) - sum({measures[i]}) * sum({measures[j]}) / count(*) AS {name}")
-        for name, (i, j) in cells.items()
-    ]
+    complete = runs.selectExpr(*PAIR, *[f"double({measure}) AS {measure}" for measure in measures]).dropna()
+    pair_means = complete.groupBy(*PAIR).agg(*map(mean, measures), F.expr("-count(*) AS weight"))
+    products = [total(name, f"weight * {measures[i]} * {measures[j]}") for name, (i, j) in cells.items()]
     sums = (
-        runs.selectExpr(*PAIR, *[f"double({measure}) AS {measure}" for measure in measures])
-        .dropna()
-        .groupBy(*PAIR)
-        .agg(F.expr("count(*) - 1 AS freedom"), *within_pair)
+        complete.withColumn("weight", F.lit(1))
+        .unionByName(pair_means)
         .groupBy(F.expr("pmod(xxhash64(machine_id, product_id), 2) AS half"))
-        .agg(total("freedom"), *map(total, cells))
+        .agg(total("freedom", "IF(weight > 0, 1, -1)"), *products)
     )
     halves = [_Scatter(np.zeros((len(measures), len(measures))), 0) for _ in range(2)]
     for row in sums.collect():

@@ -17,6 +17,7 @@ MAX_BROADCAST_MEMBERS = 1_000_000
 
 _MAX_ITERATIONS = 1_000
 _MEMBER = ["factor", "member_id"]
+_COUPLE = "factor, member_id, other_factor, other_id"
 _STATE = ["run_count", "target_sum", "effect", "residual", "direction", "response"]
 
 
@@ -48,12 +49,11 @@ def fit_effects(
     rows = rows.where(f"{target} IS NOT NULL")
     overall_mean, spread = rows.agg(F.avg(target), F.stddev_pop(target)).first()
     together = materialize(_count_together(rows, target, list(factors.values())), "members_together")
-    links = together.where("a.factor != b.factor").selectExpr(
-        "inline(array(struct(a AS source, b AS target), struct(b AS source, a AS target)))", "run_count AS shared"
+    links = together.where("factor != other_factor").selectExpr(
+        f"stack(2, {_COUPLE}, other_factor, other_id, factor, member_id) AS ({_COUPLE})", "run_count AS shared"
     )
-    links = links.select("source.*", "target", "shared")
-    state = together.where("a.factor = b.factor").selectExpr(
-        "a.*",
+    state = together.where("factor = other_factor").selectExpr(
+        *_MEMBER,
         "run_count",
         "target_sum",
         "0D AS effect",
@@ -79,15 +79,15 @@ def leakage_root_causes(priced: DataFrame, shrinkage: float = 25.0, tolerance: f
 
 
 def _count_together(rows: DataFrame, target: str, columns: list[str]) -> DataFrame:
-    """Row counts and target sums for members ``a`` and ``b`` of two factors, and for each member with itself."""
-    members = [f"struct({index} AS factor, {column} AS member_id)" for index, column in enumerate(columns)]
-    couples = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations_with_replacement(members, 2))
+    """Row counts and target sums for members of two factors that occur together, and for each member with itself."""
+    members = [f"{index}, {column}" for index, column in enumerate(columns)]
+    couples = [", ".join(couple) for couple in combinations_with_replacement(members, 2)]
     return (
         rows.groupBy(*columns)
         .agg(row_count("run_count"), total("target_sum", target))
-        .selectExpr(f"inline(array({couples}))", "run_count", "target_sum")
-        .where("a.member_id IS NOT NULL AND b.member_id IS NOT NULL")
-        .groupBy("a", "b")
+        .selectExpr(f"stack({len(couples)}, {', '.join(couples)}) AS ({_COUPLE})", "run_count", "target_sum")
+        .dropna(subset=["member_id", "other_id"])
+        .groupBy(*_MEMBER, "other_factor", "other_id")
         .agg(total("run_count"), total("target_sum"))
     )
 
@@ -101,11 +101,13 @@ def _solve(state: DataFrame, links: DataFrame, shrinkage: float, max_miss: float
     step = energy = None
     for _ in range(_MAX_ITERATIONS):
         misses = state.selectExpr(*_MEMBER, f"{miss} AS miss")
-        neighbours = links.join(F.broadcast(misses) if can_broadcast else misses, _MEMBER)
+        from_others = links.join(F.broadcast(misses) if can_broadcast else misses, _MEMBER).selectExpr(
+            "other_factor AS factor", "other_id AS member_id", "shared * miss AS pull"
+        )
         progress = Observation()
         state = checkpoint(
             state.selectExpr("*", "residual AS pull")
-            .unionByName(neighbours.selectExpr("target.*", "shared * miss AS pull"), allowMissingColumns=True)
+            .unionByName(from_others, allowMissingColumns=True)
             .groupBy(*_MEMBER)
             .agg(*map(total, [*_STATE, "pull"]))
             .observe(

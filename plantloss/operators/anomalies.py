@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantloss.distributed.quantiles import exact_medians, exact_quantile
-from plantloss.distributed.skew import MAX_GROUP_ROWS, group_or_alone, split_large_groups
+from plantloss.distributed.skew import MAX_GROUP_ROWS, look_up, null_key_salt, split_large_groups
 from plantloss.functions.aggregates import row_count, total
 from plantloss.sources.scratch import checkpoint, materialize
 
@@ -26,6 +26,9 @@ _FEATURES = {
     "rejection": "rejection_rate",
 }
 
+# What a control limit is made of. Measuring from the lowest value keeps the variance accurate.
+_MOMENTS = {"kept": "runs", "sum": "runs * (hours - lowest)", "squares": "runs * (hours - lowest) * (hours - lowest)"}
+
 
 def downtime_outliers(runs: DataFrame, quantile: float = 0.98) -> DataFrame:
     """Every run, flagged if its downtime lies above the given quantile of all downtime."""
@@ -86,31 +89,35 @@ def control_limits(runs: DataFrame, sigmas: float = 3.0, max_machine_values: int
 
 def _with_norms_by_window(features: DataFrame) -> DataFrame:
     """Count, median and MAD of products that fit in a task: one shuffle and no join."""
-    product = Window.partitionBy("product_id", "_alone")
+    product = Window.partitionBy("product_id", "_salt")
     centres = {
         f"{name}_{statistic}": F.expr(f"{statistic}({name})").over(product)
         for name in _FEATURES
         for statistic in ("count", "median")
     }
     spreads = {f"{name}_mad": F.expr(f"median(abs({name} - {name}_median))").over(product) for name in _FEATURES}
-    _, alone = group_or_alone(["product_id"])
-    return features.withColumn("_alone", alone).withColumns(centres).withColumns(spreads).drop("_alone")
+    salted = features.withColumn("_salt", null_key_salt(["product_id"]))
+    return salted.withColumns(centres).withColumns(spreads).drop("_salt")
 
 
 def _with_norms_by_selection(features: DataFrame) -> DataFrame:
     """The same for products whose values must stay spread over the cluster."""
-    keys = ["product_id", "feature"]
+
+    def medians(rows: DataFrame, value: str, **statistics: str) -> DataFrame:
+        formulas = ", ".join(value.format(name=name) for name in _FEATURES)
+        values = rows.selectExpr("product_id", f"posexplode(array({formulas})) AS (feature, value)").dropna()
+        columns = [
+            F.expr(f"max({statistic}) FILTER (WHERE feature = {index}) AS {name}_{suffix}")
+            for index, name in enumerate(_FEATURES)
+            for suffix, statistic in statistics.items()
+        ]
+        return exact_medians(values, ["product_id", "feature"]).groupBy("product_id").agg(*columns)
+
     features = materialize(features, "large_products")
-    values = features.unpivot("product_id", list(_FEATURES), "feature", "value").where("value IS NOT NULL")
-    medians = materialize(exact_medians(values, keys), "medians")
-    distances = values.join(medians, keys).selectExpr(*keys, "abs(value - median) AS value")
-    norms = (
-        medians.join(exact_medians(distances, keys).selectExpr(*keys, "median AS mad"), keys)
-        .groupBy("product_id")
-        .pivot("feature", list(_FEATURES))
-        .agg(F.expr("first(value_count) AS count"), F.expr("first(median) AS median"), F.expr("first(mad) AS mad"))
-    )
-    return features.join(materialize(norms, "norms"), "product_id", "left")
+    centres = materialize(medians(features, "{name}", count="value_count", median="median"), "centres")
+    spreads = medians(look_up(features, centres, ["product_id"]), "abs({name} - {name}_median)", mad="median")
+    norms = materialize(centres.join(spreads, "product_id"), "norms")
+    return look_up(features, norms, ["product_id"], "left")
 
 
 def _limit(sigmas: float) -> dict[str, str]:
@@ -122,9 +129,6 @@ def _limit(sigmas: float) -> dict[str, str]:
     }
 
 
-_MOMENTS = {"kept": "runs", "sum": "runs * (hours - lowest)", "squares": "runs * (hours - lowest) * (hours - lowest)"}
-
-
 def _clip_by_walking(histogram: DataFrame, sigmas: float) -> DataFrame:
     """All passes at once, for machines whose distinct values fit in a task.
 
@@ -169,7 +173,7 @@ def _clip_by_passes(histogram: DataFrame, sigmas: float) -> DataFrame:
     settled = []
     while not settled or not unsettled.isEmpty():
         limits = (
-            histogram.join(unsettled, "machine_id")
+            look_up(histogram, unsettled, ["machine_id"])
             .where(f"hours - upper_limit <= {NOISE}D")
             .groupBy("machine_id", "all_runs", "lowest")
             .agg(F.expr("max(hours) AS highest"), *[total(name, term) for name, term in _MOMENTS.items()])

@@ -18,6 +18,9 @@ _STORED_COSTS = [
     "transportation_cost",
 ]
 
+# Different runs hardly ever agree in all of these.
+_TELLING_COLUMNS = ["run_date", "machine_id", "product_id", "material_cost", "energy_cost", "total_production_cost"]
+
 
 def missing_value_profile(runs: DataFrame) -> DataFrame:
     """The number and share of nulls in each run column."""
@@ -56,18 +59,18 @@ def inconsistent_runs(runs: DataFrame, machines: DataFrame, tolerance: float = 0
 def double_bookings(priced: DataFrame) -> DataFrame:
     """Every booking of a run after its first, with the leakage that it overstates.
 
-    A hash of the run columns picks out the few candidates, and only those are compared in full.
+    A hash of a few telling columns picks out the candidates, and only those are compared in full.
     """
-    bookings = priced.select(
-        "production_id", "total_leakage", F.expr(f"struct({', '.join(RUN_COLUMNS)}) AS run")
-    ).withColumn("fingerprint", F.xxhash64("run"))
-    repeated = bookings.groupBy("fingerprint").count().where("count > 1").drop("count")
-    candidates = materialize(bookings.join(materialize(repeated, "repeated"), "fingerprint", "left_semi"), "candidates")
-    originals = candidates.groupBy("fingerprint", "run").agg(
-        F.expr("min(production_id) AS first_production_id"), row_count("bookings")
+    bookings = priced.withColumn("fingerprint", F.xxhash64(*_TELLING_COLUMNS))
+    repeated = materialize(bookings.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated")
+    # Inside a struct, null equals null.
+    candidates = bookings.join(repeated, "fingerprint", "left_semi").selectExpr(
+        "production_id", "total_leakage", f"struct({', '.join(RUN_COLUMNS)}) AS run"
     )
+    candidates = materialize(candidates, "candidates")
+    originals = candidates.groupBy("run").agg(F.expr("min(production_id) AS first_production_id"), row_count("bookings"))
     return (
-        candidates.join(materialize(originals, "originals"), ["fingerprint", "run"])
+        candidates.join(materialize(originals.where("bookings > 1"), "originals"), "run")
         .where("production_id > first_production_id")
         .selectExpr("production_id", "first_production_id", "bookings", "total_leakage AS overstated_leakage")
     )

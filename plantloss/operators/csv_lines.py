@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from plantloss.distributed.ordering import running_totals
 from plantloss.functions.aggregates import row_count
-from plantloss.functions.csv_text import parse_as, split_fields
+from plantloss.functions.csv_text import MISSING, parse_as, split_fields
 from plantloss.schemas import CSV_HEADERS, RUN_COLUMNS, RUN_TYPES
 from plantloss.sources.scratch import materialize
 
-# Lines are numbered in blocks of this many, so that a huge file is shared among tasks.
-LINES_PER_BLOCK = 50_000
+# Files are handled in blocks of this many lines, so that a huge one is shared among tasks.
+LINES_PER_BLOCK = 20_000
+_BLOCK = ["file_name", "block"]
+
+VERDICT_COLUMNS = ["file_name", "line_no", "reason", "bad_column", "line_text"]
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -33,49 +36,48 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse(lines: DataFrame) -> DataFrame:
+def parse(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Every non-empty line after its file's header, with typed run columns or the ``reason`` to reject it.
 
     The reason is ``bad_header``, ``bad_shape`` (broken quoting or field count) or ``bad_value``, the
     first that applies. ``bad_column`` names the first unreadable value. Only rejected lines keep their text.
+
+    One shuffle into blocks serves three ends: it evens out the parsing, brings each block its file's
+    layout, and lets ``place_in_block`` count the block's accepted lines.
     """
-    layouts = materialize(file_layouts(lines), "file_layouts")
+    body = lines.where("line_no > 1").withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))
+    layouts = materialize(body.select(*_BLOCK).distinct().join(file_layouts(lines), "file_name"), "block_layouts")
     texts = [f"get(fields, positions[{index}]) AS {name}_text" for index, name in enumerate(RUN_COLUMNS)]
-    values = {
-        name: F.when(F.expr(f"{name}_text NOT IN ('', 'NaN')"), parse_as(f"{name}_text", kind))
-        for name, kind in RUN_TYPES.items()
-    }
-    unreadable = " ".join(f"WHEN {name} IS NULL AND {name}_text NOT IN ('', 'NaN') THEN '{name}'" for name in values)
+    unreadable = [f"WHEN {name} IS NULL AND {name}_text NOT IN {MISSING} THEN '{name}'" for name in RUN_COLUMNS]
     malformed = "CASE WHEN width IS NULL THEN 'bad_header' WHEN NOT size(fields) <=> width THEN 'bad_shape' END"
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        lines.where("line_no > 1 AND line_text != ''")
-        .join(layouts, "file_name", "left")
+        body.where("line_text != ''")
+        .repartition(*_BLOCK)
+        .join(layouts, _BLOCK, "left")
         .withColumn("fields", split_fields("line_text"))
-        .selectExpr("file_name", "line_no", "line_text", f"{malformed} AS malformed", *texts)
-        .withColumns(values)
-        .withColumn("bad_column", F.expr(f"CASE WHEN malformed IS NOT NULL THEN NULL {unreadable} END"))
+        .selectExpr(*_BLOCK, "line_no", "line_text", f"{malformed} AS malformed", *texts)
+        .withColumns({name: parse_as(f"{name}_text", kind) for name, kind in RUN_TYPES.items()})
+        .withColumn("bad_column", F.expr(f"CASE WHEN malformed IS NOT NULL THEN NULL {' '.join(unreadable)} END"))
         .withColumn("reason", F.expr("IF(bad_column IS NULL, malformed, 'bad_value')"))
         .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-        .selectExpr("file_name", "line_no", "reason", "bad_column", "line_text", *RUN_COLUMNS)
+        .selectExpr("block", *VERDICT_COLUMNS, *RUN_COLUMNS)
+        .withColumn("place_in_block", F.expr("count_if(reason IS NULL)").over(so_far))
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot become runs, unchanged and with the reason."""
-    return parsed.where("reason IS NOT NULL").drop(*RUN_COLUMNS)
+    return parsed.where("reason IS NOT NULL").select(*VERDICT_COLUMNS)
 
 
-def accepted_runs(parsed: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def accepted_runs(parsed: DataFrame) -> DataFrame:
     """The other lines as runs, with ``production_id`` counting from 0 by file name and then line number.
 
     This reads ``parsed`` twice, so store it first.
     """
-    block = ["file_name", "block"]
-    accepted = parsed.where("reason IS NULL").withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))
-    blocks = running_totals(accepted.groupBy(*block).agg(row_count("runs")), block, runs_so_far="runs").rows
-    place_in_block = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
-    return (
-        accepted.join(materialize(blocks, "line_blocks"), block)
-        .withColumn("production_id", F.expr("runs_so_far - runs - 1") + place_in_block)
-        .selectExpr("production_id", "file_name", "line_no", *RUN_COLUMNS)
+    accepted = parsed.where("reason IS NULL")
+    blocks = running_totals(accepted.groupBy(*_BLOCK).agg(row_count("runs")), _BLOCK, runs_so_far="runs").rows
+    return accepted.join(materialize(blocks, "line_blocks"), _BLOCK).selectExpr(
+        "runs_so_far - runs + place_in_block - 1 AS production_id", "file_name", "line_no", *RUN_COLUMNS
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantloss.distributed.ordering import RANK_DECIMALS, largest_first, running_totals
-from plantloss.functions.aggregates import mean, mean_parts, merged_mean, paired_moments, row_count, total
+from plantloss.functions.aggregates import mean, mean_parts, merged_mean, row_count, total
+from plantloss.operators.moments import paired_moments
 from plantloss.schemas import PAIR
 from plantloss.sources.scratch import checkpoint
 
@@ -20,10 +21,8 @@ _FIGURE_DECIMALS = 12
 
 def loss_correlations(priced: DataFrame) -> DataFrame:
     """Pearson's r of downtime with leakage and of overtime with rejection; null if a value never varies."""
-    moments = priced.agg(*[paired_moments(f"{x}_{y}", x, y) for x, y in _CORRELATED])
-    rows = ", ".join(f"'{x}', '{y}', {x}_{y}" for x, y in _CORRELATED)
-    return moments.selectExpr(f"stack({len(_CORRELATED)}, {rows}) AS (x, y, m)").selectExpr(
-        "x", "y", "m.n AS run_count", "try_divide(m.sxy, sqrt(m.sxx * m.syy)) AS r"
+    return paired_moments(priced, _CORRELATED).selectExpr(
+        "x", "y", "n AS run_count", "try_divide(covariance, sqrt(variance_x * variance_y)) AS r"
     )
 
 

@@ -6,6 +6,10 @@ and arrival order play no part.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,20 @@ def without_message(runs: DataFrame) -> DataFrame:
     return runs.withColumns({name: F.lit(None).cast(kind) for name, kind in PROVENANCE.items()})
 
 
+def without_redeliveries(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however late it is delivered again.
+
+    Spark's streaming deduplication shuffles every copy to one task, so tasks thin out their own copies first.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+
+
 def latest_messages(messages: DataFrame) -> DataFrame:
     """Each run's winning message, from a table or a stream. Tasks drop their own losers before the shuffle."""
     content = ", ".join(column for column in messages.columns if column != "production_id")

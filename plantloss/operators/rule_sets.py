@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.config import CascadeModel, CascadeRule
-from plantloss.functions.aggregates import row_count, total
+from plantloss.functions.aggregates import row_count, total, total_or_null
 from plantloss.functions.cascade import indirect_loss
 from plantloss.schemas import MEASURES
 from plantloss.sources.scratch import new_location
@@ -77,10 +77,11 @@ def follow_chains(
     """
 
     def evaluate(sets: Sequence[_RuleSet]) -> DataFrame:
-        valued = runs.where("machine_id IS NOT NULL")
+        used = {measure for each in sets for rule in each.model.rules for measure in (rule.cause, rule.effect)}
+        valued = _merge_like_runs(runs, sorted(used))
         for hop in range(max_hops):
             worths = [worth for index, each in enumerate(sets) for worth in _worths(each.model, index, hop > 0)]
-            valued = valued.selectExpr("machine_id", *MEASURES, *worths)
+            valued = valued.selectExpr("machine_id", *sorted(used), *worths)
         losses = {}
         for index, each in enumerate(sets):
             chains = [f"{rule.cause} * {_passed_on(rule, index)}" for rule in each.model.rules]
@@ -95,6 +96,21 @@ def follow_chains(
     return _for_all_sets(rules, prices, evaluate)
 
 
+def _merge_like_runs(runs: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add up each machine's runs that agree on which measures are unknown and which are above 0.
+
+    The sum shows the same effects as each of its runs and losses are linear in the causes, so it
+    has the same loss as they have together, at a fraction of the work.
+    """
+    digits = [f"coalesce(int({measure} > 0), 2) * {3**place}L" for place, measure in enumerate(measures)]
+    return (
+        runs.where("machine_id IS NOT NULL")
+        .withColumn("pattern", F.expr(" + ".join(["0L", *digits])))
+        .groupBy("machine_id", "pattern")
+        .agg(row_count("runs"), *map(total_or_null, measures))
+    )
+
+
 def _passed_on(rule: CascadeRule, set_index: int) -> str:
     return f"{rule.coefficient}D * worth_{set_index}_{rule.effect}"
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import row_count, total
 from plantloss.functions.calendar import month_label, month_start
 from plantloss.schemas import PAIR, PROBLEM
@@ -58,6 +59,8 @@ def distinct_problems(runs: DataFrame, precision: int = 14) -> DataFrame:
     return (
         runs.groupBy(month_start())
         .agg(row_count("run_count"), *sketches)
+        # One empty summary, so that a table without runs still has its overall row.
+        .unionByName(runs.limit(0).agg(row_count("run_count")), allowMissingColumns=True)
         .withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
         .where("period IS NOT NULL")
         .groupBy("period")
@@ -96,7 +99,7 @@ def scatter_sample(priced: DataFrame, per_shift: int = 500, seed: int = 0) -> Da
     sizes = materialize(eligible.groupBy("shift").agg(row_count("size")), "shift_sizes")
     drawing_order = Window.partitionBy("shift").orderBy("draw", "production_id")
     return (
-        eligible.join(sizes, "shift")
+        look_up(eligible, sizes, ["shift"])
         .withColumn("draw", F.expr(f"xxhash64({seed}L, production_id) / pow(2, 64) + 0.5"))
         .where(f"draw * size <= {2 * per_shift + 100}")
         .withColumn("drawn_as", F.row_number().over(drawing_order))

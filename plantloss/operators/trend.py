@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantloss.config import Scoring
-from plantloss.distributed.skew import MAX_GROUP_ROWS, group_or_alone, split_large_groups
+from plantloss.distributed.skew import MAX_GROUP_ROWS, look_up, null_key_salt, split_large_groups
 from plantloss.functions.aggregates import row_count, total
 from plantloss.functions.priority import trend_score
 from plantloss.operators import trend_sums
@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(trend_sums)
 HISTORY_INPUTS = ["production_id", *PAIR, "run_date", "total_leakage"]
 _HISTORY = schema_of(pair_runs=BIGINT, window_runs=BIGINT, trend_slope=DOUBLE)
 _BOOKING_ORDER = [*PAIR, "production_id"]
+_PAIR_DAY = [*PAIR, "run_date"]
 
 
 def with_pair_history(priced: DataFrame, window_days: int, max_pair_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -40,19 +41,17 @@ def with_pair_history(priced: DataFrame, window_days: int, max_pair_rows: int =
     history = _fit(ordinary, window_days, max_pair_rows)
     if large is not None:
         condensed = _condense(large.select(*HISTORY_INPUTS), max_pair_rows)
-        pair_day = F.struct(*PAIR, "run_date").alias("_pair_day")
-        per_day = _fit(condensed, window_days, max_pair_rows).select(pair_day, *_HISTORY.names).distinct()
-        joined = large.select("*", pair_day).join(materialize(per_day, "large_pair_days"), "_pair_day")
-        history = history.unionByName(joined.drop("_pair_day"))
+        per_day = _fit(condensed, window_days, max_pair_rows).select(*_PAIR_DAY, *_HISTORY.names).distinct()
+        history = history.unionByName(look_up(large, materialize(per_day, "large_pair_days"), _PAIR_DAY))
     return history.fillna(0, ["pair_runs", "window_runs"])
 
 
 def pair_trend_scores(priced: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
     """The trend part of the priority score for every pair, as seen from each of its production days."""
-    dated = priced.select(*HISTORY_INPUTS).dropna(subset=[*PAIR, "run_date"])
+    dated = priced.select(*HISTORY_INPUTS).dropna(subset=_PAIR_DAY)
     return (
         with_pair_history(dated, scoring.trend_days)
-        .select(*PAIR, "run_date", "window_runs", trend_score(scoring).alias("trend_score"))
+        .select(*_PAIR_DAY, "window_runs", trend_score(scoring).alias("trend_score"))
         .distinct()
     )
 
@@ -64,8 +63,8 @@ def trailing_trend(priced: DataFrame, window_days: int = 90) -> DataFrame:
     window holds one row per calendar day however busy the pair is.
     """
     days = (
-        priced.dropna(subset=[*PAIR, "run_date", "total_leakage"])
-        .groupBy(*PAIR, "run_date")
+        priced.dropna(subset=[*_PAIR_DAY, "total_leakage"])
+        .groupBy(*_PAIR_DAY)
         .agg(row_count("runs"), total("y", "total_leakage"))
         .withColumn("day", F.unix_date("run_date"))
     )
@@ -82,8 +81,7 @@ def trailing_trend(priced: DataFrame, window_days: int = 90) -> DataFrame:
             "sum_xy": F.expr("sum_xy - x * sum_y"),
         })
         .selectExpr(
-            *PAIR,
-            "run_date",
+            *_PAIR_DAY,
             "n AS window_runs",
             "sum_y / n AS avg_leakage",
             "IF(n < 3, NULL, try_divide(sum_xy - sum_x / n * sum_y, sum_xx - sum_x / n * sum_x)) AS slope_per_day",
@@ -93,7 +91,7 @@ def trailing_trend(priced: DataFrame, window_days: int = 90) -> DataFrame:
 
 def _fit(rows: DataFrame, window_days: int, chunk_rows: int) -> DataFrame:
     return (
-        rows.repartition(*group_or_alone(PAIR))
+        rows.repartition(*PAIR, null_key_salt(PAIR))
         .sortWithinPartitions(*_BOOKING_ORDER)
         .mapInArrow(
             partial(trend_sums.fit, window_days=window_days, chunk_rows=chunk_rows),

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.config import Settings
+from plantloss.functions.aggregates import total
+from plantloss.functions.leakage import CATEGORIES, expected_costs
 from plantloss.operators import actions, cascade, scenarios, summaries
 from plantloss.operators.leakage import with_leakage
 from plantloss.operators.priority import with_priority
@@ -58,9 +60,10 @@ def refresh(runs: DataFrame, cascade_folder: str, output: str, settings: Setting
     spark = runs.sparkSession
     priced = with_leakage(runs, settings.rates)
     groups = [
-        lambda: _priority_tables(priced, settings),
+        lambda: _scored_tables(priced, settings),
         lambda: _cascade_tables(priced, cascade_folder, settings),
-        lambda: _leakage_tables(priced, settings),
+        lambda: _subtotal_tables(priced, settings),
+        lambda: _run_tables(priced, settings),
     ]
     with scratch.scope(spark):
         written = concurrently(spark, lambda group: write_tables(spark, group(), output), groups)
@@ -75,30 +78,42 @@ def refresh(runs: DataFrame, cascade_folder: str, output: str, settings: Setting
     return write_table(sheet, files.join(output, "control_sheet"))
 
 
-def _leakage_tables(priced: DataFrame, settings: Settings) -> _Builders:
+def _run_tables(priced: DataFrame, settings: Settings) -> _Builders:
+    """Tables that each read their own few columns of the runs."""
     return {
-        "top_machines": lambda: summaries.top_machines(priced),
-        "leakage_by_category": lambda: summaries.leakage_by_category(priced),
         "monthly_trends": lambda: summaries.monthly_trends(priced),
-        "expected_vs_actual": lambda: summaries.expected_vs_actual(priced, settings.rates),
         "product_leaderboards": lambda: summaries.product_leaderboards(priced),
-        "leakage_by_shift_and_department": lambda: summaries.leakage_by_shift_and_department(priced),
         "machine_performance": lambda: summaries.machine_performance(priced, settings.rates),
         "downtime_by_reason": lambda: summaries.downtime_by_reason(priced),
         "supplier_waste": lambda: summaries.supplier_waste(priced),
-        "department_energy_kwh": lambda: summaries.department_energy_kwh(priced, settings.rates),
-        "shift_productivity": lambda: summaries.shift_productivity(priced),
-        "priority_matrix": lambda: actions.priority_matrix(priced),
     }
 
 
-def _priority_tables(priced: DataFrame, settings: Settings) -> _Builders:
+def _subtotal_tables(priced: DataFrame, settings: Settings) -> _Builders:
+    """Tables that only add amounts up, so that one pass of subtotals per shift and department serves them all."""
+    spend = ["material_cost", "overtime_cost", "energy_cost", "maintenance_cost"]
+    usage = ["actual_quantity", "production_time_hrs", "overtime_hours", "energy_consumption_kwh"]
+    amounts = ["total_leakage", *CATEGORIES.values(), *expected_costs(settings.rates), *spend, *usage]
+    subtotals = scratch.materialize(priced.groupBy("shift", "department").agg(*map(total, amounts)), "subtotals")
+    return {
+        "leakage_by_category": lambda: summaries.leakage_by_category(subtotals),
+        "expected_vs_actual": lambda: summaries.expected_vs_actual(subtotals, settings.rates),
+        "leakage_by_shift_and_department": lambda: summaries.leakage_by_shift_and_department(subtotals),
+        "department_energy_kwh": lambda: summaries.department_energy_kwh(subtotals, settings.rates),
+        "shift_productivity": lambda: summaries.shift_productivity(subtotals),
+    }
+
+
+def _scored_tables(priced: DataFrame, settings: Settings) -> _Builders:
+    """Tables that share one narrow, stored copy of the scored runs."""
     needed = [*PROBLEM, "total_leakage", "total_production_cost"]
     scored = with_priority(priced, settings.scoring, keep=needed).select(*needed, "priority_score", "priority_level")
     scored = scratch.materialize(scored, "scored_runs")
     return {
         "executive_kpis": lambda: summaries.executive_kpis(scored, settings.recovery),
+        "top_machines": lambda: summaries.top_machines(scored),
         "top_problems": lambda: actions.top_problems(scored, recovery=settings.recovery),
+        "priority_matrix": lambda: actions.priority_matrix(scored),
     }
 
 

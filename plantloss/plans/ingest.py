@@ -43,7 +43,7 @@ def load_lines(lines: DataFrame, output: str) -> Load:
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store only the quarantine, to see what a load would reject without paying for numbering the runs."""
     with scratch.scope(lines.sparkSession):
-        verdicts = csv_lines.parse(lines).drop(*FACT_PRODUCTION.names)
+        verdicts = csv_lines.parse(lines).select(*csv_lines.VERDICT_COLUMNS)
         rejected = csv_lines.rejected_lines(scratch.materialize(verdicts, "verdicts"))
         return write_table(rejected, files.join(output, _QUARANTINE))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.plans import exports, ingest, star_schema
@@ -59,8 +57,8 @@ ENRICHED_FACT_EXPORT_SQL = f"""
 
 
 def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact and three dimensions as SQL tables of a new database, and report how well they join."""
-    return star_schema.load(spark, data_dir, new_location(spark, "star"), database=f"star_{uuid.uuid4().hex}")
+    """Store the fact and three dimensions as SQL tables of a scratch database, and report how well they join."""
+    return star_schema.load(spark, data_dir, new_location(spark, "star"), database="plantloss_scratch")
 
 
 STAR_SCHEMA_LOAD_SQL = " UNION ALL BY NAME ".join([

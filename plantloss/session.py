@@ -18,7 +18,12 @@ _DEFAULTS = {
 
 def get_session(app_name: str = "plantloss") -> SparkSession:
     """Start or join a session, filling in the defaults that the submitter left unset."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     submitted = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
         if not submitted.contains(key):

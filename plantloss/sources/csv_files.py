@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantloss.functions.aggregates import row_count
-from plantloss.schemas import CASCADE_IMPACTS, CSV_HEADERS, FACT_PRODUCTION, conform, schema_of
+from plantloss.schemas import CASCADE_IMPACTS, CSV_HEADERS, FACT_PRODUCTION, SchemaError, conform, schema_of
 from plantloss.sources import files
 from plantloss.sources.outputs import replacing_writer
 from plantloss.sources.scratch import materialize
@@ -64,27 +64,30 @@ def read_cascade(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``file_name``, ``line_no`` from 1 and ``line_text``.
+    """Text files as ``file_name``, ``line_no`` from 1 and ``line_text``. Two files of one name are an error.
 
     Large files are read in splits by many tasks. A line's number is its place in its split plus
     the lines of the file's earlier splits.
     """
-    split = ["file_name", "split_start"]
+    split = ["file_path", "split_start"]
     lines = spark.read.text(str(path)).selectExpr(
-        "_metadata.file_name",
+        "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )
     lines = materialize(lines, "lines")
-    through_split = Window.partitionBy("file_name").orderBy("split_start")
-    shifts = (
+    # Spark reports paths in their URI spelling.
+    plain_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))")
+    through_split = Window.partitionBy("file_path").orderBy("split_start")
+    splits = (
         lines.groupBy(*split)
         .agg(row_count("lines"), F.expr("max(read_order) AS last_read"))
-        .select(*split, (F.sum("lines").over(through_split) - F.col("last_read")).alias("shift"))
+        .withColumns({"file_name": plain_name, "last_line_no": F.sum("lines").over(through_split)})
     )
-    # Spark reports file names in their URI spelling.
-    plain_name = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
-    return lines.join(materialize(shifts, "splits"), split).selectExpr(
-        plain_name, "read_order + shift AS line_no", "line_text"
+    splits = materialize(splits, "splits")
+    if twins := splits.where("split_start = 0").groupBy("file_name").count().where("count > 1").first():
+        raise SchemaError(f"{path} holds {twins['count']} files named {twins.file_name}")
+    return lines.join(splits, split).selectExpr(
+        "file_name", "last_line_no - (last_read - read_order) AS line_no", "line_text"
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from plantloss.functions.aggregates import row_count, total
 from plantloss.operators.anomalies import NOISE
 from plantloss.operators.cascade import LOSSES, with_cascade
-from plantloss.operators.feed import PROVENANCE, latest_messages
+from plantloss.operators.feed import PROVENANCE, latest_messages, without_redeliveries
 from plantloss.operators.leakage import with_leakage
 from plantloss.schemas import BIGINT, DOUBLE, INT, RUN_TYPES, STRING, schema_of
 from plantloss.sources.keyed_table import VOID, KeyedTable
@@ -44,19 +44,16 @@ class MessageLog(LiveTable):
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         needed = ["run_date", "machine_id", "product_id", "total_cascade_loss"]
         is_incomplete = " OR ".join(f"{column} IS NULL" for column in needed)
-        messages = (
-            with_cascade(with_leakage(arriving, self.settings.rates), self.settings.cascade)
-            .selectExpr(
-                "message_id",
-                "production_id",
-                "revision",
-                f"CASE WHEN {VOID} THEN 'void' WHEN {is_incomplete} THEN 'incomplete' ELSE 'ok' END AS status",
-                f"IF({VOID}, NULL, total_leakage) AS total_leakage",
-                f"IF({VOID}, NULL, indirect_loss) AS indirect_loss",
-            )
-            .dropDuplicates(["message_id"])
-            .withColumn("folder", F.expr("explode(IF(status = 'incomplete', array('log', 'review'), array('log')))"))
+        priced = with_cascade(with_leakage(arriving, self.settings.rates), self.settings.cascade).selectExpr(
+            "message_id",
+            "production_id",
+            "revision",
+            f"CASE WHEN {VOID} THEN 'void' WHEN {is_incomplete} THEN 'incomplete' ELSE 'ok' END AS status",
+            f"IF({VOID}, NULL, total_leakage) AS total_leakage",
+            f"IF({VOID}, NULL, indirect_loss) AS indirect_loss",
         )
+        folders = F.expr("explode(IF(status = 'incomplete', array('log', 'review'), array('log')))")
+        messages = without_redeliveries(priced).withColumn("folder", folders)
         return messages.writeStream.format("parquet").partitionBy("folder").option("path", self._folder("messages"))
 
 
@@ -156,6 +153,5 @@ class RejectionAlerts(LiveTable):
             .join(self.limits.read(), "product_id")
             .where(f"rejection_rate - rate_limit > {NOISE}D")
             .select(*self._SCHEMA.names)
-            .dropDuplicates(["message_id"])
         )
-        return alerts.writeStream.format("parquet").option("path", self._folder("alerts"))
+        return without_redeliveries(alerts).writeStream.format("parquet").option("path", self._folder("alerts"))

@@ -133,9 +133,9 @@ def test_dirty_lines_load_as_they_do_line_by_line(spark):
     lines = as_lines({**dirty_files(), "\uffee.csv": [HEADER, line()], "😀.csv": [HEADER, line()]})
     lines.append(("headless.csv", 2, line()))
     table = spark.createDataFrame(lines, "file_name string, line_no bigint, line_text string")
-    parsed = materialize(csv_lines.parse(table), "parsed")
+    parsed = materialize(csv_lines.parse(table, lines_per_block=3), "parsed")
     accepted, rejected = load_line_by_line(lines)
-    assert sorted(csv_lines.accepted_runs(parsed, lines_per_block=3).collect()) == accepted
+    assert sorted(csv_lines.accepted_runs(parsed).collect()) == accepted
     assert sorted(csv_lines.rejected_lines(parsed).collect()) == rejected
     assert {reason for _, _, reason, _, _ in rejected} == {"bad_header", "bad_shape", "bad_value"}
 
@@ -157,6 +157,13 @@ def test_a_folder_loads_in_file_order_however_it_is_split(spark, configure, tmp_
         assert sorted(load.rejected.collect()) == rejected
 
 
+def test_files_of_one_name_are_not_mixed_up(spark, tmp_path):
+    for plant in ("north", "south"):
+        write_files(tmp_path / plant, {"runs.csv": [HEADER, line()]})
+    with pytest.raises(SchemaError, match="2 files named runs.csv"):
+        csv_files.read_lines(spark, f"{tmp_path}/*/runs.csv")
+
+
 def test_an_analysis_refuses_raw_files_with_a_bad_line(spark, tmp_path):
     source = write_files(tmp_path / "raw", {"runs.csv": [HEADER, line(), line(rework_units="two")]})
     with pytest.raises(SchemaError, match="runs.csv, line 3: bad_value rework_units"):

@@ -18,8 +18,9 @@ def test_query_matches_its_sql(spark, request, tables, name):
 
 
 @pytest.mark.parametrize("name", [name for name in CATALOG if name not in [*WITH_SQL, "cascade_rule_discovery"]])
-def test_query_without_sql_is_empty_on_empty_tables(spark, empty, name):
-    assert CATALOG[name](spark, empty).collect() == []
+def test_query_without_sql_finds_nothing_in_empty_tables(spark, empty, name):
+    nothing = [("all", 0, 0, 0)] if name == "approx_distinct_problems" else []
+    assert CATALOG[name](spark, empty).collect() == nothing
 
 
 @pytest.mark.parametrize(
