@@ -31,6 +31,9 @@ PROCESS_ORDER = (
 # A larger run has more of every loss, which must not pass for one loss causing another.
 _RUN_SIZE = ("planned_quantity", "standard_material_usage")
 
+# Only runs that agree in all of these are compared, as each can raise several losses at once.
+_CIRCUMSTANCES = [*PAIR, "supplier_id", "shift"]
+
 _FINDINGS = (
     "cause string, effect string, coefficient double, std_error double, partial_r double,"
     " is_replicated boolean, assumed double"
@@ -38,7 +41,7 @@ _FINDINGS = (
 
 
 class _Scatter(NamedTuple):
-    """Sums of products of deviations from each pair's means, and their degrees of freedom."""
+    """Sums of products of deviations from the means of comparable runs, and their degrees of freedom."""
 
     products: np.ndarray
     freedom: int
@@ -81,8 +84,8 @@ def discover_rules(
     """Test every link from an earlier to a later measure of ``order`` as a possible cascade rule.
 
     Each measure is regressed on the run's size and all earlier measures, comparing only runs of one
-    machine and product. That keeps out links that a shared cause or a step in between explains. The
-    direction of a link comes from ``order``; observed runs alone cannot settle it.
+    machine, product, supplier and shift. That keeps out links that those or a step in between explain.
+    The direction of a link comes from ``order``; observed runs alone cannot settle it.
 
     A link is supported if it is positive by ``sigmas`` standard errors in each of two separate
     halves of the pairs and its partial correlation is not negligible. The ``verdict`` is then
@@ -117,16 +120,16 @@ def supported_rules(findings: DataFrame) -> tuple[CascadeRule, ...]:
 def _scatter_of_halves(runs: DataFrame, measures: Sequence[str]) -> list[_Scatter]:
     """One small matrix for each half of the pairs.
 
-    The scatter within pairs is that of all runs less that of the pairs' means, so only a pair's
-    means are shuffled, not its matrix.
+    The scatter within groups of comparable runs is that of all runs less that of the groups' means,
+    so only a group's means are shuffled, not its matrix.
     """
     cells = {f"cell_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(measures)), 2)}
-    complete = runs.selectExpr(*PAIR, *[f"double({measure}) AS {measure}" for measure in measures]).dropna()
-    pair_means = complete.groupBy(*PAIR).agg(*map(mean, measures), F.expr("-count(*) AS weight"))
+    complete = runs.selectExpr(*_CIRCUMSTANCES, *[f"double({name}) AS {name}" for name in measures]).dropna()
+    group_means = complete.groupBy(*_CIRCUMSTANCES).agg(*map(mean, measures), F.expr("-count(*) AS weight"))
     products = [total(name, f"weight * {measures[i]} * {measures[j]}") for name, (i, j) in cells.items()]
     sums = (
         complete.withColumn("weight", F.lit(1))
-        .unionByName(pair_means)
+        .unionByName(group_means)
         .groupBy(F.expr("pmod(xxhash64(machine_id, product_id), 2) AS half"))
         .agg(total("freedom", "IF(weight > 0, 1, -1)"), *products)
     )

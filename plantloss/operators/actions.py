@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantloss.config import LEVELS, Recovery
+from plantloss.config import LEVELS, CascadeModel, Recovery
 from plantloss.distributed.ordering import largest_first, top
 from plantloss.functions.aggregates import mean, row_count, total
 from plantloss.functions.priority import recommended_action
+from plantloss.operators.cascade import with_cascade
 from plantloss.schemas import PAIR, PROBLEM
 
 
@@ -48,8 +49,7 @@ def runs_behind_top_problems(priced: DataFrame, count: int = 10) -> DataFrame:
     Problems rank by leakage and a score looks only at its own pair, so these are the only runs
     that ``top_problems`` needs to have scored.
     """
-    costs = priced.dropna(subset=PROBLEM).groupBy(*PROBLEM).agg(total("total_leakage"))
-    pairs = set(costs.orderBy(*_costliest_first()).limit(count).select(*PAIR).collect())
+    pairs = set(_costliest_problems(priced, count).select(*PAIR).collect())
     wanted = [f"machine_id = {machine}L AND product_id = {product}L" for machine, product in sorted(pairs)]
     return priced.where(" OR ".join(wanted) or "false")
 
@@ -59,5 +59,29 @@ def priority_matrix(priced: DataFrame) -> DataFrame:
     return priced.dropna(subset=PAIR).groupBy(*PAIR).agg(row_count("frequency"), total("impact", "total_leakage"))
 
 
+def financial_impact(
+    priced: DataFrame, model: CascadeModel = CascadeModel(), recovery: Recovery = Recovery(), fix_first: int = 3
+) -> DataFrame:
+    """One row with the plant's direct and hidden loss, and the saving from fixing its few costliest problems."""
+    losses = with_cascade(priced, model).select("direct_loss", "indirect_loss")
+    fixed = _costliest_problems(priced, fix_first).select("total_leakage")
+    return (
+        losses.unionByName(fixed, allowMissingColumns=True)
+        .agg(total("direct_loss"), total("indirect_loss"), total("fixed_leakage", "total_leakage"))
+        .selectExpr(
+            "direct_loss",
+            "indirect_loss",
+            "direct_loss + indirect_loss AS total_loss",
+            "try_divide(indirect_loss, direct_loss) AS indirect_ratio",
+            f"fixed_leakage * {recovery.fixed_problem}D AS fix_first_saving",
+        )
+    )
+
+
+def _costliest_problems(priced: DataFrame, count: int) -> DataFrame:
+    costs = priced.dropna(subset=PROBLEM).groupBy(*PROBLEM).agg(total("total_leakage"))
+    return costs.orderBy(*_costliest_first()).limit(count)
+
+
 def _costliest_first() -> list[Column | str]:
     return [largest_first("total_leakage"), *PROBLEM]

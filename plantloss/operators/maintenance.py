@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantloss.config import BREAKDOWN, MAINTENANCE
-from plantloss.functions.aggregates import mean_parts, merged_mean, row_count, total
+from plantloss.functions.aggregates import mean, mean_parts, merged_mean, row_count, total
 
 IS_BREAKDOWN = f"downtime_reason <=> '{BREAKDOWN}'"
 IS_SERVICE = f"downtime_reason <=> '{MAINTENANCE}'"
@@ -69,3 +69,24 @@ def effect_of_service_age(runs: DataFrame, machines: DataFrame) -> DataFrame:
             merged_mean("avg_downtime", "downtime_hrs"),
         )
     )
+
+
+def reliability(runs: DataFrame) -> DataFrame:
+    """Per machine, how long it runs between breakdowns, how long one takes, and its share of time running.
+
+    Only runs with both running time and downtime count, so that a gap in one does not flatter the other.
+    """
+    return (
+        runs.dropna(subset=["machine_id", "production_time_hrs", "downtime_hrs"])
+        .groupBy("machine_id")
+        .agg(
+            total("running_hrs", "production_time_hrs"),
+            total("downtime_hrs"),
+            row_count("breakdowns", IS_BREAKDOWN),
+            mean("hrs_to_repair", f"IF({IS_BREAKDOWN}, downtime_hrs, NULL)"),
+        )
+        .withColumns({
+            "hrs_between_breakdowns": F.expr("try_divide(running_hrs, breakdowns)"),
+            "availability": F.expr("try_divide(running_hrs, running_hrs + downtime_hrs)"),
+        })
+    )

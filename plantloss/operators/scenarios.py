@@ -61,3 +61,34 @@ def supplier_switch_savings(runs: DataFrame, rates: Rates = Rates(), min_runs: i
             f"{rates.scrapped_unit}D * worst.units * (worst.rate - best.rate) AS saving",
         )
     )
+
+
+def shift_rotation_savings(
+    runs: DataFrame, rates: Rates = Rates(), base: str = "Morning", min_runs: int = 10
+) -> DataFrame:
+    """What each other shift would save with the base shift's overtime cost and rejects per unit made.
+
+    Shifts are compared product by product, so that one is not blamed for making the harder products.
+    A product counts once the base shift has run it ``min_runs`` times. A shift that does better saves less than 0.
+    """
+    output = (
+        runs.dropna(subset=["product_id", "shift", "overtime_cost", "rejected_units"])
+        .where("actual_quantity > 0")
+        .groupBy("product_id", "shift")
+        .agg(row_count("runs"), total("units", "actual_quantity"), total("overtime_cost"), total("rejected_units"))
+    )
+    is_base = F.col("shift") == base
+    standards = output.where(is_base & (F.col("runs") >= min_runs)).selectExpr(
+        "product_id", "overtime_cost / units AS base_overtime", "rejected_units / units AS base_rejects"
+    )
+    return (
+        output.where(~is_base)
+        .join(standards, "product_id")
+        .groupBy("shift")
+        .agg(
+            total("units_compared", "units"),
+            total("overtime_saving", "overtime_cost - units * base_overtime"),
+            total("rejection_saving", f"(rejected_units - units * base_rejects) * {rates.scrapped_unit}D"),
+        )
+        .withColumn("saving", F.expr("overtime_saving + rejection_saving"))
+    )

@@ -1,6 +1,6 @@
-"""The ten cost and variance reports of the finance pack.
+"""Cost and variance reports for finance.
 
-Each has its own signed, unfloored idea of leakage; ``leakage_definitions`` sets them side by side.
+Several have their own signed, unfloored idea of leakage; ``leakage_definitions`` sets them side by side.
 A null label forms a group, and a sum over nothing is null. Runs are summed per id before they
 meet a dimension, so no join sees a hot key.
 """
@@ -15,6 +15,8 @@ from plantloss.distributed.ordering import largest_first
 from plantloss.functions.aggregates import mean, mean_parts, merged_mean, total, total_or_null
 from plantloss.functions.calendar import month_label, month_start
 
+_BRIDGE_SUMS = ["units", "leakage", "previous_units", "previous_leakage"]
+
 
 def total_production_cost(runs: DataFrame) -> DataFrame:
     """What all production cost."""
@@ -155,6 +157,36 @@ def leakage_definitions(priced: DataFrame, rates: Rates = Rates()) -> DataFrame:
     )
 
 
+def leakage_bridge(priced: DataFrame) -> DataFrame:
+    """Why leakage changed from one calendar month to the next, over the runs with output and known leakage.
+
+    ``volume_effect`` prices the change in units at last month's leakage per unit. ``rate_effect`` is
+    the change in leakage per unit of the products made in both months. The rest is ``mix_effect``:
+    output moving between products, including those that start or stop.
+    """
+    return (
+        priced.dropna(subset=["run_date", "total_leakage"])
+        .where("actual_quantity > 0")
+        .groupBy("product_id", month_start())
+        .agg(total("units", "actual_quantity"), total("leakage", "total_leakage"))
+        # Every month is also the next one's starting point.
+        .selectExpr(
+            "product_id",
+            "stack(2, month, units, leakage, NULL, NULL, add_months(month, 1), NULL, NULL, units, leakage)"
+            " AS (month, units, leakage, previous_units, previous_leakage)",
+        )
+        .groupBy("product_id", "month")
+        .agg(*map(total, _BRIDGE_SUMS))
+        .withColumn("rate_effect", F.expr("leakage - units * try_divide(previous_leakage, previous_units)"))
+        .groupBy("month")
+        .agg(*map(total, _BRIDGE_SUMS), total("rate_effect"))
+        .where("units > 0 AND previous_units > 0")
+        .withColumn("volume_effect", F.expr("(units - previous_units) * previous_leakage / previous_units"))
+        .withColumn("mix_effect", F.expr("leakage - previous_leakage - volume_effect - rate_effect"))
+        .select("month", "previous_leakage", "volume_effect", "mix_effect", "rate_effect", "leakage")
+    )
+
+
 def _labor_cost(rates: Rates) -> str:
     return f"overtime_cost + actual_quantity * {rates.labor}D"
 

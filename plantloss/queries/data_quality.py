@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantloss.operators import anomalies, audit
+from plantloss.operators import anomalies, audit, labels
 from plantloss.queries.inputs import PRICED_RUNS_SQL, read_priced
 from plantloss.schemas import MEASURES, RUN_COLUMNS
 from plantloss.sources.tables import read_runs, read_table
@@ -21,6 +21,21 @@ MISSING_VALUE_PROFILE_SQL = """
     UNPIVOT (known FOR column_name IN (COLUMNS(* EXCLUDE (production_id))))"""
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt shifts, departments and downtime reasons that split report lines, with their usual spelling."""
+    return labels.label_variants(read_runs(spark, data_dir))
+
+
+LABEL_VARIANTS_SQL = r"""
+    SELECT column_name, spelling,
+        first(spelling) OVER (
+            PARTITION BY column_name, lower(trim(regexp_replace(spelling, '[\s\v\pZ]+', ' ', 'g')))
+            ORDER BY count(*) DESC, spelling) AS usual_spelling,
+        count(*) AS run_count
+    FROM fact_production UNPIVOT (spelling FOR column_name IN (shift, department, downtime_reason))
+    GROUP BY 1, 2 QUALIFY spelling != usual_spelling"""
+
+
 def run_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose figures cannot all be true, with each check that they fail."""
     return audit.inconsistent_runs(read_runs(spark, data_dir), read_table(spark, data_dir, "dim_machine"))

@@ -159,3 +159,18 @@ MAINTENANCE_EFFECT_SQL = f"""
     ASOF JOIN {_SERVICE_DAYS_SQL} AS service ON run.machine_id = service.machine_id AND run_date > service_day
     LEFT JOIN dim_machine ON run.machine_id = dim_machine.machine_id
     GROUP BY ALL"""
+
+
+def machine_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's mean time between breakdowns, mean time to repair and availability."""
+    return maintenance.reliability(read_runs(spark, data_dir))
+
+
+MACHINE_RELIABILITY_SQL = """
+    SELECT *, running_hrs / nullif(breakdowns, 0) AS hrs_between_breakdowns,
+        running_hrs / nullif(running_hrs + downtime_hrs, 0) AS availability
+    FROM (
+        SELECT machine_id, sum(production_time_hrs) AS running_hrs, sum(downtime_hrs) AS downtime_hrs,
+            count(*) FILTER (downtime_reason = 'Breakdown') AS breakdowns,
+            avg(downtime_hrs) FILTER (downtime_reason = 'Breakdown') AS hrs_to_repair
+        FROM fact_production WHERE machine_id + production_time_hrs + downtime_hrs IS NOT NULL GROUP BY 1)"""

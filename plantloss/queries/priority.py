@@ -86,6 +86,19 @@ TOP_PROBLEMS_SQL = f"""
     FROM ({PROBLEM_TABLE_SQL}) QUALIFY place <= 10"""
 
 
+def financial_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plant's direct and hidden loss, and what fixing the three costliest problems would save."""
+    return actions.financial_impact(read_priced(spark, data_dir))
+
+
+FINANCIAL_IMPACT_SQL = f"""
+    SELECT *, direct_loss + indirect_loss AS total_loss, indirect_loss / nullif(direct_loss, 0) AS indirect_ratio,
+        (SELECT coalesce(sum(potential_saving), 0) FROM ({TOP_PROBLEMS_SQL}) WHERE fix_first) AS fix_first_saving
+    FROM (
+        SELECT coalesce(sum(total_leakage), 0) AS direct_loss, coalesce(sum(indirect_loss), 0) AS indirect_loss
+        FROM {PRICED_RUNS_SQL})"""
+
+
 def priority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product runs on each machine, against what it leaks there."""
     return actions.priority_matrix(read_priced(spark, data_dir))

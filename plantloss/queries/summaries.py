@@ -237,3 +237,22 @@ SUPPLIER_SWITCH_SAVINGS_SQL = """
         WHERE product_id + supplier_id + rejected_units IS NOT NULL AND actual_quantity > 0
         GROUP BY 1, 2 HAVING count(*) >= 10)
     GROUP BY 1 HAVING from_rate > to_rate"""
+
+
+def shift_rotation_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rotation and training would save if every shift made its products as well as the morning shift."""
+    return scenarios.shift_rotation_savings(read_runs(spark, data_dir))
+
+
+SHIFT_ROTATION_SAVINGS_SQL = """
+    WITH runs AS (
+        SELECT * FROM fact_production WHERE actual_quantity > 0 AND overtime_cost + rejected_units IS NOT NULL)
+    SELECT shift, sum(actual_quantity)::BIGINT AS units_compared,
+        sum(overtime_cost - actual_quantity * base_overtime) AS overtime_saving,
+        50 * sum(rejected_units - actual_quantity * base_rejects) AS rejection_saving,
+        overtime_saving + rejection_saving AS saving
+    FROM runs JOIN (
+        SELECT product_id, sum(overtime_cost) / sum(actual_quantity) AS base_overtime,
+            sum(rejected_units) / sum(actual_quantity) AS base_rejects
+        FROM runs WHERE shift = 'Morning' GROUP BY 1 HAVING count(*) >= 10) USING (product_id)
+    WHERE shift != 'Morning' GROUP BY 1"""

@@ -159,3 +159,25 @@ LEAKAGE_DEFINITION_RECONCILIATION_SQL = f"""
         ), 0) AS department_leakage,
         coalesce(sum(total_production_cost - 8 * planned_quantity), 0) AS trend_leakage
     FROM {PRICED_RUNS_SQL} GROUP BY ALL"""
+
+
+def leakage_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in leakage, split into the effects of volume, product mix and leakage per unit."""
+    return variance.leakage_bridge(read_priced(spark, data_dir))
+
+
+LEAKAGE_BRIDGE_SQL = f"""
+    WITH products AS (
+        SELECT product_id, date_trunc('month', run_date)::DATE AS first_day,
+            sum(actual_quantity) AS units, sum(total_leakage) / units AS rate
+        FROM {PRICED_RUNS_SQL} WHERE actual_quantity > 0 AND total_leakage IS NOT NULL GROUP BY 1, 2),
+    months AS (
+        SELECT now.first_day, sum(now.units) AS units, sum(now.units * now.rate) AS leakage,
+            coalesce(sum(now.units * (now.rate - past.rate)), 0) AS rate_effect
+        FROM products AS now LEFT JOIN products AS past
+            ON now.product_id IS NOT DISTINCT FROM past.product_id AND now.first_day = past.first_day + INTERVAL 1 MONTH
+        GROUP BY 1)
+    SELECT now.first_day AS month, past.leakage AS previous_leakage,
+        (now.units / past.units - 1) * past.leakage AS volume_effect,
+        now.leakage - now.rate_effect - now.units * past.leakage / past.units AS mix_effect, now.rate_effect, now.leakage
+    FROM months AS now JOIN months AS past ON now.first_day = past.first_day + INTERVAL 1 MONTH"""

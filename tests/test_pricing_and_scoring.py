@@ -9,9 +9,9 @@ from plantloss import CascadeModel, CascadeRule, Rates, Scoring
 from plantloss.functions import formatting
 from plantloss.functions.leakage import CATEGORIES
 from plantloss.functions.priority import priority_level
-from plantloss.operators import actions, cascade, leakage, measures, priority, summaries
+from plantloss.operators import actions, cascade, labels, leakage, measures, priority, scenarios, summaries, variance
 from tests import factory
-from tests.factory import run
+from tests.factory import day, run
 
 USUAL = {
     "planned_quantity": 100,
@@ -134,6 +134,31 @@ def test_one_machine_can_be_drilled_into(priced):
     assert tuple(cascade.machine_breakdown(impacts, 404).first()) == (0, 0, 0)
 
 
+def test_labels_are_given_their_usual_spelling(spark):
+    typed = ["No Power", "No Power", "no  power", " NO POWER\u00a0", "No Powder", "", None]
+    runs = factory.runs(spark, [run(downtime_reason=text) for text in typed])
+    cleaned = labels.with_usual_labels(runs)
+    assert cleaned.columns == runs.columns
+    assert column(cleaned, "downtime_reason") == ["No Power"] * 4 + typed[4:]
+
+
+def test_the_bridge_tells_volume_mix_and_rate_apart(spark):
+    units_and_rates = [[(10, 1), (10, 3)], [(20, 1), (20, 3)], [(10, 1), (30, 3)], [(10, 2), (30, 3)]]
+    rows = [
+        run(units * rate, product_id=product, run_date=day(31 * month), actual_quantity=units, planned_quantity=100)
+        for month, products in enumerate(units_and_rates)
+        for product, (units, rate) in enumerate(products)
+    ]
+    bridge = sorted(variance.leakage_bridge(factory.priced(spark, rows)).collect())
+    assert [row[1:] for row in bridge] == [(40, 40, 0, 0, 80), (80, 0, 20, 0, 100), (100, 0, 0, 10, 110)]
+
+
+def test_a_shift_is_not_blamed_for_making_the_harder_product(spark):
+    easy, hard = run(actual_quantity=100, rejected_units=1), run(product_id=2, actual_quantity=100, rejected_units=9)
+    rows = [easy] * 30 + [hard] * 10 + [{**hard, "shift": "Night", "overtime_cost": 7}] * 20
+    assert scenarios.shift_rotation_savings(factory.runs(spark, rows)).collect() == [("Night", 2000, 140, 0, 140)]
+
+
 def test_display_formats(spark):
     figures = spark.createDataFrame([(1234567.891, 12.34)], "amount double, share double")
     shown = figures.select(formatting.money("amount"), formatting.money("amount", 2, "$"), formatting.percent("share"))
