@@ -10,6 +10,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss import queries
@@ -58,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         options.handler(get_session(), options).show(options.rows, truncate=40)
-    except (SchemaError, FileExistsError) as fault:
+    except (AnalysisException, FileExistsError, SchemaError) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")
 
 
@@ -178,5 +179,5 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, "data", "store", settings=True)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--every", help="keep running and look for new files at this interval, such as '1 minute'")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
     return parser

@@ -34,7 +34,11 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX
     if large_keys.isEmpty():
         return SplitGroups(rows, None)
     large_keys = materialize(large_keys, "large_groups")
-    return SplitGroups(*(look_up(rows, large_keys, keys, how) for how in ("left_anti", "left_semi")))
+    return SplitGroups(
+        ordinary=look_up(rows, large_keys, keys, "left_anti"),
+        # Large groups take several passes, which should not each read the whole input.
+        large=materialize(look_up(rows, large_keys, keys, "left_semi"), "rows_of_large_groups"),
+    )
 
 
 def look_up(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Splitting runs by time, so that a model is judged on days it has not seen."""
+"""Splitting runs by time, so that a model is tested on days it has not seen."""
 
 from __future__ import annotations
 

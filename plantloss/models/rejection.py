@@ -48,5 +48,4 @@ def backtest(runs: DataFrame, test_days: int = 90) -> DataFrame:
 
 
 def _with_shift_id(runs: DataFrame) -> DataFrame:
-    """Spellings of a shift that differ only in case or stray spaces count as one."""
-    return runs.withColumn("shift_id", F.expr(r"xxhash64(lower(btrim(shift, ' \u00a0')))"))
+    return runs.withColumn("shift_id", F.xxhash64("shift"))

@@ -57,7 +57,7 @@ def plan_services(
     histories = checkpoint(_histories(with_cascade(priced, model), machines, policy))
     fleet = histories.selectExpr(*[f"try_divide(sum({top}), sum({base}))" for top, base, _ in _ESTIMATES.values()])
     estimates = {
-        name: F.expr(f"greatest(0D, (coalesce({top}, 0) + {weight * (prior or 0)}D) / (coalesce({base}, 0) + {weight}))")
+        name: F.expr(f"greatest(0D, (ifnull({top}, 0) + {weight * (prior or 0)}D) / (ifnull({base}, 0) + {weight}))")
         for (name, (top, base, weight)), prior in zip(_ESTIMATES.items(), fleet.first())
     }
 

@@ -52,7 +52,8 @@ def _squared_distance(centre: np.ndarray) -> str:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    options = [f"struct({_squared_distance(centre)} AS gap, {index} AS segment)" for index, centre in enumerate(centres)]
+    gaps = map(_squared_distance, centres)
+    options = [f"struct({gap} AS gap, {segment} AS segment)" for segment, gap in enumerate(gaps)]
     return F.expr(f"array_min(array({', '.join(options)})).segment")
 
 
@@ -64,8 +65,8 @@ def _refine(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
             "segment": _nearest(centres),
             "was": F.lit(None) if previous is None else _nearest(previous),
         })
-        groups = assigned.groupBy("segment").agg(row_count("size"), row_count("stayed", "segment = was"), *map(mean, SHARES))
-        groups = sorted(groups.collect())
+        figures = [row_count("size"), row_count("stayed", "segment = was"), *map(mean, SHARES)]
+        groups = sorted(assigned.groupBy("segment").agg(*figures).collect())
         is_settled = sum(group.stayed for group in groups) >= _SETTLED_SHARE * sum(group.size for group in groups)
         if previous is not None and (is_settled or len(groups) < len(centres)):
             break
@@ -90,11 +91,13 @@ def _summarise(mixes: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
         .withColumn("priority", F.expr(f"importance / ({uniform})"))
         .orderBy(F.desc("priority"))
         .limit(size + 1)
+        .select("machines", "importance", "priority", *SHARES)
         .collect()
     )
-    threshold = drawn[size, -1] if len(drawn) > size else 0
-    machines, importance = drawn[:size, -3], drawn[:size, -2]
-    return drawn[:size, : len(SHARES)], machines * np.maximum(1, threshold / importance)
+    machines, importance, priority, *shares = drawn.T
+    threshold = priority[size] if len(drawn) > size else 0
+    weights = machines * np.maximum(1, threshold / importance)
+    return np.column_stack(shares)[:size], weights[:size]
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:

@@ -18,7 +18,7 @@ NOISE = 1e-9
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
-# What a run is judged on. Of equal deviations, the earlier feature is named.
+# What a run is scored on. Of equal deviations, the earlier feature is named.
 _FEATURES = {
     "energy": "IF(actual_quantity > 0, energy_consumption_kwh / actual_quantity, NULL)",
     "material": "IF(standard_material_usage > 0, actual_material_usage / standard_material_usage, NULL)",
@@ -113,7 +113,6 @@ def _with_norms_by_selection(features: DataFrame) -> DataFrame:
         ]
         return exact_medians(values, ["product_id", "feature"]).groupBy("product_id").agg(*columns)
 
-    features = materialize(features, "large_products")
     centres = materialize(medians(features, "{name}", count="value_count", median="median"), "centres")
     spreads = medians(look_up(features, centres, ["product_id"]), "abs({name} - {name}_median)", mad="median")
     norms = materialize(centres.join(spreads, "product_id"), "norms")
@@ -165,7 +164,6 @@ def _clip_by_walking(histogram: DataFrame, sigmas: float) -> DataFrame:
 
 def _clip_by_passes(histogram: DataFrame, sigmas: float) -> DataFrame:
     """One aggregation per pass, for machines with too many distinct values for a task."""
-    histogram = materialize(histogram, "large_machines")
     unsettled = histogram.groupBy("machine_id").agg(
         total("all_runs", "runs"), F.expr("min(hours) AS lowest"), F.expr("max(hours) AS upper_limit")
     )

@@ -68,9 +68,10 @@ def double_bookings(priced: DataFrame) -> DataFrame:
         "production_id", "total_leakage", f"struct({', '.join(RUN_COLUMNS)}) AS run"
     )
     candidates = materialize(candidates, "candidates")
-    originals = candidates.groupBy("run").agg(F.expr("min(production_id) AS first_production_id"), row_count("bookings"))
+    first_booking = F.expr("min(production_id) AS first_production_id")
+    originals = candidates.groupBy("run").agg(first_booking, row_count("bookings")).where("bookings > 1")
     return (
-        candidates.join(materialize(originals.where("bookings > 1"), "originals"), "run")
+        candidates.join(materialize(originals, "originals"), "run")
         .where("production_id > first_production_id")
         .selectExpr("production_id", "first_production_id", "bookings", "total_leakage AS overstated_leakage")
     )

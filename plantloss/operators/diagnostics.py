@@ -43,12 +43,10 @@ def root_cause_leaders(runs: DataFrame) -> DataFrame:
 
 def shift_uplift(runs: DataFrame, base: str = "Morning") -> DataFrame:
     """How much more overtime and rejection each shift has than the base shift, as fractions."""
-    means = checkpoint(runs.groupBy("shift").agg(mean("overtime", "overtime_hours"), mean("rejection", "rejection_rate")))
-    base_means = means.where(F.col("shift") == base).first() or {"overtime": None, "rejection": None}
-    uplifts = [
-        (F.try_divide(figure, F.lit(base_means[figure])) - 1).alias(f"{figure}_uplift")
-        for figure in ("overtime", "rejection")
-    ]
+    figures = {"overtime": "overtime_hours", "rejection": "rejection_rate"}
+    means = checkpoint(runs.groupBy("shift").agg(*[mean(name, column) for name, column in figures.items()]))
+    base_means = means.where(F.col("shift") == base).first() or dict.fromkeys(figures)
+    uplifts = [(F.try_divide(name, F.lit(base_means[name])) - 1).alias(f"{name}_uplift") for name in figures]
     return means.select("shift", *uplifts)
 
 

@@ -21,8 +21,9 @@ _PRECEDENCE = "struct(revision, message_id)"
 
 
 def without_message(runs: DataFrame) -> DataFrame:
-    """Mark runs as coming from the fact table, so that any message outranks them."""
-    return runs.withColumns({name: F.lit(None).cast(kind) for name, kind in PROVENANCE.items()})
+    """Give runs from the fact table the shape of messages that any real one outranks."""
+    no_provenance = {name: F.lit(None).cast(kind) for name, kind in PROVENANCE.items()}
+    return runs.withColumns({**no_provenance, "is_void": F.lit(False)})
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantloss.config import Recovery
 from plantloss.distributed.ordering import RANK_DECIMALS, largest_first
-from plantloss.functions.aggregates import mean_parts, merged_mean, total_or_null
+from plantloss.functions.aggregates import total_or_null
 from plantloss.functions.priority import recoverable_leakage
 
-# The additive measures and the per-run amounts that they sum.
-_SUMS = {
-    "total_leakage": "total_leakage",
-    "total_production_cost": "total_production_cost",
-    "material_leakage": "material_leakage",
-    "downtime_loss": "downtime_leakage",
-    "energy_leakage": "energy_leakage",
-    "quality_loss": "quality_leakage",
-    "cascade_loss": "total_cascade_loss",
-}
-MEASURE_INPUTS = list(_SUMS.values())
+# The per-run amounts that the measures need besides a run's priority.
+MEASURE_INPUTS = [
+    "total_leakage",
+    "total_production_cost",
+    "material_leakage",
+    "downtime_leakage",
+    "energy_leakage",
+    "quality_leakage",
+    "total_cascade_loss",
+]
+_ADDITIVE = [*MEASURE_INPUTS, "recoverable_savings", "priority_score", "runs"]
 
 REPORT_SLICES = (
     (),
@@ -46,47 +46,47 @@ def evaluate(
     ``scored`` needs ``MEASURE_INPUTS`` and the slices' columns. Runs are summed only for the finest
     slices, and the coarser ones are rolled up from those sums.
     """
-    slices = list(dict.fromkeys(map(tuple, slices)))
+    names = {frozenset(each): "+".join(each) or "all" for each in slices}
     columns = list(dict.fromkeys(column for each in slices for column in each))
-    distinct = list(dict.fromkeys(map(frozenset, slices)))
-    finest = [each for each in distinct if not any(each < other for other in distinct)]
+    finest = [each for each in names if not any(each < other for other in names)]
+    source_of = {each: next(fine for fine in finest if each <= fine) for each in names}
 
-    def members(kept: Sequence[str] | frozenset[str], *tags: str) -> str:
-        blanked = [f"IF({column in kept}, {column}, NULL) AS {column}" for column in columns]
-        return f"struct({', '.join([*tags, *blanked])})"
-
-    def source_of(coarse: Sequence[str]) -> int:
-        return next(index for index, fine in enumerate(finest) if fine.issuperset(coarse))
-
-    fine_members = [members(each, f"{index} AS grain") for index, each in enumerate(finest)]
-    all_members = [
-        members(each, f"'{'+'.join(each) or 'all'}' AS slice_name", f"grain = {source_of(each)} AS is_source")
-        for each in slices
-    ]
-    sums = {**_SUMS, "recoverable_savings": "recoverable_savings"}
-    return (
-        scored.withColumn("recoverable_savings", recoverable_leakage(recovery))
-        .selectExpr(f"inline(array({', '.join(fine_members)}))", *sums.values(), "priority_score")
-        .groupBy("grain", *columns)
-        .agg(*[total_or_null(name, amount) for name, amount in sums.items()], *mean_parts("priority_score"))
-        .selectExpr(f"inline(array({', '.join(all_members)}))", *sums, "priority_score_sum", "priority_score_count")
-        .where("is_source")
-        .groupBy("slice_name", *columns)
-        .agg(*map(total_or_null, sums), merged_mean("priority_score"))
-        .selectExpr(
-            "slice_name",
-            *columns,
-            "total_leakage",
-            "total_production_cost",
-            "coalesce(try_divide(total_leakage, total_production_cost), 0D) AS leakage_ratio",
-            "material_leakage",
-            "downtime_loss",
-            "energy_leakage",
-            "quality_loss",
-            "priority_score",
-            "cascade_loss",
-            "recoverable_savings",
+    def roll_up(rows: DataFrame, sources: Mapping[frozenset[str], str]) -> DataFrame:
+        """Sum the rows of each source slice into the slices made from it, blanking the columns outside them."""
+        members = [
+            ", ".join([
+                f"IF(slice_name = '{source}', '{names[each]}', NULL)",
+                *[f"IF({column in each}, {column}, NULL)" for column in columns],
+            ])
+            for each, source in sources.items()
+        ]
+        fanned_out = f"stack({len(members)}, {', '.join(members)}) AS ({', '.join(['slice_name', *columns])})"
+        return (
+            rows.selectExpr(fanned_out, *_ADDITIVE)
+            .where("slice_name IS NOT NULL")
+            .groupBy("slice_name", *columns)
+            .agg(*map(total_or_null, _ADDITIVE))
         )
+
+    runs = scored.withColumns({
+        "slice_name": F.lit("run"),
+        "recoverable_savings": recoverable_leakage(recovery),
+        "runs": F.lit(1),
+    })
+    subtotals = roll_up(runs, dict.fromkeys(finest, "run"))
+    return roll_up(subtotals, {each: names[source] for each, source in source_of.items()}).selectExpr(
+        "slice_name",
+        *columns,
+        "total_leakage",
+        "total_production_cost",
+        "coalesce(try_divide(total_leakage, total_production_cost), 0D) AS leakage_ratio",
+        "material_leakage",
+        "downtime_leakage AS downtime_loss",
+        "energy_leakage",
+        "quality_leakage AS quality_loss",
+        "priority_score / runs AS priority_score",
+        "total_cascade_loss AS cascade_loss",
+        "recoverable_savings",
     )
 
 

@@ -17,6 +17,7 @@ from plantloss.operators import trend_sums
 from plantloss.schemas import BIGINT, DOUBLE, PAIR, schema_of
 from plantloss.sources.scratch import materialize
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(trend_sums)
 
 HISTORY_INPUTS = ["production_id", *PAIR, "run_date", "total_leakage"]
@@ -40,20 +41,20 @@ def with_pair_history(priced: DataFrame, window_days: int, max_pair_rows: int =
     ordinary, large = split_large_groups(priced, PAIR, max_pair_rows)
     history = _fit(ordinary, window_days, max_pair_rows)
     if large is not None:
-        condensed = _condense(large.select(*HISTORY_INPUTS), max_pair_rows)
-        per_day = _fit(condensed, window_days, max_pair_rows).select(*_PAIR_DAY, *_HISTORY.names).distinct()
+        per_day = _fit_days(_condense(large.select(*HISTORY_INPUTS), max_pair_rows), window_days, max_pair_rows)
         history = history.unionByName(look_up(large, materialize(per_day, "large_pair_days"), _PAIR_DAY))
     return history.fillna(0, ["pair_runs", "window_runs"])
 
 
-def pair_trend_scores(priced: DataFrame, scoring: Scoring = Scoring()) -> DataFrame:
+def pair_trend_scores(
+    priced: DataFrame, scoring: Scoring = Scoring(), max_pair_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """The trend part of the priority score for every pair, as seen from each of its production days."""
-    dated = priced.select(*HISTORY_INPUTS).dropna(subset=_PAIR_DAY)
-    return (
-        with_pair_history(dated, scoring.trend_days)
-        .select(*_PAIR_DAY, "window_runs", trend_score(scoring).alias("trend_score"))
-        .distinct()
-    )
+    ordinary, large = split_large_groups(priced.select(*HISTORY_INPUTS).dropna(subset=_PAIR_DAY), PAIR, max_pair_rows)
+    days = _fit_days(ordinary, scoring.trend_days, max_pair_rows)
+    if large is not None:
+        days = days.unionByName(_fit_days(_condense(large, max_pair_rows), scoring.trend_days, max_pair_rows))
+    return days.select(*_PAIR_DAY, "window_runs", trend_score(scoring).alias("trend_score"))
 
 
 def trailing_trend(priced: DataFrame, window_days: int = 90) -> DataFrame:
@@ -89,17 +90,21 @@ def trailing_trend(priced: DataFrame, window_days: int = 90) -> DataFrame:
     )
 
 
-def _fit(rows: DataFrame, window_days: int, chunk_rows: int) -> DataFrame:
+def _fit(rows: DataFrame, window_days: int, chunk_rows: int, once_per_day: bool = False) -> DataFrame:
     return (
         rows.repartition(*PAIR, null_key_salt(PAIR))
         .sortWithinPartitions(*_BOOKING_ORDER)
         .mapInArrow(
-            partial(trend_sums.fit, window_days=window_days, chunk_rows=chunk_rows),
+            partial(trend_sums.fit, window_days=window_days, chunk_rows=chunk_rows, once_per_day=once_per_day),
             StructType([*rows.schema, *_HISTORY]),
         )
     )
 
 
+def _fit_days(rows: DataFrame, window_days: int, chunk_rows: int) -> DataFrame:
+    return _fit(rows, window_days, chunk_rows, once_per_day=True).select(*_PAIR_DAY, *_HISTORY.names)
+
+
 def _condense(rows: DataFrame, max_pair_rows: int) -> DataFrame:
     """Shrink pairs until each fits in a task, or is down to a few rows per calendar day.
 

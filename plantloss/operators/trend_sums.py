@@ -40,8 +40,15 @@ class _Days(NamedTuple):
     sum_xy: np.ndarray
     of_row: np.ndarray
 
+    def one_row_each(self) -> np.ndarray:
+        rows = np.empty_like(self.key)
+        rows[self.of_row] = np.arange(len(self.of_row))
+        return rows
 
-def fit(batches: Iterable[pa.RecordBatch], window_days: int, chunk_rows: int) -> Iterator[pa.RecordBatch]:
+
+def fit(
+    batches: Iterable[pa.RecordBatch], window_days: int, chunk_rows: int, once_per_day: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Append ``pair_runs``, ``window_runs`` and ``trend_slope`` to a partition that holds whole pairs."""
     for rows in _whole_pairs(batches, chunk_rows):
         days = _total_by_day(rows)
@@ -60,7 +67,7 @@ def fit(batches: Iterable[pa.RecordBatch], window_days: int, chunk_rows: int) ->
         day_of_row = pa.array(days.of_row, mask=_is_pairless(rows))
         for name, per_day in results.items():
             rows = rows.append_column(name, per_day.take(day_of_row))
-        yield from rows.to_batches()
+        yield from (rows.take(days.one_row_each()) if once_per_day else rows).to_batches()
 
 
 def condense(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
@@ -68,14 +75,12 @@ def condense(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.
     for rows in _chunks(batches, chunk_rows):
         days = _total_by_day(rows)
         each_day = np.arange(len(days.key))
-        a_row_of_day = np.empty_like(each_day)
-        a_row_of_day[days.of_row] = np.arange(rows.num_rows)
         # The days take over the first ids of their stretch, which keeps its place in booking order.
         stretch_start = np.searchsorted(_pair_index(rows), days.key >> _DAY_BITS)
         places = stretch_start + each_day - _first_day_of_pair(days.key)
         columns = {
             **{name: rows[name].take(places) for name in ("machine_id", "product_id", "production_id")},
-            "run_date": rows["run_date"].take(a_row_of_day),
+            "run_date": rows["run_date"].take(days.one_row_each()),
             "total_leakage": days.sum_y,
             "_runs": days.runs,
             "_unpriced": days.unpriced,

@@ -65,7 +65,11 @@ def _write_charts(priced: DataFrame, output: str, settings: Settings) -> dict[st
 
 
 def _summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    def section(name: str, table: str, amount: str, place: str = "place", label: str = "NULL", item: str = "NULL"):
+    """The findings as one list: per section and place, a label or the id of an item, and its amount."""
+
+    def section(
+        name: str, table: str, amount: str, place: str = "place", label: str = "NULL", item: str = "NULL"
+    ) -> DataFrame:
         return tables[table].selectExpr(
             f"'{name}' AS section",
             f"int({place}) AS place",

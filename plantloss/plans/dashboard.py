@@ -55,7 +55,7 @@ def refresh(runs: DataFrame, cascade_folder: str, output: str, settings: Setting
     """Replace the page tables under ``output`` and return their control sheet, which is stored last.
 
     If ``cascade_folder`` holds no exported cascade table, the cascade page is skipped with a
-    warning and its tables are missing from the sheet.
+    warning. The sheet then leaves out that page's tables, so earlier ones do not pass for fresh.
     """
     spark = runs.sparkSession
     priced = with_leakage(runs, settings.rates)

@@ -22,7 +22,11 @@ _INPUTS = {
     "total_leakage": DOUBLE,
     **feed.PROVENANCE,
 }
-_SCHEMA = schema_of(**_INPUTS, priority_score=DOUBLE, priority_level=STRING)
+
+# Each stored row also says what it replaced, so that listing an update's effects needs no second look at the table.
+_REPLACED = ["priority_score AS old_score", "priority_level AS old_level"]
+_NOTHING_REPLACED = ["double(NULL) AS old_score", "string(NULL) AS old_level"]
+_SCHEMA = schema_of(**_INPUTS, priority_score=DOUBLE, priority_level=STRING, old_score=DOUBLE, old_level=STRING)
 
 
 class ScoreStore:
@@ -42,21 +46,19 @@ class ScoreStore:
     def load(self, runs: DataFrame) -> None:
         """Start over by scoring a closed production table."""
         with scratch.scope(self.spark):
-            self.table.replace(with_priority(self.as_changes(runs), self.settings.scoring))
+            self.table.replace(self._score_alone(self.as_changes(runs)))
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Take in feed messages and return the runs that were added, removed or moved to another level."""
-        version = self.table.next_version()
-        changed = self.rescore(feed.newer_messages(self._inputs(messages), self.table.read_with_voids()), version)
-        before = self.table.read(before=version).selectExpr("production_id", "priority_level AS old_level", "true AS was")
+        changes = feed.newer_messages(self._inputs(messages), self.table.read_with_voids())
         change_type = f"""
             CASE
-                WHEN {VOID} THEN IF(was, 'removed', NULL)
-                WHEN was IS NULL THEN 'added'
+                WHEN old_score IS NULL THEN IF({VOID}, NULL, 'added')
+                WHEN {VOID} THEN 'removed'
                 WHEN old_level IS DISTINCT FROM priority_level THEN 'relevelled'
             END AS change_type"""
         return (
-            changed.join(before, "production_id", "left")
+            self.rescore(changes, self.table.next_version())
             .selectExpr(
                 "production_id", change_type, "old_level", "priority_level AS new_level", "priority_score AS new_score"
             )
@@ -69,31 +71,35 @@ class ScoreStore:
 
     def as_changes(self, runs: DataFrame) -> DataFrame:
         """Newly booked runs, from a table or a stream, cut down to what ``rescore`` takes."""
-        return self._inputs(feed.without_message(runs).withColumn(VOID, F.lit(False)))
+        return self._inputs(feed.without_message(runs))
 
     def rescore(self, changes: DataFrame, version: int) -> DataFrame:
         """Store changed runs and all whose score they change. Repeating a version changes nothing."""
         with scratch.scope(self.spark):
             changes = scratch.materialize(changes, "changed_runs", self.spark)
-            affected = changes.where(f"NOT {VOID}").withColumn("stored_score", F.lit(None).cast(DOUBLE))
-            if version > 0:
-                affected = affected.unionByName(self._bystanders(changes, version))
-            rescored = with_priority(affected, self.settings.scoring)
-            revised = rescored.where("priority_score IS DISTINCT FROM stored_score")
-            return self.table.commit(revised.unionByName(changes.where(VOID), allowMissingColumns=True), version)
+            rows = self._score_alone(changes) if version == 0 else self._score_with_stored(changes, version)
+            return self.table.commit(rows, version)
 
     def _inputs(self, records: DataFrame) -> DataFrame:
         return with_leakage(records, self.settings.rates).select(*_INPUTS, VOID)
 
-    def _bystanders(self, changes: DataFrame, version: int) -> DataFrame:
-        """The unchanged runs of every pair that loses or gains a run."""
+    def _score(self, rows: DataFrame) -> DataFrame:
+        scored = with_priority(rows.where(f"NOT {VOID}"), self.settings.scoring)
+        return scored.unionByName(rows.where(VOID), allowMissingColumns=True)
+
+    def _score_alone(self, changes: DataFrame) -> DataFrame:
+        return self._score(changes).selectExpr("*", *_NOTHING_REPLACED)
+
+    def _score_with_stored(self, changes: DataFrame, version: int) -> DataFrame:
         stored = self.table.read(before=version)
-        left = stored.join(changes, "production_id", "left_semi").select(*PAIR)
-        joined = changes.where(f"NOT {VOID}").select(*PAIR)
-        pairs = scratch.materialize(left.union(joined).dropna().distinct(), "changed_pairs")
+        replaced = stored.join(changes, "production_id", "left_semi").selectExpr("production_id", *PAIR, *_REPLACED)
+        replaced = scratch.materialize(replaced, "replaced_runs")
+        pairs = replaced.select(*PAIR).union(changes.where(f"NOT {VOID}").select(*PAIR)).dropna().distinct()
         bystanders = (
-            stored.join(pairs, PAIR, "left_semi")
-            .join(changes, "production_id", "left_anti")
-            .selectExpr(*_INPUTS, f"false AS {VOID}", "priority_score AS stored_score")
+            stored.join(scratch.materialize(pairs, "changed_pairs"), PAIR, "left_semi")
+            .join(replaced, "production_id", "left_anti")
+            .selectExpr(*_INPUTS, f"false AS {VOID}", *_REPLACED, "true AS is_bystander")
         )
-        return scratch.materialize(bystanders, "bystanders")
+        changed = changes.join(replaced.drop(*PAIR), "production_id", "left").withColumn("is_bystander", F.lit(False))
+        affected = scratch.materialize(bystanders.unionByName(changed), "affected_runs")
+        return self._score(affected).where("NOT is_bystander OR priority_score != old_score")

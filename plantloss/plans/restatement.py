@@ -42,7 +42,7 @@ class MonthlyLedger:
 
     def load(self, runs: DataFrame) -> None:
         """Start over from a closed production table."""
-        self.index.replace(self._store(self._as_entries(feed.without_message(runs).withColumn(VOID, F.lit(False)))))
+        self.index.replace(self._store(self._as_entries(feed.without_message(runs))))
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Restate the months that feed messages touch, and return every month's figures before and after."""

@@ -134,7 +134,8 @@ _SERVICE_DAYS_SQL = """(
 
 MAINTENANCE_DUE_LIST_SQL = f"""
     WITH machines AS (
-        SELECT *, coalesce(last_service, installation_date) AS start, start + maintenance_interval_days::INT AS due_date,
+        SELECT *, coalesce(last_service, installation_date) AS start,
+            start + maintenance_interval_days::INT AS due_date,
             (SELECT max(run_date) FROM fact_production) - due_date AS late_by
         FROM dim_machine
         LEFT JOIN (SELECT machine_id, max(service_day) AS last_service FROM {_SERVICE_DAYS_SQL} GROUP BY ALL)

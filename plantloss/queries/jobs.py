@@ -11,6 +11,12 @@ from plantloss.sources.scratch import new_location
 from plantloss.sources.tables import read_runs, table_path
 
 
+def _sql_of(table: str) -> str:
+    """The SQL of the query whose rows a job writes under the same name."""
+    constant = f"{table.upper()}_SQL"
+    return next(getattr(area, constant) for area in (cascade, priority, summaries, variance) if hasattr(area, constant))
+
+
 def batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis, write its tables and return the summary of findings."""
     return analysis.run(spark, table_path(data_dir, "fact_production"), new_location(spark, "analysis"))
@@ -18,7 +24,8 @@ def batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_ANALYSIS_SQL = f"""
     SELECT section, place::INT AS place, label, item_id, amount FROM (
-        SELECT 'category', list_position(['Material', 'Labor', 'Energy', 'Maintenance', 'Quality', 'Downtime'], category),
+        SELECT 'category',
+            list_position(['Material', 'Labor', 'Energy', 'Maintenance', 'Quality', 'Downtime'], category),
             category, NULL, leakage
         FROM ({summaries.LEAKAGE_BY_CATEGORY_SQL})
         UNION ALL
@@ -49,7 +56,7 @@ def sql_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SQL_REPORT_PACK_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS report, count(*) AS row_count, sum({column}) AS control_total"
-    f" FROM ({getattr(variance, f'{name.upper()}_SQL')})"
+    f" FROM ({_sql_of(name)})"
     for name, column in report_pack.CONTROL_COLUMNS.items()
 )
 
@@ -61,10 +68,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh(runs, cascade_folder, new_location(spark, "dashboard"))
 
 
-_PAGE_DEFINITIONS = {**vars(summaries), **vars(priority), **vars(cascade)}
-
 DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{page}' AS page, count(*) AS row_count,"
-    f" coalesce(sum({column}), 0) AS control_total FROM ({_PAGE_DEFINITIONS[f'{name.upper()}_SQL']})"
+    f" coalesce(sum({column}), 0) AS control_total FROM ({_sql_of(name)})"
     for name, (page, column) in dashboard.PAGE_TABLES.items()
 )

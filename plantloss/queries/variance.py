@@ -179,5 +179,6 @@ LEAKAGE_BRIDGE_SQL = f"""
         GROUP BY 1)
     SELECT now.first_day AS month, past.leakage AS previous_leakage,
         (now.units / past.units - 1) * past.leakage AS volume_effect,
-        now.leakage - now.rate_effect - now.units * past.leakage / past.units AS mix_effect, now.rate_effect, now.leakage
+        now.leakage - now.rate_effect - now.units * past.leakage / past.units AS mix_effect,
+        now.rate_effect, now.leakage
     FROM months AS now JOIN months AS past ON now.first_day = past.first_day + INTERVAL 1 MONTH"""

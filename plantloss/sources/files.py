@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -27,12 +31,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, or a file's own name; none if the path does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        for status in file_system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
@@ -43,15 +47,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _temporary_folders.add(folder)
     return folder
 
 
 def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder early. Only one that this application made with ``make_temporary_folder`` is accepted."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.cancelDeleteOnExit(location):
+    if folder not in _temporary_folders:
         raise ValueError(f"{folder} is not a temporary folder of this application")
+    file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+    _temporary_folders.remove(folder)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -79,9 +79,14 @@ class KeyedTable:
         earlier = self._commits(before=version)
         written = self._write(changes, version, "changes" if earlier else "snapshot")
         if len(earlier) >= self._compact_after:
-            self._write(self.read_with_voids(before=version + 1), version, "snapshot")
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Fold the change sets into a new snapshot, after which reading the table needs no join."""
+        if len(commits := self._commits()) > 1:
+            self._write(self.read_with_voids(), commits[-1].version, "snapshot")
+
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a replay of its last commit needs, abandoned writes included."""
         latest = self.next_version() - 1

@@ -23,12 +23,15 @@ def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One of ``schemas.TABLES`` as a stream of the files that it has and that land in it later."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """One of ``schemas.TABLES`` as a stream of the files that it has and that land in it later.
+
+    If it has files already, they are checked first: a stream would read a missing column as nulls.
+    """
     path = table_path(data_dir, name)
+    if any(not entry.startswith(("_", ".")) for entry in files.list_names(spark, path)):
+        read_table(spark, data_dir, name)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one.
         path = table_path(data_dir, f"{{{name}}}")
-    return reader.parquet(path)
+    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(TABLES[name]).options(**limits).parquet(path)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType
 
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import row_count, total
 from plantloss.operators.anomalies import NOISE
 from plantloss.operators.cascade import LOSSES, with_cascade
 from plantloss.operators.feed import PROVENANCE, latest_messages, without_redeliveries
 from plantloss.operators.leakage import with_leakage
 from plantloss.schemas import BIGINT, DOUBLE, INT, RUN_TYPES, STRING, schema_of
+from plantloss.sources import scratch
 from plantloss.sources.keyed_table import VOID, KeyedTable
 from plantloss.streaming.live_table import LiveTable
 
@@ -118,23 +120,22 @@ class CascadeTotals(LiveTable):
 
 
 class RejectionAlerts(LiveTable):
-    """One alert for each message whose rejection rate is far above its product's history."""
+    """One alert for each message whose rejection rate is far above its product's history.
 
-    _SCHEMA = schema_of(
-        message_id=BIGINT,
-        production_id=BIGINT,
-        machine_id=BIGINT,
-        product_id=BIGINT,
-        rejection_rate=DOUBLE,
-        rate_limit=DOUBLE,
-    )
+    Limits are looked up batch by batch, because a join inside a stateful stream cannot split a hot product.
+    """
 
     @property
     def limits(self) -> KeyedTable:
         return self._keyed_table("limits", schema_of(product_id=BIGINT, rate_limit=DOUBLE), ["product_id"])
 
+    @property
+    def table(self) -> KeyedTable:
+        ids = dict.fromkeys(["message_id", "production_id", "machine_id", "product_id"], BIGINT)
+        return self._keyed_table("alerts", schema_of(**ids, rejection_rate=DOUBLE, rate_limit=DOUBLE), ["message_id"])
+
     def learn_limits(self, history: DataFrame, min_runs: int = 30, sigmas: float = 3.0) -> None:
-        """Store a limit for each product with enough history. It holds from the stream's next start."""
+        """Store a limit for each product with enough history. Messages never change it."""
         self.limits.replace(
             history.dropna(subset=["product_id", "rejection_rate"])
             .groupBy("product_id")
@@ -143,15 +144,21 @@ class RejectionAlerts(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self._folder("alerts"))
+        return self.table.read()
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         if not self.limits.exists():
             raise RuntimeError("learn_limits must run before the first start")
-        alerts = (
-            arriving.where(f"NOT {VOID}")
-            .join(self.limits.read(), "product_id")
-            .where(f"rejection_rate - rate_limit > {NOISE}D")
-            .select(*self._SCHEMA.names)
-        )
-        return without_redeliveries(alerts).writeStream.format("parquet").option("path", self._folder("alerts"))
+        rated = arriving.where(f"NOT {VOID}").dropna(subset=["product_id", "rejection_rate"])
+        readings = rated.select("message_id", "production_id", "machine_id", "product_id", "rejection_rate")
+        return readings.writeStream.foreachBatch(self._raise_alerts)
+
+    def _raise_alerts(self, readings: DataFrame, batch_id: int) -> None:
+        with scratch.scope(self.spark):
+            alerts = (
+                look_up(scratch.materialize(readings, "readings", self.spark), self.limits.read(), ["product_id"])
+                .where(f"rejection_rate - rate_limit > {NOISE}D")
+                .distinct()
+                .join(self.table.read(before=batch_id), "message_id", "left_anti")
+            )
+            self.table.commit(alerts, batch_id)

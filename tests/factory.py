@@ -129,15 +129,15 @@ def awkward_tables(seed: int = 1, size: int = 600) -> dict[str, list[dict]]:
     def members(name: str, keys: Iterable[int], *choices: list) -> list[dict]:
         return [dict(zip(TABLES[name].names, (key, *map(dice.choice, choices)))) for key in keys]
 
+    machine_ids, installations = [*range(1, 12), 20, 21, 22, 99], [day(-900), day(30), None]
+    skills, preferences = ["Low", "High", None], ["Morning", "Night", None]
     return {
         "fact_production": [{**row, "production_id": number} for row, number in zip(rows, ids)],
         "production_feed": messages,
-        "dim_machine": members(
-            "dim_machine", [*range(1, 12), 20, 21, 22, 99], ["Press", "press", None], [day(-900), day(30), None], [7, 28, None]
-        ),
+        "dim_machine": members("dim_machine", machine_ids, ["Press", "press", None], installations, [7, 28, None]),
         "dim_product": members("dim_product", range(1, 35), ["Hinge", "Axle", None], ["Frame"], [5, 9, None], [7, 20]),
         "dim_supplier": members("dim_supplier", range(1, 6), ["Alder", "Birch", None], [4.5], ["Quay"]),
-        "dim_operator": members("dim_operator", range(1, 8), ["Pat"], ["Low", "High", None], ["Morning", "Night", None]),
+        "dim_operator": members("dim_operator", range(1, 8), ["Pat"], skills, preferences),
         "cascade_rules": rule_rows(
             ("loop", "downtime_hrs", "overtime_hours", 0.5),
             ("loop", "overtime_hours", "downtime_hrs", 0.75),

@@ -24,22 +24,24 @@ from tests.compare import assert_same
 NAMES = list(CSV_HEADERS.values())
 HEADER = ",".join(NAMES)
 
-SPELLINGS = {
-    DATE: {
-        "2024-02-29": date(2024, 2, 29),
-        "1500-03-01": date(1500, 3, 1),
-        **dict.fromkeys(["2025-02-29", "2025-13-01", "2025-1-01", "2025-01-01 ", "2025-01-01T00", "0000-01-01", "2025"]),
-    },
-    DOUBLE: {
-        **{"1": 1.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, "1e-999": 0.0, "9" * 30: 1e30},
-        **dict.fromkeys(["1e999", "9" * 400, "Infinity", "nan", " 1", "1d", "0x10", "1_0", ".", "-", "e5", "1e", "١"]),
-    },
+READABLE = {
+    DATE: {"2024-02-29": date(2024, 2, 29), "1500-03-01": date(1500, 3, 1)},
+    DOUBLE: {"1": 1.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, "1e-999": 0.0, "9" * 30: 1e30},
     BIGINT: {
-        **{"12": 12, "+012": 12, "12.0": 12, "12.": 12, "1.2e1": 12, "1200e-2": 12, "-0.0": 0, "0e999": 0, "1e18": 10**18},
-        **{f"{2**63 - 1}.000": 2**63 - 1, str(-(2**63)): -(2**63), "7." + "0" * 60: 7, "0" * 60 + "7": 7},
-        **dict.fromkeys([str(2**63), "1e19", "12.5", "0.1", "1." + "0" * 50 + "1", "0." + "9" * 50, "1e-999", "12 ", "1L"]),
+        **dict.fromkeys(["12", "+012", "12.0", "12.", "1.2e1", "1200e-2", "12." + "0" * 60, "0" * 60 + "12"], 12),
+        "-0.0": 0,
+        "0e999": 0,
+        "1e18": 10**18,
+        f"{2**63 - 1}.000": 2**63 - 1,
+        str(-(2**63)): -(2**63),
     },
 }
+UNREADABLE = {
+    DATE: ["2025-02-29", "2025-13-01", "2025-1-01", "2025-01-01 ", "2025-01-01T00", "0000-01-01", "2025"],
+    DOUBLE: ["1e999", "9" * 400, "Infinity", "nan", " 1", "1d", "0x10", "1_0", ".", "-", "e5", "1e", "\u0661"],
+    BIGINT: [str(2**63), "1e19", "12.5", "0.1", "1." + "0" * 50 + "1", "0." + "9" * 50, "1e-999", "12 ", "1L"],
+}
+SPELLINGS = {kind: READABLE[kind] | dict.fromkeys(UNREADABLE[kind]) for kind in READABLE}
 
 
 def line(names=NAMES, **fields):
@@ -95,14 +97,16 @@ def load_line_by_line(lines):
 
 def dirty_files():
     shuffled = ["note", *random.Random(0).sample(NAMES, len(NAMES)), "note"]
-    texts = ['"a, ""b"""', '""', '"NaN"', "nan", " x ", "\\", '"\\"', '"' + 'x"",' * 20_000 + '"', 'a"b', '"a"b', '"a', '"""']
+    texts = ['"a, ""b"""', '""', '"NaN"', "nan", " x ", "\\", '"\\"', '"' + 'x"",' * 20_000 + '"']
+    texts += ['a"b', '"a"b', '"a', '"""']
     columns = {DATE: "date", DOUBLE: "energy_cost", BIGINT: "machine_id"}
     return {
         "a.csv": [HEADER, line(), "", line(), HEADER, line() + ",", "1,2", " ", "," * 27, line(date="x", shift="y")],
         "B b+%20.csv": ["\ufeff" + ",".join(f'"{name}"' for name in shuffled), line(shuffled, product_id='"7"')],
         "texts.csv": [HEADER, *[line(downtime_reason=text) for text in texts]],
         "values.csv": [HEADER, *[line(**{columns[kind]: text}) for kind in columns for text in SPELLINGS[kind]]],
-        "order.csv": [",".join(shuffled), line(shuffled, fuel_consumption="x", operator_id="y"), line(shuffled, note="?")],
+        "order.csv": [",".join(shuffled), line(shuffled, fuel_consumption="x", operator_id="y")],
+        "extra.csv": [",".join(shuffled), line(shuffled, note="?")],
         "missing.csv": [",".join(NAMES[1:]), line(NAMES[1:]), '"'],
         "twice.csv": [HEADER + ",shift", line() + ",1"],
         "only_header.csv": [HEADER],

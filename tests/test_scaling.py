@@ -42,7 +42,14 @@ def test_no_cross_join_forced_broadcast_or_row_udf(spark, typical, nothing_is_sm
 
 @pytest.mark.parametrize(
     ("name", "expected"),
-    [("run_leakage", 0), ("cascade_direct_only", 0), ("priority_scores", 1), ("run_anomaly_scores", 1), ("top_machines", 1)],
+    [
+        ("run_leakage", 0),
+        ("cascade_direct_only", 0),
+        ("top_machines", 1),
+        ("priority_scores", 1),
+        ("pair_trend_scores", 1),
+        ("run_anomaly_scores", 1),
+    ],
 )
 def test_number_of_shuffles(spark, typical, nothing_is_small, name, expected):
     plan = physical_plan(CATALOG[name](spark, typical))

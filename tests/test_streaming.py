@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plantloss.queries import streams
+from plantloss.schemas import SchemaError
 from plantloss.sources.tables import read_runs, stream_table
 from plantloss.streaming.messages import CascadeTotals, CurrentRuns, MessageLog, RejectionAlerts
 from plantloss.streaming.production import BreakdownEpisodes, DailyLeakage, PriorityScores, SlidingDowntime
@@ -85,6 +86,20 @@ def test_a_corrected_typo_leaves_no_trace_in_the_totals(deliver):
     assert deliver(CascadeTotals, booked, corrected).collect() == [(1, 2, 0.3, 0.0, 0.3)]
 
 
+def test_a_redelivered_message_raises_no_second_alert(spark, tmp_path, deliver):
+    RejectionAlerts(spark, tmp_path / "live").learn_limits(factory.runs(spark, [run(rejection_rate=0.1)] * 30))
+    spike, at_the_limit = message(1, 1, rejection_rate=0.2), message(2, 2, rejection_rate=0.1)
+    alerts = deliver(RejectionAlerts, [spike, spike, at_the_limit], [spike, message(3, 1, 2, is_void=True)])
+    assert [row.message_id for row in alerts.collect()] == [1]
+    assert spark.read.parquet(str(tmp_path / "live" / "alerts")).count() == 1
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    pq.write_table(factory.arrow_table(FACT, []).drop_columns("shift"), tmp_path / f"{FACT}.parquet")
+    with pytest.raises(SchemaError, match="shift is missing"):
+        stream_table(spark, str(tmp_path), FACT)
+
+
 def test_alerts_need_limits(deliver):
     with pytest.raises(RuntimeError, match="learn_limits"):
         deliver(RejectionAlerts)

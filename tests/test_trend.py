@@ -10,6 +10,9 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from plantloss.operators import trend, trend_sums
+from plantloss.queries.inputs import read_priced
+from plantloss.queries.priority import PAIR_TREND_SCORES_SQL
+from tests.compare import assert_same, run_sql
 from tests.factory import day
 
 SCHEMA = pa.schema(zip(trend.HISTORY_INPUTS, [pa.int64(), pa.int64(), pa.int64(), pa.date32(), pa.float64()]))
@@ -68,6 +71,11 @@ def test_history_is_the_same_whether_or_not_pairs_are_split(spark, configure, ma
     assert_histories(fitted, rows, 90)
 
 
+def test_daily_trend_scores_of_a_split_pair(spark, awkward):
+    scores = trend.pair_trend_scores(read_priced(spark, awkward), max_pair_rows=40)
+    assert_same(scores, run_sql(PAIR_TREND_SCORES_SQL, awkward))
+
+
 def test_a_huge_amount_does_not_blur_windows_that_exclude_it(spark):
     steady = [(number, 2, 1, day(200 + number), 0.1) for number in range(10, 16)]
     rows = [(0, 1, 1, day(200), 1e18), (1, 2, 1, day(0), 1e18), *steady, (20, 2, 1, day(1), -1e18)]
