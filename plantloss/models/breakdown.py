@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +15,9 @@ from plantloss.sources.scratch import materialize
 _LIFETIME_PRIOR_RUNS = 20
 _RECENT_PRIOR_RUNS = 10
 
+# Runs of one machine and day are not independent, and may be copies. They say no more than this many would.
+_MAX_DAY_WEIGHT = 50
+
 # The first part of a planned service cycle, in which a machine is being serviced or has just been.
 _FRESH_CYCLE_SHARE = 0.15
 
@@ -64,7 +67,11 @@ def _features(days: DataFrame, machines: DataFrame, base_rate: float) -> DataFra
     recent = {f"rate_{span}": smoothed_rate(-span, F.col("lifetime_rate"), _RECENT_PRIOR_RUNS) for span in (7, 28)}
     interval = "IF(maintenance_interval_days > 0, maintenance_interval_days, NULL)"
     return (
-        days.withColumn("day", F.unix_date("run_date"))
+        days.withColumns({
+            "day": F.unix_date("run_date"),
+            "breakdowns": F.expr(f"breakdowns * least(runs, {_MAX_DAY_WEIGHT}) / runs"),
+            "runs": F.expr(f"least(runs, {_MAX_DAY_WEIGHT})"),
+        })
         .withColumn("lifetime_rate", lifetime)
         .withColumns(recent)
         .join(machines, "machine_id", "left")
@@ -74,7 +81,7 @@ def _features(days: DataFrame, machines: DataFrame, base_rate: float) -> DataFra
             "machine_id",
             "run_date",
             "runs",
-            "breakdowns / runs AS label",
+            "breakdowns",
             *[f"{formula} AS {name}" for name, formula in _FEATURES.items()],
         )
     )
@@ -82,8 +89,9 @@ def _features(days: DataFrame, machines: DataFrame, base_rate: float) -> DataFra
 
 def _fit(training: DataFrame) -> Column:
     """The fitted probability as an expression over the feature columns."""
-    # The slight ridge keeps the fit defined when a feature is constant or separates the outcomes.
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="runs", regParam=1e-3, tol=1e-3)
-    model = regression.fit(VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training))
+    outcomes = training.selectExpr(*_FEATURES, "stack(2, 1D, breakdowns, 0D, runs - breakdowns) AS (label, weight)")
+    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(outcomes.where("weight > 0"))
+    # The slight ridge keeps the fit finite when a feature separates the outcomes.
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(examples)
     terms = [f"{float(weight)}D * {name}" for weight, name in zip(model.coefficients, _FEATURES)]
     return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")

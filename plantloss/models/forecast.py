@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantloss.functions.aggregates import total
+from plantloss.functions.aggregates import row_count, total
 from plantloss.models.holdout import days_ago
 
 # The odds that a machine's latest run was its last, before any silence is taken into account.
@@ -14,24 +14,36 @@ _RETIREMENT_ODDS = 0.02
 # The most that one silent day can add to the log-odds of retirement, so a holiday does not retire a busy machine.
 _MAX_DAILY_EVIDENCE = 0.2
 
+# A period with this many times a machine's median leakage is a one-off, such as a flood of repeated
+# bookings, and counts as a median period.
+_ONE_OFF_FACTOR = 10
+
 
 def forecast_leakage(priced: DataFrame, horizon_days: int = 28, half_life_days: float = 180.0) -> DataFrame:
     """Each machine's forecast for the next ``horizon_days``, with a backtest on the last such period.
 
-    A forecast is the machine's daily leakage, exponentially weighted over its time in service,
+    A forecast is the machine's leakage per period, exponentially weighted over its time in service,
     times the chance that it is still in service given how long it has been silent. The backtest sees
     only the runs before its period, and ``naive_forecast`` repeats the period before that one.
     """
-    decay = 0.5 ** (1 / half_life_days)
+    decay = 0.5 ** (horizon_days / half_life_days)
     return (
         priced.dropna(subset=["machine_id", "run_date"])
         .withColumn("ago", days_ago(priced))
+        .groupBy("machine_id", F.expr(f"ago DIV {horizon_days} AS periods_ago"))
+        .agg(
+            row_count("runs"),
+            total("leakage", "total_leakage"),
+            F.expr("max(ago) AS first_run_ago"),
+            F.expr("min(ago) AS last_run_ago"),
+        )
+        .withColumns({f"usual_leakage_{origin}": _without_one_offs(origin) for origin in (0, 1)})
         .groupBy("machine_id")
         .agg(
-            total("actual_leakage", f"IF(ago DIV {horizon_days} = 0, total_leakage, NULL)"),
-            total("naive_forecast", f"IF(ago DIV {horizon_days} = 1, total_leakage, NULL)"),
-            _history(horizon_days, decay).alias("before_test"),
-            _history(0, decay).alias("to_date"),
+            total("actual_leakage", "IF(periods_ago = 0, leakage, NULL)"),
+            total("naive_forecast", "IF(periods_ago = 1, leakage, NULL)"),
+            _history(1, horizon_days, decay).alias("before_test"),
+            _history(0, horizon_days, decay).alias("to_date"),
         )
         .where("before_test.runs > 0")
         .withColumns({
@@ -42,21 +54,27 @@ def forecast_leakage(priced: DataFrame, horizon_days: int = 28, half_life_days:
     )
 
 
-def _history(origin: int, decay: float) -> Column:
-    """What was known of a machine ``origin`` days ago, with ages counted from that day."""
-    age = f"IF(ago >= {origin}, ago - {origin}, NULL)"
+def _without_one_offs(origin: int) -> Column:
+    """A period's leakage as it counts towards a forecast made ``origin`` periods ago."""
+    median = f"median(IF(periods_ago >= {origin} AND leakage > 0, leakage, NULL)) OVER (PARTITION BY machine_id)"
+    return F.expr(f"IF(abs(leakage) > {_ONE_OFF_FACTOR} * {median}, {median}, leakage)")
+
+
+def _history(origin: int, horizon_days: int, decay: float) -> Column:
+    """What was known of a machine ``origin`` periods ago, with days counted back from then."""
+    by_then = f"FILTER (WHERE periods_ago >= {origin})"
     return F.expr(f"""
         struct(
-            count({age}) AS runs,
-            max({age}) + 1 AS days_known,
-            min({age}) AS days_silent,
-            sum(total_leakage * pow({decay}D, {age})) AS weighted_leakage)""")
+            sum(runs) {by_then} AS runs,
+            max(first_run_ago) {by_then} - {origin * horizon_days} + 1 AS days_known,
+            min(last_run_ago) {by_then} - {origin * horizon_days} AS days_silent,
+            sum(usual_leakage_{origin} * pow({decay}D, periods_ago - {origin})) {by_then} AS weighted_leakage)""")
 
 
 def _forecast(history: str, horizon_days: int, decay: float) -> Column:
-    # A machine younger than the horizon is not extrapolated from its first few days.
-    weighted_days = f"(1 - pow({decay}D, greatest({history}.days_known, {horizon_days}))) / {1 - decay}D"
+    # A machine younger than one period is not extrapolated from its first few days.
+    weighted_periods = f"(1 - pow({decay}D, greatest({history}.days_known / {horizon_days}, 1))) / {1 - decay}D"
     runs_per_day = f"{history}.runs / greatest({history}.days_known - {history}.days_silent, {horizon_days})"
     evidence = f"{history}.days_silent * least({runs_per_day}, {_MAX_DAILY_EVIDENCE}D)"
     in_service = f"1 / (1 + {_RETIREMENT_ODDS}D * exp({evidence}))"
-    return F.expr(f"greatest(0D, {horizon_days} * {history}.weighted_leakage / ({weighted_days}) * {in_service})")
+    return F.expr(f"greatest(0D, {history}.weighted_leakage / ({weighted_periods}) * {in_service})")

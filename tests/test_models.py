@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from plantloss.models import breakdown, cascade_rules, effects, forecast, rejection, schedule, segments
+from plantloss.operators.leakage import with_leakage
 from plantloss.queries import estimates
 from plantloss.queries.inputs import read_priced
 from plantloss.sources.tables import read_runs, read_table
@@ -20,6 +21,11 @@ def medium(data_root):
     return str(data_root / "sf0.01")
 
 
+def area_under_curve(rows):
+    broke, held = rows.risk[rows.is_breakdown].to_numpy(), rows.risk[~rows.is_breakdown].to_numpy()
+    return (broke[:, None] > held).mean()
+
+
 def is_recent(runs, days):
     return F.datediff(F.lit(runs.agg(F.max("run_date")).first()[0]), "run_date") < days
 
@@ -74,12 +80,24 @@ def test_rejection_model_covers_every_test_run_without_seeing_its_rate(spark, aw
 
 def test_breakdown_risk_ranks_held_out_runs_and_is_calibrated(spark, medium):
     rows = estimates.breakdown_risk(spark, medium).toPandas()
-    broke, held = rows.risk[rows.is_breakdown].to_numpy(), rows.risk[~rows.is_breakdown].to_numpy()
     assert len(rows) >= 1000
-    assert (broke[:, None] > held).mean() >= 0.62
+    assert area_under_curve(rows) >= 0.62
     assert rows.risk.mean() == approx(rows.is_breakdown.mean(), abs=0.1)
 
 
+def test_a_flood_of_copies_spoils_neither_risk_nor_forecast(spark, medium):
+    runs = read_runs(spark, medium)
+    copy = factory.runs(spark, [run(5000.0, run_date=day(200), downtime_reason="Breakdown")])
+    flooded = runs.union(copy.withColumn("production_id", F.expr("explode(sequence(-500000L, -1))")))
+    risks = breakdown.backtest(flooded, read_table(spark, medium, "dim_machine")).toPandas()
+    assert area_under_curve(risks) >= 0.62
+    assert risks.risk.mean() == approx(risks.is_breakdown.mean(), abs=0.1)
+    usual, despite_flood = (
+        forecast.forecast_leakage(with_leakage(table)).where("machine_id = 1").first() for table in (runs, flooded)
+    )
+    assert despite_flood == approx(usual, rel=0.05)
+
+
 def test_breakdown_risk_covers_every_test_run_without_seeing_its_day(spark, awkward):
     runs, machines = read_runs(spark, awkward), read_table(spark, awkward, "dim_machine")
     reason = F.when(is_recent(runs, 1), "Breakdown").otherwise(F.col("downtime_reason"))
