@@ -20,11 +20,11 @@ from plantloss.plans import batch_analysis, dashboard, exports, ingest, report_p
 from plantloss.plans.corrections import ProductionStore
 from plantloss.plans.rescoring import ScoreStore
 from plantloss.plans.restatement import MonthlyLedger
-from plantloss.schemas import CASCADE_IMPACTS, SchemaError
+from plantloss.schemas import CASCADE_IMPACTS, TABLES, SchemaError
 from plantloss.session import get_session
-from plantloss.sources import csv_files
+from plantloss.sources import csv_files, files
 from plantloss.sources.outputs import write_table
-from plantloss.sources.tables import read_runs, read_table, stream_table
+from plantloss.sources.tables import read_runs, read_table, stream_table, table_path
 from plantloss.streaming.messages import CascadeTotals, CurrentRuns, MessageLog, RejectionAlerts
 from plantloss.streaming.production import BreakdownEpisodes, DailyLeakage, PriorityScores, SlidingDowntime
 
@@ -57,8 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query)}")
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = get_session()
     try:
-        options.handler(get_session(), options).show(options.rows, truncate=40)
+        _protect_inputs(spark, options)
+        options.handler(spark, options).show(options.rows, truncate=40)
     except (AnalysisException, FileExistsError, SchemaError) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")
 
@@ -137,6 +139,15 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     return table.read()
 
 
+def _protect_inputs(spark: SparkSession, options: Namespace) -> None:
+    """A loaded production table is an earlier output too, but must not make way for a result read from it."""
+    data_dir, output = getattr(options, "data", None), getattr(options, "output", None)
+    if data_dir and output:
+        inputs = {files.qualified(spark, table_path(data_dir, name)) for name in TABLES}
+        if files.qualified(spark, output) in inputs:
+            raise FileExistsError(f"not replacing {output}: it is an input table")
+
+
 def _read_settings(path: str) -> Settings:
     try:
         return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))

@@ -33,6 +33,7 @@ def load(spark: SparkSession, data_dir: str, location: str, database: str) -> Da
         raise ValueError(f"{database!r} is not a plain database name")
 
     def checked(name: str) -> DataFrame:
+        _require_replaceable(spark, f"{database}.{name}")
         table = read_table(spark, data_dir, name)
         if name in DIMENSION_KEYS:
             _require_unique(table, name, DIMENSION_KEYS[name])
@@ -68,6 +69,12 @@ def join_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), lines)
 
 
+def _require_replaceable(spark: SparkSession, table: str) -> None:
+    """A load makes external tables. A managed one is someone else's, and replacing it would drop its data."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise FileExistsError(f"not replacing {table}: it was not made by an earlier load")
+
+
 def _require_unique(dimension: DataFrame, name: str, key: str) -> None:
     if fault := dimension.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").first():
         raise SchemaError(f"{name}: {key} must be present and unique, but {fault['count']} rows have {fault[key]}")

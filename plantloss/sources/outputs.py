@@ -18,18 +18,22 @@ from plantloss.sources import files
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
-# What a finished or an interrupted table write leaves in its folder.
-_TABLE_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging)")
+# Data files carry the library's name, so that an earlier output can be told from someone else's table.
+_FILE_PREFIX = "part-plantloss"
+_OWN_FILE = re.compile(rf"\.?({_FILE_PREFIX}-|_SUCCESS|_temporary|spark-staging)")
 
 _CONCURRENT_JOBS = 8
 
 
 def replacing_writer(table: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer for a folder that is new or holds an earlier table. A folder with anything else is refused."""
-    foreign = [name for name in files.list_names(table.sparkSession, folder) if not _TABLE_FILE.match(name)]
-    if foreign:
-        raise FileExistsError(f"not replacing {folder}: {foreign[0]} is not part of an earlier output")
-    return table.write.mode("overwrite").option("path", str(folder))
+    """A writer for a folder that is new or holds an earlier output of this library, finished or not.
+
+    A folder with anything else in it is refused.
+    """
+    for name in files.list_names(table.sparkSession, folder):
+        if not _OWN_FILE.match(name):
+            raise FileExistsError(f"not replacing {folder}: {name} is not part of an earlier output")
+    return table.write.mode("overwrite").option("mapreduce.output.basename", _FILE_PREFIX).option("path", str(folder))
 
 
 def write_table(table: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from plantloss.plans import batch_analysis, dashboard, exports, report_pack, sta
 from plantloss.queries import jobs, loading
 from plantloss.schemas import SchemaError
 from plantloss.sources import csv_files
+from plantloss.sources.outputs import write_table
 from plantloss.sources.tables import read_runs
 from tests import factory
 from tests.compare import assert_same, run_sql
@@ -79,6 +80,21 @@ def test_a_repeated_dimension_id_stops_the_load_before_it_writes(spark, tmp_path
     assert not (tmp_path / "star").exists()
 
 
+def test_the_load_leaves_a_managed_table_of_the_same_name_alone(spark, typical, tmp_path):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(5).write.saveAsTable("occupied.dim_product")
+    with pytest.raises(FileExistsError, match="occupied.dim_product"):
+        star_schema.load(spark, typical, str(tmp_path), "occupied")
+    assert spark.table("occupied.dim_product").count() == 5
+
+
+def test_a_result_cannot_replace_its_own_input(spark, typical, tmp_path, command):
+    stored = write_table(read_runs(spark, typical), str(tmp_path / "fact_production.parquet"))
+    with pytest.raises(SystemExit):
+        command("export", "enriched", "--data", tmp_path, "--output", f"{tmp_path}/./fact_production.parquet/")
+    assert_same(stored, read_runs(spark, typical))
+
+
 def test_reading_some_levels_of_the_enriched_table_changes_no_score(spark, awkward, tmp_path):
     enriched = exports.export_enriched(read_runs(spark, awkward), str(tmp_path))
     urgent = exports.read_enriched(spark, str(tmp_path), ["High", "Critical"])

@@ -57,6 +57,20 @@ def test_an_output_does_not_replace_unrelated_files(spark, tmp_path):
     assert (tmp_path / "minutes.txt").read_text() == "keep"
 
 
+def test_an_output_does_not_replace_another_spark_table(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        outputs.write_table(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 5
+
+
+def test_an_output_replaces_one_that_was_interrupted(spark, tmp_path):
+    outputs.write_table(spark.range(5), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    assert outputs.write_table(spark.range(1), str(tmp_path)).collect() == [(0,)]
+
+
 def test_inserts_updates_deletes_and_earlier_versions(spark, tmp_path):
     table = keyed(spark, tmp_path)
     assert not table.exists() and table.read().collect() == []
