@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request: pytest.FixtureRequest) -> Callable[..., dict[str, Future]]:
+    """Does the work for every selected ``name`` of a test at once, as one tiny query leaves most cores idle."""
+
+    def work_ahead(test: Callable, work: Callable[[str], object]) -> dict[str, Future]:
+        names = {item.callspec.params["name"] for item in request.session.items if item.function is test}
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(work, name) for name in sorted(names)}
+
+    return work_ahead
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -9,12 +9,19 @@ CATALOG = queries.catalog()
 WITH_SQL = [name for name, query in CATALOG.items() if queries.sql_definition(query)]
 
 
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, side_by_side):
+    return side_by_side(test_query_matches_its_sql, lambda name: CATALOG[name](spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    query = CATALOG[name]
-    assert_same(query(spark, data_dir), run_sql(queries.sql_definition(query), data_dir))
+def test_query_matches_its_sql(data_dir, results, name):
+    assert_same(results[name].result(), run_sql(queries.sql_definition(CATALOG[name]), data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in CATALOG if name not in [*WITH_SQL, "cascade_rule_discovery"]])

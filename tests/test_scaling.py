@@ -25,16 +25,25 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
-@pytest.fixture
-def nothing_is_small(configure):
-    """Plans as on a cluster, where no table is under the broadcast threshold."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.maxMetadataStringLength", 10_000)
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A session that plans as for large data, where no table is under the broadcast threshold."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    return session
+
+
+@pytest.fixture(scope="module")
+def plans(cluster, typical, side_by_side):
+    return side_by_side(test_plan_has_no_bottleneck, lambda name: physical_plan(CATALOG[name](cluster, typical)))
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_cross_join_forced_broadcast_or_row_udf(spark, typical, nothing_is_small, name):
-    plan = physical_plan(CATALOG[name](spark, typical))
+def test_plan_has_no_bottleneck(plans, name):
+    plan = plans[name].result()
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
     gathers_for_a_window = re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
     assert not gathers_for_a_window or name == "leakage_moving_average"
@@ -51,28 +60,26 @@ def test_no_cross_join_forced_broadcast_or_row_udf(spark, typical, nothing_is_sm
         ("run_anomaly_scores", 1),
     ],
 )
-def test_number_of_shuffles(spark, typical, nothing_is_small, name, expected):
-    plan = physical_plan(CATALOG[name](spark, typical))
+def test_number_of_shuffles(cluster, typical, name, expected):
+    plan = physical_plan(CATALOG[name](cluster, typical))
     assert shuffles(plan) == expected and "Join" not in plan
 
 
-def test_columns_and_filters_reach_the_scan(spark, typical, nothing_is_small):
-    plan = physical_plan(CATALOG["downtime_by_reason"](spark, typical))
+def test_columns_and_filters_reach_the_scan(cluster, typical):
+    plan = physical_plan(CATALOG["downtime_by_reason"](cluster, typical))
     assert "PushedFilters: [IsNotNull(downtime_reason)]" in plan
     assert "ReadSchema: struct<downtime_hrs:double,downtime_reason:string>" in plan
-    assert "fuel_consumption" not in physical_plan(CATALOG["priority_scores"](spark, typical))
+    assert "fuel_consumption" not in physical_plan(CATALOG["priority_scores"](cluster, typical))
 
 
 @pytest.mark.parametrize("name", ["product_leaderboards", "top_sources_by_slice", "downtime_scatter_sample"])
-def test_rankings_per_group_are_cut_before_the_shuffle(spark, typical, name):
-    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(CATALOG[name](spark, typical)))
+def test_rankings_per_group_are_cut_before_the_shuffle(cluster, typical, name):
+    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(CATALOG[name](cluster, typical)))
 
 
-def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(spark, configure, nothing_is_small):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(0, 50_000, numPartitions=8).selectExpr("id", "IF(id % 50 = 0, id % 1000, 0) AS key")
-    stored = materialize(spark.range(1000).selectExpr("id AS key", "id AS weight"), "weights")
+def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(cluster):
+    rows = cluster.range(0, 50_000, numPartitions=8).selectExpr("id", "IF(id % 50 = 0, id % 1000, 0) AS key")
+    stored = materialize(cluster.range(1000).selectExpr("id AS key", "id AS weight"), "weights")
     totals = look_up(rows, stored, ["key"]).groupBy("key").sum("id", "weight")
     assert len(totals.collect()) == 20
     assert "skew=true" in physical_plan(totals)
