@@ -30,7 +30,7 @@ def with_priority(priced: DataFrame, scoring: Scoring = Scoring(), keep: Sequenc
     Spark cannot prune columns across this step: ``keep`` names those wanted besides the id, pair,
     date and total leakage. By default all are kept.
     """
-    carried = priced.columns if keep is None else dict.fromkeys([*HISTORY_INPUTS, *keep])
+    carried = priced.drop(*SCORE_COLUMNS).columns if keep is None else dict.fromkeys([*HISTORY_INPUTS, *keep])
     runs = priced.select(*carried, priority.preventability_score(scoring).alias("preventability_score"))
     components = {
         "impact_score": priority.impact_score(scoring),

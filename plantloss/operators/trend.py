@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark import cloudpickle
@@ -110,12 +111,13 @@ def _condense(rows: DataFrame, max_pair_rows: int) -> DataFrame:
 
     A pass turns about ``max_pair_rows`` rows into one row per day, a hundredfold cut for two years of runs.
     """
-    previous = float("inf")
+    condense = partial(trend_sums.condense, chunk_rows=max_pair_rows)
+    most_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    previous = math.inf
     while True:
-        ranges = rows.repartitionByRange(*_BOOKING_ORDER).sortWithinPartitions(*_BOOKING_ORDER)
-        condense = partial(trend_sums.condense, chunk_rows=max_pair_rows)
-        rows = materialize(ranges.mapInArrow(condense, trend_sums.CONDENSED_SCHEMA), "condensed_pairs")
-        largest = rows.groupBy(*PAIR).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_pair_rows or largest > previous / 2:
+        size, largest = rows.groupBy(*PAIR).count().agg(F.sum("count"), F.max("count")).first()
+        if not size or largest <= max_pair_rows or largest > previous / 2:
             return rows
-        previous = largest
+        ranges = rows.repartitionByRange(min(most_ranges, math.ceil(size / max_pair_rows)), *_BOOKING_ORDER)
+        condensed = ranges.sortWithinPartitions(*_BOOKING_ORDER).mapInArrow(condense, trend_sums.CONDENSED_SCHEMA)
+        rows, previous = materialize(condensed, "condensed_pairs"), largest

@@ -100,16 +100,6 @@ PRODUCT_MARGIN_EROSION_SQL = f"""
         FROM dim_product LEFT JOIN {PRICED_RUNS_SQL} USING (product_id) GROUP BY 1)"""
 
 
-def unusable_cascade_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users' rules that are ignored because they do not name measures, with the fault of each."""
-    return rule_sets.unusable_rules(read_table(spark, data_dir, "cascade_rules"))
-
-
-UNUSABLE_CASCADE_RULES_SQL = f"""
-    SELECT *, if(cause IN {MEASURES}, 'effect', 'cause') || ' is not a measure' AS fault
-    FROM cascade_rules WHERE NOT (cause IN {MEASURES} AND effect IN {MEASURES})"""
-
-
 def cascade_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The knock-on loss of every machine under each of the users' own rule sets."""
     return rule_sets.compare(read_runs(spark, data_dir), _checked_rules(spark, data_dir))

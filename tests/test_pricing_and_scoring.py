@@ -77,6 +77,12 @@ def test_scores_and_levels(priced):
     assert column(priority.at_levels(scored, ["High", "Critical"]), "production_id") == [5, 6]
 
 
+def test_scored_runs_can_be_scored_again_under_other_weights(priced):
+    impact_only = Scoring(impact_weight=1, frequency_weight=0, trend_weight=0, preventability_weight=0)
+    rescored = priority.with_priority(priority.with_priority(priced), impact_only)
+    assert column(rescored, "priority_score") == approx([33, 33.12, 33.04, 33.08, 0, 100, 100, 49])
+
+
 def test_a_misspelt_level_is_an_error(priced):
     with pytest.raises(ValueError, match="critical"):
         priority.at_levels(priced, ["critical"])

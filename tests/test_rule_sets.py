@@ -43,6 +43,9 @@ def test_more_sets_than_fit_one_pass(spark, awkward, monkeypatch):
 
 
 def test_unusable_rules_are_reported(spark, caplog):
-    rules = factory.rule_rows(*RULES, ("draft", "Downtime_Hrs", "rework_units", 1.0))
-    rule_sets.report_unusable_rules(factory.table(spark, "cascade_rules", rules))
-    assert caplog.messages == ["ignoring rule 5 of 'draft', Downtime_Hrs -> rework_units: cause is not a measure"]
+    drafts = [("draft", "Downtime_Hrs", "rework_units", 1.0), ("draft", "downtime_hrs", "machine_id", 1.0)]
+    rule_sets.report_unusable_rules(factory.table(spark, "cascade_rules", factory.rule_rows(*RULES, *drafts)))
+    assert sorted(caplog.messages) == [
+        "ignoring rule 5 of 'draft', Downtime_Hrs -> rework_units: cause is not a measure",
+        "ignoring rule 6 of 'draft', downtime_hrs -> machine_id: effect is not a measure",
+    ]
