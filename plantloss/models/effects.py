@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,13 +20,6 @@ _COUPLE = "factor, member_id, other_factor, other_id"
 _STATE = ["run_count", "target_sum", "effect", "residual", "direction", "response"]
 
 
-class Effects(NamedTuple):
-    """``members`` has ``dimension``, ``member_id``, ``run_count``, the member's raw ``mean`` and its ``effect``."""
-
-    overall_mean: float | None
-    members: DataFrame
-
-
 def fit_effects(
     rows: DataFrame,
     target: str,
@@ -35,12 +27,13 @@ def fit_effects(
     shrinkage: float,
     tolerance: float,
     max_broadcast_members: int = MAX_BROADCAST_MEMBERS,
-) -> Effects:
+) -> DataFrame:
     """Model ``target`` as its overall mean plus one effect per factor: a ridge regression on member ids.
 
     ``factors`` maps dimension names to bigint columns; a null id has no effect. Each effect ends up
     as the sum of its rows' remaining deviations over (rows + ``shrinkage``), to within ``tolerance``
-    standard deviations of the target.
+    standard deviations of the target. The result has one row per ``dimension`` and ``member_id``,
+    with its ``run_count``, its raw ``mean`` and its ``effect``.
 
     The rows are reduced once to how often any two members occur together. The normal equations are
     then solved by conjugate gradients, in the form of Chronopoulos and Gear (1989) that needs one
@@ -64,10 +57,9 @@ def fit_effects(
     if members := state.count():
         state = _solve(state, links, shrinkage, tolerance * spread + 1e-7, members <= max_broadcast_members)
     names = ", ".join(map(repr, factors))
-    fitted = state.selectExpr(
+    return state.selectExpr(
         f"array({names})[factor] AS dimension", "member_id", "run_count", "target_sum / run_count AS mean", "effect"
     )
-    return Effects(overall_mean, fitted)
 
 
 def leakage_root_causes(priced: DataFrame, shrinkage: float = 25.0, tolerance: float = 0.0018) -> DataFrame:
@@ -75,7 +67,7 @@ def leakage_root_causes(priced: DataFrame, shrinkage: float = 25.0, tolerance: f
     factors = {"machine": "machine_id", "product": "product_id", "supplier": "supplier_id"}
     complete = priced.dropna(subset=list(factors.values()))
     effects = fit_effects(complete, "total_leakage", factors, shrinkage, tolerance)
-    return effects.members.withColumnRenamed("mean", "avg_leakage")
+    return effects.withColumnRenamed("mean", "avg_leakage")
 
 
 def _count_together(rows: DataFrame, target: str, columns: list[str]) -> DataFrame:

@@ -2,41 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantloss.models.effects import Effects, fit_effects
 from plantloss.models.holdout import is_held_out
-from plantloss.sources.scratch import materialize
+from plantloss.sources.outputs import concurrently
+from plantloss.sources.scratch import checkpoint, materialize
+
+# The factors of one stage hardly go together, so they can be estimated in the same pass. Products and
+# operators stay with certain machines, and get what the first stage leaves unexplained.
+_STAGES = (("machine_id", "supplier_id", "shift"), ("product_id", "operator_id"))
+
 
-_FACTORS = {
-    "machine": "machine_id",
-    "product": "product_id",
-    "supplier": "supplier_id",
-    "operator": "operator_id",
-    "shift": "shift_id",
-}
+class RejectionModel(NamedTuple):
+    """The mean rate and, per factor column, a table with the ``effect`` of each of its values."""
 
+    baseline: float | None
+    effects: dict[str, DataFrame]
 
-def fit(history: DataFrame, shrinkage: float = 10.0, tolerance: float = 0.2) -> Effects:
-    """Learn what each machine, product, supplier, operator and shift adds to the rejection rate.
 
-    Predictions settle long before the individual effects do, hence the loose tolerance.
+def fit(history: DataFrame, shrinkage: float = 10.0) -> RejectionModel:
+    """Learn what each machine, supplier, shift, product and operator adds to the rejection rate.
+
+    An effect is its runs' mean remaining error, counted as if there were ``shrinkage`` more runs
+    without any. Two such passes predict nearly as well as a joint fit, at a fraction of its cost.
     """
-    effects = fit_effects(_with_shift_id(history), "rejection_rate", _FACTORS, shrinkage, tolerance)
-    return effects._replace(members=materialize(effects.members, "rejection_effects"))
-
-
-def predict(model: Effects, planned: DataFrame) -> DataFrame:
-    """Add the overall ``baseline_rate`` and each run's ``predicted_rate``. A member without history adds nothing."""
-    baseline = F.lit(model.overall_mean).cast("double")
-    rows = _with_shift_id(planned).withColumns({"baseline_rate": baseline, "estimate": baseline})
-    for dimension, column in _FACTORS.items():
-        effects = model.members.where(f"dimension = '{dimension}'").selectExpr(f"member_id AS {column}", "effect")
-        rows = rows.join(effects, column, "left")
-        rows = rows.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
+    rated = history.where("rejection_rate IS NOT NULL")
+    model = RejectionModel(rated.agg(F.avg("rejection_rate")).first()[0], {})
+    for factors in _STAGES:
+        model.effects.update(_remaining_effects(_with_estimate(model, rated), factors, shrinkage))
+    return model
+
+
+def predict(model: RejectionModel, planned: DataFrame) -> DataFrame:
+    """Add the overall ``baseline_rate`` and each run's ``predicted_rate``. A null or new id adds nothing."""
     bounded = "CASE WHEN estimate < 0 THEN 0D WHEN estimate > 1 THEN 1D ELSE estimate END"
-    return rows.selectExpr(*planned.columns, "baseline_rate", f"{bounded} AS predicted_rate")
+    return _with_estimate(model, planned).selectExpr(*planned.columns, "baseline_rate", f"{bounded} AS predicted_rate")
 
 
 def backtest(runs: DataFrame, test_days: int = 90) -> DataFrame:
@@ -47,5 +51,21 @@ def backtest(runs: DataFrame, test_days: int = 90) -> DataFrame:
     return predictions.select("production_id", "rejection_rate", "baseline_rate", "predicted_rate")
 
 
-def _with_shift_id(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("shift_id", F.xxhash64("shift"))
+def _with_estimate(model: RejectionModel, runs: DataFrame) -> DataFrame:
+    baseline = F.lit(model.baseline).cast("double")
+    runs = runs.withColumns({"baseline_rate": baseline, "estimate": baseline})
+    for factor, effects in model.effects.items():
+        runs = runs.join(effects, factor, "left")
+        runs = runs.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
+    return runs
+
+
+def _remaining_effects(estimated: DataFrame, factors: Sequence[str], shrinkage: float) -> dict[str, DataFrame]:
+    effect = F.expr(f"sum(rejection_rate - estimate) / (count(*) + {shrinkage}D) AS effect")
+    effects = checkpoint(estimated.groupingSets([[factor] for factor in factors], *factors).agg(effect))
+
+    # Stored apart, a small factor is broadcast even where a large one is not.
+    def store(factor: str) -> DataFrame:
+        return materialize(effects.select(factor, "effect").dropna(), f"{factor}_effects")
+
+    return dict(zip(factors, concurrently(estimated.sparkSession, store, factors)))

@@ -53,7 +53,7 @@ def test_effects_without_a_broadcast_equal_a_direct_ridge_solution(spark):
     design = pd.get_dummies(rows[["a", "b"]].astype(str)).to_numpy(float)
     direct = np.linalg.solve(design.T @ design + 2 * np.eye(5), design.T @ (rows.y - rows.y.mean()))
     fitted = effects.fit_effects(spark.createDataFrame(rows), "y", {"a": "a", "b": "b"}, 2, 0, max_broadcast_members=0)
-    assert [row.effect for row in sorted(fitted.members.collect())] == approx(direct, abs=1e-5)
+    assert [row.effect for row in sorted(fitted.collect())] == approx(direct, abs=1e-5)
 
 
 def test_constant_leakage_has_no_effects(spark):
