@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantloss.concurrency import concurrently
 from plantloss.models.holdout import is_held_out
-from plantloss.sources.outputs import concurrently
 from plantloss.sources.scratch import checkpoint, materialize
 
 # The factors of one stage hardly go together, so they can be estimated in the same pass. Products and

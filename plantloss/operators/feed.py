@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantloss.schemas import BIGINT, INT
+from plantloss.schemas import BIGINT, INT, VOID
 
 # The columns in which a stored run remembers its message. Both are null for a run that never had one.
 PROVENANCE = {"revision": INT, "message_id": BIGINT}
@@ -23,7 +23,7 @@ _PRECEDENCE = "struct(revision, message_id)"
 def without_message(runs: DataFrame) -> DataFrame:
     """Give runs from the fact table the shape of messages that any real one outranks."""
     no_provenance = {name: F.lit(None).cast(kind) for name, kind in PROVENANCE.items()}
-    return runs.withColumns({**no_provenance, "is_void": F.lit(False)})
+    return runs.withColumns({**no_provenance, VOID: F.lit(False)})
 
 
 def without_redeliveries(messages: DataFrame) -> DataFrame:

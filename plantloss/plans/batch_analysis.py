@@ -7,13 +7,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantloss.concurrency import concurrently
 from plantloss.config import LEVELS, Settings
 from plantloss.distributed.ordering import top
 from plantloss.functions.leakage import CATEGORIES
 from plantloss.operators import cascade, leakage, priority, scenarios, summaries
 from plantloss.plans.ingest import read_production
 from plantloss.sources import csv_files, files, scratch
-from plantloss.sources.outputs import concurrently, write_table, write_tables
+from plantloss.sources.outputs import write_table, write_tables
 
 _TOP_COUNT = 5
 

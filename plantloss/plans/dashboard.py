@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantloss.concurrency import concurrently
 from plantloss.config import Settings
 from plantloss.functions.aggregates import total
 from plantloss.functions.leakage import CATEGORIES, expected_costs
@@ -17,7 +18,7 @@ from plantloss.operators.leakage import with_leakage
 from plantloss.operators.priority import with_priority
 from plantloss.schemas import PROBLEM
 from plantloss.sources import csv_files, files, scratch
-from plantloss.sources.outputs import concurrently, control_sheet, write_table, write_tables
+from plantloss.sources.outputs import control_sheet, write_table, write_tables
 
 log = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from plantloss.config import Settings
 from plantloss.operators import feed
 from plantloss.operators.leakage import with_leakage
 from plantloss.operators.priority import with_priority
-from plantloss.schemas import BIGINT, DATE, DOUBLE, PAIR, STRING, schema_of
+from plantloss.schemas import BIGINT, DATE, DOUBLE, PAIR, STRING, VOID, schema_of
 from plantloss.sources import scratch
-from plantloss.sources.keyed_table import VOID, KeyedTable
+from plantloss.sources.keyed_table import KeyedTable
 
 _INPUTS = {
     "production_id": BIGINT,

@@ -13,9 +13,9 @@ from plantloss.functions.aggregates import row_count, total
 from plantloss.functions.calendar import month_label
 from plantloss.operators import feed
 from plantloss.operators.leakage import with_leakage
-from plantloss.schemas import BIGINT, DOUBLE, STRING, schema_of
+from plantloss.schemas import BIGINT, DOUBLE, STRING, VOID, schema_of
 from plantloss.sources import files, scratch
-from plantloss.sources.keyed_table import VOID, KeyedTable
+from plantloss.sources.keyed_table import KeyedTable
 
 # Besides the months there are two more periods. The second remembers withdrawals against outdated messages.
 _UNDATED = "undated"

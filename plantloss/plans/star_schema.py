@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantloss.concurrency import concurrently
 from plantloss.functions.aggregates import row_count, total
 from plantloss.schemas import SchemaError
 from plantloss.sources import files
-from plantloss.sources.outputs import concurrently, replacing_writer
+from plantloss.sources.outputs import replacing_writer
 from plantloss.sources.tables import read_table
 
 FACT = "fact_production"

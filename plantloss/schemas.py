@@ -71,6 +71,9 @@ MEASURES = [name for name, kind in RUN_TYPES.items() if isinstance(kind, Numeric
 PAIR = ["machine_id", "product_id"]
 PROBLEM = [*PAIR, "shift", "downtime_reason"]
 
+# True on a message or a stored row that withdraws its key.
+VOID = "is_void"
+
 # The header that each run column has in CSV files.
 CSV_HEADERS = {name: "date" if name == "run_date" else name for name in RUN_COLUMNS}
 

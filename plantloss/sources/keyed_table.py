@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from plantloss.schemas import BOOLEAN, conform
+from plantloss.schemas import BOOLEAN, VOID, conform
 from plantloss.sources import files
 
-# True on a row that withdraws its key.
-VOID = "is_void"
-
 _FOLDER = re.compile(r"commit=(\d+)-(changes|snapshot)-[0-9a-f]+")
 
 

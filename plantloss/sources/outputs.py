@@ -3,27 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from collections.abc import Callable, Mapping
 from functools import reduce
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from plantloss.concurrency import concurrently
 from plantloss.sources import files
 
-_Item = TypeVar("_Item")
-_Result = TypeVar("_Result")
-
 # Data files carry the library's name, so that an earlier output can be told from someone else's table.
 _FILE_PREFIX = "part-plantloss"
 _OWN_FILE = re.compile(rf"\.?({_FILE_PREFIX}-|_SUCCESS|_temporary|spark-staging)")
 
-_CONCURRENT_JOBS = 8
-
 
 def replacing_writer(table: DataFrame, folder: str) -> DataFrameWriter:
     """A writer for a folder that is new or holds an earlier output of this library, finished or not.
@@ -50,16 +42,6 @@ def write_tables(
     return dict(zip(tables, written))
 
 
-def concurrently(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
-    """Submit Spark work for several items at once, so that one's small last stages do not idle the cluster.
-
-    The first failure is raised after all work has ended.
-    """
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
-    return [future.result() for future in futures]
-
-
 def control_sheet(tables: Mapping[str, DataFrame], control_columns: Mapping[str, str]) -> DataFrame:
     """Per ``table_name``, its ``row_count`` and the sum of its control column, null if that has no values."""
     lines = [

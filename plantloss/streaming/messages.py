@@ -13,9 +13,9 @@ from plantloss.operators.anomalies import NOISE
 from plantloss.operators.cascade import LOSSES, with_cascade
 from plantloss.operators.feed import PROVENANCE, latest_messages, without_redeliveries
 from plantloss.operators.leakage import with_leakage
-from plantloss.schemas import BIGINT, DOUBLE, INT, RUN_TYPES, STRING, schema_of
+from plantloss.schemas import BIGINT, DOUBLE, INT, RUN_TYPES, STRING, VOID, schema_of
 from plantloss.sources import scratch
-from plantloss.sources.keyed_table import VOID, KeyedTable
+from plantloss.sources.keyed_table import KeyedTable
 from plantloss.streaming.live_table import LiveTable
 
 # Running totals are kept as decimals, so that taking a run back out leaves no trace of it.

@@ -11,9 +11,9 @@ from plantloss.functions.leakage import leakage_percent
 from plantloss.operators.leakage import with_leakage
 from plantloss.operators.maintenance import IS_BREAKDOWN
 from plantloss.plans.rescoring import ScoreStore
-from plantloss.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
+from plantloss.schemas import BIGINT, DATE, DOUBLE, STRING, VOID, schema_of
 from plantloss.sources import scratch
-from plantloss.sources.keyed_table import VOID, KeyedTable
+from plantloss.sources.keyed_table import KeyedTable
 from plantloss.streaming.live_table import LiveTable
 
 

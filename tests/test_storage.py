@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from plantloss.concurrency import concurrently
 from plantloss.schemas import BIGINT, STRING, schema_of
 from plantloss.sources import files, outputs, scratch
 from plantloss.sources.keyed_table import KeyedTable
@@ -35,7 +36,7 @@ def test_a_cluster_gets_no_machine_local_scratch():
 def test_a_scope_frees_only_what_was_made_in_it(spark):
     kept = scratch.materialize(spark.range(3), "kept")
     with scratch.scope(spark):
-        (freed,) = outputs.concurrently(spark, lambda label: scratch.materialize(spark.range(3), label), ["freed"])
+        (freed,) = concurrently(spark, lambda label: scratch.materialize(spark.range(3), label), ["freed"])
         assert files.exists(spark, freed.inputFiles()[0])
     assert not files.exists(spark, freed.inputFiles()[0])
     assert kept.count() == 3
