@@ -47,35 +47,29 @@ def evaluate(
     slices, and the coarser ones are rolled up from those sums.
     """
     names = {frozenset(each): "+".join(each) or "all" for each in slices}
+    numbers = {each: number for number, each in enumerate(names)}
     columns = list(dict.fromkeys(column for each in slices for column in each))
     finest = [each for each in names if not any(each < other for other in names)]
-    source_of = {each: next(fine for fine in finest if each <= fine) for each in names}
+    source_of = {each: next(numbers[fine] for fine in finest if each <= fine) for each in names}
 
     def roll_up(rows: DataFrame, sources: Mapping[frozenset[str], str]) -> DataFrame:
-        """Sum the rows of each source slice into the slices made from it, blanking the columns outside them."""
+        """Sum into each slice the rows that meet its condition, blanking the columns outside it."""
         members = [
-            ", ".join([
-                f"IF(slice_name = '{source}', '{names[each]}', NULL)",
-                *[f"IF({column in each}, {column}, NULL)" for column in columns],
-            ])
-            for each, source in sources.items()
+            ", ".join([f"IF({condition}, {numbers[each]}, NULL)", *[f"IF({c in each}, {c}, NULL)" for c in columns]])
+            for each, condition in sources.items()
         ]
-        fanned_out = f"stack({len(members)}, {', '.join(members)}) AS ({', '.join(['slice_name', *columns])})"
+        fanned_out = f"stack({len(members)}, {', '.join(members)}) AS ({', '.join(['slice', *columns])})"
         return (
             rows.selectExpr(fanned_out, *_ADDITIVE)
-            .where("slice_name IS NOT NULL")
-            .groupBy("slice_name", *columns)
+            .where("slice IS NOT NULL")
+            .groupBy("slice", *columns)
             .agg(*map(total_or_null, _ADDITIVE))
         )
 
-    runs = scored.withColumns({
-        "slice_name": F.lit("run"),
-        "recoverable_savings": recoverable_leakage(recovery),
-        "runs": F.lit(1),
-    })
-    subtotals = roll_up(runs, dict.fromkeys(finest, "run"))
-    return roll_up(subtotals, {each: names[source] for each, source in source_of.items()}).selectExpr(
-        "slice_name",
+    runs = scored.withColumns({"recoverable_savings": recoverable_leakage(recovery), "runs": F.lit(1)})
+    subtotals = roll_up(runs, dict.fromkeys(finest, "true"))
+    return roll_up(subtotals, {each: f"slice = {source}" for each, source in source_of.items()}).selectExpr(
+        f"elt(slice + 1, {', '.join(map(repr, names.values()))}) AS slice_name",
         *columns,
         "total_leakage",
         "total_production_cost",
