@@ -39,6 +39,16 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, in place of any earlier one."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a new folder that goes away when this application ends. It never adopts an existing one."""
     folder = join(parent, name)
