@@ -51,52 +51,63 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     """
     # A slightly uneven demand keeps the pivots from cycling among equally good bases.
     demand = demand + 1e-4 * np.random.default_rng(0).random(len(sizes))
-    basis, costs = np.diag(capacity // sizes).astype(float), np.ones(len(sizes))
-    bound = float(sizes @ demand) / capacity
-    while True:
-        inverse = np.linalg.inv(basis.T)
-        amounts, prices = np.maximum(inverse @ demand, 0), costs @ inverse
-        if costs @ amounts - bound <= max(0.5, _GAP * bound):
-            break
+    basis, bound = _Basis(capacity // sizes, demand), float(sizes @ demand) / capacity
+    while basis.costs @ basis.amounts - bound > max(0.5, _GAP * bound):
+        prices = basis.prices()
         # Simplex prices swing widely. Drawn towards the price of the bare room, they favour patterns without waste,
         # and only when those gain nothing are the true prices needed (Wentges, 1997).
         smoothed = _SMOOTHING * sizes / capacity + (1 - _SMOOTHING) * prices
-        if _improve(basis, costs, inverse, amounts, _best_patterns(sizes, smoothed, capacity)):
+        if basis.improve(_best_patterns(sizes, smoothed, capacity)):
             continue
         candidates = _best_patterns(sizes, prices, capacity)
         # Farley's bound: scaled down by the best pattern's worth, the prices solve the dual program.
-        bound = max(bound, prices @ demand / max(1.0, (candidates @ prices).max()))
-        if not _improve(basis, costs, inverse, amounts, candidates):
+        bound = max(bound, prices @ demand / max(1.0, _times(candidates, prices).max()))
+        if not basis.improve(candidates):
             break
-    return basis[costs > 0].astype(np.int64), amounts[costs > 0]
-
-
-def _improve(
-    basis: np.ndarray, costs: np.ndarray, inverse: np.ndarray, amounts: np.ndarray, candidates: np.ndarray
-) -> bool:
-    """Pivot candidates into the basis, in place, until fresh ones would gain much more. False if none gains."""
-    worthwhile = _GAP
-    for pivots in range(len(costs)):
-        prices = costs @ inverse
-        gains = candidates @ prices - 1
-        if (gain := max(gains.max(), -prices.min())) <= worthwhile:
-            return pivots > 0
-        if pivots == 0:
-            worthwhile = max(_GAP, gain / 4)
-        if gains.max() >= -prices.min():
-            column, cost = candidates[gains.argmax()], 1.0
-        else:
-            # A size with a negative price is better made in surplus, which leaves its slots empty.
-            column, cost = -1.0 * (np.arange(len(costs)) == prices.argmin()), 0.0
-        direction = inverse @ column
-        limiting = np.flatnonzero(direction > 1e-7)
-        row = limiting[np.argmin(amounts[limiting] / direction[limiting])]
-        step, pivot_row = amounts[row] / direction[row], inverse[row] / direction[row]
-        np.maximum(amounts - step * direction, 0, out=amounts)
+    return basis.columns[basis.costs > 0].astype(np.int64), basis.amounts[basis.costs > 0]
+
+
+class _Basis:
+    """The columns in use, with their costs, amounts and inverse. It starts with one pattern of a single size each."""
+
+    def __init__(self, fitting: np.ndarray, demand: np.ndarray):
+        self.columns, self.inverse = np.diag(fitting * 1.0), np.diag(1 / fitting)
+        self.costs, self.amounts = np.ones(len(fitting)), demand / fitting
+
+    def prices(self) -> np.ndarray:
+        return _times(self.inverse.T, self.costs)
+
+    def improve(self, candidates: np.ndarray) -> bool:
+        """Pivot candidates in until fresh ones would gain much more. False if none gains anything."""
+        worthwhile = _GAP
+        for pivots in range(len(self.costs)):
+            prices = self.prices()
+            gains = _times(candidates, prices) - 1
+            if (gain := max(gains.max(), -prices.min())) <= worthwhile:
+                return pivots > 0
+            if pivots == 0:
+                worthwhile = max(_GAP, gain / 4)
+            if gain == gains.max():
+                self._pivot(candidates[gains.argmax()], cost=1.0)
+            else:
+                # A size with a negative price is better made in surplus, which leaves its slots empty.
+                self._pivot(-1.0 * (np.arange(len(prices)) == prices.argmin()), cost=0.0)
+        return True
+
+    def _pivot(self, column: np.ndarray, cost: float) -> None:
+        direction = _times(self.inverse, column)
+        limiting = np.flatnonzero(direction > 1e-6)
+        row = limiting[np.argmin(self.amounts[limiting] / direction[limiting])]
+        step, pivot_row = self.amounts[row] / direction[row], self.inverse[row] / direction[row]
         moved = np.flatnonzero(np.abs(direction) > 1e-13)
-        inverse[moved] -= np.outer(direction[moved], pivot_row)
-        basis[row], costs[row], amounts[row], inverse[row] = column, cost, step, pivot_row
-    return True
+        self.amounts = np.maximum(self.amounts - step * direction, 0)
+        self.inverse[moved] -= np.outer(direction[moved], pivot_row)
+        self.columns[row], self.costs[row], self.amounts[row], self.inverse[row] = column, cost, step, pivot_row
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product that stays off the BLAS threads, which stall thousands of small products on a busy machine."""
+    return np.einsum("ij,j->i", matrix, vector)
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
