@@ -9,21 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantloss.llm import host_rules, packing, token_files
-from plantloss.llm.documents import WORD, read_documents
-from plantloss.llm.tokenizing import vocabulary_path
+from plantloss.llm import (
+    host_rules,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    quality_classifier,
+    sentence_pieces,
+    substring_dedup,
+    token_files,
+)
+from plantloss.llm.documents import WORD, in_fold, read_documents, read_labels, text_or_empty, words_of
+from plantloss.llm.shingle_sets import Similarity
+from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, PIECE_VOCABULARY, vocabulary_path
 from plantloss.sources import scratch
 
-BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
-
-_WORDS_SQL = f"SELECT doc_id, text, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents"
+GOOD_QUALITY_SCORE = 0.3
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as entropy-coded token files, and list each document as it is read back from them."""
     folder = scratch.new_location(spark, "token_files")
-    docs = read_documents(spark, data_dir)
-    token_files.write_token_files(docs, folder, vocabulary_path(BYTE_LEVEL_VOCABULARY), end_id=0)
+    token_files.write_token_files(_texts(spark, data_dir), folder, vocabulary_path(BYTE_LEVEL_VOCABULARY), end_id=0)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
@@ -34,8 +42,94 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("broken_rules", F.array_join("broken_rules", ","))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: three-word shingles, linked at a Jaccard similarity of 0.9."""
+    return jaccard_join.near_duplicate_classes(_texts(spark, data_dir), Similarity(shingle_words=3, threshold=0.9))
+
+
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{WORD}') AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[at_word:at_word + 2], ' ')
+        FOR at_word IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]) AS shingles
+    FROM split
+), members AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier document has."""
+    cut = substring_dedup.remove_repeated_passages(_texts(spark, data_dir), substring_dedup.Repeats(min_words=13))
+    kept_words = F.concat_ws(" ", words_of(text_or_empty()))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+PASSAGE_DEDUP_SQL = f"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents
+), placed AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+), windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, from a network that never sees the labels of one fifth of them."""
+    docs, held_out = _texts(spark, data_dir), in_fold(5, 0)
+    model = quality_classifier.fit_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted")
+    return quality_classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that lie within two edits of an earlier line, and how many went."""
+    return line_dedup.remove_repeated_lines(_texts(spark, data_dir)).select("doc_id", *line_dedup.COUNTS, "text")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed into sequences of 2,048 tokens."""
-    pieces = packing.pack_documents(read_documents(spark, data_dir), vocabulary_path(BYTE_LEVEL_VOCABULARY), end_id=1)
+    pieces = packing.pack_documents(_texts(spark, data_dir), vocabulary_path(BYTE_LEVEL_VOCABULARY), end_id=1)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from a model that learns nothing from one quarter of them."""
+    held_out = in_fold(4, 2)
+    model = language_id.fit_language_model(read_documents(spark, data_dir).where(~held_out))
+    identified = language_id.identify_language(_texts(spark, data_dir), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = sentence_pieces.encode_pieces(_texts(spark, data_dir), vocabulary_path(PIECE_VOCABULARY), verify=True)
+    return encoded.select("doc_id", "n_tokens", F.crc32("token_ids").alias("ids_crc32"), "round_trip", "token_ids")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir).select("doc_id", "text")

@@ -20,6 +20,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from plantloss.llm import arrays
 from plantloss.llm.words import IS_SPACE
 
+BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
 TOKEN_ID = np.dtype("<u4")
 Encoder = Callable[[pa.Array], pa.Array]
 
