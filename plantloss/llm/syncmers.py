@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantloss.llm.documents import text_or_empty
 
-# K-mers per generated row. With its working columns, a row stays within what Spark compiles into one loop.
+# K-mers per generated row. Many more would make the generated method too long for the JVM to optimise.
 _STRIDE = 16
 
 
@@ -98,34 +98,30 @@ def _bytes() -> Column:
 def _anchors(rows: DataFrame, scheme: Syncmers, once: Sequence[str] = ()) -> DataFrame:
     """Anchors of ``_bytes`` with the other columns. Those in ``once`` are null beyond a text's first anchors.
 
-    Lambdas over arrays are interpreted and would cost several times as much. Here each generated row covers a
-    stride of k-mers with one column per inner substring, and sliding minima are built from columns by doubling.
+    Lambdas over arrays are interpreted and would cost several times as much, so this is made of generators, which
+    Spark compiles into nested loops. Each outer row covers a stride of k-mers and hashes their inner substrings once.
+    The least of those that all its k-mers hold rules most of them out with a single comparison.
     """
     k, s, inner = scheme.k, scheme.s, scheme.k - scheme.s + 1
-    passed = [*rows.columns, "_at"]
-    strides = rows.selectExpr("*", f"explode(sequence(0, greatest(length(_bytes) - {k}, 0), {_STRIDE})) AS _at")
-    orders = [f"_order{place}" for place in range(_STRIDE + inner - 1)]
-    strides = strides.selectExpr(
-        *passed, *[f"crc32(substring(_bytes, _at + {place + 1}, {s})) AS {name}" for place, name in enumerate(orders)]
-    )
-    least, span = orders, 1
-    while span < inner:
-        step = min(span, inner - span)
-        span += step
-        merged = {f"_least{span}_{place}": pair for place, pair in enumerate(zip(least, least[step:]))}
-        minima = [f"least({left}, {right}) AS {name}" for name, (left, right) in merged.items()]
-        strides, least = strides.selectExpr(*passed, *orders, *minima), list(merged)
-    closed = " | ".join(
-        f"IF(least({orders[place]}, {orders[place + inner - 1]}) = {least[place]}, {1 << place}, 0)"
-        for place in range(_STRIDE)
-    )
-    whole = f"IF(_at = 0 AND length(_bytes) < {2 * k - s}, {1 << _STRIDE}, 0)"
-    in_text = f"(shiftleft(1, greatest(0, least({_STRIDE}, length(_bytes) - {k - 1} - _at))) - 1)"
-    # Generators keep the filter below from being pushed into the columns above, where it would recompute them all.
-    chosen = strides.selectExpr(*passed, f"explode(array(({closed}) & {in_text} | {whole})) AS _chosen")
-    places = chosen.selectExpr("*", f"explode(sequence(0, {_STRIDE})) AS _place").where("getbit(_chosen, _place) = 1")
-    return places.selectExpr(
-        *[f"IF(_at < {inner}, {name}, NULL) AS {name}" if name in once else name for name in rows.drop("_bytes").columns],
-        f"_at + _place % {_STRIDE} AS position",
-        f"xxhash64(IF(_place = {_STRIDE}, _bytes, substring(_bytes, _at + _place + 1, {k}))) AS anchor",
+    stride = min(_STRIDE, inner)
+    orders = ", ".join(f"crc32(substring(_span, {place + 1}, {s}))" for place in range(stride + inner - 1))
+    kmers = f"greatest(length(_span) - {k - 1}, 0)"
+    places = f"{kmers} + int(_at = 0 AND length(_bytes) < {2 * k - s})"
+    least_in_all = f"array_min(slice(_orders, {stride}, {inner - stride + 1}))"
+    edge, is_whole_text = f"least(get(_orders, _place), get(_orders, _place + {inner - 1}))", f"_place = {kmers}"
+    carried = [f"IF(_at < {inner}, {name}, NULL) AS {name}" if name in once else name for name in rows.columns]
+    return (
+        # Compiled code computes a column where it is first used, which would be once per anchor, unless forced here.
+        rows.selectExpr("*", "explode(array(struct(*))) AS _forced")
+        .selectExpr("*", f"explode(sequence(0, greatest(length(_bytes) - {k}, 0), {stride})) AS _at")
+        .selectExpr("*", f"substring(_bytes, _at + 1, {stride + k - 1}) AS _span")
+        .selectExpr("*", f"array({orders}) AS _orders")
+        .selectExpr("*", f"posexplode(array_repeat({least_in_all}, {places})) AS (_place, _least)")
+        .where(f"{is_whole_text} OR {edge} <= _least AND {edge} = array_min(slice(_orders, _place + 1, {inner}))")
+        .selectExpr(
+            *carried,
+            f"IF({is_whole_text}, 0, _at + _place) AS position",
+            f"xxhash64(IF({is_whole_text}, _bytes, substring(_span, _place + 1, {k}))) AS anchor",
+        )
+        .drop("_bytes")
     )
