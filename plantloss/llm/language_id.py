@@ -1,7 +1,7 @@
 """Language identification by sparse multinomial logistic regression on TF-IDF character n-grams.
 
 Texts are lower-cased, and whatever is not a letter becomes a word break. The n-grams of one to three characters are
-hashed, weighted by the logarithm of their count times their inverse document frequency, and scaled to unit length.
+hashed, weighted by the square root of their count times their inverse document frequency, and scaled to unit length.
 Weights are learned by FTRL-Proximal (McMahan et al., 2013), whose elastic-net penalty leaves most of them exactly
 zero. A temperature, fitted on examples that the weights have not seen, turns the scores into honest probabilities.
 """
@@ -212,7 +212,7 @@ def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Rows:
     offsets, features, counts = _count_grams(texts)
-    values = (1 + np.log(counts.astype(np.float32))) * idf.take(features)
+    values = np.sqrt(counts.astype(np.float32)) * idf.take(features)
     lengths = np.sqrt(arrays.sums(values**2, offsets))
     return _Rows(offsets, features, values / np.repeat(lengths, np.diff(offsets)))
 
