@@ -57,12 +57,13 @@ def comparable_texts(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Join a table with at most one ``finding`` per ``doc_id`` and ``version`` to the documents.
 
-    Returns them with the finding, or null, in a new column, and that column's name.
+    Returns them with the finding, or null, in a new column, and that column's name. Findings are far smaller than
+    their texts, so they are hashed partition by partition, which spares sorting the texts.
     """
     doc_id, version, finding = (unused_name(docs, name) for name in ("found_id", "found_version", "finding"))
     found = findings.select("doc_id", "version", "finding").toDF(doc_id, version, finding)
     same_text = (F.col("doc_id") == F.col(doc_id)) & (_version() == F.col(version))
-    return docs.join(found, same_text, "left").drop(doc_id, version), finding
+    return docs.join(found.hint("shuffle_hash"), same_text, "left").drop(doc_id, version), finding
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

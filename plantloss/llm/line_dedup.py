@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.distributed.skew import look_up
-from plantloss.llm.documents import WORD, comparable_texts, let, with_findings
+from plantloss.llm.documents import WHITE_SPACE, comparable_texts, let, with_findings
 from plantloss.llm.edit_distance import bigram_parities, may_be_within, within_edit_distance
 from plantloss.llm.execution import store, stored
 
 COUNTS = ("n_lines", "n_exact_repeats", "n_near_repeats")
 
 # Lines whose lengths fall in one class of this width are cut alike, so that most lines probe a single class.
-_LENGTH_CLASS = 16
+_LENGTH_CLASS = 32
+_PLACE = ["doc_id", "version", "line_no"]
+_DIGEST = ["digest_high", "digest_low"]
 
 
 @dataclass(frozen=True)
@@ -50,15 +52,15 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     """
     joined, name = with_findings(docs, stored(docs.sparkSession, "line_findings", lambda: _findings(docs, matching)))
     removed, near = F.col(name)["line_numbers"], F.coalesce(F.col(name)["near"], F.lit(0))
-    lines = F.split("text", "\n")
+    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
 
     def without_repeats(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removed)
         return F.concat_ws("\n", F.transform(kept, lambda number: all_lines[number]))
 
     columns = {
-        "text": F.when(removed.isNull(), F.col("text")).otherwise(let(lines, without_repeats)),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+        "text": F.when(removed.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), without_repeats)),
+        "n_lines": F.coalesce(line_feeds + 1, F.lit(0)).cast("long"),
         "n_exact_repeats": F.coalesce(F.array_size(removed), F.lit(0)) - near,
         "n_near_repeats": near,
     }
@@ -66,14 +68,17 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """One row per line that goes: ``doc_id``, the text's ``version``, ``line_no`` from 0, and whether it is ``exact``."""
-    lines = _lines(docs)
-    sketches = store(lines.select("place", "digest", *_segment_keys(matching)), "line_sketches")
-    distinct = sketches.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    copied = store(distinct.where("first < last").drop("last"), "copied_lines")
-    exact = look_up(sketches.select("place", "digest"), copied, ["digest"]).where("place > first")
-    near = _near_repeats(lines, sketches, matching)
-    return exact.select("place.*", F.lit(True).alias("exact")).union(near.select("place.*", F.lit(False))).distinct()
+    """One row per line that goes: ``doc_id``, the text's ``version``, ``line_no`` from 0, and whether it is ``exact``.
+
+    Most lines share no key with any other. They are sorted out on narrow rows, and only the others' text is fetched.
+    """
+    sketches = store(_sketches(docs, matching), "line_sketches")
+    marks = _later_copies(sketches).unionByName(_index_hits(sketches, matching), allowMissingColumns=True)
+    marks = marks.groupBy(*_PLACE).agg(F.expr("any(hit IS NULL) AS exact"), F.collect_set("hit").alias("hits"))
+    marks = store(marks, "marked_lines")
+    suspects = store(_with_text(marks.where("NOT exact"), docs), "suspect_lines")
+    near = _verified(suspects.select("entry", F.inline("hits")), matching).select("place.*").distinct()
+    return marks.where("exact").drop("hits").union(near.withColumn("exact", F.lit(False)))
 
 
 def _findings(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -81,70 +86,74 @@ def _findings(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return repeated_lines(docs, matching).groupBy("doc_id", "version").agg(finding.alias("finding"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that has a word, with its ``place`` in the corpus, its ``length`` and a 128-bit ``digest``."""
+def _sketches(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """The place of every line that has a word, the two halves of its 128-bit digest, and its ``keys``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = comparable_texts(docs).select("doc_id", "version", numbered).where(F.col("line").rlike(WORD))
-    return lines.select(
-        F.struct("doc_id", "version", "line_no").alias("place"),
-        F.unhex(F.left(F.sha2("line", 256), F.lit(32))).alias("digest"),
-        F.length("line").alias("length"),
-        "line",
-    )
+    lines = comparable_texts(docs).select("doc_id", "version", numbered).where(F.ltrim("line", F.lit(WHITE_SPACE)) != "")
+    digest = [f"xxhash64({seed}, line) AS {name}" for seed, name in enumerate(_DIGEST)]
+    return _with_keys(lines, matching).selectExpr(*_PLACE, *digest, "keys")
 
 
-def _segment_keys(matching: LineMatching) -> list[Column]:
-    """The keys under which a line is indexed (``segments``), and the further ones that it looks up (``probes``).
+def _with_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add ``keys``: first the one per segment under which a line is indexed, then the further ones that it looks up.
 
     Segment ``i`` of a match can be taken to have at most ``i`` edits before it and the rest after it. So the first is
-    sought only at the start, the last only at the end, and each other within ``i`` characters of its own place.
+    sought only at the start, the last only at the end, and each other within ``i`` characters of its own place. A key
+    covers as many bytes as its segment has characters, because bytes can be cut out without walking through the line.
     """
-    length, edits = F.col("length"), matching.max_edits
+    edits, shortest = matching.max_edits, matching.min_length
 
-    def class_of(size: Column) -> Column:
-        return size - (size - matching.min_length) % _LENGTH_CLASS
+    def class_of(size: str) -> str:
+        return f"({size} - ({size} - {shortest}) % {_LENGTH_CLASS})"
 
-    def keys(length_class: Column, shifts: list[tuple[int, int]]) -> Column:
-        width = (length_class / (edits + 1)).cast("int")
-        starts = [(part, -width if part == edits else part * width + shift + 1) for part, shift in shifts]
-        return F.array(*[F.xxhash64(length_class, F.lit(part), F.substr("line", at, width)) for part, at in starts])
+    def keys(side: str) -> str:
+        def key(part: int, shift: int) -> str:
+            source = f"substr({side}_{part}, {part + shift + 1})" if 0 < part < edits else "line"
+            start = f"-{side}_width" if part == edits else 1
+            return f"xxhash64({side}, {part}, substr(binary({source}), {start}, {side}_width))"
 
-    in_place = [(part, 0) for part in range(edits + 1)]
-    moved = [(part, shift) for part in range(edits) for shift in range(-part, part + 1) if shift]
-    own = class_of(length)
-    shorter, longer = class_of(F.greatest(length - edits, F.lit(matching.min_length))), class_of(length + edits)
-    neighbour = F.when(shorter < longer, keys(shorter + longer - own, in_place + moved)).otherwise(F.array())
-    long_enough = length >= matching.min_length
-    return [
-        F.when(long_enough, keys(own, in_place)).alias("segments"),
-        F.when(long_enough, F.concat(keys(own, moved), neighbour)).alias("probes"),
-    ]
+        moved = [key(part, shift) for part in range(edits) for shift in range(-part, part + 1) if shift]
+        return f"array({', '.join([key(part, 0) for part in range(edits + 1)] + moved)})"
 
+    # A line near the edge of its own class of lengths also probes the neighbouring class.
+    lowest, highest = class_of(f"greatest(length - {edits}, {shortest})"), class_of(f"length + {edits}")
+    lines = lines.selectExpr("*", "length(line) AS length").selectExpr("*", f"{class_of('length')} AS own")
+    lines = lines.selectExpr("*", f"nullif({lowest} + {highest} - own, own) AS beside")
+    for side in ("own", "beside"):
+        around = [f"substr(line, {i} * ({side}_width - 1) + 1, {side}_width + {2 * i}) AS {side}_{i}" for i in range(1, edits)]
+        lines = lines.selectExpr("*", f"int({side} DIV {edits + 1}) AS {side}_width").selectExpr("*", *around)
+    both = f"concat({keys('own')}, IF(beside IS NULL, array(), {keys('beside')}))"
+    return lines.withColumn("keys", F.expr(f"IF(length < {shortest}, array(), {both})"))
 
-def _near_repeats(lines: DataFrame, sketches: DataFrame, matching: LineMatching) -> DataFrame:
-    """The first ``place`` of each line that has a different, earlier line within the allowed edits.
 
-    Most keys belong to one line alone. They are sorted out on narrow rows, and only the other lines' text is fetched.
-    """
-    which_line = F.xxhash64("digest")
-    users = _by_key(sketches).groupBy("key").agg(
-        (F.min(which_line) < F.max(which_line)).alias("shared"), F.bool_or("indexed").alias("indexed")
-    )
-    live = store(users.where("shared AND indexed").select("key"), "shared_segments")
-    hits = look_up(_by_key(sketches), live, ["key"], "left_semi").groupBy("digest")
-    suspects = store(
-        hits.agg(F.min("place").alias("place"), F.collect_set(F.struct("key", "indexed")).alias("keys")), "suspects"
-    )
-    fetched = lines.drop("digest").join(suspects.drop("digest"), "place")
-    entry = F.struct("place", "length", bigram_parities(F.col("line")).alias("parities"), "line").alias("entry")
-    entries = store(fetched.select(entry, "keys"), "suspect_lines").select("entry", F.inline("keys"))
-    return _verified(entries, matching)
+def _later_copies(sketches: DataFrame) -> DataFrame:
+    """The places of the lines that equal an earlier one."""
+    place = F.struct(*_PLACE)
+    distinct = sketches.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    copied = store(distinct.where("copies > 1").drop("copies"), "copied_lines")
+    return look_up(sketches, copied.hint("shuffle_hash"), _DIGEST).where(place > F.col("first")).select(*_PLACE)
+
+
+def _index_hits(sketches: DataFrame, matching: LineMatching) -> DataFrame:
+    """The places of the lines that have a key in common with a different line, each with that ``hit``."""
+    by_key = sketches.select(*_PLACE, _DIGEST[0], F.posexplode("keys").alias("number", "key"))
+    users = by_key.groupBy("key").agg(F.min(_DIGEST[0]).alias("one"), F.max(_DIGEST[0]).alias("other"))
+    shared = store(users.where("one < other").select("key"), "shared_keys")
+    hit = F.struct("key", (F.col("number") <= matching.max_edits).alias("indexed")).alias("hit")
+    return by_key.join(shared.hint("shuffle_hash"), "key", "left_semi").select(*_PLACE, hit)
+
+
+def _with_text(marks: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``hits`` of each marked line, with the ``entry`` that describes it for verification."""
+    wanted = marks.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line_no", "hits")).alias("wanted"))
 
+    def picked(lines: Column) -> Column:
+        return F.transform("wanted", lambda mark: mark.withField("line", lines[mark["line_no"]]))
 
-def _by_key(sketches: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.concat("segments", "probes")).alias("number", "key")
-    exploded = sketches.select("place", "digest", F.size("segments").alias("count"), numbered)
-    return exploded.select("place", "digest", "key", F.expr("number < count AS indexed"))
+    found = comparable_texts(docs).join(wanted.hint("shuffle_hash"), ["doc_id", "version"])
+    lines = found.select("doc_id", "version", F.inline(let(F.split("text", "\n"), picked)))
+    described = [F.length("line").alias("length"), bigram_parities(F.col("line")).alias("parities")]
+    return lines.select(F.struct(F.struct(*_PLACE).alias("place"), *described, "line").alias("entry"), "hits")
 
 
 def _verified(entries: DataFrame, matching: LineMatching) -> DataFrame:
@@ -160,7 +169,7 @@ def _verified(entries: DataFrame, matching: LineMatching) -> DataFrame:
 
     indexed_bytes = F.sum(F.when(F.col("indexed"), own["length"] + 64))
     sizes = entries.groupBy("key").agg(F.ceil(indexed_bytes / matching.tile_bytes).alias("tiles"))
-    sized = look_up(entries, store(sizes, "tile_counts"), ["key"])
+    sized = look_up(entries, store(sizes.dropna(), "tile_counts"), ["key"])
     tiles = (
         sized.where("indexed")
         .groupBy("key", F.pmod(F.xxhash64(own["place"]), "tiles").alias("tile"))

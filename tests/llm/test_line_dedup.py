@@ -22,7 +22,7 @@ def misspelt(chance, line, edits, letters="abé😀 "):
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(max_edits=4, min_length=9, tile_bytes=300)])
 def test_removal_equals_brute_force(spark, matching):
     chance = random.Random(matching.max_edits)
-    originals = [prose(chance, 40)[:length] for length in (8, 10, 24, 25, 30, 31, 32, 33, 46, 47, 48, 49, 63, 64, 90)]
+    originals = [prose(chance, 40)[:length] for length in (8, 10, 30, 31, 32, 33, 40, 41, 62, 63, 64, 65, 72, 73, 96)]
     lines = [misspelt(chance, chance.choice([*originals, *[NOTICE] * 7]), chance.randint(0, 6)) for _ in range(500)]
     texts = ["\n".join(lines[start : start + 5] + chance.choice([[], [""], [" "]])) for start in range(0, 500, 5)]
     rows = numbered([*texts, *ODD_TEXTS, *ODD_TEXTS])
@@ -34,7 +34,7 @@ def test_removal_equals_brute_force(spark, matching):
 def test_repeated_rows_missing_ids_long_lines_and_other_columns(spark):
     long = prose(random.Random(0), 20_000)
     first, second = (1, f"{NOTICE}\n\nown\nown"), (2, f"{NOTICE}!\n{long}")
-    rows = [first, first, second, second, (None, NOTICE), (3, f"x{long}x\nend"), (4, f"xx{long}x")]
+    rows = [first, first, second, second, (None, NOTICE), (3, f"x{long}x\nend"), (4, f"xxxx{long}x")]
     found = remove_repeated_lines(with_clashing_columns(frame(spark, rows)))
     expected = 2 * [(1, f"{NOTICE}\n\nown", 4), (2, long, 2)] + [(None, NOTICE, 1), (3, "end", 2), (*rows[-1], 1)]
     assert same_rows(found.select("doc_id", "text", "n_lines", "finding"), [(*row, "my finding") for row in expected])
@@ -63,4 +63,4 @@ def test_banded_distance_equals_the_full_table_and_the_filter_loses_nothing(spar
 
 def test_settings_that_would_lose_matches_are_refused():
     with pytest.raises(ValueError):
-        LineMatching(max_edits=8)
+        LineMatching(max_edits=16)
