@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import row_count, total
-from plantloss.sources.scratch import checkpoint, materialize
+from plantloss.sources.scratch import checkpoint, materialize, staged
 
 # A member takes three numbers, so this many fit a broadcast of a few dozen megabytes.
 MAX_BROADCAST_MEMBERS = 1_000_000
@@ -55,7 +57,8 @@ def fit_effects(
         "0D AS response",
     )
     if members := state.count():
-        state = _solve(state, links, shrinkage, tolerance * spread + 1e-7, members <= max_broadcast_members)
+        solve = partial(_solve, state, links, shrinkage, tolerance * spread + 1e-7, members <= max_broadcast_members)
+        state = staged(rows.sparkSession, "effects", solve)
     names = ", ".join(map(repr, factors))
     return state.selectExpr(
         f"array({names})[factor] AS dimension", "member_id", "run_count", "target_sum / run_count AS mean", "effect"
@@ -93,9 +96,8 @@ def _solve(state: DataFrame, links: DataFrame, shrinkage: float, max_miss: float
     step = energy = None
     for _ in range(_MAX_ITERATIONS):
         misses = state.selectExpr(*_MEMBER, f"{miss} AS miss")
-        from_others = links.join(F.broadcast(misses) if can_broadcast else misses, _MEMBER).selectExpr(
-            "other_factor AS factor", "other_id AS member_id", "shared * miss AS pull"
-        )
+        linked = links.join(F.broadcast(misses), _MEMBER) if can_broadcast else look_up(links, misses, _MEMBER)
+        from_others = linked.selectExpr("other_factor AS factor", "other_id AS member_id", "shared * miss AS pull")
         progress = Observation()
         state = checkpoint(
             state.selectExpr("*", "residual AS pull")

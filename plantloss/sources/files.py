@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _temporary_folders: set[str] = set()
 
@@ -39,6 +39,25 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file that appears whole or not at all."""
+    draft = f"{path}.draft"
+    write_bytes(spark, draft, content)
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"could not publish {path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, in place of any earlier one."""
     file_system, location = _locate(spark, path)
@@ -61,8 +80,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
+def make_checkpoint(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Checkpoint a table, and return it with the new folder that holds it, which is temporary in the same way."""
+    saved = rows.checkpoint()
+    folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    file_system, location = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    _temporary_folders.add(folder)
+    return saved, folder
+
+
 def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder early. Only one that this application made with ``make_temporary_folder`` is accepted."""
+    """Remove a folder early. Only a temporary one that this application made is accepted."""
     if folder not in _temporary_folders:
         raise ValueError(f"{folder} is not a temporary folder of this application")
     file_system, location = _locate(spark, folder)

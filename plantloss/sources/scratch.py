@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -41,8 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage, which lasts until the enclosing ``scope`` or the application ends."""
     folder = files.make_temporary_folder(spark, shared_folder(spark), _unique("scratch"))
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+    _add_to_scope(folder)
     return files.join(folder, label)
 
 
@@ -60,9 +59,20 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage. Suits loops, and results that must not be recomputed."""
+    """Compute ``rows`` now and cut their lineage. Like a location, the result lasts as long as its ``scope``."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved, folder = files.make_checkpoint(rows)
+    _add_to_scope(folder)
+    return saved
+
+
+def staged(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and free all scratch space that it needed on the way."""
+    location = new_location(spark, label)
+    with scope(spark):
+        rows = build()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -78,5 +88,10 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def _add_to_scope(folder: str) -> None:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+
+
 def _unique(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
