@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import row_count, total
 from plantloss.sources.scratch import checkpoint
 
@@ -73,5 +74,15 @@ def with_average_ranks(rows: DataFrame, **ranked: str) -> DataFrame:
         ranks = places.where(f"_ranking = {index}").selectExpr(
             "_amount", f"_through - {index * size}L - (_tied - 1) / 2 AS {name}"
         )
-        rows = rows.withColumn("_amount", F.expr(amount)).join(ranks, "_amount").drop("_amount")
+        rows = look_up(rows.withColumn("_amount", F.expr(amount)), ranks, ["_amount"]).drop("_amount")
     return rows
+
+
+def top_average_ranks(leaders: DataFrame, rows: DataFrame, count: int, **ranked: str) -> DataFrame:
+    """``with_average_ranks`` for the ``count`` leaders among ``rows``, whose ties may reach beyond them."""
+    for name, column in ranked.items():
+        amount = F.expr(f"round({column}, {RANK_DECIMALS}) AS _amount")
+        ties = rows.groupBy(amount).agg(row_count("_tied")).orderBy(F.desc("_amount")).limit(count)
+        ranks = ties.selectExpr("_amount", f"sum(_tied) OVER (ORDER BY _amount DESC) - (_tied - 1) / 2 AS {name}")
+        leaders = leaders.select("*", amount).join(ranks, "_amount").drop("_amount")
+    return leaders

@@ -15,6 +15,7 @@ MAX_GROUP_ROWS = 100_000
 
 # A group at the limit shows up this often in the size estimate, so one twice as large is never missed.
 _ESTIMATE_ROWS = 200
+_FEW_GROUPS = 10_000
 
 
 class SplitGroups(NamedTuple):
@@ -31,8 +32,12 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX
     fraction = min(1.0, _ESTIMATE_ROWS / max_rows)
     sizes = rows.select(*keys).dropna().sample(fraction, seed=0).groupBy(*keys).count()
     large_keys = sizes.where(f"count > {max_rows * fraction}").drop("count")
-    if large_keys.isEmpty():
+    # Nearly always there are few, and they are stored from here instead of being estimated a second time.
+    first_keys = large_keys.take(_FEW_GROUPS + 1)
+    if not first_keys:
         return SplitGroups(rows, None)
+    if len(first_keys) <= _FEW_GROUPS:
+        large_keys = rows.sparkSession.createDataFrame(first_keys, large_keys.schema).coalesce(1)
     large_keys = materialize(large_keys, "large_groups")
     return SplitGroups(
         ordinary=look_up(rows, large_keys, keys, "left_anti"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.concurrency import concurrently
+from plantloss.distributed.skew import look_up
 from plantloss.models.holdout import is_held_out
 from plantloss.sources.scratch import checkpoint, materialize
 
@@ -55,7 +56,7 @@ def _with_estimate(model: RejectionModel, runs: DataFrame) -> DataFrame:
     baseline = F.lit(model.baseline).cast("double")
     runs = runs.withColumns({"baseline_rate": baseline, "estimate": baseline})
     for factor, effects in model.effects.items():
-        runs = runs.join(effects, factor, "left")
+        runs = look_up(runs, effects, [factor], "left")
         runs = runs.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect")
     return runs
 

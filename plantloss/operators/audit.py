@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import row_count
 from plantloss.schemas import MEASURES, RUN_COLUMNS
 from plantloss.sources.scratch import materialize
@@ -45,10 +46,10 @@ def inconsistent_runs(runs: DataFrame, machines: DataFrame, tolerance: float = 0
         "total_too_low": f"{' + '.join(_STORED_COSTS)} - total_production_cost > {tolerance}D",
     }
     names = [*checks, "before_installation"]
+    # The measures are reduced to flags first, so only narrow rows reach the join.
+    flags = [f"{check} AS {name}" for name, check in checks.items()]
     return (
-        # The measures are reduced to flags first, so only narrow rows reach the join.
-        runs.selectExpr("production_id", "machine_id", "run_date", *[f"{checks[name]} AS {name}" for name in checks])
-        .join(machines, "machine_id", "left")
+        look_up(runs.selectExpr("production_id", "machine_id", "run_date", *flags), machines, ["machine_id"], "left")
         .withColumn("before_installation", F.expr("run_date < installation_date"))
         .unpivot("production_id", names, "check_name", "failed")
         .where("failed")
@@ -64,14 +65,14 @@ def double_bookings(priced: DataFrame) -> DataFrame:
     bookings = priced.withColumn("fingerprint", F.xxhash64(*_TELLING_COLUMNS))
     repeated = materialize(bookings.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated")
     # Inside a struct, null equals null.
-    candidates = bookings.join(repeated, "fingerprint", "left_semi").selectExpr(
+    candidates = look_up(bookings, repeated, ["fingerprint"], "left_semi").selectExpr(
         "production_id", "total_leakage", f"struct({', '.join(RUN_COLUMNS)}) AS run"
     )
     candidates = materialize(candidates, "candidates")
     first_booking = F.expr("min(production_id) AS first_production_id")
     originals = candidates.groupBy("run").agg(first_booking, row_count("bookings")).where("bookings > 1")
     return (
-        candidates.join(materialize(originals, "originals"), "run")
+        look_up(candidates, materialize(originals, "originals"), ["run"])
         .where("production_id > first_production_id")
         .selectExpr("production_id", "first_production_id", "bookings", "total_leakage AS overstated_leakage")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.config import CascadeModel
-from plantloss.distributed.ordering import largest_first, running_totals, top, with_average_ranks
+from plantloss.distributed.ordering import largest_first, running_totals, top, top_average_ranks, with_average_ranks
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import total
 from plantloss.functions.cascade import indirect_loss
 from plantloss.schemas import CASCADE_IMPACTS
@@ -39,6 +40,12 @@ def top_machines(impacts: DataFrame, count: int = 10) -> DataFrame:
     return top(totals, count, worst_first())
 
 
+def worst_machines(impacts: DataFrame, count: int) -> DataFrame:
+    """The first rows of ``by_machine`` with their ``place``, without ranking the other machines."""
+    totals = _machine_totals(impacts)
+    return top_average_ranks(top(totals, count, worst_first()), totals, count, cascade_rank="total_cascade_loss")
+
+
 def uplift(impacts: DataFrame) -> DataFrame:
     """How much hidden loss adds to each machine's direct loss, and how many places that moves it up."""
     ranked = with_average_ranks(_machine_totals(impacts), direct_rank="direct_loss", cascade_rank="total_cascade_loss")
@@ -77,7 +84,7 @@ def machine_breakdown(impacts: DataFrame, machine_id: int) -> DataFrame:
 def drilldown(impacts: DataFrame) -> DataFrame:
     """The records of all machines at once, each beside its machine's row of ``machine_list``."""
     machines = materialize(machine_list(impacts), "machine_list")
-    return impacts.join(machines, "machine_id").select(
+    return look_up(impacts, machines, ["machine_id"]).select(
         "production_id", "machine_id", "machine_order", *LOSSES, "machine_direct", "machine_indirect", "machine_total"
     )
 
