@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantloss.distributed.skew import look_up
 from plantloss.models.holdout import is_held_out
 from plantloss.operators.maintenance import IS_BREAKDOWN, machine_days
 from plantloss.sources.scratch import materialize
@@ -14,15 +15,15 @@ from plantloss.sources.scratch import materialize
 # A rate over few runs is pulled towards the next broader one, as if this many runs had shown that.
 _LIFETIME_PRIOR_RUNS = 20
 _RECENT_PRIOR_RUNS = 10
-
-# Runs of one machine and day are not independent, and may be copies. They say no more than this many would.
-_MAX_DAY_WEIGHT = 50
+_USUAL_PRIOR_DAYS = 15
 
 # The first part of a planned service cycle, in which a machine is being serviced or has just been.
 _FRESH_CYCLE_SHARE = 0.15
 
+_MACHINE_DAY = ["machine_id", "run_date"]
 _FEATURES = {
     "proneness": "ln(lifetime_rate / (1 - lifetime_rate))",
+    "usual_day": "ln(daily_rate / (1 - daily_rate))",
     "last_week": "ln(rate_7 / lifetime_rate)",
     "last_month": "ln(rate_28 / lifetime_rate)",
     "decades_old": "coalesce(age_days / 3650, 0D)",
@@ -33,23 +34,27 @@ _FEATURES = {
 }
 
 
-def backtest(runs: DataFrame, machines: DataFrame, test_days: int = 90) -> DataFrame:
+def backtest(runs: DataFrame, machines: DataFrame, test_days: int = 90, max_examples_per_day: int = 50) -> DataFrame:
     """The ``risk`` of each run in the last ``test_days`` days, from a logistic regression on the earlier ones.
 
     The features describe the machine as of the evening before: its breakdown rate over its life and
     of late, its age, and where it stands in its service cycle. All runs of a machine and day share
     them, so the model is fitted on weighted machine days instead of on runs.
+
+    Every run counts in full in the features. As examples to learn from, the runs of one machine and day are
+    not independent and may be copies, so in the fit alone a day weighs at most ``max_examples_per_day``.
     """
     is_test = is_held_out(runs, test_days)
     labelled = runs.where("machine_id IS NOT NULL").withColumn("is_breakdown", F.expr(IS_BREAKDOWN))
-    base_rate = labelled.where(~is_test).agg(F.expr("avg(int(is_breakdown))")).first()[0]
+    days = materialize(machine_days(runs), "machine_days")
+    base_rate = days.where(~is_test).agg(F.expr("avg(breakdowns / runs)")).first()[0]
     tested = labelled.where(is_test)
     if base_rate in (None, 0, 1):
         scored = tested.withColumn("risk", F.lit(base_rate).cast("double"))
     else:
-        features = materialize(_features(machine_days(runs), machines, base_rate), "breakdown_features")
-        risks = features.where(is_test).select("machine_id", "run_date", _fit(features.where(~is_test)).alias("risk"))
-        scored = tested.join(risks, ["machine_id", "run_date"])
+        features = materialize(_features(days, machines, base_rate), "breakdown_features")
+        risk = _fit(features.where(~is_test), max_examples_per_day).alias("risk")
+        scored = look_up(tested, features.where(is_test).select(*_MACHINE_DAY, risk), _MACHINE_DAY)
     return scored.select("production_id", "machine_id", "is_breakdown", "risk")
 
 
@@ -65,14 +70,13 @@ def _features(days: DataFrame, machines: DataFrame, base_rate: float) -> DataFra
 
     lifetime = smoothed_rate(Window.unboundedPreceding, F.lit(base_rate), _LIFETIME_PRIOR_RUNS)
     recent = {f"rate_{span}": smoothed_rate(-span, F.col("lifetime_rate"), _RECENT_PRIOR_RUNS) for span in (7, 28)}
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    daily_rates, day_count = F.expr("sum(breakdowns / runs)").over(before), F.count("*").over(before)
+    daily = (F.coalesce(daily_rates, F.lit(0)) + base_rate * _USUAL_PRIOR_DAYS) / (day_count + _USUAL_PRIOR_DAYS)
     interval = "IF(maintenance_interval_days > 0, maintenance_interval_days, NULL)"
     return (
-        days.withColumns({
-            "day": F.unix_date("run_date"),
-            "breakdowns": F.expr(f"breakdowns * least(runs, {_MAX_DAY_WEIGHT}) / runs"),
-            "runs": F.expr(f"least(runs, {_MAX_DAY_WEIGHT})"),
-        })
-        .withColumn("lifetime_rate", lifetime)
+        days.withColumn("day", F.unix_date("run_date"))
+        .withColumns({"lifetime_rate": lifetime, "daily_rate": daily})
         .withColumns(recent)
         .join(machines, "machine_id", "left")
         .withColumn("age_days", F.datediff("run_date", "installation_date"))
@@ -87,9 +91,11 @@ def _features(days: DataFrame, machines: DataFrame, base_rate: float) -> DataFra
     )
 
 
-def _fit(training: DataFrame) -> Column:
+def _fit(training: DataFrame, max_examples_per_day: int) -> Column:
     """The fitted probability as an expression over the feature columns."""
-    outcomes = training.selectExpr(*_FEATURES, "stack(2, 1D, breakdowns, 0D, runs - breakdowns) AS (label, weight)")
+    outcomes = training.withColumn("share", F.expr(f"least(1D, {max_examples_per_day} / runs)")).selectExpr(
+        *_FEATURES, "stack(2, 1D, share * breakdowns, 0D, share * (runs - breakdowns)) AS (label, weight)"
+    )
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(outcomes.where("weight > 0"))
     # The slight ridge keeps the fit finite when a feature separates the outcomes.
     model = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4).fit(examples)

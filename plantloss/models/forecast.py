@@ -14,17 +14,14 @@ _RETIREMENT_ODDS = 0.02
 # The most that one silent day can add to the log-odds of retirement, so a holiday does not retire a busy machine.
 _MAX_DAILY_EVIDENCE = 0.2
 
-# A period with this many times a machine's median leakage is a one-off, such as a flood of repeated
-# bookings, and counts as a median period.
-_ONE_OFF_FACTOR = 10
-
 
 def forecast_leakage(priced: DataFrame, horizon_days: int = 28, half_life_days: float = 180.0) -> DataFrame:
     """Each machine's forecast for the next ``horizon_days``, with a backtest on the last such period.
 
     A forecast is the machine's leakage per period, exponentially weighted over its time in service,
-    times the chance that it is still in service given how long it has been silent. The backtest sees
-    only the runs before its period, and ``naive_forecast`` repeats the period before that one.
+    times the chance that it is still in service given how long it has been silent. Every booking counts
+    in full, so a rise lifts the forecast in proportion. The backtest sees only the runs before its
+    period, and ``naive_forecast`` repeats the period before that one.
     """
     decay = 0.5 ** (horizon_days / half_life_days)
     return (
@@ -37,7 +34,6 @@ def forecast_leakage(priced: DataFrame, horizon_days: int = 28, half_life_days:
             F.expr("max(ago) AS first_run_ago"),
             F.expr("min(ago) AS last_run_ago"),
         )
-        .withColumns({f"usual_leakage_{origin}": _without_one_offs(origin) for origin in (0, 1)})
         .groupBy("machine_id")
         .agg(
             total("actual_leakage", "IF(periods_ago = 0, leakage, NULL)"),
@@ -54,12 +50,6 @@ def forecast_leakage(priced: DataFrame, horizon_days: int = 28, half_life_days:
     )
 
 
-def _without_one_offs(origin: int) -> Column:
-    """A period's leakage as it counts towards a forecast made ``origin`` periods ago."""
-    median = f"median(IF(periods_ago >= {origin} AND leakage > 0, leakage, NULL)) OVER (PARTITION BY machine_id)"
-    return F.expr(f"IF(abs(leakage) > {_ONE_OFF_FACTOR} * {median}, {median}, leakage)")
-
-
 def _history(origin: int, horizon_days: int, decay: float) -> Column:
     """What was known of a machine ``origin`` periods ago, with days counted back from then."""
     by_then = f"FILTER (WHERE periods_ago >= {origin})"
@@ -68,7 +58,7 @@ def _history(origin: int, horizon_days: int, decay: float) -> Column:
             sum(runs) {by_then} AS runs,
             max(first_run_ago) {by_then} - {origin * horizon_days} + 1 AS days_known,
             min(last_run_ago) {by_then} - {origin * horizon_days} AS days_silent,
-            sum(usual_leakage_{origin} * pow({decay}D, periods_ago - {origin})) {by_then} AS weighted_leakage)""")
+            sum(leakage * pow({decay}D, periods_ago - {origin})) {by_then} AS weighted_leakage)""")
 
 
 def _forecast(history: str, horizon_days: int, decay: float) -> Column:
