@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import json
+from collections import defaultdict
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantloss.functions.aggregates import mean, row_count
+from plantloss.functions.aggregates import row_count
 from plantloss.functions.leakage import CATEGORIES
 from plantloss.sources.scratch import checkpoint
 
 SHARES = [f"{label.lower()}_share" for label in CATEGORIES]
 
-# Starting centres are the best of several trials on a weighted summary of at most this many mixes.
-SUMMARY_POINTS = 2_000
-_TRIALS = 20
+# A split has settled when this share of the machines is nearest to the mean of their own segment.
+_SETTLED_SHARE = 0.99
+_FINALISTS = 4
+
+_Centres = list[list[float]]
+
+
+class _Trial(NamedTuple):
+    """The split that ``centres`` make: the ``means`` of its segments and the summed squared distance to them."""
 
-_MAX_PASSES = 100
-_SETTLED_SHARE = 0.995
+    cost: float
+    centres: _Centres
+    means: _Centres
 
 
-def loss_segments(priced: DataFrame, segments: int = 4, summary_points: int = SUMMARY_POINTS) -> DataFrame:
+def loss_segments(priced: DataFrame, segments: int = 4, restarts: int = 32, max_passes: int = 200) -> DataFrame:
     """Each leaking machine's six category shares and its k-means ``segment``, numbered from 0.
 
-    Lloyd's passes run over all machines until nearly none changes segment. One random start often
-    ends in a poor split, so the start is the best of many trials on a small summary.
+    One random start often ends in a poor split, so many trials run side by side, all on all machines and
+    sharing each pass over them. After every pass the worse half drops out, down to a few that run until they
+    settle. It is an error if none does. A pass collects one row per trial and segment.
     """
     mixes = checkpoint(loss_mixes(priced))
-    points, weights = _summarise(mixes, summary_points)
-    if len(points) == 0:
+    trials = [_Trial(0.0, [], centres) for centres in _seed(mixes, segments, restarts)]
+    if not trials:
         return mixes.withColumn("segment", F.lit(0))
-    centres = _refine(mixes, _best_start(points, weights, min(segments, len(points))))
-    return mixes.withColumn("segment", _nearest(centres))
+    settled: list[_Trial] = []
+    for _ in range(max_passes):
+        done, moving = _lloyd_pass(mixes, trials)
+        settled += done
+        trials = sorted(moving)[: max(_FINALISTS, len(moving) // 2)]
+        if not trials or settled and min(settled) <= trials[0]:
+            break
+    if not settled:
+        raise RuntimeError(f"no split into {segments} segments settled in {max_passes} passes")
+    return _assign(mixes, [min(settled).centres]).select(*mixes.columns, "nearest.segment")
 
 
 def loss_mixes(priced: DataFrame) -> DataFrame:
@@ -47,84 +66,58 @@ def loss_mixes(priced: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distance(centre: np.ndarray) -> str:
-    return " + ".join(f"pow({share} - {float(value)}D, 2)" for share, value in zip(SHARES, centre))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    gaps = map(_squared_distance, centres)
-    options = [f"struct({gap} AS gap, {segment} AS segment)" for segment, gap in enumerate(gaps)]
-    return F.expr(f"array_min(array({', '.join(options)})).segment")
-
+def _seed(mixes: DataFrame, segments: int, restarts: int) -> list[_Centres]:
+    """k-means++ for all trials at once. There are fewer centres than wanted only if there are fewer distinct mixes.
 
-def _refine(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the means of their machines until that hardly matters, never emptying a segment."""
-    previous = None
-    for _ in range(_MAX_PASSES):
-        assigned = mixes.withColumns({
-            "segment": _nearest(centres),
-            "was": F.lit(None) if previous is None else _nearest(previous),
-        })
-        figures = [row_count("size"), row_count("stayed", "segment = was"), *map(mean, SHARES)]
-        groups = sorted(assigned.groupBy("segment").agg(*figures).collect())
-        is_settled = sum(group.stayed for group in groups) >= _SETTLED_SHARE * sum(group.size for group in groups)
-        if previous is not None and (is_settled or len(groups) < len(centres)):
-            break
-        previous, centres = centres, np.array([[group[share] for share in SHARES] for group in groups])
-    return previous
-
-
-def _summarise(mixes: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct mixes, weighted to stand for all machines.
-
-    Mixes far from the average are favoured, so that a small, unusual group is seen: the lightweight
-    coreset of Bachem, Lucic and Krause (2018), drawn by priority sampling.
+    A machine is drawn in proportion to its squared distance by winning a race of exponential waiting times.
     """
-    *average, spread = mixes.agg(*map(mean, SHARES), F.expr(" + ".join(f"var_pop({s})" for s in SHARES))).first()
-    if spread is None:
-        return np.empty((0, len(SHARES))), np.empty(0)
-    uniform = f"(shiftrightunsigned(xxhash64({', '.join(SHARES)}), 11) + 1) / pow(2, 53)"
-    drawn = np.array(
-        mixes.groupBy(*SHARES)
-        .agg(row_count("machines"))
-        .withColumn("importance", F.expr(f"machines * (1 + ({_squared_distance(average)}) / {spread or 1}D)"))
-        .withColumn("priority", F.expr(f"importance / ({uniform})"))
-        .orderBy(F.desc("priority"))
-        .limit(size + 1)
-        .select("machines", "importance", "priority", *SHARES)
-        .collect()
-    )
-    machines, importance, priority, *shares = drawn.T
-    threshold = priority[size] if len(drawn) > size else 0
-    weights = machines * np.maximum(1, threshold / importance)
-    return np.column_stack(shares)[:size], weights[:size]
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    trials = [_trial(points, weights, count, random) for _ in range(_TRIALS)]
-    best = min(trials, key=lambda centres: weights @ _gaps(points, centres).min(axis=1))
-    return best[np.lexsort(best.T[::-1])]
-
-
-def _trial(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding, then Lloyd's passes for as long as every centre keeps some points."""
-    centres, appeal = points[:0], weights
-    for _ in range(count):
-        centres = np.vstack([centres, random.choice(points, p=appeal / appeal.sum())])
-        appeal = weights * _gaps(points, centres).min(axis=1)
-    nearest = _gaps(points, centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        membership = weights * (nearest == np.arange(count)[:, None])
-        moved = membership @ points / membership.sum(axis=1, keepdims=True)
-        before, nearest = nearest, _gaps(points, moved).argmin(axis=1)
-        if len(np.unique(nearest)) < count:
-            break
-        centres = moved
-        if np.array_equal(before, nearest):
+    starts: list[_Centres] = [[] for _ in range(restarts)]
+    for step in range(segments):
+        uniform = f"(shiftrightunsigned(xxhash64(machine_id, trial, {step}), 12) + 0.5D) / pow(2, 52)"
+        winner = F.expr(f"max_by(array({', '.join(SHARES)}), nearest.gap / -ln({uniform}))")
+        drawn = _assign(mixes, starts).where("nearest.gap > 0").groupBy("trial").agg(winner).collect()
+        if len(drawn) < restarts:
             break
-    return centres
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
+        for trial, centre in drawn:
+            starts[trial].append(centre)
+    return [centres for centres in starts if centres]
+
+
+def _lloyd_pass(mixes: DataFrame, trials: list[_Trial]) -> tuple[list[_Trial], list[_Trial]]:
+    """The trials that prove to have settled, and the others one step further. One that loses a segment is dropped."""
+    figures = [
+        row_count("size"),
+        row_count("stayed", "nearest.segment = was"),
+        F.expr(f"count(*) * ({' + '.join(f'var_pop({share})' for share in SHARES)}) AS cost"),
+        F.array(*map(F.avg, SHARES)).alias("mean"),
+    ]
+    was = F.expr(_nearest([trial.centres for trial in trials]))["segment"]
+    assigned = _assign(mixes, [trial.means for trial in trials]).withColumn("was", was)
+    found = defaultdict(list)
+    for group in sorted(assigned.groupBy("trial", "nearest.segment").agg(*figures).collect()):
+        found[group.trial].append(group)
+
+    settled, moving = [], []
+    for trial, groups in zip(trials, found.values()):
+        if sum(group.stayed for group in groups) >= _SETTLED_SHARE * sum(group.size for group in groups):
+            settled.append(trial)
+        elif len(groups) == len(trial.means):
+            cost = round(sum(group.cost for group in groups), 9)
+            moving.append(_Trial(cost, trial.means, [group.mean for group in groups]))
+    return settled, moving
+
+
+def _assign(mixes: DataFrame, trials: list[_Centres]) -> DataFrame:
+    """A row per machine and ``trial``, with the ``nearest`` centre's ``segment`` and squared ``gap``."""
+    numbered = mixes.withColumn("trial", F.expr(f"explode(sequence(0, {len(trials) - 1}))"))
+    return numbered.withColumn("nearest", F.expr(_nearest(trials)))
+
+
+def _nearest(trials: list[_Centres]) -> str:
+    """Centres are array literals, which Spark keeps out of the generated code, so that all passes share that code."""
+    options = []
+    for segment, centres in enumerate(zip(*trials)):
+        by_trial = [f"from_json('{json.dumps(values)}', 'array<double>')[trial]" for values in zip(*centres)]
+        gap = " + ".join(f"pow({share} - {value}, 2)" for share, value in zip(SHARES, by_trial))
+        options.append(f"struct({gap} AS gap, {segment} AS segment)")
+    return f"array_min(array({', '.join(options)}))" if options else "struct(1D AS gap, -1 AS segment)"
