@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.config import DEFAULT_RULES, CascadeRule
-from plantloss.functions.aggregates import mean, total
+from plantloss.functions.aggregates import mean, row_count, total
 from plantloss.operators.moments import paired_moments
+from plantloss.operators.onsets import precedence_counts
 from plantloss.schemas import PAIR
 
-# Loss measures in the order in which they arise during a run. A cause comes before its effect.
+# Loss measures in the order in which they are assumed to arise during a run. The other measures are the run's
+# size, or the same losses as costs and rates, and would only be found to cause themselves.
 PROCESS_ORDER = (
     "downtime_hrs",
     "maintenance_cost",
@@ -36,15 +39,26 @@ _CIRCUMSTANCES = [*PAIR, "supplier_id", "shift"]
 
 _FINDINGS = (
     "cause string, effect string, coefficient double, std_error double, partial_r double,"
-    " is_replicated boolean, assumed double"
+    " is_replicated boolean, assumed double, run_count bigint, cause_first_share double, direction string"
 )
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes to support a link, to observe its direction, and to contradict an assumed coefficient."""
+
+    sigmas: float = 2.0
+    min_partial_r: float = 0.01
+    min_first_share: float = 0.75
+    coefficient_factor: float = 2.0
+
+
 class _Scatter(NamedTuple):
     """Sums of products of deviations from the means of comparable runs, and their degrees of freedom."""
 
     products: np.ndarray
     freedom: int
+    runs: int
 
 
 class _Slope(NamedTuple):
@@ -76,70 +90,121 @@ def fit_coefficients(runs: DataFrame, rules: Sequence[CascadeRule] = DEFAULT_RUL
 
 def discover_rules(
     runs: DataFrame,
+    events: DataFrame | None = None,
     assumed: Sequence[CascadeRule] = DEFAULT_RULES,
     order: Sequence[str] = PROCESS_ORDER,
-    sigmas: float = 2.0,
-    min_partial_r: float = 0.01,
+    evidence: Evidence = Evidence(),
 ) -> DataFrame:
-    """Test every link from an earlier to a later measure of ``order`` as a possible cascade rule.
+    """Test every link from an earlier to a later measure, and every assumed rule, as a possible cascade rule.
 
-    Each measure is regressed on the run's size and all earlier measures, comparing only runs of one
-    machine, product, supplier and shift. That keeps out links that those or a step in between explain.
-    The direction of a link comes from ``order``; observed runs alone cannot settle it.
+    Each measure is regressed on the run's size and all earlier measures, over all runs that have those,
+    comparing only runs of one machine, product, supplier and shift. That keeps out links that those or a
+    step in between explain. A link is supported if it is clearly positive in two separate halves of the pairs.
 
-    A link is supported if it is positive by ``sigmas`` standard errors in each of two separate
-    halves of the pairs and its partial correlation is not negligible. The ``verdict`` is then
-    ``confirmed`` for an assumed rule and ``proposed`` for a new one, and otherwise ``unsupported``.
+    Amounts cannot show which way a link runs. The logged ``events`` can, and rearrange ``order`` accordingly:
+    the ``direction`` is ``observed`` or ``reversed`` if one loss clearly tends to begin first, and otherwise
+    only ``assumed``. The ``verdict`` claims no more than that:
+
+    * ``reversed``: an assumed rule whose effect begins before its cause.
+    * ``unsupported``: the amounts show no such link.
+    * ``associated``: they do, but its direction is not observed.
+    * ``proposed``: a supported link with an observed direction, which no rule assumes.
+    * ``contradicted`` or ``confirmed``: one that a rule assumes, with a coefficient that is far off or is not.
     """
+    precedes = {} if events is None else precedence_counts(events, order)
+    order = _rearranged(order, precedes)
     measures = [*_RUN_SIZE, *order]
-    halves = _scatter_of_halves(runs, measures)
-    whole = _Scatter(sum(half.products for half in halves), sum(half.freedom for half in halves))
+    parts = _scatter_parts(runs, measures)
     coefficients = {(rule.cause, rule.effect): float(rule.coefficient) for rule in assumed}
-    findings = []
-    for effect in order[1:]:
-        position = measures.index(effect)
+    fits = dict.fromkeys(coefficients, (_Slope(), False, 0))
+    for position, effect in enumerate(order, len(_RUN_SIZE)):
+        usable = {key: part for key, part in parts.items() if key[1] > position}
+        whole = _added(usable.values(), len(measures))
+        halves = [_added((part for key, part in usable.items() if key[0] == half), len(measures)) for half in (0, 1)]
         for cause, overall, *in_halves in zip(measures, *(_slopes(each, position) for each in (whole, *halves))):
             if cause in order:
-                is_replicated = all(slope.is_clearly_positive(sigmas) for slope in in_halves)
-                findings.append((cause, effect, *overall, is_replicated, coefficients.get((cause, effect))))
+                is_replicated = all(slope.is_clearly_positive(evidence.sigmas) for slope in in_halves)
+                fits[cause, effect] = overall, is_replicated, whole.runs
+    findings = [
+        (*link, *slope, is_replicated, coefficients.get(link), run_count, *_direction(link, precedes, evidence))
+        for link, (slope, is_replicated, run_count) in fits.items()
+    ]
+    margin, factor = f"{evidence.sigmas}D * std_error", f"{evidence.coefficient_factor}D"
     verdict = F.expr(f"""
         CASE
-            WHEN NOT is_replicated OR (partial_r >= {min_partial_r}D) IS NOT TRUE THEN 'unsupported'
+            WHEN direction = 'reversed' AND assumed IS NOT NULL THEN 'reversed'
+            WHEN NOT is_replicated OR (partial_r >= {evidence.min_partial_r}D) IS NOT TRUE THEN 'unsupported'
+            WHEN direction != 'observed' THEN 'associated'
             WHEN assumed IS NULL THEN 'proposed'
+            WHEN coefficient - {margin} > assumed * {factor} THEN 'contradicted'
+            WHEN coefficient + {margin} < assumed / {factor} THEN 'contradicted'
             ELSE 'confirmed'
         END""")
     return runs.sparkSession.createDataFrame(findings, _FINDINGS).withColumn("verdict", verdict)
 
 
 def supported_rules(findings: DataFrame) -> tuple[CascadeRule, ...]:
-    """The confirmed and proposed links of ``discover_rules``, ready for a ``CascadeModel``."""
-    links = findings.where("verdict != 'unsupported'").select("cause", "effect", "coefficient")
-    return tuple(CascadeRule(*link) for link in sorted(links.collect()))
-
-
-def _scatter_of_halves(runs: DataFrame, measures: Sequence[str]) -> list[_Scatter]:
-    """One small matrix for each half of the pairs.
+    """The supported links of ``discover_rules`` with an observed direction, as fitted, for a ``CascadeModel``."""
+    links = findings.where("verdict IN ('proposed', 'confirmed', 'contradicted')")
+    return tuple(CascadeRule(*link) for link in sorted(links.select("cause", "effect", "coefficient").collect()))
+
+
+def _rearranged(order: Sequence[str], precedes: Mapping[tuple[str, str], int]) -> list[str]:
+    """The order, with the logged measures sorted among their places by how often they begin after the others."""
+    lateness = {}
+    for (first, second), runs in precedes.items():
+        if together := runs + precedes[second, first]:
+            lateness.setdefault(second, []).append(runs / together)
+    logged = iter(sorted((name for name in order if name in lateness), key=lambda name: np.mean(lateness[name])))
+    return [next(logged) if name in lateness else name for name in order]
+
+
+def _direction(
+    link: tuple[str, str], precedes: Mapping[tuple[str, str], int], evidence: Evidence
+) -> tuple[float | None, str]:
+    """The share of runs with both losses in which the cause began first, and what a sign test makes of it."""
+    ahead, behind = precedes.get(link, 0), precedes.get(link[::-1], 0)
+    if ahead + behind == 0:
+        return None, "assumed"
+    share = ahead / (ahead + behind)
+    is_significant = abs(ahead - behind) > evidence.sigmas * (ahead + behind) ** 0.5
+    if not is_significant or max(share, 1 - share) < evidence.min_first_share:
+        return share, "assumed"
+    return share, "observed" if ahead > behind else "reversed"
+
+
+def _scatter_parts(runs: DataFrame, measures: Sequence[str]) -> dict[tuple[int, int], _Scatter]:
+    """One small matrix for each half of the pairs and number of leading measures that a run has.
 
     The scatter within groups of comparable runs is that of all runs less that of the groups' means,
-    so only a group's means are shuffled, not its matrix.
+    so only a group's means are shuffled, not its matrix. An unknown circumstance is one like any other.
     """
     cells = {f"cell_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(measures)), 2)}
-    complete = runs.selectExpr(*_CIRCUMSTANCES, *[f"double({name}) AS {name}" for name in measures]).dropna()
-    group_means = complete.groupBy(*_CIRCUMSTANCES).agg(*map(mean, measures), F.expr("-count(*) AS weight"))
+    gaps = " ".join(f"WHEN {name} IS NULL THEN {position}" for position, name in enumerate(measures))
+    filled = runs.selectExpr(
+        *_CIRCUMSTANCES,
+        f"CASE {gaps} ELSE {len(measures)} END AS known",
+        *[f"coalesce(double({name}), 0D) AS {name}" for name in measures],
+    )
+    group_means = filled.groupBy(*_CIRCUMSTANCES, "known").agg(*map(mean, measures), F.expr("-count(*) AS weight"))
     products = [total(name, f"weight * {measures[i]} * {measures[j]}") for name, (i, j) in cells.items()]
     sums = (
-        complete.withColumn("weight", F.lit(1))
+        filled.withColumn("weight", F.lit(1))
         .unionByName(group_means)
-        .groupBy(F.expr("pmod(xxhash64(machine_id, product_id), 2) AS half"))
-        .agg(total("freedom", "IF(weight > 0, 1, -1)"), *products)
+        .groupBy(F.expr("pmod(xxhash64(machine_id, product_id), 2) AS half"), "known")
+        .agg(total("freedom", "IF(weight > 0, 1, -1)"), row_count("runs", "weight > 0"), *products)
     )
-    halves = [_Scatter(np.zeros((len(measures), len(measures))), 0) for _ in range(2)]
+    parts = {}
     for row in sums.collect():
-        products = halves[row.half].products
+        matrix = np.zeros((len(measures), len(measures)))
         for name, (i, j) in cells.items():
-            products[i, j] = products[j, i] = row[name]
-        halves[row.half] = _Scatter(products, row.freedom)
-    return halves
+            matrix[i, j] = matrix[j, i] = row[name]
+        parts[row.half, row.known] = _Scatter(matrix, row.freedom, row.runs)
+    return parts
+
+
+def _added(parts: Iterable[_Scatter], size: int) -> _Scatter:
+    return _Scatter(*map(sum, zip(_Scatter(np.zeros((size, size)), 0, 0), *parts)))
 
 
 def _slopes(scatter: _Scatter, effect: int) -> Iterator[_Slope]:

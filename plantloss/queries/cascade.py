@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.config import CascadeModel
-from plantloss.operators import cascade, margins, rule_sets
+from plantloss.operators import cascade, margins, onsets, rule_sets
 from plantloss.queries.inputs import PRICED_RUNS_SQL, read_impacts, read_priced
 from plantloss.schemas import MEASURES
 from plantloss.sources.tables import read_runs, read_table
@@ -86,6 +86,25 @@ CASCADE_MACHINE_DRILLDOWN_SQL = f"""
     FROM {PRICED_RUNS_SQL} JOIN ({CASCADE_MACHINE_LIST_SQL}) USING (machine_id)"""
 
 
+def cascade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order in which losses begin within a run, with how common, how fast and how costly it is."""
+    return onsets.loss_paths(read_impacts(spark, data_dir), read_table(spark, data_dir, "loss_events"))
+
+
+CASCADE_PATHS_SQL = f"""
+    WITH onsets AS (
+        SELECT production_id, measure, min(started_at) AS onset FROM loss_events
+        WHERE started_at IS NOT NULL AND measure IN {tuple(MEASURES)} GROUP BY ALL),
+    paths AS (
+        SELECT production_id, string_agg(measure, '>' ORDER BY onset, measure) AS steps,
+            date_diff('microsecond', min(onset), max(onset)) / 6e7 AS minutes
+        FROM onsets GROUP BY ALL)
+    SELECT coalesce(steps, '') AS path, count(*) AS run_count, count(DISTINCT machine_id) AS machine_count,
+        coalesce(sum(total_leakage), 0) AS direct_loss, coalesce(sum(indirect_loss), 0) AS indirect_loss,
+        median(minutes) AS median_minutes
+    FROM {PRICED_RUNS_SQL} LEFT JOIN paths USING (production_id) GROUP BY 1"""
+
+
 def product_margin_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of each product's standard margin that direct and knock-on losses take away."""
     return margins.margin_erosion(read_priced(spark, data_dir), read_table(spark, data_dir, "dim_product"))

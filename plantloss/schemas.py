@@ -107,6 +107,9 @@ TABLES = {
     ),
     "dim_operator": schema_of(operator_id=BIGINT, operator_name=STRING, skill_level=STRING, shift_preference=STRING),
     "cascade_rules": schema_of(rule_id=BIGINT, rule_set=STRING, cause=STRING, effect=STRING, coefficient=DOUBLE),
+    "loss_events": schema_of(event_id=BIGINT, production_id=BIGINT, measure=STRING, started_at=TimestampNTZType()),
+    "service_log": schema_of(service_id=BIGINT, machine_id=BIGINT, service_date=DATE, cost=DOUBLE),
+    "crew_calendar": schema_of(crew_id=BIGINT, work_date=DATE, slots=BIGINT),
 }
 
 # The stored types that may stand in for a declared one.

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plantloss.schemas import TABLES, conform
 from plantloss.sources import files
 
+_BATCH_BYTES_PER_CORE = 512 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
@@ -17,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), TABLES[name], name)
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """``read_table``, or None if the data folder has no such table."""
+    return read_table(spark, data_dir, name) if files.exists(spark, table_path(data_dir, name)) else None
+
+
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production fact table."""
     return read_table(spark, data_dir, "fact_production")
@@ -25,7 +32,8 @@ def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One of ``schemas.TABLES`` as a stream of the files that it has and that land in it later.
 
-    If it has files already, they are checked first: a stream would read a missing column as nulls.
+    If it has files already, they are checked first: a stream would read a missing column as nulls. A backlog
+    is taken in batches of ``files_per_batch``, or of a few tasks for each core, so that a stop loses little work.
     """
     path = table_path(data_dir, name)
     if any(not entry.startswith(("_", ".")) for entry in files.list_names(spark, path)):
@@ -33,5 +41,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern of one.
         path = table_path(data_dir, f"{{{name}}}")
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limits = {"maxBytesPerTrigger": batch_bytes} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(TABLES[name]).options(**limits).parquet(path)

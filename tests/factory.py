@@ -147,4 +147,17 @@ def awkward_tables(seed: int = 1, size: int = 600) -> dict[str, list[dict]]:
             ("Loop", "Downtime_Hrs", "rework_units", 1.0),
             ("it's `odd`", "downtime_hrs", "machine_id", 1.0),
         ),
+        "loss_events": members(
+            "loss_events",
+            range(1500),
+            [*ids[:300], *[ids[0]] * 150, 7, None],
+            [*["downtime_hrs", "overtime_hours", "rejected_units"] * 3, "energy_cost", "machine_id", "Downtime_hrs", None],
+            [*(datetime(2025, 3, 30, 1) + timedelta(seconds=450.5 * step) for step in range(20)), None],
+        ),
+        "service_log": members("service_log", range(30), [*range(15), None], [*map(day, (50, 405, 4000)), None], [9]),
+        "crew_calendar": [
+            {"crew_id": crew, "work_date": day(number), "slots": dice.choice([None, -1, 0, 1, 2])}
+            for crew in (1, 2)
+            for number in range(405, 440)
+        ],
     }
