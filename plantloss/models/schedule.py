@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantloss.config import CascadeModel
@@ -31,6 +31,8 @@ class ServicePolicy:
     longest_interval: int = 365
     # Stops for maintenance that are at most this far apart belong to one service.
     service_duration: int = 3
+    # A machine's workload is that of so many days up to today. One without a run in them is idle.
+    recent: int = 90
 
 
 # Each estimate is a ratio of two machine totals. The number says how much evidence, in units of the
@@ -48,13 +50,42 @@ def plan_services(
     policy: ServicePolicy = ServicePolicy(),
     model: CascadeModel = CascadeModel(),
 ) -> DataFrame:
-    """One row per registered machine and planned service: its next one, and any more within the horizon.
+    """One row per machine of ``service_intervals`` and planned service: its next one, and any more within the horizon.
 
-    Planning starts the day after the latest run. ``daily_loss`` is the expected avoidable loss at
-    the best ``interval_days``, and ``daily_saving`` what that gains over the registered interval. A
-    machine without runs keeps its registered interval. Crew capacity is not taken into account.
+    Planning starts the day after the latest run. As in the due list, the interval counts from the last recorded
+    service, or else from the installation, and a working machine that is overdue or has neither is due at once.
     """
-    histories = checkpoint(_histories(with_cascade(priced, model), machines, policy))
+    return (
+        service_intervals(priced, machines, policy, model)
+        .withColumn("first_in", days_until_due())
+        .selectExpr("*", f"posexplode(sequence(first_in, greatest(first_in, {policy.horizon}), interval_days))")
+        .selectExpr(
+            "machine_id",
+            "pos + 1 AS service_no",
+            "date_add(today, col) AS service_date",
+            "interval_days",
+            "registered_interval",
+            "daily_loss",
+            "daily_saving",
+            "last_service",
+            "is_idle",
+        )
+    )
+
+
+def service_intervals(
+    priced: DataFrame,
+    machines: DataFrame,
+    policy: ServicePolicy = ServicePolicy(),
+    model: CascadeModel = CascadeModel(),
+) -> DataFrame:
+    """The best ``interval_days`` for every machine that is registered or has runs, with the estimates behind it.
+
+    ``daily_loss`` is the expected avoidable loss at that interval, and ``daily_saving`` what it gains over the
+    registered one. An idle machine does not wear, gets the longest interval and is credited with neither.
+    """
+    today = latest_run_date(priced)
+    histories = checkpoint(_histories(with_cascade(priced, model), machines, policy, today))
     fleet = histories.selectExpr(*[f"try_divide(sum({top}), sum({base}))" for top, base, _ in _ESTIMATES.values()])
     estimates = {
         name: F.expr(f"greatest(0D, (ifnull({top}, 0) + {weight * (prior or 0)}D) / (ifnull({base}, 0) + {weight}))")
@@ -62,45 +93,37 @@ def plan_services(
     }
 
     def daily_loss(interval: str) -> str:
-        return f"(service_cost / {interval} + daily_wear_cost * {interval} / 2)"
+        return f"IF(is_idle, 0D, service_cost / {interval} + daily_wear_cost * {interval} / 2)"
 
     # The smallest T with T * (T + 1) >= 2 * service_cost / daily_wear_cost is the best whole number of days.
     best = "ceil(sqrt(0.25D + try_divide(2 * service_cost, daily_wear_cost)) - 0.5D)"
     allowed = f"greatest({policy.shortest_interval}, least({best}, {policy.longest_interval}))"
-    interval = f"IF(runs_per_day IS NULL, coalesce(registered_interval, {policy.longest_interval}), {allowed})"
+    undated = priced.where("run_date IS NULL AND machine_id IS NOT NULL").select("machine_id").distinct()
     return (
         _with_interval(machines)
-        .join(histories, "machine_id", "left")
-        .withColumns({**estimates, "today": latest_run_date(priced)})
-        .withColumn("daily_wear_cost", F.expr("runs_per_day * breakdown_cost * wear"))
-        .withColumn("interval_days", F.expr(f"int({interval})"))
-        .withColumn("first_in", F.expr(f"greatest(1, interval_days - {_service_age('today', 'last_service')})"))
-        .selectExpr("*", f"posexplode(sequence(first_in, greatest(first_in, {policy.horizon}), interval_days))")
-        .selectExpr(
-            "machine_id",
-            "pos + 1 AS service_no",
-            "date_add(today, col) AS service_date",
-            "interval_days",
-            "registered_interval",
-            f"{daily_loss('interval_days')} AS daily_loss",
-            f"{daily_loss('registered_interval')} - {daily_loss('interval_days')} AS daily_saving",
-        )
+        .join(histories, "machine_id", "full")
+        .join(undated, "machine_id", "full")
+        .withColumns({**estimates, "today": today, "runs_per_day": F.expr("coalesce(runs_per_day, 0)")})
+        .selectExpr("*", "runs_per_day = 0 AS is_idle", "runs_per_day * breakdown_cost * wear AS daily_wear_cost")
+        .withColumn("interval_days", F.expr(f"int({allowed})"))
+        .withColumn("daily_loss", F.expr(daily_loss("interval_days")))
+        .withColumn("daily_saving", F.expr(f"{daily_loss('registered_interval')} - daily_loss"))
     )
 
 
+def days_until_due() -> Column:
+    """For a row of ``service_intervals``, the days from today to its next service: at least one."""
+    age = "datediff(today, coalesce(last_service, installation_date))"
+    return F.expr(f"IF(is_idle, interval_days, greatest(1, interval_days - {age}))")
+
+
 def _with_interval(machines: DataFrame) -> DataFrame:
     usable = "IF(maintenance_interval_days > 0, int(maintenance_interval_days), NULL)"
     return machines.selectExpr("machine_id", "installation_date", f"{usable} AS registered_interval")
 
 
-def _service_age(day: str, recorded_service: str) -> str:
-    """Days since the last service, recorded or planned. A service on a day without runs leaves no record."""
-    since_planned = f"pmod(datediff({day}, installation_date), registered_interval)"
-    return f"least(datediff({day}, {recorded_service}), {since_planned})"
-
-
-def _histories(impacts: DataFrame, machines: DataFrame, policy: ServicePolicy) -> DataFrame:
-    """Per machine, the totals behind ``_ESTIMATES``, its workload and its last recorded service."""
+def _histories(impacts: DataFrame, machines: DataFrame, policy: ServicePolicy, today: Column) -> DataFrame:
+    """Per machine, the totals behind ``_ESTIMATES``, its recent workload and its last recorded service."""
     stop_loss = "downtime_leakage + maintenance_cost + indirect_loss"
     losses = {
         "breakdown_loss": F.expr(f"IF({IS_BREAKDOWN}, {stop_loss}, NULL)"),
@@ -108,11 +131,14 @@ def _histories(impacts: DataFrame, machines: DataFrame, policy: ServicePolicy) -
         "usual_loss": F.expr(f"IF({IS_BREAKDOWN} OR {IS_SERVICE}, NULL, {stop_loss})"),
     }
     usual = "coalesce(try_divide(sum(usual_loss_sum), sum(usual_loss_count)), 0)"
+    # A past service on a day without runs leaves no record. To learn the wear, those on the calendar count as done.
+    age = "least(datediff(run_date, previous_service), pmod(datediff(run_date, installation_date), registered_interval))"
+    days_at_work = f"least({policy.recent}, greatest(max(days_ago) + 1, {policy.shortest_interval}))"
     mean_age = "try_divide(sum(at_risk * age), sum(at_risk))"
     return (
         machine_days(impacts.withColumns(losses), *mean_parts(*losses))
         .join(_with_interval(machines), "machine_id", "left")
-        .withColumn("age", F.expr(f"double({_service_age('run_date', 'previous_service')})"))
+        .withColumns({"age": F.expr(f"double({age})"), "days_ago": F.datediff(today, "run_date")})
         .withColumn("at_risk", F.expr("IF(age IS NULL, NULL, runs - services)"))
         .groupBy("machine_id")
         .agg(
@@ -125,7 +151,7 @@ def _histories(impacts: DataFrame, machines: DataFrame, policy: ServicePolicy) -
                 "visits",
                 f"services > 0 AND (datediff(run_date, previous_service) > {policy.service_duration}) IS NOT FALSE",
             ),
-            F.expr("sum(runs) / (datediff(max(run_date), min(run_date)) + 1) AS runs_per_day"),
+            F.expr(f"sum(IF(days_ago < {policy.recent}, runs, 0)) / {days_at_work} AS runs_per_day"),
             F.expr("max(IF(services > 0, run_date, NULL)) AS last_service"),
         )
     )

@@ -7,10 +7,10 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.config import DEFAULT_RULES
-from plantloss.models import breakdown, cascade_rules, effects, forecast, rejection, schedule, segments
+from plantloss.models import breakdown, cascade_rules, effects, forecast, rejection, schedule, segments, work_orders
 from plantloss.operators import sketches
 from plantloss.queries.inputs import read_priced
-from plantloss.sources.tables import read_runs, read_table
+from plantloss.sources.tables import read_optional_table, read_runs, read_table
 
 
 def approx_loss_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ FIT_CASCADE_COEFFICIENTS_SQL = f"""
 
 
 def cascade_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plausible link between two losses, tested on the runs and confirmed, proposed or dismissed."""
-    return cascade_rules.discover_rules(read_runs(spark, data_dir))
+    """Every plausible link between two losses, with its strength from the runs and its direction from the events."""
+    return cascade_rules.discover_rules(read_runs(spark, data_dir), read_optional_table(spark, data_dir, "loss_events"))
 
 
 def leakage_root_cause_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,10 @@ def leakage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintenance_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service dates for every machine, at the interval with the lowest expected loss."""
     return schedule.plan_services(read_priced(spark, data_dir), read_table(spark, data_dir, "dim_machine"))
+
+
+def crew_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each working machine's next service, given to a crew on the first day from its due date that has room."""
+    intervals = schedule.service_intervals(read_priced(spark, data_dir), read_table(spark, data_dir, "dim_machine"))
+    log, calendar = (read_table(spark, data_dir, name) for name in ("service_log", "crew_calendar"))
+    return work_orders.assign_crews(intervals, log, calendar)

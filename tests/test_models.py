@@ -1,12 +1,15 @@
 """Models against their equations, held-out runs and structure that is planted in made-up runs."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from plantloss.models import breakdown, cascade_rules, effects, forecast, rejection, schedule, segments
+from plantloss.models import breakdown, cascade_rules, effects, forecast, rejection, schedule, segments, work_orders
+from plantloss.operators import maintenance
 from plantloss.operators.leakage import with_leakage
 from plantloss.queries import estimates
 from plantloss.queries.inputs import read_priced
@@ -85,17 +88,34 @@ def test_breakdown_risk_ranks_held_out_runs_and_is_calibrated(spark, medium):
     assert rows.risk.mean() == approx(rows.is_breakdown.mean(), abs=0.1)
 
 
-def test_a_flood_of_copies_spoils_neither_risk_nor_forecast(spark, medium):
+def test_a_flood_of_copies_does_not_spoil_the_risk_model(spark, medium):
     runs = read_runs(spark, medium)
     copy = factory.runs(spark, [run(5000.0, run_date=day(200), downtime_reason="Breakdown")])
     flooded = runs.union(copy.withColumn("production_id", F.expr("explode(sequence(-500000L, -1))")))
     risks = breakdown.backtest(flooded, read_table(spark, medium, "dim_machine")).toPandas()
     assert area_under_curve(risks) >= 0.62
     assert risks.risk.mean() == approx(risks.is_breakdown.mean(), abs=0.1)
-    usual, despite_flood = (
-        forecast.forecast_leakage(with_leakage(table)).where("machine_id = 1").first() for table in (runs, flooded)
-    )
-    assert despite_flood == approx(usual, rel=0.05)
+
+
+def test_a_day_with_many_runs_counts_in_full_in_the_features(spark):
+    rows = [*[run(downtime_reason="Breakdown")] * 500, *[run(run_date=day(1))] * 80, run(run_date=day(2))]
+    days = maintenance.machine_days(factory.runs(spark, rows))
+    features = breakdown._features(days, factory.table(spark, "dim_machine", []), base_rate=0.5)
+    assert features.where(F.col("run_date") == day(2)).first().proneness == approx(np.log((500 + 10) / (80 + 10)))
+
+
+def test_models_also_hold_on_an_earlier_cut_off(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    runs = read_runs(spark, data_dir)
+    runs = runs.where(~is_recent(runs, 240))
+    risks = breakdown.backtest(runs, read_table(spark, data_dir, "dim_machine")).toPandas()
+    assert area_under_curve(risks) >= 0.62 and risks.risk.mean() == approx(risks.is_breakdown.mean(), abs=0.1)
+    rates = rejection.backtest(runs).toPandas()
+    errors = rates[["predicted_rate", "baseline_rate"]].sub(rates.rejection_rate, axis=0).abs().mean()
+    assert errors.predicted_rate <= 0.85 * errors.baseline_rate
+    leakage = forecast.forecast_leakage(with_leakage(runs)).toPandas()
+    errors = leakage[["backtest_forecast", "naive_forecast"]].sub(leakage.actual_leakage, axis=0).abs().sum()
+    assert errors.backtest_forecast <= 0.97 * errors.naive_forecast
 
 
 def test_breakdown_risk_covers_every_test_run_without_seeing_its_day(spark, awkward):
@@ -139,18 +159,36 @@ def test_forecast_of_steady_changed_retired_and_refunded_machines(spark):
     assert 6 not in rows
 
 
-@pytest.mark.parametrize("summary_points", [2000, 40])
-def test_segments_find_planted_groups_of_very_unequal_size(spark, summary_points):
+def test_the_forecast_follows_a_lasting_rise_of_any_size(spark):
+    levels = [280, 2772, 2828, 28_000]
+    rows = [
+        run(280 if period < 7 else level, machine_id=level, run_date=day(28 * period))
+        for level in levels
+        for period in range(10)
+    ]
+    found = dict(forecast.forecast_leakage(factory.priced(spark, rows)).select("machine_id", "next_forecast").collect())
+    gains = [(found[level] - found[280]) / (level - 280) for level in levels[1:]]
+    assert gains == approx([gains[0]] * 3) and gains[0] > 0.3
+
+
+def test_segments_of_many_machines_are_settled_and_as_tight_as_the_planted_groups(spark):
     random = np.random.default_rng(1)
     costs = ["material_cost", "overtime_cost", "energy_cost", "maintenance_cost"]
-    planted = [0] * 300 + [1] * 60 + [2] * 30 + [3] * 8
+    planted = [0] * 3000 + [1] * 300 + [2] * 60 + [3] * 8
     rows = [
         run(machine_id=machine, **dict(zip(costs, random.uniform(0, 5, 4) + 100 * np.eye(4)[group])))
         for machine, group in enumerate(planted)
     ]
-    found = segments.loss_segments(factory.priced(spark, rows), summary_points=summary_points).collect()
-    assert {row.segment for row in found} == {0, 1, 2, 3}
-    assert len({(planted[row.machine_id], row.segment) for row in found}) == 4
+    priced = factory.priced(spark, rows)
+    found = segments.loss_segments(priced).toPandas().sort_values("machine_id").assign(planted=planted)
+    shares = found[segments.SHARES]
+    spread = {by: ((shares - shares.groupby(found[by]).transform("mean")) ** 2).sum().sum() for by in ("segment", "planted")}
+    nearest = np.linalg.norm(shares.to_numpy()[:, None] - shares.groupby(found.segment).mean().to_numpy(), axis=2)
+    assert len(shares.drop_duplicates()) == len(planted) and set(found.segment) == {0, 1, 2, 3}
+    assert spread["segment"] <= 1.3 * spread["planted"] and (nearest.argmin(axis=1) == found.segment).mean() >= 0.95
+    assert len(found[["planted", "segment"]].drop_duplicates()) == 4
+    with pytest.raises(RuntimeError, match="settled"):
+        segments.loss_segments(priced, max_passes=1)
 
 
 def test_machines_are_nearest_to_their_own_segment(spark, data_root):
@@ -166,6 +204,19 @@ def test_there_are_no_more_segments_than_distinct_mixes(spark):
     assert found.keys() == {1, 2, 3} and found[1] == found[2] and {found[1], found[3]} == {0, 1}
 
 
+def logged_in_order(spark, *measures):
+    events = [
+        {"event_id": 0, "production_id": run_id, "measure": measure, "started_at": datetime(2025, 1, 1, hour)}
+        for run_id in range(30)
+        for hour, measure in enumerate(measures)
+    ]
+    return factory.table(spark, "loss_events", events)
+
+
+def verdicts(findings):
+    return {(row.cause, row.effect): row.verdict for row in findings.where("verdict != 'unsupported'").collect()}
+
+
 def test_discovery_finds_planted_links_but_not_shared_causes_or_shortcuts(spark):
     random = np.random.default_rng(4)
     rows = []
@@ -180,16 +231,37 @@ def test_discovery_finds_planted_links_but_not_shared_causes_or_shortcuts(spark)
             "material_waste": size / 10 + noise[3],
             "energy_consumption_kwh": size + 3 * overtime + noise[4],
         }
-        rows.append(run(machine_id=machine, planned_quantity=size, **measures))
-    findings = cascade_rules.discover_rules(factory.runs(spark, [*rows, {}]))
-    supported = findings.where("verdict != 'unsupported'").select("cause", "effect", "coefficient", "verdict")
+        unrelated_gaps = dict.fromkeys(["fuel_consumption", "supplier_id"] if size % 2 else [])
+        rows.append(run(machine_id=machine, planned_quantity=size, **measures, **unrelated_gaps))
+    events = logged_in_order(spark, "downtime_hrs", "overtime_hours", "energy_consumption_kwh")
+    findings = cascade_rules.discover_rules(factory.runs(spark, [*rows, {}]), events)
+    supported = findings.where("verdict != 'unsupported'").select("cause", "effect", "coefficient", "run_count", "verdict")
     assert sorted(supported.collect()) == [
-        ("downtime_hrs", "overtime_hours", approx(0.5, abs=0.05), "confirmed"),
-        ("overtime_hours", "energy_consumption_kwh", approx(3, abs=0.05), "proposed"),
+        ("downtime_hrs", "overtime_hours", approx(0.5, abs=0.05), 4000, "confirmed"),
+        ("overtime_hours", "energy_consumption_kwh", approx(3, abs=0.05), 4000, "proposed"),
     ]
     assert [rule.cause for rule in cascade_rules.supported_rules(findings)] == ["downtime_hrs", "overtime_hours"]
 
 
+def test_discovery_confirms_neither_a_reversed_link_nor_a_coefficient_that_is_far_off(spark):
+    random, rows = np.random.default_rng(5), []
+    for number in range(1000):
+        rejects, (downtime, *noise) = int(random.integers(20)), random.normal(size=3)
+        effects = {"overtime_hours": rejects / 4 + noise[0], "maintenance_cost": 11 * downtime + noise[1]}
+        rows.append(run(machine_id=number % 20, rejected_units=rejects, downtime_hrs=downtime, **effects))
+    runs = factory.runs(spark, rows)
+    assert verdicts(cascade_rules.discover_rules(runs)) == {
+        ("overtime_hours", "rejected_units"): "associated",
+        ("downtime_hrs", "maintenance_cost"): "associated",
+    }
+    events = logged_in_order(spark, "downtime_hrs", "maintenance_cost", "rejected_units", "overtime_hours")
+    assert verdicts(cascade_rules.discover_rules(runs, events)) == {
+        ("overtime_hours", "rejected_units"): "reversed",
+        ("rejected_units", "overtime_hours"): "proposed",
+        ("downtime_hrs", "maintenance_cost"): "contradicted",
+    }
+
+
 def test_discovery_supports_nothing_without_runs(spark, empty):
     assert cascade_rules.supported_rules(estimates.cascade_rule_discovery(spark, empty)) == ()
 
@@ -204,23 +276,65 @@ def test_schedule_picks_the_interval_that_a_search_finds_cheapest(spark):
         if age == 0:
             rows[-1] = run(run_date=day(number), downtime_reason="Maintenance", maintenance_cost=service_cost)
     machine = {"installation_date": day(0), "maintenance_interval_days": 20}
-    machines = factory.table(spark, "dim_machine", [{"machine_id": 1, **machine}, {"machine_id": 2, **machine}])
+    machines = factory.table(spark, "dim_machine", [{"machine_id": 1, **machine}])
 
     def daily_loss(interval):
         return (service_cost + sum(runs_per_day * wear * age * breakdown_cost for age in range(interval))) / interval
 
     best = min(range(7, 366), key=daily_loss)
     plan = sorted(schedule.plan_services(factory.priced(spark, rows), machines).collect())
-    assert [row.service_date for row in plan if row.machine_id == 1] == [day(n) for n in range(120, 210, best)]
-    assert [row.service_date for row in plan if row.machine_id == 2] == [day(n) for n in range(120, 210, 20)]
+    assert [row.service_date for row in plan] == [day(n) for n in range(120, 210, best)]
     assert plan[0].daily_saving == approx(daily_loss(20) - daily_loss(best))
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
 def test_schedule_gives_every_machine_a_future_date(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    today = read_runs(spark, data_dir).agg(F.max("run_date")).first()[0]
-    first_services = estimates.maintenance_schedule(spark, data_dir).where("service_no = 1")
-    planned = first_services.where(F.col("service_date") > today).select("machine_id")
-    assert_same(planned, read_table(spark, data_dir, "dim_machine").select("machine_id"))
-    assert first_services.where("daily_saving < -1e-9").isEmpty()
+    runs, machines = read_runs(spark, data_dir), read_table(spark, data_dir, "dim_machine")
+    today = runs.agg(F.max("run_date")).first()[0]
+    plan = {row.machine_id: row for row in estimates.maintenance_schedule(spark, data_dir).where("service_no = 1").collect()}
+    known = runs.select("machine_id").union(machines.select("machine_id")).dropna().distinct()
+    assert plan.keys() == {row.machine_id for row in known.collect()}
+    assert all(row.service_date > today and (row.daily_saving or 0) > -1e-9 for row in plan.values())
+    for due in maintenance.due_list(runs, machines).collect():
+        planned = plan[due.machine_id]
+        assert planned.last_service == due.last_service
+        if due.due_date and not planned.is_idle:
+            moved_by = planned.interval_days - planned.registered_interval
+            assert (planned.service_date - today).days == max(1, (due.due_date - today).days + moved_by)
+
+
+def test_a_busy_unregistered_machine_is_planned_and_an_idle_one_claims_no_saving(spark):
+    def worn(machine, number):
+        reasons = ["Maintenance"] if number % 10 == 0 else ["Breakdown"] * (number % 10) + ["Setup"] * 5
+        costs = {"Maintenance": 500, "Breakdown": 900, "Setup": 0}
+        return [run(machine_id=machine, run_date=day(number), downtime_reason=r, maintenance_cost=costs[r]) for r in reasons]
+
+    rows = [row for number in range(40) for row in worn(1, number) + worn(9, 300 + number)]
+    machines = factory.table(spark, "dim_machine", [{"machine_id": 1, "maintenance_interval_days": 90}])
+    idle, *busy = sorted(schedule.plan_services(factory.priced(spark, rows), machines).collect())
+    assert (idle.machine_id, idle.is_idle, idle.daily_saving, idle.service_date) == (1, True, 0, day(339 + 365))
+    assert [(row.machine_id, row.service_date) for row in busy] == [(9, day(n)) for n in range(340, 430, 7)]
+
+
+def test_work_orders_take_free_slots_in_order_of_need(spark):
+    # Machine, last service, interval and daily wear cost. Today is day 100.
+    needs = [(1, 50, 10, 1.0), (2, 50, 10, 5.0), (3, 50, 10, 9.0), (4, 100, 8, 1.0), (5, 100, 8, 2.0), (6, 50, 10, 0.0)]
+    intervals = spark.createDataFrame(
+        [(machine, day(last), None, day(100), days, cost, cost == 0) for machine, last, days, cost in needs],
+        "machine_id long, last_service date, installation_date date, today date, interval_days int,"
+        " daily_wear_cost double, is_idle boolean",
+    )
+    log = [{"machine_id": 3, "service_date": day(95)}, {"machine_id": 2, "service_date": day(4000)}]
+    shifts = [(1, 100, 9), (1, 101, 1), (2, 101, -1), (1, 102, None), (2, 103, 4), (1, 106, 1), (2, 108, 1)]
+    calendar = [{"crew_id": crew, "work_date": day(number), "slots": slots} for crew, number, slots in shifts]
+    orders = work_orders.assign_crews(
+        intervals, factory.table(spark, "service_log", log), factory.table(spark, "crew_calendar", calendar)
+    )
+    assert sorted(orders.select("machine_id", "due_date", "work_date", "crew_id", "days_late").collect()) == [
+        (1, day(101), day(103), 2, 2),
+        (2, day(101), day(101), 1, 0),
+        (3, day(105), day(106), 1, 1),
+        (4, day(108), None, None, None),
+        (5, day(108), day(108), 2, 0),
+    ]
