@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.operators import feed
 from plantloss.schemas import BIGINT, RUN_TYPES, schema_of
-from plantloss.sources.keyed_table import KeyedTable
+from plantloss.sources.keyed_table import KeyedTable, id_range
 
 
 class ProductionStore:
@@ -14,7 +14,7 @@ class ProductionStore:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         schema = schema_of(production_id=BIGINT, **feed.PROVENANCE, **RUN_TYPES)
-        self.table = KeyedTable(spark, location, schema, ["production_id"])
+        self.table = KeyedTable(spark, location, schema, ["production_id"], id_range("production_id"))
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -28,7 +28,7 @@ class ProductionStore:
 
         Withdrawals are remembered, so a repeated or outdated message changes nothing, even in a later merge.
         """
-        return self.table.commit(feed.newer_messages(messages, self.table.read_with_voids()))
+        return self.table.commit(feed.newer_messages(messages, self.table.read_with_voids(near=messages)))
 
     def read(self) -> DataFrame:
         """The current runs. ``revision`` is null for those that no message has touched."""

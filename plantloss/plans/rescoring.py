@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantloss.config import Settings
+from plantloss.distributed.skew import look_up
 from plantloss.operators import feed
 from plantloss.operators.leakage import with_leakage
 from plantloss.operators.priority import with_priority
 from plantloss.schemas import BIGINT, DATE, DOUBLE, PAIR, STRING, VOID, schema_of
-from plantloss.sources import scratch
-from plantloss.sources.keyed_table import KeyedTable
+from plantloss.sources import files, scratch
+from plantloss.sources.keyed_table import KeyedTable, id_range
 
 _INPUTS = {
     "production_id": BIGINT,
@@ -27,6 +28,7 @@ _INPUTS = {
 _REPLACED = ["priority_score AS old_score", "priority_level AS old_level"]
 _NOTHING_REPLACED = ["double(NULL) AS old_score", "string(NULL) AS old_level"]
 _SCHEMA = schema_of(**_INPUTS, priority_score=DOUBLE, priority_level=STRING, old_score=DOUBLE, old_level=STRING)
+_WHEREABOUTS = schema_of(production_id=BIGINT, machine_id=BIGINT, product_id=BIGINT, **feed.PROVENANCE)
 
 
 class ScoreStore:
@@ -34,23 +36,29 @@ class ScoreStore:
 
     A score depends only on the runs of its own machine and product, so a change rescores the pair
     that a run leaves and the pair that it joins, and stores the runs that come out differently.
+
+    The scores lie in buckets by pair. A second, narrow table in buckets by id says which pair each run is in,
+    so an update reads only the buckets that it touches. That table is committed last and decides the version.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = Settings()) -> None:
         self.spark, self.settings = spark, settings
-        self.table = KeyedTable(spark, location, _SCHEMA, ["production_id"])
+        by_pair, by_run = (files.join(location, name) for name in ("by_pair", "by_run"))
+        self.scores = KeyedTable(spark, by_pair, _SCHEMA, [*PAIR, "production_id"], ", ".join(PAIR))
+        self.whereabouts = KeyedTable(spark, by_run, _WHEREABOUTS, ["production_id"], id_range("production_id"))
 
     def exists(self) -> bool:
-        return self.table.exists()
+        return self.whereabouts.exists()
 
     def load(self, runs: DataFrame) -> None:
         """Start over by scoring a closed production table."""
+        version = self.whereabouts.next_version()
         with scratch.scope(self.spark):
-            self.table.replace(self._score_alone(self.as_changes(runs)))
+            self.whereabouts.replace(self.scores.replace(self._score_alone(self.as_changes(runs)), version), version)
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Take in feed messages and return the runs that were added, removed or moved to another level."""
-        changes = feed.newer_messages(self._inputs(messages), self.table.read_with_voids())
+        changes = feed.newer_messages(self._inputs(messages), self.whereabouts.read_with_voids(near=messages))
         change_type = f"""
             CASE
                 WHEN old_score IS NULL THEN IF({VOID}, NULL, 'added')
@@ -58,7 +66,7 @@ class ScoreStore:
                 WHEN old_level IS DISTINCT FROM priority_level THEN 'relevelled'
             END AS change_type"""
         return (
-            self.rescore(changes, self.table.next_version())
+            self.rescore(changes, self.whereabouts.next_version())
             .selectExpr(
                 "production_id", change_type, "old_level", "priority_level AS new_level", "priority_score AS new_score"
             )
@@ -67,7 +75,8 @@ class ScoreStore:
 
     def read(self) -> DataFrame:
         """Every current run's score and level."""
-        return self.table.read().select("production_id", "priority_score", "priority_level")
+        scores = self.scores.read(before=self.whereabouts.next_version())
+        return scores.select("production_id", "priority_score", "priority_level")
 
     def as_changes(self, runs: DataFrame) -> DataFrame:
         """Newly booked runs, from a table or a stream, cut down to what ``rescore`` takes."""
@@ -78,7 +87,9 @@ class ScoreStore:
         with scratch.scope(self.spark):
             changes = scratch.materialize(changes, "changed_runs", self.spark)
             rows = self._score_alone(changes) if version == 0 else self._score_with_stored(changes, version)
-            return self.table.commit(rows, version)
+            stored = self.scores.commit(rows, version)
+            self.whereabouts.commit(changes, version)
+            return stored
 
     def _inputs(self, records: DataFrame) -> DataFrame:
         return with_leakage(records, self.settings.rates).select(*_INPUTS, VOID)
@@ -91,15 +102,21 @@ class ScoreStore:
         return self._score(changes).selectExpr("*", *_NOTHING_REPLACED)
 
     def _score_with_stored(self, changes: DataFrame, version: int) -> DataFrame:
-        stored = self.table.read(before=version)
-        replaced = stored.join(changes, "production_id", "left_semi").selectExpr("production_id", *PAIR, *_REPLACED)
-        replaced = scratch.materialize(replaced, "replaced_runs")
-        pairs = replaced.select(*PAIR).union(changes.where(f"NOT {VOID}").select(*PAIR)).dropna().distinct()
-        bystanders = (
-            stored.join(scratch.materialize(pairs, "changed_pairs"), PAIR, "left_semi")
-            .join(replaced, "production_id", "left_anti")
-            .selectExpr(*_INPUTS, f"false AS {VOID}", *_REPLACED, "true AS is_bystander")
+        left = self.whereabouts.read(before=version, near=changes).join(changes, "production_id", "left_semi")
+        pairs = left.select(*PAIR).union(changes.where(f"NOT {VOID}").select(*PAIR)).distinct()
+        pairs = scratch.materialize(pairs, "changed_pairs")
+        stored = look_up(self.scores.read(before=version, near=pairs), pairs, PAIR, "left_semi")
+        content = ", ".join(name for name in _INPUTS if name != "production_id")
+        old = stored.selectExpr("production_id", *_REPLACED, f"struct({content}, false AS {VOID}) AS old")
+        new = changes.selectExpr("production_id", f"struct({content}, {VOID}) AS new")
+        both = scratch.materialize(old.join(new, "production_id", "full"), "affected_runs")
+
+        current = both.withColumn("run", F.coalesce("new", "old")).where(f"NOT run.{VOID}")
+        current = current.selectExpr("production_id", "run.*", "old_score", "old_level", "new IS NULL AS is_bystander")
+        rescored = with_priority(current, self.settings.scoring).where("NOT is_bystander OR priority_score != old_score")
+        # A run is withdrawn from the pair that it leaves. Only if it is gone for good has that row replaced anything.
+        stays = " AND ".join([f"NOT new.{VOID}", *(f"old.{key} <=> new.{key}" for key in PAIR)])
+        withdrawn = both.where(f"old IS NOT NULL AND new IS NOT NULL AND NOT ({stays})").selectExpr(
+            "production_id", *(f"old.{key}" for key in PAIR), f"true AS {VOID}", f"IF(new.{VOID}, old_score, NULL) AS old_score", "old_level"
         )
-        changed = changes.join(replaced.drop(*PAIR), "production_id", "left").withColumn("is_bystander", F.lit(False))
-        affected = scratch.materialize(bystanders.unionByName(changed), "affected_runs")
-        return self._score(affected).where("NOT is_bystander OR priority_score != old_score")
+        return rescored.unionByName(withdrawn, allowMissingColumns=True)

@@ -35,7 +35,7 @@ class MonthlyLedger:
 
     def __init__(self, spark: SparkSession, location: str, rates: Rates = Rates()) -> None:
         self.spark, self.location, self.rates = spark, str(location), rates
-        self.index = KeyedTable(spark, files.join(location, "index"), _INDEX, ["period"])
+        self.index = KeyedTable(spark, files.join(location, "index"), _INDEX, ["period"], bucket_by="0")
 
     def exists(self) -> bool:
         return self.index.exists()

@@ -2,120 +2,180 @@
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from plantloss.schemas import BOOLEAN, VOID, conform
+from plantloss.schemas import BOOLEAN, INT, STRING, VOID, conform
 from plantloss.sources import files
 
-_FOLDER = re.compile(r"commit=(\d+)-(changes|snapshot)-[0-9a-f]+")
+_MAX_BUCKETS = 4096
+_IDS_PER_RANGE = 1 << 16
 
+# A bucket's layers, oldest first: the commit that wrote each, and its number of rows.
+_Layers = list[tuple[str, int]]
 
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
-    folder: str
+
+class _Manifest(NamedTuple):
+    bucket_count: int
+    buckets: dict[int, _Layers]
+
+
+def id_range(column: str) -> str:
+    """A ``bucket_by`` for ids that mostly rise over time, under which a batch of new ones touches few buckets."""
+    return f"{column} DIV {_IDS_PER_RANGE}"
 
 
 class KeyedTable:
-    """A table stored as a snapshot followed by numbered sets of changed rows, for one writer at a time.
+    """A table in hash buckets, each a few layers of changed rows, for one writer at a time.
 
-    Each commit goes to a folder of its own and counts once Spark has marked it complete. A stop
-    therefore leaves the old table or the new one, and a commit costs only what it changes. Nothing
-    is overwritten or removed; ``superseded_folders`` lists what a retention policy may clear.
+    A commit adds a layer to the buckets that it changes, and counts once its manifest is published, so a stop leaves
+    the old table or the new one. Lookups read only the buckets that their keys fall in. A bucket with too many layers
+    merges its small ones, and a large one only when the later ones amount to half of it. Nothing is overwritten or
+    removed; ``superseded_folders`` lists what a retention policy may clear.
+
+    ``bucket_by`` is SQL over the key columns. There is a bucket per shuffle partition of the first commit.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: str | None = None,
+        max_layers: int = 8,
     ) -> None:
         self.spark, self.path, self.schema, self.keys = spark, str(path), schema, list(keys)
-        self._compact_after = compact_after
+        self._bucket_by, self._max_layers = bucket_by or ", ".join(keys), max_layers
         self._stored_schema = StructType([*schema, StructField(VOID, BOOLEAN)])
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._attempts(0))
 
     def next_version(self) -> int:
-        """The version after the latest complete one; 0 for a table that does not exist yet."""
-        commits = self._commits()
-        return commits[-1].version + 1 if commits else 0
+        """0 for a table that does not exist yet. Versions have no gaps, so a search replaces listing them all."""
+        beyond = 1
+        while self._attempts(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda version: not self._attempts(version))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The live rows, now or as they were before a version."""
-        return self.read_with_voids(before).where(f"NOT {VOID}").drop(VOID)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The live rows, now or as they were before a version. With ``near``, only the buckets of its rows."""
+        return self.read_with_voids(before, near).where(f"NOT {VOID}").drop(VOID)
 
-    def read_with_voids(self, before: int | None = None) -> DataFrame:
+    def read_with_voids(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The latest row of every key, withdrawn keys included."""
-        commits = self._commits(before)
-        if len(commits) <= 1:
-            return self._scan(commits).drop("commit")
-        changes = self._scan(commits[1:])
-        if len(commits) > 2:
-            latest = F.expr(f"max_by(struct({', '.join(self._stored_schema.names)}), commit) AS latest")
-            changes = changes.groupBy(*self.keys).agg(latest).select("latest.*")
-        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
-        untouched = self._scan(commits[:1]).alias("old").join(changes.alias("new"), same_key, "left_anti")
-        return untouched.drop("commit").unionByName(changes.drop("commit"))
+        count, buckets = self._manifest(self.next_version() if before is None else before)
+        if near is not None and buckets:
+            wanted = {row.bucket for row in near.select(self._bucket(count)).distinct().collect()}
+            buckets = {bucket: layers for bucket, layers in buckets.items() if bucket in wanted}
+        return self._merged(buckets)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, self.next_version(), "snapshot")
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._commit(rows, self.next_version() if version is None else version, self._manifest(0))
 
     def commit(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Apply at most one row per key, withdrawing those marked ``is_void``, and return the rows as stored.
 
-        A stream passes its batch number as the version. A replayed batch then counts once.
+        A stream passes its batch number as the version. A replayed batch then takes the place of its first attempt.
         """
         version = self.next_version() if version is None else version
-        earlier = self._commits(before=version)
-        written = self._write(changes, version, "changes" if earlier else "snapshot")
-        if len(earlier) >= self._compact_after:
-            self.compact()
-        return written
+        return self._commit(changes, version, self._manifest(version))
 
     def compact(self) -> None:
-        """Fold the change sets into a new snapshot, after which reading the table needs no join."""
-        if len(commits := self._commits()) > 1:
-            self._write(self.read_with_voids(), commits[-1].version, "snapshot")
+        """Merge the layers of every bucket, after which reading the table needs no join."""
+        if version := self.next_version():
+            count, buckets = self._manifest(version)
+            self._publish(version - 1, count, buckets, {b: 0 for b, layers in buckets.items() if len(layers) > 1})
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a replay of its last commit needs, abandoned writes included."""
-        latest = self.next_version() - 1
-        needed = {*self._commits(), *self._commits(before=latest)}
-        return [commit.folder for commit in self._attempts() if commit.version < latest and commit not in needed]
-
-    def _attempts(self) -> list[_Commit]:
-        matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(_Commit(int(name[1]), name[2] == "snapshot", files.join(self.path, name[0])) for name in matches)
-
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The latest complete snapshot, then one complete attempt of each later version."""
-        commits: list[_Commit] = []
-        for attempt in reversed(self._attempts()):
-            is_wanted = before is None or attempt.version < before
-            if is_wanted and files.exists(self.spark, files.join(attempt.folder, "_SUCCESS")):
-                commits.insert(0, attempt)
-                before = attempt.version
-                if attempt.is_snapshot:
-                    break
-        return commits
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return self.spark.createDataFrame([], self._stored_schema).limit(0)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        return reader.parquet(*[commit.folder for commit in commits])
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+        latest = max(self.next_version() - 1, 0)
+        needed = {folder for before in (latest, self.next_version()) for folder in self._folders(self._manifest(before).buckets)}
+        names = files.list_names(self.spark, self.path)
+        commits = [files.join(self.path, name) for name in names if "commit=" < name < f"commit={latest:012d}"]
+        layers = [files.join(commit, name) for commit in commits for name in files.list_names(self.spark, commit)]
+        return sorted(folder for folder in layers if folder.rpartition("/")[2].startswith("bucket=") and folder not in needed)
+
+    def _commit(self, changes: DataFrame, version: int, manifest: _Manifest) -> DataFrame:
+        count, buckets = manifest
+        added = self._write(changes, f"{version:012d}-changes", count)
+        buckets |= {bucket: buckets.get(bucket, []) + layers for bucket, layers in added.items()}
+        crowded = {bucket: _first_to_merge(buckets[bucket]) for bucket in added if len(buckets[bucket]) > self._max_layers}
+        self._publish(version, count, buckets, crowded)
+        return self._merged(added)
+
+    def _publish(self, version: int, count: int, buckets: dict[int, _Layers], merge_from: Mapping[int, int]) -> None:
+        """Merge some buckets' layers from the given one on, and make the outcome the table's ``version``."""
+        if merge_from:
+            rows = self._merged({bucket: buckets[bucket][first:] for bucket, first in merge_from.items()})
+            merged = self._write(rows, f"{version:012d}-merged", count)
+            buckets |= {bucket: buckets[bucket][:first] + merged[bucket] for bucket, first in merge_from.items()}
+        path = files.join(self._version_folder(version), f"{len(self._attempts(version)):06d}.json")
+        files.publish_bytes(self.spark, path, json.dumps({"bucket_count": count, "buckets": buckets}).encode())
+
+    def _manifest(self, before: int) -> _Manifest:
+        if before == 0:
+            return _Manifest(min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS), {})
+        if not (attempts := self._attempts(before - 1)):
+            raise FileNotFoundError(f"{self.path} has no version {before - 1}")
+        stored = json.loads(files.read_bytes(self.spark, files.join(self._version_folder(before - 1), max(attempts))))
+        return _Manifest(stored["bucket_count"], {int(bucket): layers for bucket, layers in stored["buckets"].items()})
+
+    def _attempts(self, version: int) -> list[str]:
+        return [name for name in files.list_names(self.spark, self._version_folder(version)) if name.endswith(".json")]
+
+    def _version_folder(self, version: int) -> str:
+        return files.join(self.path, "_versions", str(version))
+
+    def _bucket(self, count: int) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self._bucket_by}), {count})) AS bucket")
+
+    def _folders(self, buckets: Mapping[int, _Layers]) -> list[str]:
+        names = [f"commit={commit}/bucket={bucket}" for bucket, layers in buckets.items() for commit, _ in layers]
+        return [files.join(self.path, name) for name in names]
+
+    def _merged(self, buckets: Mapping[int, _Layers]) -> DataFrame:
+        """The latest row of each key in these layers. The oldest ones, which hold most rows, are never aggregated."""
+        oldest = self._scan(self._folders({bucket: layers[:1] for bucket, layers in buckets.items()}))
+        depth, names = max(map(len, buckets.values()), default=0), self._stored_schema.names
+        if depth <= 1:
+            return oldest.selectExpr(*names)
+        changes = self._scan(self._folders({bucket: layers[1:] for bucket, layers in buckets.items()}))
+        if depth > 2:
+            latest = F.expr(f"max_by(struct({', '.join(names)}), commit) AS latest")
+            changes = changes.groupBy(*self.keys).agg(latest).select("latest.*")
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
+        untouched = oldest.alias("old").join(changes.alias("new"), same_key, "left_anti")
+        return untouched.selectExpr(*names).union(changes.selectExpr(*names))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self._stored_schema, StructField("commit", STRING), StructField("bucket", INT)])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _write(self, rows: DataFrame, label: str, count: int) -> dict[int, _Layers]:
+        """Store rows under a commit name that sorts after all earlier ones, and return each bucket's new layer."""
         if VOID not in rows.columns:
             rows = rows.withColumn(VOID, F.lit(False))
-        folder = files.join(self.path, f"commit={version:012d}-{kind}-{uuid.uuid4().hex[:12]}")
-        writer = conform(rows, self._stored_schema, self.path).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(self._stored_schema).parquet(folder)
+        commit = f"{label}-{uuid.uuid4().hex[:12]}"
+        folder = files.join(self.path, f"commit={commit}")
+        # Rebalancing gives a small bucket one file and spreads a large one over many tasks.
+        bucketed = conform(rows, self._stored_schema, self.path).select("*", self._bucket(count))
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        return {bucket: [(commit, size)] for bucket, size in self._scan([folder]).groupBy("bucket").count().collect()}
+
+
+def _first_to_merge(layers: Iterable[tuple[str, int]]) -> int:
+    """The oldest layer that those after it amount to half of. The last two are merged in any case."""
+    sizes = [size for _, size in layers]
+    return next((first for first, size in enumerate(sizes) if size <= 2 * sum(sizes[first + 1 :])), len(sizes) - 2)

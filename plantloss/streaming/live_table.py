@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +15,14 @@ from plantloss.config import Settings
 from plantloss.sources import files
 from plantloss.sources.keyed_table import KeyedTable
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 class LiveTable(ABC):
     """A stored table fed by a stream. Started again on the same location, it resumes where it stopped."""
@@ -21,9 +31,13 @@ class LiveTable(ABC):
         self.spark, self.location, self.settings = spark, str(location), settings
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new rows at an interval such as ``"1 minute"``; without one, stop after those there now."""
+        """Look for new rows at an interval such as ``"1 minute"``; without one, stop after those there now.
+
+        Late runs always count, so state never expires. It is kept in RocksDB unless the session names a provider.
+        """
         writer = self._writer(arriving).option("checkpointLocation", self._folder("progress"))
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with _state_on_disk(arriving.sparkSession):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, arriving: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the table."""
@@ -41,5 +55,19 @@ class LiveTable(ABC):
     def _folder(self, name: str) -> str:
         return files.join(self.location, name)
 
-    def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self._folder(name), schema, keys)
+    def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str], bucket_by: str) -> KeyedTable:
+        return KeyedTable(self.spark, self._folder(name), schema, keys, bucket_by)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings while a stream starts. It copies them, so the session is left as it was."""
+    with _starting:
+        unset = [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _ROCKSDB[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

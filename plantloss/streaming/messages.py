@@ -15,7 +15,7 @@ from plantloss.operators.feed import PROVENANCE, latest_messages, without_redeli
 from plantloss.operators.leakage import with_leakage
 from plantloss.schemas import BIGINT, DOUBLE, INT, RUN_TYPES, STRING, VOID, schema_of
 from plantloss.sources import scratch
-from plantloss.sources.keyed_table import KeyedTable
+from plantloss.sources.keyed_table import KeyedTable, id_range
 from plantloss.streaming.live_table import LiveTable
 
 # Running totals are kept as decimals, so that taking a run back out leaves no trace of it.
@@ -65,7 +65,7 @@ class CurrentRuns(LiveTable):
     @property
     def table(self) -> KeyedTable:
         schema = schema_of(production_id=BIGINT, message_id=BIGINT, revision=INT, **RUN_TYPES)
-        return self._keyed_table("runs", schema, ["production_id"])
+        return self._keyed_table("runs", schema, ["production_id"], id_range("production_id"))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -85,12 +85,12 @@ class CascadeTotals(LiveTable):
     @property
     def contributions(self) -> KeyedTable:
         schema = schema_of(production_id=BIGINT, machine_id=BIGINT, **dict.fromkeys(LOSSES, DOUBLE))
-        return self._keyed_table("contributions", schema, ["production_id"])
+        return self._keyed_table("contributions", schema, ["production_id"], id_range("production_id"))
 
     @property
     def table(self) -> KeyedTable:
         schema = schema_of(machine_id=BIGINT, run_count=BIGINT, **dict.fromkeys(LOSSES, _EXACT))
-        return self._keyed_table("machines", schema, ["machine_id"])
+        return self._keyed_table("machines", schema, ["machine_id"], "machine_id")
 
     def read(self) -> DataFrame:
         return self.table.read().withColumns({loss: F.expr(f"double({loss})") for loss in LOSSES})
@@ -107,12 +107,12 @@ class CascadeTotals(LiveTable):
             return on_machines.selectExpr("machine_id", f"{sign}L AS run_count", *amounts, "true AS has_changed")
 
         new = self.contributions.commit(latest, batch_id)
-        old = self.contributions.read(before=batch_id).join(new, "production_id", "left_semi")
+        old = self.contributions.read(before=batch_id, near=new).join(new, "production_id", "left_semi")
+        moves = signed(old, -1).unionByName(signed(new.where(f"NOT {VOID}"), 1))
         totals = (
-            self.table.read(before=batch_id)
+            self.table.read(before=batch_id, near=moves)
             .withColumn("has_changed", F.lit(False))
-            .unionByName(signed(old, -1))
-            .unionByName(signed(new.where(f"NOT {VOID}"), 1))
+            .unionByName(moves)
             .groupBy("machine_id")
             .agg(total("run_count"), *map(total, LOSSES), F.expr("any(has_changed) AS has_changed"))
         )
@@ -127,12 +127,14 @@ class RejectionAlerts(LiveTable):
 
     @property
     def limits(self) -> KeyedTable:
-        return self._keyed_table("limits", schema_of(product_id=BIGINT, rate_limit=DOUBLE), ["product_id"])
+        schema = schema_of(product_id=BIGINT, rate_limit=DOUBLE)
+        return self._keyed_table("limits", schema, ["product_id"], "product_id")
 
     @property
     def table(self) -> KeyedTable:
         ids = dict.fromkeys(["message_id", "production_id", "machine_id", "product_id"], BIGINT)
-        return self._keyed_table("alerts", schema_of(**ids, rejection_rate=DOUBLE, rate_limit=DOUBLE), ["message_id"])
+        schema = schema_of(**ids, rejection_rate=DOUBLE, rate_limit=DOUBLE)
+        return self._keyed_table("alerts", schema, ["message_id"], id_range("message_id"))
 
     def learn_limits(self, history: DataFrame, min_runs: int = 30, sigmas: float = 3.0) -> None:
         """Store a limit for each product with enough history. Messages never change it."""
@@ -155,10 +157,8 @@ class RejectionAlerts(LiveTable):
 
     def _raise_alerts(self, readings: DataFrame, batch_id: int) -> None:
         with scratch.scope(self.spark):
-            alerts = (
-                look_up(scratch.materialize(readings, "readings", self.spark), self.limits.read(), ["product_id"])
-                .where(f"rejection_rate - rate_limit > {NOISE}D")
-                .distinct()
-                .join(self.table.read(before=batch_id), "message_id", "left_anti")
-            )
-            self.table.commit(alerts, batch_id)
+            readings = scratch.materialize(readings, "readings", self.spark)
+            rated = look_up(readings, self.limits.read(near=readings), ["product_id"])
+            alerts = rated.where(f"rejection_rate - rate_limit > {NOISE}D").distinct()
+            raised = self.table.read(before=batch_id, near=alerts)
+            self.table.commit(alerts.join(raised, "message_id", "left_anti"), batch_id)

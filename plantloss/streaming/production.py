@@ -25,7 +25,7 @@ class DailyLeakage(LiveTable):
         schema = schema_of(
             run_date=DATE, department=STRING, run_count=BIGINT, total_leakage=DOUBLE, total_cost=DOUBLE
         ).add("leakage_pct", DOUBLE)
-        return self._keyed_table("days", schema, ["run_date", "department"])
+        return self._keyed_table("days", schema, ["run_date", "department"], "run_date")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -50,7 +50,7 @@ class SlidingDowntime(LiveTable):
         schema = schema_of(
             machine_id=BIGINT, window_start=DATE, run_count=BIGINT, breakdowns=BIGINT, downtime_hrs=DOUBLE
         )
-        return self._keyed_table("windows", schema, ["machine_id", "window_start"])
+        return self._keyed_table("windows", schema, ["machine_id", "window_start"], "window_start")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -78,7 +78,7 @@ class BreakdownEpisodes(LiveTable):
     @property
     def table(self) -> KeyedTable:
         schema = schema_of(machine_id=BIGINT, first_day=DATE, last_day=DATE, breakdowns=BIGINT, downtime_loss=DOUBLE)
-        return self._keyed_table("episodes", schema, ["machine_id", "first_day"])
+        return self._keyed_table("episodes", schema, ["machine_id", "first_day"], "machine_id")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -94,7 +94,7 @@ class BreakdownEpisodes(LiveTable):
         )
         with scratch.scope(self.spark):
             days = scratch.materialize(days, "breakdown_days", self.spark)
-            stored = self.table.read(before=batch_id).join(days, "machine_id", "left_semi")
+            stored = self.table.read(before=batch_id, near=days).join(days, "machine_id", "left_semi")
             self.table.commit(self._changes(days.unionByName(stored.withColumn("is_new", F.lit(False)))), batch_id)
 
     def _changes(self, spans: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.shuffle.partitions", "3")
         # Tiny inputs would otherwise land in one partition and hide mistakes at partition boundaries.
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -62,6 +63,8 @@ def side_by_side(request: pytest.FixtureRequest) -> Callable[..., dict[str, Futu
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -45,11 +45,21 @@ def test_a_run_is_relevelled_by_a_message_about_its_neighbour(spark, tmp_path):
     store.load(factory.runs(spark, [run(2450.0), run(0.0), run(100.0, machine_id=2)]))
     moved_away = factory.feed(spark, message(1, 1, machine_id=3))
     assert store.apply(moved_away).collect() == [(0, "relevelled", "Medium", "Low", pytest.approx(40))]
-    written = spark.read.parquet(str(max(tmp_path.iterdir())))
-    assert sorted(row.production_id for row in written.collect()) == [0, 1]
+    written = spark.read.parquet(str(max(tmp_path.glob("by_pair/commit=*"))))
+    assert sorted(written.select("production_id", "machine_id", "is_void").collect()) == [(0, 1, 0), (1, 1, 1), (1, 3, 0)]
     assert store.apply(moved_away).isEmpty()
 
 
+def test_a_rescoring_that_stops_between_its_two_tables_counts_for_nothing(spark, tmp_path):
+    store = ScoreStore(spark, tmp_path)
+    store.load(factory.runs(spark, [run()]))
+    store.apply(factory.feed(spark, message(1, 0, is_void=True), message(2, 5)))
+    max(tmp_path.glob("by_run/_versions/*/*.json")).unlink()
+    assert [row.production_id for row in store.read().collect()] == [0]
+    store.apply(factory.feed(spark, message(3, 6)))
+    assert sorted(row.production_id for row in store.read().collect()) == [0, 6]
+
+
 def test_a_restatement_replaces_only_its_months_and_survives_a_stop(spark, tmp_path, monkeypatch):
     ledger = MonthlyLedger(spark, tmp_path)
     ledger.load(factory.runs(spark, [run(1.0, run_date=day(0)), run(2.0, run_date=day(40)), run(4.0, run_date=None)]))

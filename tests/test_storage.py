@@ -35,10 +35,12 @@ def test_a_cluster_gets_no_machine_local_scratch():
 
 def test_a_scope_frees_only_what_was_made_in_it(spark):
     kept = scratch.materialize(spark.range(3), "kept")
+    before = set(files.list_names(spark, scratch.shared_folder(spark)))
     with scratch.scope(spark):
         (freed,) = concurrently(spark, lambda label: scratch.materialize(spark.range(3), label), ["freed"])
         assert files.exists(spark, freed.inputFiles()[0])
-    assert not files.exists(spark, freed.inputFiles()[0])
+        assert scratch.checkpoint(spark.range(3)).count() == 3
+    assert set(files.list_names(spark, scratch.shared_folder(spark))) == before
     assert kept.count() == 3
 
 
@@ -88,7 +90,7 @@ def test_a_commit_that_stops_halfway_leaves_the_old_table(spark, tmp_path):
     table = keyed(spark, tmp_path)
     table.commit(changes(spark, {"a": 1}))
     table.commit(changes(spark, {"a": 2, "b": 2}))
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    max(tmp_path.glob("_versions/*/*.json")).unlink()
     assert table.read().collect() == [("a", 1)]
     table.commit(changes(spark, {"a": 3}))
     assert table.read().collect() == [("a", 3)]
@@ -102,7 +104,7 @@ def test_a_replayed_version_counts_once(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_frees_the_older_folders(spark, tmp_path):
-    table = keyed(spark, tmp_path, compact_after=2)
+    table = keyed(spark, tmp_path, bucket_by="0", max_layers=2)
     for amounts in [{"a": 1, "b": 1}, {"b": None}, {"c": 3}, {"a": 4}]:
         table.commit(changes(spark, amounts))
     assert dict(table.read_with_voids().drop("is_void").collect()) == {"a": 4, "b": None, "c": 3}
@@ -110,3 +112,24 @@ def test_compaction_keeps_the_rows_and_frees_the_older_folders(spark, tmp_path):
     in_use = table.read().inputFiles() + table.read(before=3).inputFiles()
     assert len(superseded) == 3
     assert not [file for file in in_use for folder in superseded if folder in file]
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and dict(table.read().collect()) == {"a": 4, "c": 3}
+
+
+def test_small_changes_neither_read_other_buckets_nor_rewrite_a_large_layer(spark, tmp_path, monkeypatch):
+    table = keyed(spark, tmp_path, max_layers=3)
+    table.replace(changes(spark, {f"name {number}": 0 for number in range(3000)}))
+    loaded, listed, list_names = set(table.read().inputFiles()), [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda spark, folder: listed.append(folder) or list_names(spark, folder))
+    for amount in range(1, 6):
+        table.commit(changes(spark, {"name 7": amount}))
+        assert table.next_version() == amount + 1
+    near = table.read(near=changes(spark, {"name 7": 0}))
+    assert dict(near.collect())["name 7"] == 5 and len({Path(file).parent.name for file in near.inputFiles()}) == 1
+    assert loaded < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= len(loaded) + 2
+    assert table.path not in listed
+
+
+def test_a_version_cannot_be_skipped(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no version 4"):
+        keyed(spark, tmp_path).commit(changes(spark, {"a": 1}), version=5)

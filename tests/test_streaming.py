@@ -10,7 +10,7 @@ from plantloss.schemas import SchemaError
 from plantloss.sources.tables import read_runs, stream_table
 from plantloss.streaming.messages import CascadeTotals, CurrentRuns, MessageLog, RejectionAlerts
 from plantloss.streaming.production import BreakdownEpisodes, DailyLeakage, PriorityScores, SlidingDowntime
-from tests import factory
+from tests import event_log, factory
 from tests.compare import assert_same, run_sql
 from tests.factory import day, message, run
 
@@ -94,6 +94,32 @@ def test_a_redelivered_message_raises_no_second_alert(spark, tmp_path, deliver):
     assert spark.read.parquet(str(tmp_path / "live" / "alerts")).count() == 1
 
 
+@pytest.mark.parametrize("kind", [PriorityScores, BreakdownEpisodes, CascadeTotals, RejectionAlerts])
+def test_a_tiny_batch_neither_reads_nor_rewrites_the_other_buckets(spark, tmp_path, deliver, configure, kind):
+    def record(number, revision=1):
+        ids = {"message_id": (number << 20) + revision, "production_id": number << 20, "machine_id": number}
+        return message(**ids, revision=revision, downtime_reason="Breakdown", rejection_rate=0.9)
+
+    configure("spark.sql.shuffle.partitions", 8)
+    if kind is RejectionAlerts:
+        kind(spark, tmp_path / "live").learn_limits(factory.runs(spark, [run(rejection_rate=0.1)] * 30))
+    deliver(kind, map(record, range(400)))
+    with event_log.recorded(spark, tmp_path) as events:
+        table = deliver(kind, [record(7, revision=2)])
+    assert table.count() == 400 + (kind is RejectionAlerts)
+    scans = {node["metadata"].get("Location", "") for _, node in event_log.plan_nodes(events)}
+    of_first_batch = [location for location in scans if "commit=000000000000" in location]
+    assert of_first_batch and all("(1 paths)" in location and "bucket=" in location for location in of_first_batch)
+    written = list(tmp_path.glob("live/**/commit=000000000001*"))
+    assert written and all(len(list(commit.glob("bucket=*"))) == 1 for commit in written)
+
+
+def test_a_plain_session_keeps_state_in_rocksdb(spark, tmp_path, deliver):
+    deliver(CurrentRuns, [message(1, 1)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "live" / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
     pq.write_table(factory.arrow_table(FACT, []).drop_columns("shift"), tmp_path / f"{FACT}.parquet")
     with pytest.raises(SchemaError, match="shift is missing"):
