@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from plantloss import queries
 from plantloss.config import Settings
 from plantloss.operators import cascade
-from plantloss.plans import batch_analysis, dashboard, exports, ingest, report_pack, star_schema
+from plantloss.plans import batch_analysis, dashboard, exports, ingest, management_report, report_pack, star_schema
 from plantloss.plans.corrections import ProductionStore
 from plantloss.plans.rescoring import ScoreStore
 from plantloss.plans.restatement import MonthlyLedger
-from plantloss.schemas import CASCADE_IMPACTS, TABLES, SchemaError
+from plantloss.schemas import TABLES, SchemaError
 from plantloss.session import get_session
 from plantloss.sources import csv_files, files
 from plantloss.sources.outputs import write_table
@@ -61,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         _protect_inputs(spark, options)
         options.handler(spark, options).show(options.rows, truncate=40)
-    except (AnalysisException, FileExistsError, SchemaError) as fault:
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")
 
 
@@ -100,9 +100,20 @@ def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
     return dashboard.refresh(read_runs(spark, options.data), options.cascade, options.output, options.settings)
 
 
+def _dashboard_from_csv(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the quarantine, the cascade table and the dashboard's tables straight from raw CSV files."""
+    return dashboard.refresh_from_files(spark, options.source, options.output, options.settings)
+
+
+def _management_report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the figures that managers read as rupee and percent text."""
+    return management_report.publish(read_runs(spark, options.data), options.output, options.settings)
+
+
 def _machine(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show one machine's cascade totals or records."""
-    impacts = csv_files.read_csv(spark, options.cascade, CASCADE_IMPACTS)
+    if (impacts := csv_files.read_cascade(spark, options.cascade)) is None:
+        raise FileNotFoundError(f"{options.cascade} holds no finished cascade table")
     return (cascade.machine_records if options.records else cascade.machine_breakdown)(impacts, options.machine_id)
 
 
@@ -163,10 +174,11 @@ def _parser() -> argparse.ArgumentParser:
     def add(
         handler: Callable[[SparkSession, Namespace], DataFrame], *locations: str, settings: bool = False
     ) -> argparse.ArgumentParser:
-        command = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
+        name = handler.__name__.lstrip("_").replace("_", "-")
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
-        for name in locations:
-            command.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
+        for location in locations:
+            command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         if settings:
             command.add_argument("--settings", type=_read_settings, default=Settings(), help="a JSON file of settings")
         command.add_argument("--rows", type=int, default=60, help="how many result rows to show")
@@ -181,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--format", choices=ingest.INPUT_FORMATS, default="parquet", help="raw-csv has no ids")
     add(_export, "data", "output", settings=True).add_argument("table", choices=["production", "cascade", "enriched"])
     add(_dashboard, "data", "cascade", "output", settings=True)
+    add(_dashboard_from_csv, "source", "output", settings=True)
+    add(_management_report, "data", "output", settings=True)
     machine = add(_machine, "cascade")
     machine.add_argument("machine_id", type=int)
     machine.add_argument("--records", action="store_true", help="show each run instead of the totals")

@@ -1,4 +1,8 @@
-"""Display forms for the last step of a report. Results stay numeric unless a caller applies these."""
+"""Display forms for the last step of a report. Results stay numeric unless a caller applies these.
+
+Halves round to even. Amounts are first rounded to four decimals, so that the order in which a sum was added up
+cannot tip it over a half. The locale plays no part.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,15 @@ from pyspark.sql import functions as F
 
 def money(amount: Column | str, decimals: int = 0, symbol: str = "₹") -> Column:
     """An amount with a currency symbol and thousands separators."""
-    return F.concat(F.lit(symbol), F.format_number(amount, decimals))
+    return F.concat(F.lit(symbol), _grouped(amount, decimals))
 
 
 def percent(percentage: Column | str, decimals: int = 1) -> Column:
     """A percentage (not a fraction) followed by its sign."""
-    return F.concat(F.format_number(percentage, decimals), F.lit("%"))
+    return F.concat(F.replace(_grouped(percentage, decimals), F.lit(",")), F.lit("%"))
+
+
+def _grouped(number: Column | str, decimals: int) -> Column:
+    number = F.col(number) if isinstance(number, str) else number
+    rounded = F.bround(number.try_cast("decimal(37, 4)"), decimals)
+    return F.coalesce(F.format_number(rounded, decimals), F.format_number(number, decimals))

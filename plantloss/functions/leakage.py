@@ -53,9 +53,9 @@ def total_leakage() -> Column:
     return F.expr(" + ".join(CATEGORIES.values()))
 
 
-def lost_production(rates: Rates) -> Column:
+def lost_production_sql(rates: Rates) -> str:
     """The value of planned units that were not made; negative on overproduction."""
-    return F.expr(f"(double(planned_quantity) - actual_quantity) * {rates.lost_unit}D")
+    return f"(double(planned_quantity) - actual_quantity) * {rates.lost_unit}D"
 
 
 def leakage_percent() -> Column:

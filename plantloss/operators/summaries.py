@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from plantloss.config import Rates, Recovery
 from plantloss.distributed.ordering import largest_first, top
-from plantloss.functions.aggregates import mean, total
-from plantloss.functions.calendar import month_label, month_start
-from plantloss.functions.leakage import CATEGORIES, leakage_percent, lost_production
+from plantloss.functions.aggregates import total
+from plantloss.functions.calendar import month_label
+from plantloss.functions.leakage import CATEGORIES, leakage_percent, lost_production_sql
 from plantloss.functions.priority import recoverable_leakage
+from plantloss.operators.rollups import MONTH, Rollup, RollupReport, sums
 
 
 def executive_kpis(scored: DataFrame, recovery: Recovery = Recovery()) -> DataFrame:
@@ -45,15 +46,12 @@ def leakage_by_category(priced: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trends(priced: DataFrame) -> DataFrame:
-    """Leakage, mean rejection rate and overtime cost for each month that has runs."""
-    return (
-        priced.where("run_date IS NOT NULL")
-        .groupBy(month_start())
-        .agg(total("total_leakage"), mean("rejection_rate"), total("overtime_cost"))
-        .withColumn("month", month_label("month"))
-        .orderBy("month")
-    )
+@RollupReport
+def monthly_trends() -> Rollup:
+    """Leakage, mean rejection rate and overtime cost for each month that has priced runs."""
+    figures = {**_totals("total_leakage"), "rejection_rate": "avg(rejection_rate)", **_totals("overtime_cost")}
+    label = month_label(MONTH)
+    return Rollup(MONTH, figures, lambda months: months.dropna(subset=MONTH).withColumn(MONTH, label).orderBy(MONTH))
 
 
 def expected_vs_actual(priced: DataFrame, rates: Rates = Rates()) -> DataFrame:
@@ -100,14 +98,15 @@ def leakage_by_shift_and_department(priced: DataFrame) -> DataFrame:
     )
 
 
-def machine_performance(runs: DataFrame, rates: Rates = Rates()) -> DataFrame:
+@RollupReport
+def machine_performance(rates: Rates = Rates()) -> Rollup:
     """Per machine, output against plan, maintenance cost, downtime and the value of lost production."""
-    quantities, losses = ["actual_quantity", "planned_quantity"], ["maintenance_cost", "downtime_hrs", "lost_prod"]
-    return (
-        _per(runs.withColumn("lost_prod", lost_production(rates)), "machine_id")
-        .agg(*map(total, quantities + losses))
-        .selectExpr("machine_id", *quantities, "try_divide(actual_quantity, planned_quantity) AS utilisation", *losses)
-    )
+    figures = {
+        **_totals("actual_quantity", "planned_quantity"),
+        "utilisation": "try_divide(coalesce(sum(actual_quantity), 0), sum(planned_quantity))",
+        **_totals("maintenance_cost", "downtime_hrs", lost_prod=lost_production_sql(rates)),
+    }
+    return Rollup("machine_id", figures, lambda machines: machines.where("machine_id IS NOT NULL"))
 
 
 def downtime_by_reason(runs: DataFrame) -> DataFrame:
@@ -141,6 +140,10 @@ def shift_productivity(runs: DataFrame) -> DataFrame:
     )
 
 
+def _totals(*columns: str, **amounts: str) -> dict[str, str]:
+    return {name: f"coalesce({summed}, 0)" for name, summed in sums(*columns, **amounts).items()}
+
+
 def _per(runs: DataFrame, label: str) -> GroupedData:
     return runs.where(f"{label} IS NOT NULL").groupBy(label)
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from plantloss.config import Rates
 from plantloss.distributed.ordering import largest_first
-from plantloss.functions.aggregates import mean, mean_parts, merged_mean, total, total_or_null
+from plantloss.functions.aggregates import merged_mean, total, total_or_null
 from plantloss.functions.calendar import month_label, month_start
+from plantloss.operators.rollups import MONTH, Rollup, RollupReport, sum_and_count, sums
 
 _BRIDGE_SUMS = ["units", "leakage", "previous_units", "previous_leakage"]
 
@@ -23,7 +24,8 @@ def total_production_cost(runs: DataFrame) -> DataFrame:
     return runs.agg(total_or_null("total_cost", "total_production_cost"))
 
 
-def monthly_category_variance(runs: DataFrame, rates: Rates = Rates(), overheads: bool = False) -> DataFrame:
+@RollupReport
+def monthly_category_variance(rates: Rates = Rates(), overheads: bool = False) -> Rollup:
     """Planned against actual cost per month and category; ``overheads`` adds maintenance and transport."""
     categories = {
         "material": (rates.planned_material, "material_cost"),
@@ -33,111 +35,83 @@ def monthly_category_variance(runs: DataFrame, rates: Rates = Rates(), overheads
     if overheads:
         categories["maintenance"] = (rates.planned_maintenance, "maintenance_cost")
         categories["transport"] = (rates.planned_transport, "transportation_cost")
-    sums, report = [], ["month"]
+    amounts, report = {}, [MONTH]
     for name, (budget, cost) in categories.items():
         expected, actual = f"expected_{name}", f"actual_{name}"
-        sums += [total_or_null(expected, f"planned_quantity * {budget}D"), total_or_null(actual, cost)]
+        amounts |= {expected: f"planned_quantity * {budget}D", actual: cost}
         report += [expected, actual, f"{actual} - {expected} AS {name}_leakage"]
-    return runs.where("run_date IS NOT NULL").groupBy(month_start()).agg(*sums).selectExpr(*report).orderBy("month")
+    return Rollup(MONTH, sums(**amounts), lambda months: months.dropna(subset=MONTH).selectExpr(*report).orderBy(MONTH))
 
 
-def loss_making_machines(runs: DataFrame, machines: DataFrame, rates: Rates = Rates(), count: int = 10) -> DataFrame:
+@RollupReport
+def loss_making_machines(machines: DataFrame, rates: Rates = Rates(), count: int = 10) -> Rollup:
     """The registered machines that lose most through downtime, maintenance, rework and waste."""
+
+    def worst(totals: DataFrame) -> DataFrame:
+        registered = totals.join(machines.select("machine_id"), "machine_id")
+        return registered.orderBy(largest_first("total_leakage"), "machine_id").limit(count)
+
     costs = _machine_costs(rates)
-    sums = [total_or_null(name, cost) for name, cost in costs.items()]
-    return (
-        runs.groupBy("machine_id")
-        .agg(*sums, total_or_null("total_leakage", " + ".join(costs.values())))
-        .join(machines.select("machine_id"), "machine_id")
-        .orderBy(largest_first("total_leakage"), "machine_id")
-        .limit(count)
-    )
+    return Rollup("machine_id", sums(**costs, total_leakage=" + ".join(costs.values())), worst)
 
 
-def supplier_material_variance(runs: DataFrame, suppliers: DataFrame, rates: Rates = Rates()) -> DataFrame:
+@RollupReport
+def supplier_material_variance(suppliers: DataFrame, rates: Rates = Rates()) -> Rollup:
     """Material used above standard, and the mean rejection rate, per supplier name."""
-    amounts = {
-        "expected_cost": f"standard_material_usage * {rates.material}D",
-        "actual_cost": f"actual_material_usage * {rates.material}D",
-        "leakage": _excess_material_cost(rates),
-    }
-    return (
-        runs.groupBy("supplier_id")
-        .agg(*[total_or_null(name, amount) for name, amount in amounts.items()], *mean_parts("rejection_rate"))
-        .join(suppliers, "supplier_id")
-        .groupBy("supplier_name")
-        .agg(*map(total_or_null, amounts), merged_mean("avg_rejection", "rejection_rate"))
-        .orderBy(F.desc("leakage"), "supplier_name")
+    amounts = sums(
+        expected_cost=f"standard_material_usage * {rates.material}D",
+        actual_cost=f"actual_material_usage * {rates.material}D",
+        leakage=_excess_material_cost(rates),
     )
+    return _per_name(suppliers, "supplier", amounts, "leakage")
 
 
-def shift_performance(runs: DataFrame) -> DataFrame:
+@RollupReport
+def shift_performance() -> Rollup:
     """Per shift, the mean plan attainment of its runs, with overtime cost, rejection rate and downtime."""
-    return (
-        runs.groupBy("shift")
-        .agg(
-            mean("efficiency", "try_divide(actual_quantity, planned_quantity)"),
-            total_or_null("total_overtime", "overtime_cost"),
-            mean("avg_rejection", "rejection_rate"),
-            total_or_null("total_downtime", "downtime_hrs"),
-        )
-        .orderBy(F.desc("efficiency"), "shift")
-    )
+    figures = {
+        "efficiency": "avg(try_divide(actual_quantity, planned_quantity))",
+        "total_overtime": "sum(overtime_cost)",
+        "avg_rejection": "avg(rejection_rate)",
+        "total_downtime": "sum(downtime_hrs)",
+    }
+    return _largest_first("shift", figures, "efficiency")
 
 
-def product_rejection_rework(runs: DataFrame, products: DataFrame) -> DataFrame:
+@RollupReport
+def product_rejection_rework(products: DataFrame) -> Rollup:
     """Rejected units, rework cost and mean rejection rate per product name."""
-    return (
-        runs.groupBy("product_id")
-        .agg(total_or_null("rejected_units"), total_or_null("rework_cost"), *mean_parts("rejection_rate"))
-        .join(products, "product_id")
-        .groupBy("product_name")
-        .agg(
-            total_or_null("total_rejected", "rejected_units"),
-            total_or_null("rework_cost"),
-            merged_mean("avg_rejection", "rejection_rate"),
-        )
-        .orderBy(F.desc("rework_cost"), "product_name")
-    )
+    return _per_name(products, "product", sums(total_rejected="rejected_units") | sums("rework_cost"), "rework_cost")
 
 
-def department_energy_variance(runs: DataFrame, rates: Rates = Rates()) -> DataFrame:
+@RollupReport
+def department_energy_variance(rates: Rates = Rates()) -> Rollup:
     """Energy used against the allowance for the units made, per department."""
-    allowance = f"actual_quantity * {rates.kwh_per_unit}D"
-    return (
-        runs.groupBy("department")
-        .agg(
-            total_or_null("actual_energy", "energy_consumption_kwh"),
-            total_or_null("expected_energy", allowance),
-            total_or_null("energy_variance", f"energy_consumption_kwh - {allowance}"),
-            total_or_null("energy_cost"),
-        )
-        .orderBy(F.desc("energy_variance"), "department")
-    )
+    used, allowance = "energy_consumption_kwh", f"actual_quantity * {rates.kwh_per_unit}D"
+    figures = sums(actual_energy=used, expected_energy=allowance, energy_variance=f"{used} - {allowance}")
+    return _largest_first("department", figures | sums("energy_cost"), "energy_variance")
 
 
-def monthly_overtime(runs: DataFrame) -> DataFrame:
+@RollupReport
+def monthly_overtime() -> Rollup:
     """Overtime hours and cost per month."""
-    return (
-        runs.groupBy(month_start())
-        .agg(total_or_null("total_ot_hours", "overtime_hours"), total_or_null("total_ot_cost", "overtime_cost"))
-        .orderBy(F.asc_nulls_last("month"))
-    )
+    figures = sums(total_ot_hours="overtime_hours", total_ot_cost="overtime_cost")
+    return Rollup(MONTH, figures, lambda months: months.orderBy(F.asc_nulls_last(MONTH)))
 
 
-def department_gross_leakage(runs: DataFrame, rates: Rates = Rates()) -> DataFrame:
+@RollupReport
+def department_gross_leakage(rates: Rates = Rates()) -> Rollup:
     """Five costs per department, each summed alone so that a run with one gap still counts in the others."""
-    sums = " + ".join(f"sum({cost})" for cost in _department_costs(rates))
-    totals = runs.groupBy("department").agg(F.expr(f"{sums} AS total_leakage"))
-    return totals.orderBy(F.desc("total_leakage"), "department")
+    leakage = " + ".join(f"sum({cost})" for cost in _department_costs(rates))
+    return _largest_first("department", {"total_leakage": leakage}, "total_leakage")
 
 
-def leakage_moving_average(runs: DataFrame, rates: Rates = Rates(), months: int = 3) -> DataFrame:
+@RollupReport
+def leakage_moving_average(rates: Rates = Rates(), months: int = 3) -> Rollup:
     """Monthly cost above plan with its moving average over months that have runs. Undated runs come last."""
     # The window sees one row per calendar month, whatever the number of runs.
-    recent = Window.orderBy(F.asc_nulls_last("month")).rowsBetween(1 - months, Window.currentRow)
-    monthly = runs.groupBy(month_start()).agg(total_or_null("leakage", _cost_above_plan(rates)))
-    return monthly.withColumn(f"ma_{months}m", F.avg("leakage").over(recent))
+    recent = F.avg("leakage").over(Window.orderBy(F.asc_nulls_last(MONTH)).rowsBetween(1 - months, Window.currentRow))
+    return Rollup(MONTH, sums(leakage=_cost_above_plan(rates)), lambda rows: rows.withColumn(f"ma_{months}m", recent))
 
 
 def leakage_definitions(priced: DataFrame, rates: Rates = Rates()) -> DataFrame:
@@ -187,6 +161,21 @@ def leakage_bridge(priced: DataFrame) -> DataFrame:
     )
 
 
+def _largest_first(label: str, figures: dict[str, str], ranked: str) -> Rollup:
+    return Rollup(label, figures, lambda totals: totals.orderBy(F.desc(ranked), label))
+
+
+def _per_name(members: DataFrame, kind: str, amounts: dict[str, str], ranked: str) -> Rollup:
+    """Sums and the mean rejection rate per id, merged over the members of a dimension that share a name."""
+
+    def merge(totals: DataFrame) -> DataFrame:
+        named = totals.join(members, f"{kind}_id").groupBy(f"{kind}_name")
+        merged = named.agg(*map(total_or_null, amounts), merged_mean("avg_rejection", "rejection_rate"))
+        return merged.orderBy(F.desc(ranked), f"{kind}_name")
+
+    return Rollup(f"{kind}_id", amounts | sum_and_count("rejection_rate"), merge)
+
+
 def _labor_cost(rates: Rates) -> str:
     return f"overtime_cost + actual_quantity * {rates.labor}D"
 

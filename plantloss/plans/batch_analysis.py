@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.concurrency import concurrently
 from plantloss.config import LEVELS, Settings
-from plantloss.distributed.ordering import top
 from plantloss.functions.leakage import CATEGORIES
 from plantloss.operators import cascade, leakage, priority, scenarios, summaries
+from plantloss.operators.rollups import Rollup, in_one_scan, sums
+from plantloss.plans.dashboard import chart_rollups
 from plantloss.plans.ingest import read_production
+from plantloss.schemas import PAIR
 from plantloss.sources import csv_files, files, scratch
-from plantloss.sources.outputs import write_table, write_tables
+from plantloss.sources.outputs import mark_stale, write_table, write_tables
 
 _TOP_COUNT = 5
 
@@ -24,11 +26,12 @@ def run(
 ) -> DataFrame:
     """Analyse the runs at ``source``, replace the tables under ``output`` and return the summary.
 
-    The per-run cascade table is written as CSV, the chart data and rankings as Parquet. The summary
-    is written last, and only if everything else succeeded.
+    The per-run cascade table is written as CSV, the chart data and rankings as Parquet. An earlier summary
+    is marked stale first, and the new one is written last, so a summary proves that its run finished.
     """
     with scratch.scope(spark):
         priced = leakage.with_leakage(read_production(spark, source, input_format), settings.rates)
+        mark_stale(spark, files.join(output, "summary"), "a later analysis was started and has not finished")
         stages = [_write_priorities, _write_cascade, _write_charts]
         written = concurrently(spark, lambda stage: stage(priced, output, settings), stages)
         tables = {name: table for stage_tables in written for name, table in stage_tables.items()}
@@ -36,33 +39,30 @@ def run(
 
 
 def _write_priorities(priced: DataFrame, output: str, settings: Settings) -> dict[str, DataFrame]:
-    scored = priority.with_priority(priced, settings.scoring, keep=["shift"]).select(
-        "production_id", "machine_id", "product_id", "shift", "total_leakage", "priority_score", "priority_level"
-    )
+    kept = ["production_id", *PAIR, "shift", "downtime_hrs", "total_leakage"]
+    scored = priority.with_priority(priced, settings.scoring, kept).select(*kept, "priority_score", "priority_level")
     scored = scratch.materialize(scored, "scored_runs")
     tables = {
         "priority_summary": lambda: priority.level_counts(scored),
         "critical_runs": lambda: priority.top_critical_issues(scored),
+        "downtime_vs_leakage": lambda: leakage.downtime_vs_leakage(scored),
     }
     return write_tables(priced.sparkSession, tables, output)
 
 
 def _write_cascade(priced: DataFrame, output: str, settings: Settings) -> dict[str, DataFrame]:
-    impacts = cascade.run_impacts(priced, settings.cascade)
-    csv_files.write_cascade(impacts, files.join(output, "cascade"))
-    worst = top(cascade.by_machine(impacts), _TOP_COUNT, cascade.worst_first())
-    return {"top_machines": write_table(worst, files.join(output, "top_machines"))}
+    csv_files.write_cascade(cascade.run_impacts(priced, settings.cascade), files.join(output, "cascade"))
+    return {}
 
 
 def _write_charts(priced: DataFrame, output: str, settings: Settings) -> dict[str, DataFrame]:
-    tables = {
-        "leakage_by_category": lambda: summaries.leakage_by_category(priced),
-        "monthly_trends": lambda: summaries.monthly_trends(priced),
-        "downtime_vs_leakage": lambda: leakage.downtime_vs_leakage(priced),
-        "top_products": lambda: summaries.product_leaderboards(priced, _TOP_COUNT).where("board = 'leakage'"),
-        "whatif_savings": lambda: scenarios.whatif_savings(priced, settings.improvements, settings.rates),
-    }
-    return write_tables(priced.sparkSession, tables, output)
+    def top_products(totals: DataFrame) -> DataFrame:
+        return summaries.product_leaderboards(totals, _TOP_COUNT).where("board = 'leakage'")
+
+    charts = chart_rollups(settings, "leakage_by_category", "monthly_trends", "whatif_savings", "product_leaderboards")
+    charts["top_products"] = charts.pop("product_leaderboards")._replace(finish=top_products)
+    charts["top_machines"] = Rollup("machine_id", sums(*cascade.LOSSES), partial(cascade.worst_machines, count=_TOP_COUNT))
+    return write_tables(priced.sparkSession, in_one_scan(cascade.with_cascade(priced, settings.cascade), charts), output)
 
 
 def _summary(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.concurrency import concurrently
 from plantloss.config import Settings
-from plantloss.functions.aggregates import total
 from plantloss.functions.leakage import CATEGORIES, expected_costs
-from plantloss.operators import actions, cascade, scenarios, summaries
+from plantloss.operators import actions, cascade, csv_lines, scenarios, summaries
 from plantloss.operators.leakage import with_leakage
 from plantloss.operators.priority import with_priority
-from plantloss.schemas import PROBLEM
+from plantloss.operators.rollups import MONTH, Rollup, in_one_scan, sums
+from plantloss.plans.exports import export_cascade
+from plantloss.schemas import FACT_PRODUCTION, PROBLEM
 from plantloss.sources import csv_files, files, scratch
-from plantloss.sources.outputs import control_sheet, write_table, write_tables
+from plantloss.sources.outputs import control_sheet, mark_stale, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -51,81 +52,127 @@ PAGE_TABLES = {
     "priority_matrix": PageTable("actions", "impact"),
 }
 
+# What a refresh from raw files writes besides.
+LOAD_TABLES = {
+    "cascade_export": PageTable("load", "total_cascade_loss"),
+    "ingest_rejected_lines": PageTable("load", "line_no"),
+}
+
+_SHEET = "control_sheet"
+_UNFINISHED = "a later refresh was started and has not finished"
+
 
 def refresh(runs: DataFrame, cascade_folder: str, output: str, settings: Settings = Settings()) -> DataFrame:
-    """Replace the page tables under ``output`` and return their control sheet, which is stored last.
+    """Replace the page tables under ``output`` and return their control sheet.
 
-    If ``cascade_folder`` holds no exported cascade table, the cascade page is skipped with a
-    warning. The sheet then leaves out that page's tables, so earlier ones do not pass for fresh.
+    An earlier sheet is marked stale first, and the new one is stored last. If ``cascade_folder`` holds no finished
+    export, the cascade page is skipped with a warning: the sheet leaves it out and its earlier tables are marked stale.
     """
-    spark = runs.sparkSession
-    priced = with_leakage(runs, settings.rates)
-    groups = [
-        lambda: _scored_tables(priced, settings),
-        lambda: _cascade_tables(priced, cascade_folder, settings),
-        lambda: _subtotal_tables(priced, settings),
-        lambda: _run_tables(priced, settings),
-    ]
-    with scratch.scope(spark):
-        written = concurrently(spark, lambda group: write_tables(spark, group(), output), groups)
-    tables = {name: table for group in written for name, table in group.items()}
-    pages = " ".join(f"WHEN '{name}' THEN '{PAGE_TABLES[name].page}'" for name in tables)
-    sheet = control_sheet(tables, {name: PAGE_TABLES[name].control_column for name in tables}).select(
-        "table_name",
-        F.expr(f"CASE table_name {pages} END AS page"),
-        "row_count",
-        F.expr("coalesce(control_total, 0) AS control_total"),
-    )
-    return write_table(sheet, files.join(output, "control_sheet"))
+    mark_stale(runs.sparkSession, files.join(output, _SHEET), _UNFINISHED)
+    return _write_sheet(_write_pages(runs, cascade_folder, output, settings), output)
 
 
-def _run_tables(priced: DataFrame, settings: Settings) -> _Builders:
-    """Tables that each read their own few columns of the runs."""
-    return {
-        "monthly_trends": lambda: summaries.monthly_trends(priced),
-        "product_leaderboards": lambda: summaries.product_leaderboards(priced),
-        "machine_performance": lambda: summaries.machine_performance(priced, settings.rates),
-        "downtime_by_reason": lambda: summaries.downtime_by_reason(priced),
-        "supplier_waste": lambda: summaries.supplier_waste(priced),
-    }
+def refresh_from_files(spark: SparkSession, source: str, output: str, settings: Settings = Settings()) -> DataFrame:
+    """``refresh_from_lines`` for a raw CSV file or a folder of them."""
+    with scratch.scope(spark):
+        return refresh_from_lines(csv_files.read_lines(spark, source), output, settings)
 
 
-def _subtotal_tables(priced: DataFrame, settings: Settings) -> _Builders:
-    """Tables that only add amounts up, so that one pass of subtotals per shift and department serves them all."""
-    spend = ["material_cost", "overtime_cost", "energy_cost", "maintenance_cost"]
-    usage = ["actual_quantity", "production_time_hrs", "overtime_hours", "energy_consumption_kwh"]
-    amounts = ["total_leakage", *CATEGORIES.values(), *expected_costs(settings.rates), *spend, *usage]
-    subtotals = scratch.materialize(priced.groupBy("shift", "department").agg(*map(total, amounts)), "subtotals")
-    return {
-        "leakage_by_category": lambda: summaries.leakage_by_category(subtotals),
-        "expected_vs_actual": lambda: summaries.expected_vs_actual(subtotals, settings.rates),
-        "leakage_by_shift_and_department": lambda: summaries.leakage_by_shift_and_department(subtotals),
-        "department_energy_kwh": lambda: summaries.department_energy_kwh(subtotals, settings.rates),
-        "shift_productivity": lambda: summaries.shift_productivity(subtotals),
+def refresh_from_lines(lines: DataFrame, output: str, settings: Settings = Settings()) -> DataFrame:
+    """``refresh`` from the lines of raw CSV files, without a separate load or export.
+
+    The sound lines of all files are the runs. The others go to a quarantine with their reason, and the job writes
+    its own cascade table as CSV. Both are on the control sheet, under the page ``load``.
+    """
+    spark, (cascade_folder, quarantine) = lines.sparkSession, (files.join(output, name) for name in LOAD_TABLES)
+    mark_stale(spark, files.join(output, _SHEET), _UNFINISHED)
+    with scratch.scope(spark):
+        parsed = scratch.materialize(csv_lines.parse(lines), "parsed_lines")
+        runs = scratch.materialize(csv_lines.accepted_runs(parsed).select(*FACT_PRODUCTION.names), "runs")
+        loaded = export_cascade(runs, cascade_folder, settings), write_table(csv_lines.rejected_lines(parsed), quarantine)
+        return _write_sheet(dict(zip(LOAD_TABLES, loaded)) | _write_pages(runs, cascade_folder, output, settings), output)
+
+
+def chart_rollups(settings: Settings, *names: str) -> dict[str, Rollup]:
+    """Those of the named charts that only add priced runs up, and so come out the same from subtotals."""
+    rates, cuts = settings.rates, settings.improvements
+    spend = ["material_cost", "overtime_cost", "energy_cost", "maintenance_cost", "actual_quantity"]
+    charts = {
+        "monthly_trends": summaries.monthly_trends.rollup(),
+        "machine_performance": summaries.machine_performance.rollup(rates),
+        "leakage_by_category": Rollup(MONTH, sums(*CATEGORIES.values()), summaries.leakage_by_category),
+        "downtime_by_reason": Rollup("downtime_reason", sums("downtime_hrs"), summaries.downtime_by_reason),
+        "supplier_waste": Rollup("supplier_id", sums("material_waste", "rejected_units"), summaries.supplier_waste),
+        "expected_vs_actual": Rollup(
+            MONTH, sums(*expected_costs(rates), *spend), partial(summaries.expected_vs_actual, rates=rates)
+        ),
+        "product_leaderboards": Rollup(
+            "product_id",
+            sums("total_leakage", "rework_cost", "standard_material_usage", "actual_material_usage"),
+            summaries.product_leaderboards,
+        ),
+        "department_energy_kwh": Rollup(
+            "department",
+            sums("energy_consumption_kwh", "expected_energy_cost"),
+            partial(summaries.department_energy_kwh, rates=rates),
+        ),
+        "shift_productivity": Rollup(
+            "shift", sums("actual_quantity", "production_time_hrs", "overtime_hours"), summaries.shift_productivity
+        ),
+        "downtime_saving_curve": Rollup(
+            MONTH, sums("downtime_leakage"), partial(scenarios.downtime_saving_curve, cuts=cuts)
+        ),
+        "whatif_savings": Rollup(
+            MONTH,
+            sums("material_waste", "downtime_hrs", "rejected_units", "overtime_cost"),
+            partial(scenarios.whatif_savings, cuts=cuts, rates=rates),
+        ),
     }
+    return {name: charts[name] for name in names if name in charts}
 
 
-def _scored_tables(priced: DataFrame, settings: Settings) -> _Builders:
+def scored_tables(priced: DataFrame, settings: Settings) -> _Builders:
     """Tables that share one narrow, stored copy of the scored runs."""
-    needed = [*PROBLEM, "total_leakage", "total_production_cost"]
+    needed = [*PROBLEM, "department", "total_leakage", "total_production_cost"]
     scored = with_priority(priced, settings.scoring, keep=needed).select(*needed, "priority_score", "priority_level")
     scored = scratch.materialize(scored, "scored_runs")
     return {
         "executive_kpis": lambda: summaries.executive_kpis(scored, settings.recovery),
         "top_machines": lambda: summaries.top_machines(scored),
+        "leakage_by_shift_and_department": lambda: summaries.leakage_by_shift_and_department(scored),
         "top_problems": lambda: actions.top_problems(scored, recovery=settings.recovery),
         "priority_matrix": lambda: actions.priority_matrix(scored),
     }
 
 
-def _cascade_tables(priced: DataFrame, cascade_folder: str, settings: Settings) -> _Builders:
-    exported = csv_files.read_cascade(priced.sparkSession, cascade_folder)
-    if exported is None:
-        log.warning("no cascade table at %s: skipping the cascade page", cascade_folder)
-        return {}
+def _write_pages(runs: DataFrame, cascade_folder: str, output: str, settings: Settings) -> dict[str, DataFrame]:
+    spark, priced, wanted = runs.sparkSession, with_leakage(runs, settings.rates), list(PAGE_TABLES)
+    groups = [lambda: scored_tables(priced, settings), lambda: in_one_scan(priced, chart_rollups(settings, *wanted))]
+    if (exported := csv_files.read_cascade(spark, cascade_folder)) is not None:
+        groups.append(lambda: _cascade_tables(exported))
+    else:
+        reason = f"no finished cascade table at {cascade_folder}: skipping the cascade page"
+        log.warning(reason)
+        for name in [name for name, table in PAGE_TABLES.items() if table.page == "cascade"]:
+            mark_stale(spark, files.join(output, name), reason)
+            wanted.remove(name)
+    with scratch.scope(spark):
+        written = concurrently(spark, lambda group: write_tables(spark, group(), output), groups)
+    return {name: table for group in written for name, table in group.items()}
+
+
+def _cascade_tables(exported: DataFrame) -> _Builders:
     impacts = scratch.materialize(exported.select("production_id", "machine_id", *cascade.LOSSES), "impacts")
     return {
         "top_cascade_machines": lambda: cascade.top_machines(impacts),
         "cascade_machine_drilldown": lambda: cascade.drilldown(impacts),
-        "downtime_saving_curve": lambda: scenarios.downtime_saving_curve(priced, settings.improvements),
     }
+
+
+def _write_sheet(tables: dict[str, DataFrame], output: str) -> DataFrame:
+    known = PAGE_TABLES | LOAD_TABLES
+    pages = " ".join(f"WHEN '{name}' THEN '{known[name].page}'" for name in tables)
+    sheet = control_sheet(tables, {name: known[name].control_column for name in tables}).selectExpr(
+        "table_name", f"CASE table_name {pages} END AS page", "row_count", "coalesce(control_total, 0) AS control_total"
+    )
+    return write_table(sheet, files.join(output, _SHEET))

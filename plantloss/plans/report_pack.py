@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.config import Rates
 from plantloss.operators import variance
+from plantloss.operators.rollups import Rollup, in_one_scan, sums
 from plantloss.plans import star_schema
-from plantloss.sources import files
-from plantloss.sources.outputs import control_sheet, write_table, write_tables
+from plantloss.sources import files, scratch
+from plantloss.sources.outputs import control_sheet, mark_stale, write_table, write_tables
 
 # The column whose sum stands for each report on the control sheet.
 CONTROL_COLUMNS = {
@@ -28,21 +29,24 @@ CONTROL_COLUMNS = {
 def run(spark: SparkSession, data_dir: str, output: str, rates: Rates = Rates()) -> DataFrame:
     """Replace each report's folder under ``output`` and return the control sheet, which is stored last.
 
-    The star schema stays registered in the session for follow-up SQL.
+    All reports share one scan of the runs. The star schema stays registered in the session for follow-up SQL.
     """
     star_schema.register(spark, data_dir)
     runs, machines, products, suppliers = map(spark.table, star_schema.STAR_TABLES)
     reports = {
-        "total_production_cost": lambda: variance.total_production_cost(runs),
-        "monthly_category_variance": lambda: variance.monthly_category_variance(runs, rates),
-        "loss_making_machines": lambda: variance.loss_making_machines(runs, machines, rates),
-        "supplier_material_variance": lambda: variance.supplier_material_variance(runs, suppliers, rates),
-        "shift_performance": lambda: variance.shift_performance(runs),
-        "product_rejection_rework": lambda: variance.product_rejection_rework(runs, products),
-        "department_energy_variance": lambda: variance.department_energy_variance(runs, rates),
-        "monthly_overtime": lambda: variance.monthly_overtime(runs),
-        "department_gross_leakage": lambda: variance.department_gross_leakage(runs, rates),
-        "leakage_moving_average": lambda: variance.leakage_moving_average(runs, rates),
+        "total_production_cost": Rollup("shift", sums("total_production_cost"), variance.total_production_cost),
+        "monthly_category_variance": variance.monthly_category_variance.rollup(rates),
+        "loss_making_machines": variance.loss_making_machines.rollup(machines, rates),
+        "supplier_material_variance": variance.supplier_material_variance.rollup(suppliers, rates),
+        "shift_performance": variance.shift_performance.rollup(),
+        "product_rejection_rework": variance.product_rejection_rework.rollup(products),
+        "department_energy_variance": variance.department_energy_variance.rollup(rates),
+        "monthly_overtime": variance.monthly_overtime.rollup(),
+        "department_gross_leakage": variance.department_gross_leakage.rollup(rates),
+        "leakage_moving_average": variance.leakage_moving_average.rollup(rates),
     }
-    sheet = control_sheet(write_tables(spark, reports, output), CONTROL_COLUMNS)
-    return write_table(sheet.withColumnRenamed("table_name", "report"), files.join(output, "control_sheet"))
+    sheet_folder = files.join(output, "control_sheet")
+    mark_stale(spark, sheet_folder, "a later run of the reports was started and has not finished")
+    with scratch.scope(spark):
+        sheet = control_sheet(write_tables(spark, in_one_scan(runs, reports), output), CONTROL_COLUMNS)
+    return write_table(sheet.withColumnRenamed("table_name", "report"), sheet_folder)

@@ -12,13 +12,16 @@ from plantloss.concurrency import concurrently
 from plantloss.functions.aggregates import row_count, total
 from plantloss.schemas import SchemaError
 from plantloss.sources import files
-from plantloss.sources.outputs import replacing_writer
+from plantloss.sources.outputs import write_table
 from plantloss.sources.tables import read_table
 
 FACT = "fact_production"
 DIMENSION_KEYS = {"dim_machine": "machine_id", "dim_product": "product_id", "dim_supplier": "supplier_id"}
 STAR_TABLES = [FACT, *DIMENSION_KEYS]
 
+# The table property by which a load knows the tables of an earlier one.
+_OWN_TABLE = "plantloss.loaded"
+
 
 def register(spark: SparkSession, data_dir: str) -> None:
     """Name the four tables of a data folder as views of this session, without copying them."""
@@ -41,12 +44,17 @@ def load(spark: SparkSession, data_dir: str, location: str, database: str) -> Da
         return table
 
     def store(name: str) -> None:
-        replacing_writer(tables[name], files.join(root, name)).format("parquet").saveAsTable(f"{database}.{name}")
+        folder = files.join(root, name)
+        columns = write_table(tables[name], folder).schema.toDDL()
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.sql(
+            f"CREATE TABLE {database}.{name} ({columns}) USING parquet"
+            f" LOCATION {_quoted(folder)} TBLPROPERTIES ('{_OWN_TABLE}' = 'true')"
+        )
 
     tables = dict(zip(STAR_TABLES, concurrently(spark, checked, STAR_TABLES)))
     root = files.qualified(spark, location)
-    quoted_root = root.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{quoted_root}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(root)}")
     concurrently(spark, store, STAR_TABLES)
     return join_report({name: spark.table(f"{database}.{name}") for name in STAR_TABLES})
 
@@ -71,11 +79,14 @@ def join_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _require_replaceable(spark: SparkSession, table: str) -> None:
-    """A load makes external tables. A managed one is someone else's, and replacing it would drop its data."""
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+    if spark.catalog.tableExists(table) and _OWN_TABLE not in dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()):
         raise FileExistsError(f"not replacing {table}: it was not made by an earlier load")
 
 
 def _require_unique(dimension: DataFrame, name: str, key: str) -> None:
     if fault := dimension.groupBy(key).count().where(f"count > 1 OR {key} IS NULL").first():
         raise SchemaError(f"{name}: {key} must be present and unique, but {fault['count']} rows have {fault[key]}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

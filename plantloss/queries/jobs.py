@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.plans import batch_analysis as analysis
 from plantloss.plans import dashboard, exports, report_pack
+from plantloss.plans import management_report as report
 from plantloss.queries import cascade, priority, summaries, variance
 from plantloss.sources.scratch import new_location
-from plantloss.sources.tables import read_runs, table_path
+from plantloss.sources.tables import read_runs, read_table, table_path
 
 
 def _sql_of(table: str) -> str:
@@ -73,3 +74,43 @@ DASHBOARD_REFRESH_SQL = " UNION ALL ".join(
     f" coalesce(sum({column}), 0) AS control_total FROM ({_sql_of(name)})"
     for name, (page, column) in dashboard.PAGE_TABLES.items()
 )
+
+
+def dashboard_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw CSV lines to the quarantine, the cascade table and all dashboard tables, with their control sheet."""
+    return dashboard.refresh_from_lines(read_table(spark, data_dir, "production_csv"), new_location(spark, "dashboard"))
+
+
+def management_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the managers' report as text, and return each figure with its rupee or percent form."""
+    return report.publish(read_runs(spark, data_dir), new_location(spark, "management_report"))
+
+
+MANAGEMENT_REPORT_SQL = f"""
+    WITH machines AS ({cascade.CASCADE_MACHINE_LIST_SQL}),
+    problems AS (
+        SELECT place, format('Machine {{}} - Product {{}}', machine_id, product_id) AS subject,
+            total_leakage AS fix_loss, potential_saving AS fix_saving
+        FROM ({priority.TOP_PROBLEMS_SQL}) WHERE place <= 3),
+    figures (section, item, subject, amount) AS (
+        SELECT 'overview', item, NULL::VARCHAR, amount FROM ({priority.EXECUTIVE_KPIS_SQL})
+        UNPIVOT (amount FOR item IN (total_cost, total_leakage, leakage_pct, recoverable_savings))
+        UNION ALL SELECT 'category', category, NULL, leakage FROM ({summaries.LEAKAGE_BY_CATEGORY_SQL})
+        UNION ALL SELECT 'whatif', scenario, NULL, saving FROM ({summaries.WHATIF_SAVINGS_SQL})
+        UNION ALL SELECT 'downtime_cut', reduce_pct::VARCHAR, NULL, saving FROM ({summaries.DOWNTIME_SAVING_CURVE_SQL})
+        UNION ALL SELECT section, machine_id::VARCHAR, NULL, amount FROM machines
+        UNPIVOT (amount FOR section IN (machine_direct, machine_indirect, machine_total))
+        UNION ALL SELECT section, place::VARCHAR, subject, amount FROM problems
+        UNPIVOT (amount FOR section IN (fix_loss, fix_saving))),
+    rounded AS (
+        SELECT *, CASE WHEN section IN ('category', 'whatif') THEN 100 WHEN item = 'leakage_pct' THEN 10 ELSE 1 END AS scale,
+            round_even(round(amount * 10000) / (10000 / scale), 0)::BIGINT AS units,
+            if(units < 0, '-', '') || format('{{:,}}', abs(units) // scale) AS whole
+        FROM figures)
+    SELECT section, item, subject, amount,
+        CASE scale
+            WHEN 10 THEN format('{{}}.{{}}%', replace(whole, ',', ''), abs(units) % 10)
+            WHEN 100 THEN format('{{}}{{}}.{{:02d}}', if(section = 'whatif', '₹', ''), whole, abs(units) % 100)
+            ELSE '₹' || whole
+        END AS display
+    FROM rounded"""

@@ -32,7 +32,7 @@ _PRODUCTION_CSV = schema_of(**{CSV_HEADERS.get(field.name, field.name): field.da
 
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write a folder of CSV files, each with a header, in place of an earlier output."""
-    writer = replacing_writer(table, folder).format("csv")
+    writer = replacing_writer(table, folder).format("csv").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).save()
 
 
@@ -59,8 +59,8 @@ def write_cascade(impacts: DataFrame, folder: str) -> None:
 
 
 def read_cascade(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The exported cascade table, or None if there is none yet. Any other trouble is an error."""
-    return read_csv(spark, folder, CASCADE_IMPACTS) if files.exists(spark, folder) else None
+    """The exported cascade table, or None if no export has finished there. Any other trouble is an error."""
+    return read_csv(spark, folder, CASCADE_IMPACTS) if files.exists(spark, files.join(folder, "_SUCCESS")) else None
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

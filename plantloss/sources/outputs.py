@@ -34,6 +34,15 @@ def write_table(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(str(folder))
 
 
+def mark_stale(spark: SparkSession, folder: str, reason: str) -> None:
+    """Replace an earlier output, if there is one, by a table whose only column, ``stale``, says why.
+
+    Whoever reads the folder then finds that reason instead of figures that might pass for current.
+    """
+    if files.exists(spark, folder):
+        write_table(spark.range(0, 1, numPartitions=1).select(F.lit(reason).alias("stale")), folder)
+
+
 def write_tables(
     spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:

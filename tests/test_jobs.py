@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantloss import cli, queries
-from plantloss.plans import batch_analysis, dashboard, exports, report_pack, star_schema
+from plantloss.plans import batch_analysis, dashboard, exports, ingest, report_pack, star_schema
 from plantloss.queries import jobs, loading
 from plantloss.schemas import SchemaError
 from plantloss.sources import csv_files
 from plantloss.sources.outputs import write_table
-from plantloss.sources.tables import read_runs
-from tests import factory
+from plantloss.sources.tables import read_runs, read_table
+from tests import event_log, factory
 from tests.compare import assert_same, run_sql
 
 
@@ -51,14 +51,64 @@ def test_a_failed_stage_fails_the_analysis_and_writes_no_summary(spark, typical,
     assert not (tmp_path / "summary").exists()
 
 
-def test_without_a_cascade_table_only_the_cascade_page_is_skipped(spark, awkward, tmp_path, caplog):
-    sheet = dashboard.refresh(read_runs(spark, awkward), str(tmp_path / "absent"), str(tmp_path)).collect()
+def test_a_failed_rerun_leaves_no_summary_that_passes_for_current(spark, typical, tmp_path):
+    write_table(spark.range(5), str(tmp_path / "summary"))
+    (tmp_path / "cascade").write_text("in the way")
+    with pytest.raises(FileExistsError):
+        batch_analysis.run(spark, f"{typical}/fact_production.parquet", str(tmp_path))
+    assert "has not finished" in spark.read.parquet(str(tmp_path / "summary")).first().stale
+
+
+def test_without_a_finished_cascade_table_only_the_cascade_page_is_skipped(spark, awkward, tmp_path, caplog):
+    assert csv_files.read_cascade(spark, str(tmp_path / "stopped")) is None
+    (tmp_path / "stopped" / "_temporary").mkdir(parents=True)
+    write_table(spark.range(5), str(tmp_path / "top_cascade_machines"))
+    sheet = dashboard.refresh(read_runs(spark, awkward), str(tmp_path / "stopped"), str(tmp_path)).collect()
     assert "skipping the cascade page" in caplog.text
+    assert "no finished cascade table" in spark.read.parquet(str(tmp_path / "top_cascade_machines")).first().stale
     assert len(sheet) == 14 and "cascade" not in {row.page for row in sheet}
     for row in sheet:
         assert_holds_its_query(spark, tmp_path / row.table_name, awkward)
 
 
+def test_a_dashboard_from_raw_files_equals_one_after_a_load(spark, typical, tmp_path, command):
+    lines, raw, output = read_table(spark, typical, "production_csv"), tmp_path / "raw", tmp_path / "dashboard"
+    raw.mkdir()
+    for name, rows in lines.toPandas().sort_values("line_no").groupby("file_name"):
+        (raw / name).write_text("".join(f"{line}\n" for line in rows.line_text), encoding="utf-8")
+    rejected = ingest.load_lines(lines, str(tmp_path)).rejected
+    command("dashboard-from-csv", "--source", raw, "--output", output)
+
+    sheet = spark.read.parquet(str(output / "control_sheet"))
+    assert_same(sheet.where("page != 'load'"), run_sql(jobs.DASHBOARD_REFRESH_SQL, tmp_path))
+    assert_same(spark.read.parquet(str(output / "ingest_rejected_lines")), rejected)
+    impacts = run_sql(loading.CASCADE_EXPORT_SQL, tmp_path)
+    assert_same(csv_files.read_cascade(spark, str(output / "cascade_export")), impacts)
+    assert sorted(sheet.where("page = 'load'").drop("page").collect()) == [
+        ("cascade_export", len(impacts), pytest.approx(impacts.to_pandas().total_cascade_loss.sum())),
+        ("ingest_rejected_lines", *rejected.agg(F.count("*"), F.sum("line_no")).first()),
+    ]
+
+
+def test_the_management_report_reads_as_text_and_replaces_an_earlier_one(tmp_path, command):
+    for leakage in (1.0, 1234566.5):
+        rows = [factory.run(leakage, machine_id=7, product_id=12), factory.run(-2000.5, machine_id=10, shift=None)]
+        data_dir = factory.write_data(tmp_path, fact_production=factory.numbered(rows))
+        command("management-report", "--data", data_dir, "--output", tmp_path / "out")
+    text = "".join(part.read_text(encoding="utf-8") for part in sorted((tmp_path / "out" / "report").glob("part-*")))
+    assert text.startswith("\nHeadlines\n  total_cost:  ₹0\n  total_leakage:  ₹1,232,566\n  leakage_pct:  0.0%\n")
+    assert "  1:  Machine 7 - Product 12  ₹1,234,566  High priority: Optimize setup procedure\n" in text
+    assert "  Quality:  1,232,566.00\n" in text and text.count("Headlines") == 1
+    assert text.endswith("Total cascade loss by machine\n  7:  ₹1,234,566\n  10:  ₹-2,000\n")
+
+
+@pytest.mark.parametrize(("name", "most"), [("batch_analysis", 4), ("dashboard_refresh", 4), ("sql_report_pack", 1)])
+def test_jobs_share_their_scans_of_the_runs(spark, typical, tmp_path, name, most):
+    with event_log.recorded(spark, tmp_path) as events:
+        queries.catalog()[name](spark, typical)
+    assert 1 <= event_log.scan_count(events, "fact_production") <= most
+
+
 def test_reports_replace_earlier_ones_and_leave_the_tables_named(spark, typical, awkward, tmp_path, command):
     report_pack.run(spark, typical, str(tmp_path))
     assert "leakage_moving_average" in command("reports", "--data", awkward, "--output", tmp_path)
@@ -80,12 +130,14 @@ def test_a_repeated_dimension_id_stops_the_load_before_it_writes(spark, tmp_path
     assert not (tmp_path / "star").exists()
 
 
-def test_the_load_leaves_a_managed_table_of_the_same_name_alone(spark, typical, tmp_path):
-    spark.sql("CREATE DATABASE occupied")
-    spark.range(5).write.saveAsTable("occupied.dim_product")
-    with pytest.raises(FileExistsError, match="occupied.dim_product"):
-        star_schema.load(spark, typical, str(tmp_path), "occupied")
-    assert spark.table("occupied.dim_product").count() == 5
+@pytest.mark.parametrize("kind", ["managed", "external"])
+def test_the_load_leaves_another_table_of_the_same_name_alone(spark, typical, tmp_path, kind):
+    spark.sql(f"CREATE DATABASE {kind}")
+    location = {"path": str(tmp_path / "theirs")} if kind == "external" else {}
+    spark.range(5).write.saveAsTable(f"{kind}.dim_product", **location)
+    with pytest.raises(FileExistsError, match=f"{kind}.dim_product"):
+        star_schema.load(spark, typical, str(tmp_path), kind)
+    assert spark.table(f"{kind}.dim_product").count() == 5
 
 
 def test_a_result_cannot_replace_its_own_input(spark, typical, tmp_path, command):

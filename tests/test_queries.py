@@ -7,6 +7,7 @@ from tests.compare import assert_same, run_sql
 
 CATALOG = queries.catalog()
 WITH_SQL = [name for name, query in CATALOG.items() if queries.sql_definition(query)]
+ALWAYS_SOME_ROWS = ["cascade_rule_discovery", "dashboard_from_csv"]
 
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
@@ -24,7 +25,7 @@ def test_query_matches_its_sql(data_dir, results, name):
     assert_same(results[name].result(), run_sql(queries.sql_definition(CATALOG[name]), data_dir))
 
 
-@pytest.mark.parametrize("name", [name for name in CATALOG if name not in [*WITH_SQL, "cascade_rule_discovery"]])
+@pytest.mark.parametrize("name", [name for name in CATALOG if name not in [*WITH_SQL, *ALWAYS_SOME_ROWS]])
 def test_query_without_sql_finds_nothing_in_empty_tables(spark, empty, name):
     nothing = [("all", 0, 0, 0)] if name == "approx_distinct_problems" else []
     assert CATALOG[name](spark, empty).collect() == nothing
