@@ -4,17 +4,21 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from plantloss import queries
+from plantloss.distributed.ordering import with_average_ranks
 from plantloss.distributed.skew import look_up
-from plantloss.operators import anomalies, diagnostics, trend
+from plantloss.models import rejection
+from plantloss.operators import anomalies, audit, cascade, diagnostics, trend
 from plantloss.queries.inputs import read_priced
 from plantloss.sources.scratch import materialize
+from tests import event_log, factory
 from tests.compare import assert_same
 
 CATALOG = queries.catalog()
-AREAS = ("summaries", "variance", "priority", "cascade", "data_quality", "diagnostics", "estimates")
-ANALYSES = [name for name, query in CATALOG.items() if query.__module__.endswith(AREAS)]
+ANALYSES = [name for name, query in CATALOG.items() if not query.__module__.endswith("streams")]
+BROADCAST_AFTER_COUNTING = ["leakage_root_cause_effects"]
 
 
 def physical_plan(table):
@@ -37,14 +41,25 @@ def cluster(spark):
 
 
 @pytest.fixture(scope="module")
-def plans(cluster, typical, side_by_side):
-    return side_by_side(test_plan_has_no_bottleneck, lambda name: physical_plan(CATALOG[name](cluster, typical)))
+def plans(cluster, typical, side_by_side, tmp_path_factory):
+    """Each query's final plan, and the nodes of the plans that ran while it was being built."""
+
+    def plan_of(name):
+        cluster.sparkContext.setJobDescription(name)
+        return physical_plan(CATALOG[name](cluster, typical))
+
+    with event_log.recorded(cluster, tmp_path_factory.mktemp("events")) as events:
+        final = side_by_side(test_plan_has_no_bottleneck, plan_of)
+    return final, {(name, node["nodeName"]) for name, node in event_log.plan_nodes(events)}
 
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_plan_has_no_bottleneck(plans, name):
-    plan = plans[name].result()
+    final, earlier_nodes = plans
+    plan, earlier = final[name].result(), " ".join(node for query, node in earlier_nodes if query == name)
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", earlier)
+    assert ("Broadcast" in earlier) == (name in BROADCAST_AFTER_COUNTING)
     gathers_for_a_window = re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
     assert not gathers_for_a_window or name == "leakage_moving_average"
 
@@ -85,6 +100,31 @@ def test_a_hot_key_is_split_even_if_the_next_step_groups_by_it(cluster):
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.fixture(scope="module")
+def lopsided(cluster):
+    """Priced runs, nearly all of which are copies of one."""
+    copies = factory.priced(cluster, [factory.run(rejected_units=1)])
+    copies = copies.withColumn("production_id", F.expr("explode(sequence(1L, 30000))")).repartition(6)
+    machine = F.expr("IF(production_id % 50 = 0, production_id % 1000, 1)")
+    return materialize(copies.withColumn("machine_id", machine), "lopsided")
+
+
+@pytest.mark.parametrize(
+    "joined",
+    [
+        lambda priced: cascade.drilldown(cascade.run_impacts(priced)),
+        lambda priced: audit.double_bookings(priced),
+        lambda priced: audit.inconsistent_runs(priced, factory.table(priced.sparkSession, "dim_machine", [{"machine_id": 1}])),
+        lambda priced: rejection.predict(rejection.fit(priced), priced),
+        lambda priced: with_average_ranks(priced.select("production_id", "machine_id"), place="machine_id"),
+    ],
+)
+def test_operators_split_the_hot_key_of_their_join(lopsided, joined):
+    result = joined(lopsided)
+    assert len(result.toArrow()) > 29_000
+    assert "skew=true" in physical_plan(result)
+
+
 @pytest.mark.parametrize(
     "analysis",
     [
