@@ -37,11 +37,8 @@ def stored(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> D
     The tables and shuffle files that the step needed on the way are freed, so that a job's disk use is that
     of its largest step and not the sum of all.
     """
-    location = scratch.new_location(spark, label)
-    with scratch.scope(spark), _shuffles_freed(spark):
-        rows = build()
-        rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    with _shuffles_freed(spark):
+        return scratch.staged(spark, label, build)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

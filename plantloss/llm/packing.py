@@ -19,8 +19,8 @@ from plantloss.distributed.ordering import running_totals
 from plantloss.llm import arrays
 from plantloss.llm.cutting_stock import Pattern, plan_patterns
 from plantloss.llm.documents import text_or_empty
-from plantloss.llm.execution import Columns, map_batches, slices, store
-from plantloss.llm.tokenizing import TOKEN_ID, distributed_encoder, with_end_id
+from plantloss.llm.execution import Columns, map_batches, slices, store, with_computed
+from plantloss.llm.tokenizing import TOKEN_ID, distributed_encoder, largest_id, with_end_id
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 
@@ -35,6 +35,8 @@ def pack_documents(
     pieces follow each other without gaps from offset 0.
     """
     encode = distributed_encoder(docs.sparkSession, tokenizer_file)
+    # Ids are stored and shuffled in as few bytes as the vocabulary allows, which for most is two.
+    narrow = np.min_scalar_type(max(largest_id(tokenizer_file), end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "text"):
@@ -47,13 +49,18 @@ def pack_documents(
                 "start": starts,
                 "length": np.diff(cuts),
                 "doc_tokens": np.diff(offsets)[rows],
-                "token_ids": arrays.pack(ids, cuts),
+                "token_ids": arrays.pack(ids.astype(narrow), cuts),
             }
 
+    def widen(narrow_ids: pa.Array) -> Columns:
+        ids, offsets = arrays.unpack(narrow_ids, narrow)
+        return {"token_ids": arrays.pack(ids.astype(TOKEN_ID), offsets)}
+
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     pieces = store(map_batches(texts, cut, _PIECES).withColumn("piece", F.monotonically_increasing_id()), "pieces")
     places = _place(pieces.select("length", "doc_id", "start", "piece"), sequence_length, length_classes)
-    return pieces.join(places, "piece").drop("piece")
+    placed = pieces.join(places.hint("shuffle_hash"), "piece").drop("piece")
+    return with_computed(placed, "token_ids", widen, "token_ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:

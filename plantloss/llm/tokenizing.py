@@ -40,6 +40,10 @@ def vocabulary_path(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def largest_id(tokenizer_file: str | Path) -> int:
+    return max(Tokenizer.from_file(str(tokenizer_file)).get_vocab().values())
+
+
 def distributed_encoder(spark: SparkSession, tokenizer_file: str | Path) -> Encoder:
     """A function for tasks that maps texts to the ids of a ``tokenizers`` file, without added special tokens.
 
