@@ -26,6 +26,8 @@ from plantloss.llm.documents import comparable_texts, unused_name
 from plantloss.llm.execution import Columns, map_batches, store, stored, with_computed
 from plantloss.llm.shingle_sets import BUNDLES, Bundle, ShingleCensus, Similarity, bundle_sets, link_bundles
 
+_UPPER_BOUNDS = ("max_size", "reach", "indexed")
+
 
 @dataclass(frozen=True)
 class Bundling:
@@ -110,7 +112,7 @@ def _candidate_pairs(bundles: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = (
         sided.select("side", "min_size", "max_size", F.inline("prefix"))
         .groupBy("shingle", "side")
-        .agg(F.min("min_size").alias("min_size"), *[F.max(name).alias(name) for name in ("max_size", "reach", "indexed")])
+        .agg(F.min("min_size").alias("min_size"), *[F.max(name).alias(name) for name in _UPPER_BOUNDS])
     )
     smallest = F.col("small.min_size") + F.greatest("small.min_size", "large.min_size")
     may_link = (F.col("small.min_size") <= F.col("large.max_size")) & similarity.is_enough(

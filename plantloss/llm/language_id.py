@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
 
@@ -38,7 +38,7 @@ _SLICE_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Training:
-    """``alpha`` and ``beta`` shape FTRL's per-weight learning rates. One example in ``calibrate_every`` is held back."""
+    """``alpha`` and ``beta`` shape each weight's learning rate. One example in ``calibrate_every`` is held back."""
 
     alpha: float = 2.0
     beta: float = 0.1
@@ -59,7 +59,7 @@ class _Rows(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per feature that kept a weight, then a row of zeros; ``weight_rows`` maps features to it."""
+    """``weights`` has a row per feature with a weight, then a row of zeros; ``weight_rows`` maps features to it."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
@@ -145,7 +145,7 @@ def train(examples: pa.Table, idf: np.ndarray, training: Training = Training())
     if not held_back.any() or len(languages) < 2:
         return model
     logits = np.vstack([model.logits(vectors[row]) for row in np.flatnonzero(held_back)])
-    return LanguageModel(model.languages, idf, model.weight_rows, model.weights, fit_temperature(logits, labels[held_back]))
+    return replace(model, temperature=fit_temperature(logits, labels[held_back]))
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

@@ -89,7 +89,8 @@ def _findings(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _sketches(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The place of every line that has a word, the two halves of its 128-bit digest, and its ``keys``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = comparable_texts(docs).select("doc_id", "version", numbered).where(F.ltrim("line", F.lit(WHITE_SPACE)) != "")
+    has_word = F.ltrim("line", F.lit(WHITE_SPACE)) != ""
+    lines = comparable_texts(docs).select("doc_id", "version", numbered).where(has_word)
     digest = [f"xxhash64({seed}, line) AS {name}" for seed, name in enumerate(_DIGEST)]
     return _with_keys(lines, matching).selectExpr(*_PLACE, *digest, "keys")
 
@@ -120,7 +121,10 @@ def _with_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
     lines = lines.selectExpr("*", "length(line) AS length").selectExpr("*", f"{class_of('length')} AS own")
     lines = lines.selectExpr("*", f"nullif({lowest} + {highest} - own, own) AS beside")
     for side in ("own", "beside"):
-        around = [f"substr(line, {i} * ({side}_width - 1) + 1, {side}_width + {2 * i}) AS {side}_{i}" for i in range(1, edits)]
+        around = [
+            f"substr(line, {part} * ({side}_width - 1) + 1, {side}_width + {2 * part}) AS {side}_{part}"
+            for part in range(1, edits)
+        ]
         lines = lines.selectExpr("*", f"int({side} DIV {edits + 1}) AS {side}_width").selectExpr("*", *around)
     both = f"concat({keys('own')}, IF(beside IS NULL, array(), {keys('beside')}))"
     return lines.withColumn("keys", F.expr(f"IF(length < {shortest}, array(), {both})"))

@@ -60,7 +60,7 @@ def pack_documents(
     pieces = store(map_batches(texts, cut, _PIECES).withColumn("piece", F.monotonically_increasing_id()), "pieces")
     places = _place(pieces.select("length", "doc_id", "start", "piece"), sequence_length, length_classes)
     placed = pieces.join(places.hint("shuffle_hash"), "piece").drop("piece")
-    return with_computed(placed, "token_ids", widen, "token_ids binary")
+    return with_computed(placed, "token_ids", widen, "token_ids binary").select(*placed.columns)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:

@@ -41,7 +41,8 @@ class PieceModel:
         self.kinds = [Kind(piece.get(_KIND, Kind.NORMAL)) for piece in pieces]
         if trainer.get(_MODEL_TYPE) != _BPE or not trainer.get(_BYTE_FALLBACK) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError("only BPE models with byte fallback and leading spaces are supported")
-        if normaliser.get(_CHARACTER_MAP) or normaliser.get(_SQUEEZE_SPACES, 1) or not normaliser.get(_ESCAPE_SPACES, 1):
+        keeps_spaces = normaliser.get(_ESCAPE_SPACES, 1) and not normaliser.get(_SQUEEZE_SPACES, 1)
+        if normaliser.get(_CHARACTER_MAP) or not keeps_spaces:
             raise ValueError("models that normalise their input are not supported")
         if {Kind.USER_DEFINED, Kind.UNUSED} & set(self.kinds):
             raise ValueError("models with user-defined or unused pieces are not supported")

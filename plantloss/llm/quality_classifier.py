@@ -73,7 +73,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The documents with ``score``, from 0 to 1, which depends on the text alone. An empty or null text gets one too."""
+    """The documents with ``score``, from 0 to 1 and from the text alone. An empty or null text gets one too."""
     return with_computed(docs, "text", lambda texts: {"score": model.probabilities(texts)}, "score double")
 
 
@@ -144,7 +144,11 @@ class _Pass:
             cells = np.take_along_axis(self.chunks, self.places + place, 1) * np.intp(filters) + np.arange(filters)
             at_filters[place].flat = np.bincount(cells.ravel(), at_pooled.ravel(), symbols * filters)
         return QualityModel(
-            at_filters, self.features.T @ at_units, at_units.sum(0), at_logits @ self.units, at_logits.sum(keepdims=True)
+            filters=at_filters,
+            hidden=self.features.T @ at_units,
+            hidden_bias=at_units.sum(axis=0),
+            output=at_logits @ self.units,
+            output_bias=at_logits.sum(keepdims=True),
         )
 
 

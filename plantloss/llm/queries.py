@@ -102,7 +102,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), in_fold(5, 0)
     model = quality_classifier.fit_quality_model(docs, read_labels(spark, data_dir).where(~held_out))
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted")
-    return quality_classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,11 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, verify: bool = False)
 def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     """The rows with the ``text`` of their ``token_ids``. Null ids give an empty text, and an unknown id is an error."""
     content = _broadcast_model(encoded, model_file)
-    return with_computed(encoded, "token_ids", lambda ids: {"text": load_codec(content.value).decode(ids)}, "text string")
+
+    def decode(ids: pa.Array) -> Columns:
+        return {"text": load_codec(content.value).decode(ids)}
+
+    return with_computed(encoded, "token_ids", decode, "text string")
 
 
 @lru_cache(maxsize=1)
@@ -89,7 +93,8 @@ class PieceCodec:
             filled = np.flatnonzero(ends > starts)
             first_visible = np.searchsorted(byte_offsets, starts[filled], "right") - 1
             starts[filled] += self._opens_with_space[ids[first_visible]]
-        return pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)], pa.large_string())
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)]
+        return pa.array(texts, pa.large_string())
 
     def _word_edges(self, data: np.ndarray) -> np.ndarray:
         edges = np.zeros(len(data) + 1, bool)

@@ -38,7 +38,7 @@ _LEAF_BYTES = 400
 
 @dataclass(frozen=True)
 class Repeats:
-    """A repeat has at least ``min_words``. ``subtree_bytes`` bounds a group of suffixes and never changes the result."""
+    """A repeat has at least ``min_words``. ``subtree_bytes`` bounds a group of suffixes and changes no result."""
 
     min_words: int = 50
     subtree_bytes: int = 32 << 20
@@ -111,7 +111,8 @@ def _partition(leaves: DataFrame, repeats: Repeats) -> DataFrame:
     settled = []
     while True:
         pending = pending.withColumn("prefix", F.xxhash64("words", F.expr("substring_index(path, ' ', words)")))
-        sizes = pending.groupBy("prefix").agg(F.sum(F.octet_length("path") + _LEAF_BYTES).alias("bytes"), F.count("*").alias("leaves"))
+        memory = F.sum(F.octet_length("path") + _LEAF_BYTES).alias("bytes")
+        sizes = pending.groupBy("prefix").agg(memory, F.count("*").alias("leaves"))
         large = store(sizes.where(f"bytes > {repeats.subtree_bytes} AND leaves > 1").select("prefix"), "large_groups")
         if large.count() == 0:
             return reduce(DataFrame.unionByName, settled, pending)
@@ -135,7 +136,7 @@ def _below_their_node(leaves: DataFrame, min_words: int) -> DataFrame:
 
 
 def _match_in_subtrees(leaves: DataFrame, min_words: int) -> DataFrame:
-    """Per ``leaf``: its ``first_doc``, and the ``depth`` and ``source`` of its longest repeat in an earlier document."""
+    """Per ``leaf``: ``first_doc``, and the ``depth`` and ``source`` of its longest match in an earlier document."""
     names = ["leaf", "first_doc", "depth", "source"]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

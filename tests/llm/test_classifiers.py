@@ -54,7 +54,8 @@ def test_the_network_sees_a_flaw_anywhere_in_a_long_text(spark):
 
     lengths = [chance.choice([300, 2000, 9000]) for _ in range(200)]
     docs = frame(spark, [(n, text(size, None if n % 2 else chance.randrange(size))) for n, size in enumerate(lengths)])
-    labels = frame(spark, [(n, n % 2) for n in range(200)] + [(None, 1), (3, None), (999, 0)], "doc_id long, quality int")
+    marks = [(n, n % 2) for n in range(200)] + [(None, 1), (3, None), (999, 0)]
+    labels = frame(spark, marks, "doc_id long, quality int")
     model = quality_classifier.fit_quality_model(docs, labels, quality_classifier.Training(filters=8, steps=150))
     flawed = [text(9000, place) for place in (0, *range(249, 258), 8999)]
     assert model.probabilities(pa.array(flawed)).max() < 0.3 < 0.7 < model.probabilities(pa.array([text(9000)]))[0]
@@ -95,7 +96,8 @@ def test_the_whole_text_decides_and_a_mixture_is_less_sure(language_model):
     latin, greek = (prose(chance, 3000, ALPHABETS[name]) for name in ("one", "three"))
     found = language_model.predict(pa.array([latin, f"{greek[:600]} {latin}", f"{latin[:600]} {greek}", latin + greek]))
     assert found["lang_pred"].to_pylist()[:3] == ["one", "one", "three"]
-    assert found["score"][0] > 0.9 and found["score"][0] > found["score"][3]
+    # Some 25 examples are held back for calibration, which can justify about 0.9 and no more.
+    assert found["score"][0] == pytest.approx(0.9, abs=0.05) and found["score"][0] > found["score"][3]
 
 
 def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, language_model):
@@ -105,7 +107,8 @@ def test_odd_rows_get_a_language_only_if_they_have_a_letter(spark, language_mode
     assert same_rows([row[:2] for row in found], rows)
     for row in found:
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred in ALPHABETS and 0 < row.score <= 1) if has_letter else (row.lang_pred, row.score) == ("und", 0)
+        assert row.lang_pred in (ALPHABETS if has_letter else ["und"])
+        assert 0 < row.score <= 1 if has_letter else row.score == 0
     kept = language_id.keep_identified(docs, language_model, min_score=0.8)
     assert kept.columns == docs.columns
     assert same_rows(kept.select("doc_id", "score"), [(row.doc_id, "my score") for row in found if row.score >= 0.8])

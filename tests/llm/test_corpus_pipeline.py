@@ -48,7 +48,8 @@ def test_each_stage_removes_its_own_kind_of_fault_and_leaves_clean_documents(spa
     assert [before - after for before, after in zip(ids, ids[1:])] == [{100, 101}, {102}, {103}, set()]
     expected = clean | {104: own[104], 105: own[105], None: own[106]}
     assert {row.doc_id: row.text for row in inputs[-1]} == expected
-    assert all((row.n_chars, row.n_words, row.n_lines) == (len(row.text), "my n_words", "my n_lines") for row in inputs[-1])
+    for row in inputs[-1]:
+        assert (row.n_chars, row.n_words, row.n_lines) == (len(row.text), "my n_words", "my n_lines")
     assert len(pieces) == len(expected) + 1
     for piece in pieces:
         assert np.frombuffer(piece.token_ids, TOKEN_ID).tolist() == [*brute_force.token_ids(expected[piece.doc_id]), 1]

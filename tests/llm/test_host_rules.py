@@ -48,7 +48,8 @@ def test_the_prior_recovers_the_distribution_that_hosts_were_drawn_from(spark):
     chance = np.random.default_rng(2)
     sizes = chance.integers(1, 60, 4000)
     hosts = zip(sizes.tolist(), chance.binomial(sizes, chance.beta(2, 8, len(sizes))).tolist())
-    assert host_rules.fit_prior(frame(spark, hosts, "n_documents long, n_failed long")) == pytest.approx((0.2, 10), rel=0.1)
+    prior = host_rules.fit_prior(frame(spark, hosts, "n_documents long, n_failed long"))
+    assert prior == pytest.approx((0.2, 10), rel=0.1)
 
 
 @pytest.mark.parametrize("hosts", [[(5, 0)], [(5, 5), (9, 9)], [(1, 0), (1, 1)], [(50, 0), (50, 50)], [(9, 3), (8, 3)]])

@@ -22,7 +22,8 @@ def families(seed):
     passage, popular, long = prose(chance, 80), prose(chance, 100), prose(chance, 6000)
     texts += [f"{passage} {prose(chance, chance.randint(1, 15))}" for _ in range(20)]
     texts += [prose(chance, chance.randint(10, 60), letters="a") for _ in range(20)]
-    return [*texts, long, reworded(chance, long, 30), *(reworded(chance, popular, chance.randint(0, 3)) for _ in range(90))]
+    texts += [long, reworded(chance, long, 30)]
+    return texts + [reworded(chance, popular, chance.randint(0, 3)) for _ in range(90)]
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,8 @@ def test_quality_is_predicted_for_held_out_documents(spark, data_dir):
 
 
 def test_languages_are_predicted_for_held_out_documents(spark, data_dir):
-    rows = queries.languages(spark, data_dir).where("held_out").join(read_documents(spark, data_dir), "doc_id").toPandas()
+    held_out = queries.languages(spark, data_dir).where("held_out")
+    rows = held_out.join(read_documents(spark, data_dir), "doc_id").toPandas()
     accuracy = (rows.lang_pred == rows.lang).mean()
     assert len(rows) > 200 and accuracy >= 0.98 and rows.score.mean() == pytest.approx(accuracy, abs=0.05)
 
@@ -70,6 +71,7 @@ def test_retried_tasks_change_no_result(spark):
     rows = numbered(reworded(chance, original, 5) for _ in range(30))
     docs = frame(spark, rows)
     flaky = docs.repartition(2).mapInArrow(fail_once_at_the_end, docs.schema)
-    kept = [(row.doc_id, brute_force.words(row.text)) for row in substring_dedup.remove_repeated_passages(flaky).collect()]
+    cut = substring_dedup.remove_repeated_passages(flaky)
+    kept = [(row.doc_id, brute_force.words(row.text)) for row in cut.collect()]
     assert same_rows(kept, zip([doc_id for doc_id, _ in rows], brute_force.words_outside_repeats(rows, 50)))
     assert_same(*[pack_documents(table, vocabulary_path(BYTE_LEVEL_VOCABULARY), 1, 64) for table in (flaky, docs)])

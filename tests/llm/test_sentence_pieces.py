@@ -29,7 +29,10 @@ def spelled(alphabet, **sizes):
     return st.lists(st.sampled_from(alphabet), **sizes).map(b"".join)
 
 
-@given(spelled([b"a", b"aaaa", b"\0", b"\xff"], min_size=1), st.lists(spelled([b"a", b"aaa", b"\0"], min_size=1, max_size=4)))
+@given(
+    spelled([b"a", b"aaaa", b"\0", b"\xff"], min_size=1),
+    st.lists(spelled([b"a", b"aaa", b"\0"], min_size=1, max_size=4)),
+)
 def test_the_suffix_array_finds_every_occurrence(text, patterns):
     index = SuffixArray(np.frombuffer(text, np.uint8), depth=12)
     for pattern, first, count in zip(patterns, *index.find(*arrays.unpack(pa.array(patterns, pa.binary())))):
@@ -49,7 +52,8 @@ def test_ids_equal_the_official_ones_on_shuffled_pieces_and_runs(model_file, off
 def test_decoding_equals_the_official_one_for_control_unknown_and_stray_byte_ids(model_file, official):
     the, space = official.piece_to_id(["▁the", "▁"])
     samples = [[], [1, 2], [1, the, the, 2], [space, the], [the, 0, the], [3 + 0xC3, the], [3 + 0x20, the]]
-    decoded = load_codec(model_file.read_bytes()).decode(pa.array([np.array(ids, TOKEN_ID).tobytes() for ids in samples]))
+    encoded = pa.array([np.array(ids, TOKEN_ID).tobytes() for ids in samples])
+    decoded = load_codec(model_file.read_bytes()).decode(encoded)
     assert decoded.to_pylist() == [official.decode(ids) for ids in samples]
 
 

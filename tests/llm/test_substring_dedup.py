@@ -35,7 +35,8 @@ def test_removal_equals_brute_force(spark, repeats):
         (doc_id, text is None, kept, len(brute_force.words(text)), len(brute_force.words(text)) - len(kept))
         for (doc_id, text), kept in zip(rows, brute_force.words_outside_repeats(rows, repeats.min_words))
     ]
-    assert same_rows([(doc_id, text is None, brute_force.words(text), *counts) for doc_id, text, *counts in found], expected)
+    found = [(doc_id, text is None, brute_force.words(text), *counts) for doc_id, text, *counts in found]
+    assert same_rows(found, expected)
 
 
 def test_layout_and_other_columns_survive(spark):

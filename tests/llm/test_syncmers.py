@@ -43,7 +43,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     mixes = frame(spark, [(kept, other[: 8000 - kept] + text[:kept]) for kept in range(0, 8001, 2000)])
     prints = syncmers.fingerprints(mixes)
     whole = F.lit(prints.where("doc_id = 8000").select(syncmers.fingerprint_text(F.col("fingerprint"))).first()[0])
-    found = dict(prints.select("doc_id", syncmers.likeness(F.col("fingerprint"), F.from_json(whole, "array<int>"))).collect())
+    likeness = syncmers.likeness(F.col("fingerprint"), F.from_json(whole, "array<int>"))
+    found = dict(prints.select("doc_id", likeness).collect())
     assert found == pytest.approx({kept: kept / 8000 for kept in found}, abs=0.04)
     assert (found[0], found[8000]) == (0, 1)
 

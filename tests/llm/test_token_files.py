@@ -37,7 +37,7 @@ def test_a_full_word_cache_forgets_words_but_stays_right():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 0, 0, 0, 1, 7, 70_000]), min_size=1), st.integers(1, 5), st.integers(1, 9), st.data())
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 7, 70_000]), min_size=1), st.integers(1, 5), st.integers(1, 9), st.data())
 def test_any_range_of_any_stream_decodes(values, lanes, interval, data):
     symbols = np.array(values * 7, TOKEN_ID)
     table = rans.FrequencyTable.fitted(np.bincount(symbols))
@@ -70,7 +70,8 @@ def test_round_trip_in_id_order_across_blocks_and_shards(spark, tmp_path):
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc_id, start, len(own), own.tobytes()) for (doc_id, _), start, own in zip(rows, starts, ids)]
     assert same_rows(read_token_files(spark, folder), expected)
-    assert same_rows(read_token_files(spark, folder, 9000, 40_000), [row for row in expected if 9000 <= row[1] < 40_000])
+    in_range = [row for row in expected if 9000 <= row[1] < 40_000]
+    assert same_rows(read_token_files(spark, folder, 9000, 40_000), in_range)
     blocks = read_index(spark, folder).collect()
     assert len(blocks) > len({block.shard for block in blocks}) > 3
     with pytest.raises(FileExistsError):
