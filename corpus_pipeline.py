@@ -8,6 +8,8 @@ repeated rows stay or go together.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from plantloss.llm import jaccard_join, language_id, line_dedup, packing, substr
 from plantloss.llm.documents import WORD, read_documents, unused_name
 from plantloss.llm.execution import stored
 from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, vocabulary_path
+from plantloss.session import get_session
+from plantloss.sources.outputs import write_table
 
 END_OF_DOCUMENT = 1
 
@@ -77,3 +81,11 @@ def _survivors(cut: DataFrame, was_cut: Column, columns: list[str], aside: dict[
     if "n_chars" in columns:
         kept = kept.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
     return kept.select(*[F.col(f"`{aside.get(name, name).replace('`', '``')}`").alias(name) for name in columns])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where to write the packed pieces")
+    options = parser.parse_args()
+    write_table(run(get_session("corpus pipeline"), options.data), options.output)

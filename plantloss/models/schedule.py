@@ -132,7 +132,8 @@ def _histories(impacts: DataFrame, machines: DataFrame, policy: ServicePolicy, t
     }
     usual = "coalesce(try_divide(sum(usual_loss_sum), sum(usual_loss_count)), 0)"
     # A past service on a day without runs leaves no record. To learn the wear, those on the calendar count as done.
-    age = "least(datediff(run_date, previous_service), pmod(datediff(run_date, installation_date), registered_interval))"
+    since_planned = "pmod(datediff(run_date, installation_date), registered_interval)"
+    age = f"least(datediff(run_date, previous_service), {since_planned})"
     days_at_work = f"least({policy.recent}, greatest(max(days_ago) + 1, {policy.shortest_interval}))"
     mean_age = "try_divide(sum(at_risk * age), sum(at_risk))"
     return (

@@ -22,7 +22,8 @@ def assign_crews(intervals: DataFrame, service_log: DataFrame, calendar: DataFra
     """
     intervals = materialize(intervals.where("NOT is_idle"), "service_intervals")
     today = F.lit(intervals.agg(F.max("today")).first()[0]).cast("date")
-    logged = service_log.where(F.col("service_date") <= today).groupBy("machine_id").agg(F.max("service_date").alias("logged"))
+    past = service_log.where(F.col("service_date") <= today)
+    logged = past.groupBy("machine_id").agg(F.max("service_date").alias("logged"))
     age_when_due = "coalesce(datediff(due_date, coalesce(last_service, installation_date)), interval_days)"
     due = (
         intervals.join(logged, "machine_id", "left")

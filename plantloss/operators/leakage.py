@@ -25,7 +25,8 @@ def with_calendar(runs: DataFrame) -> DataFrame:
 
 def run_leakage(runs: DataFrame, rates: Rates = Rates()) -> DataFrame:
     """Everything that is derived from a run alone, under its ``production_id``."""
-    derived = with_leakage(with_calendar(runs), rates).selectExpr("*", f"{leakage.lost_production_sql(rates)} AS lost_prod")
+    lost = F.expr(leakage.lost_production_sql(rates))
+    derived = with_leakage(with_calendar(runs), rates).withColumn("lost_prod", lost)
     return derived.drop(*[column for column in runs.columns if column != "production_id"])
 
 

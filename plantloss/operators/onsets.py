@@ -43,7 +43,8 @@ def loss_paths(impacts: DataFrame, events: DataFrame) -> DataFrame:
         f"double({seconds}) / 60 AS value",
     )
     runs = materialize(runs, "run_paths")
-    medians = exact_medians(runs.select("path", "value").dropna(), ["path"]).selectExpr("path", "median AS median_minutes")
+    timed = runs.select("path", "value").dropna()
+    medians = exact_medians(timed, ["path"]).selectExpr("path", "median AS median_minutes")
     figures = [F.expr("count(DISTINCT machine_id) AS machine_count"), total("direct_loss"), total("indirect_loss")]
     return runs.groupBy("path").agg(row_count("run_count"), *figures).join(medians, "path", "left")
 

@@ -61,8 +61,10 @@ def _write_charts(priced: DataFrame, output: str, settings: Settings) -> dict[st
 
     charts = chart_rollups(settings, "leakage_by_category", "monthly_trends", "whatif_savings", "product_leaderboards")
     charts["top_products"] = charts.pop("product_leaderboards")._replace(finish=top_products)
-    charts["top_machines"] = Rollup("machine_id", sums(*cascade.LOSSES), partial(cascade.worst_machines, count=_TOP_COUNT))
-    return write_tables(priced.sparkSession, in_one_scan(cascade.with_cascade(priced, settings.cascade), charts), output)
+    worst = partial(cascade.worst_machines, count=_TOP_COUNT)
+    charts["top_machines"] = Rollup("machine_id", sums(*cascade.LOSSES), worst)
+    tables = in_one_scan(cascade.with_cascade(priced, settings.cascade), charts)
+    return write_tables(priced.sparkSession, tables, output)
 
 
 def _summary(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -89,8 +89,9 @@ def refresh_from_lines(lines: DataFrame, output: str, settings: Settings = Setti
     with scratch.scope(spark):
         parsed = scratch.materialize(csv_lines.parse(lines), "parsed_lines")
         runs = scratch.materialize(csv_lines.accepted_runs(parsed).select(*FACT_PRODUCTION.names), "runs")
-        loaded = export_cascade(runs, cascade_folder, settings), write_table(csv_lines.rejected_lines(parsed), quarantine)
-        return _write_sheet(dict(zip(LOAD_TABLES, loaded)) | _write_pages(runs, cascade_folder, output, settings), output)
+        rejected = write_table(csv_lines.rejected_lines(parsed), quarantine)
+        loaded = dict(zip(LOAD_TABLES, (export_cascade(runs, cascade_folder, settings), rejected)))
+        return _write_sheet(loaded | _write_pages(runs, cascade_folder, output, settings), output)
 
 
 def chart_rollups(settings: Settings, *names: str) -> dict[str, Rollup]:

@@ -11,7 +11,7 @@ from plantloss.concurrency import concurrently
 from plantloss.config import Settings
 from plantloss.functions import formatting
 from plantloss.functions.leakage import CATEGORIES
-from plantloss.operators import actions, scenarios, summaries
+from plantloss.operators import scenarios
 from plantloss.operators.cascade import with_cascade
 from plantloss.operators.leakage import with_leakage
 from plantloss.operators.rollups import Rollup, in_one_scan, sums
@@ -47,7 +47,8 @@ def publish(runs: DataFrame, output: str, settings: Settings = Settings()) -> Da
 
 def _figures(priced: DataFrame, settings: Settings) -> DataFrame:
     rollups = dashboard.chart_rollups(settings, "leakage_by_category", "whatif_savings", "downtime_saving_curve")
-    rollups["machines"] = Rollup("machine_id", sums("direct_loss", "indirect_loss"), lambda losses: losses.dropna(subset="machine_id").fillna(0))
+    losses = sums("direct_loss", "indirect_loss")
+    rollups["machines"] = Rollup("machine_id", losses, lambda totals: totals.dropna(subset="machine_id").fillna(0))
     passes = [
         lambda: in_one_scan(with_cascade(priced, settings.cascade), rollups),
         lambda: dashboard.scored_tables(priced, settings),

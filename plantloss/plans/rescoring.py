@@ -113,10 +113,15 @@ class ScoreStore:
 
         current = both.withColumn("run", F.coalesce("new", "old")).where(f"NOT run.{VOID}")
         current = current.selectExpr("production_id", "run.*", "old_score", "old_level", "new IS NULL AS is_bystander")
-        rescored = with_priority(current, self.settings.scoring).where("NOT is_bystander OR priority_score != old_score")
+        has_changed = "NOT is_bystander OR priority_score != old_score"
+        rescored = with_priority(current, self.settings.scoring).where(has_changed)
         # A run is withdrawn from the pair that it leaves. Only if it is gone for good has that row replaced anything.
         stays = " AND ".join([f"NOT new.{VOID}", *(f"old.{key} <=> new.{key}" for key in PAIR)])
         withdrawn = both.where(f"old IS NOT NULL AND new IS NOT NULL AND NOT ({stays})").selectExpr(
-            "production_id", *(f"old.{key}" for key in PAIR), f"true AS {VOID}", f"IF(new.{VOID}, old_score, NULL) AS old_score", "old_level"
+            "production_id",
+            *(f"old.{key}" for key in PAIR),
+            f"true AS {VOID}",
+            f"IF(new.{VOID}, old_score, NULL) AS old_score",
+            "old_level",
         )
         return rescored.unionByName(withdrawn, allowMissingColumns=True)

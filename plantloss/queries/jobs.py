@@ -103,7 +103,8 @@ MANAGEMENT_REPORT_SQL = f"""
         UNION ALL SELECT section, place::VARCHAR, subject, amount FROM problems
         UNPIVOT (amount FOR section IN (fix_loss, fix_saving))),
     rounded AS (
-        SELECT *, CASE WHEN section IN ('category', 'whatif') THEN 100 WHEN item = 'leakage_pct' THEN 10 ELSE 1 END AS scale,
+        SELECT *,
+            CASE WHEN section IN ('category', 'whatif') THEN 100 WHEN item = 'leakage_pct' THEN 10 ELSE 1 END AS scale,
             round_even(round(amount * 10000) / (10000 / scale), 0)::BIGINT AS units,
             if(units < 0, '-', '') || format('{{:,}}', abs(units) // scale) AS whole
         FROM figures)

@@ -32,7 +32,8 @@ _PRODUCTION_CSV = schema_of(**{CSV_HEADERS.get(field.name, field.name): field.da
 
 def write_csv(table: DataFrame, folder: str) -> None:
     """Write a folder of CSV files, each with a header, in place of an earlier output."""
-    writer = replacing_writer(table, folder).format("csv").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = replacing_writer(table, folder).format("csv")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE).save()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,17 +99,18 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that neither the table nor a replay of its last commit needs, abandoned writes included."""
         latest = max(self.next_version() - 1, 0)
-        needed = {folder for before in (latest, self.next_version()) for folder in self._folders(self._manifest(before).buckets)}
+        current = (self._manifest(before) for before in (latest, self.next_version()))
+        needed = {folder for manifest in current for folder in self._folders(manifest.buckets)}
         names = files.list_names(self.spark, self.path)
         commits = [files.join(self.path, name) for name in names if "commit=" < name < f"commit={latest:012d}"]
         layers = [files.join(commit, name) for commit in commits for name in files.list_names(self.spark, commit)]
-        return sorted(folder for folder in layers if folder.rpartition("/")[2].startswith("bucket=") and folder not in needed)
+        return sorted({folder for folder in layers if folder.rpartition("/")[2].startswith("bucket=")} - needed)
 
     def _commit(self, changes: DataFrame, version: int, manifest: _Manifest) -> DataFrame:
         count, buckets = manifest
         added = self._write(changes, f"{version:012d}-changes", count)
         buckets |= {bucket: buckets.get(bucket, []) + layers for bucket, layers in added.items()}
-        crowded = {bucket: _first_to_merge(buckets[bucket]) for bucket in added if len(buckets[bucket]) > self._max_layers}
+        crowded = {b: _first_to_merge(buckets[b]) for b in added if len(buckets[b]) > self._max_layers}
         self._publish(version, count, buckets, crowded)
         return self._merged(added)
 
@@ -175,7 +176,7 @@ class KeyedTable:
         return {bucket: [(commit, size)] for bucket, size in self._scan([folder]).groupBy("bucket").count().collect()}
 
 
-def _first_to_merge(layers: Iterable[tuple[str, int]]) -> int:
+def _first_to_merge(layers: _Layers) -> int:
     """The oldest layer that those after it amount to half of. The last two are merged in any case."""
     sizes = [size for _, size in layers]
     return next((first for first, size in enumerate(sizes) if size <= 2 * sum(sizes[first + 1 :])), len(sizes) - 2)

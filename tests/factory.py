@@ -151,7 +151,7 @@ def awkward_tables(seed: int = 1, size: int = 600) -> dict[str, list[dict]]:
             "loss_events",
             range(1500),
             [*ids[:300], *[ids[0]] * 150, 7, None],
-            [*["downtime_hrs", "overtime_hours", "rejected_units"] * 3, "energy_cost", "machine_id", "Downtime_hrs", None],
+            3 * ["downtime_hrs", "overtime_hours", "rework_units"] + ["energy_cost", "shift", "Downtime_hrs", None],
             [*(datetime(2025, 3, 30, 1) + timedelta(seconds=450.5 * step) for step in range(20)), None],
         ),
         "service_log": members("service_log", range(30), [*range(15), None], [*map(day, (50, 405, 4000)), None], [9]),

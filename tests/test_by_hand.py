@@ -13,7 +13,7 @@ from tests import factory
 from tests.factory import day, run
 
 JANUARY, FEBRUARY, APRIL = date(2025, 1, 1), date(2025, 2, 1), date(2025, 4, 1)
-UNMEASURED = dict.fromkeys(MEASURES)
+ONLY_DOWNTIME = dict.fromkeys(MEASURES) | {"downtime_hrs": 3}
 
 # Leakage 20 + 50 + 0 + 0 + 50 + 200 = 320, and 177.1 of indirect loss.
 FIRST = {
@@ -35,7 +35,7 @@ RUNS = [
     FIRST,
     SECOND,
     {**TIED, "rejection_rate": 0.1},
-    run(run_date=day(50), product_id=2, department=None, downtime_reason="Breakdown") | UNMEASURED | {"downtime_hrs": 3},
+    run(run_date=day(50), product_id=2, department=None, downtime_reason="Breakdown") | ONLY_DOWNTIME,
     {"machine_id": 2, "operator_id": 1, "department": "Paint"},
 ]
 

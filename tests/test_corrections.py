@@ -46,7 +46,8 @@ def test_a_run_is_relevelled_by_a_message_about_its_neighbour(spark, tmp_path):
     moved_away = factory.feed(spark, message(1, 1, machine_id=3))
     assert store.apply(moved_away).collect() == [(0, "relevelled", "Medium", "Low", pytest.approx(40))]
     written = spark.read.parquet(str(max(tmp_path.glob("by_pair/commit=*"))))
-    assert sorted(written.select("production_id", "machine_id", "is_void").collect()) == [(0, 1, 0), (1, 1, 1), (1, 3, 0)]
+    rows = written.select("production_id", "machine_id", "is_void").collect()
+    assert sorted(rows) == [(0, 1, False), (1, 1, True), (1, 3, False)]
     assert store.apply(moved_away).isEmpty()
 
 

@@ -182,7 +182,8 @@ def test_segments_of_many_machines_are_settled_and_as_tight_as_the_planted_group
     priced = factory.priced(spark, rows)
     found = segments.loss_segments(priced).toPandas().sort_values("machine_id").assign(planted=planted)
     shares = found[segments.SHARES]
-    spread = {by: ((shares - shares.groupby(found[by]).transform("mean")) ** 2).sum().sum() for by in ("segment", "planted")}
+    deviations = {by: shares - shares.groupby(found[by]).transform("mean") for by in ("segment", "planted")}
+    spread = {by: np.square(gaps.to_numpy()).sum() for by, gaps in deviations.items()}
     nearest = np.linalg.norm(shares.to_numpy()[:, None] - shares.groupby(found.segment).mean().to_numpy(), axis=2)
     assert len(shares.drop_duplicates()) == len(planted) and set(found.segment) == {0, 1, 2, 3}
     assert spread["segment"] <= 1.3 * spread["planted"] and (nearest.argmin(axis=1) == found.segment).mean() >= 0.95
@@ -235,7 +236,7 @@ def test_discovery_finds_planted_links_but_not_shared_causes_or_shortcuts(spark)
         rows.append(run(machine_id=machine, planned_quantity=size, **measures, **unrelated_gaps))
     events = logged_in_order(spark, "downtime_hrs", "overtime_hours", "energy_consumption_kwh")
     findings = cascade_rules.discover_rules(factory.runs(spark, [*rows, {}]), events)
-    supported = findings.where("verdict != 'unsupported'").select("cause", "effect", "coefficient", "run_count", "verdict")
+    supported = findings.where("verdict != 'unsupported'")["cause", "effect", "coefficient", "run_count", "verdict"]
     assert sorted(supported.collect()) == [
         ("downtime_hrs", "overtime_hours", approx(0.5, abs=0.05), 4000, "confirmed"),
         ("overtime_hours", "energy_consumption_kwh", approx(3, abs=0.05), 4000, "proposed"),
@@ -292,7 +293,8 @@ def test_schedule_gives_every_machine_a_future_date(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     runs, machines = read_runs(spark, data_dir), read_table(spark, data_dir, "dim_machine")
     today = runs.agg(F.max("run_date")).first()[0]
-    plan = {row.machine_id: row for row in estimates.maintenance_schedule(spark, data_dir).where("service_no = 1").collect()}
+    first_services = estimates.maintenance_schedule(spark, data_dir).where("service_no = 1")
+    plan = {row.machine_id: row for row in first_services.collect()}
     known = runs.select("machine_id").union(machines.select("machine_id")).dropna().distinct()
     assert plan.keys() == {row.machine_id for row in known.collect()}
     assert all(row.service_date > today and (row.daily_saving or 0) > -1e-9 for row in plan.values())
@@ -308,7 +310,8 @@ def test_a_busy_unregistered_machine_is_planned_and_an_idle_one_claims_no_saving
     def worn(machine, number):
         reasons = ["Maintenance"] if number % 10 == 0 else ["Breakdown"] * (number % 10) + ["Setup"] * 5
         costs = {"Maintenance": 500, "Breakdown": 900, "Setup": 0}
-        return [run(machine_id=machine, run_date=day(number), downtime_reason=r, maintenance_cost=costs[r]) for r in reasons]
+        booked = run(machine_id=machine, run_date=day(number))
+        return [booked | {"downtime_reason": reason, "maintenance_cost": costs[reason]} for reason in reasons]
 
     rows = [row for number in range(40) for row in worn(1, number) + worn(9, 300 + number)]
     machines = factory.table(spark, "dim_machine", [{"machine_id": 1, "maintenance_interval_days": 90}])

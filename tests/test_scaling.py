@@ -18,6 +18,7 @@ from tests.compare import assert_same
 
 CATALOG = queries.catalog()
 ANALYSES = [name for name, query in CATALOG.items() if not query.__module__.endswith("streams")]
+MACHINES = [{"machine_id": 1}]
 BROADCAST_AFTER_COUNTING = ["leakage_root_cause_effects"]
 
 
@@ -114,7 +115,7 @@ def lopsided(cluster):
     [
         lambda priced: cascade.drilldown(cascade.run_impacts(priced)),
         lambda priced: audit.double_bookings(priced),
-        lambda priced: audit.inconsistent_runs(priced, factory.table(priced.sparkSession, "dim_machine", [{"machine_id": 1}])),
+        lambda priced: audit.inconsistent_runs(priced, factory.table(priced.sparkSession, "dim_machine", MACHINES)),
         lambda priced: rejection.predict(rejection.fit(priced), priced),
         lambda priced: with_average_ranks(priced.select("production_id", "machine_id"), place="machine_id"),
     ],
