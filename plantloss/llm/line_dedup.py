@@ -22,7 +22,7 @@ from plantloss.llm.execution import store, stored
 COUNTS = ("n_lines", "n_exact_repeats", "n_near_repeats")
 
 # Lines whose lengths fall in one class of this width are cut alike, so that most lines probe a single class.
-_LENGTH_CLASS = 32
+_LENGTH_CLASS = 16
 _PLACE = ["doc_id", "version", "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -31,12 +31,14 @@ _DIGEST = ["digest_high", "digest_low"]
 class LineMatching:
     """A line shorter than ``min_length`` only matches its exact copies: a few edits would make it any other.
 
-    ``tile_bytes`` is about the most text of one index entry that a probing line is checked against at a time.
+    ``tile_bytes`` is about the most text of one index entry that a probing line is checked against at a time. An
+    entry of over ``crowd`` tiles is searched in two steps. Neither changes the result.
     """
 
     max_edits: int = 2
     min_length: int = 32
-    tile_bytes: int = 128 << 10
+    tile_bytes: int = 64 << 10
+    crowd: int = 8
 
     def __post_init__(self) -> None:
         if not 0 <= 2 * self.max_edits < min(_LENGTH_CLASS, self.min_length):
@@ -161,24 +163,42 @@ def _with_text(marks: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _verified(entries: DataFrame, matching: LineMatching) -> DataFrame:
-    """Check each probing line against the lines indexed under its key, up to the first match.
+    """The ``place`` of each line that matches an earlier one indexed under one of its keys.
 
-    A crowded key is cut into tiles that spread over the cluster, and no row is made for a pair of lines.
+    A key's lines are cut into tiles that spread over the cluster, and no row is made for a pair of lines. In a crowd
+    of near copies nearly every line finds a match in any one tile, so only those that do not go on to the others.
     """
-    edits, own = matching.max_edits, F.col("entry")
+    indexed_bytes = F.sum(F.col("entry.length") + 64)
+    sizes = entries.where("indexed").groupBy("key").agg(F.ceil(indexed_bytes / matching.tile_bytes).alias("tiles"))
+    sizes = store(sizes, "tile_counts")
+    probes = look_up(entries, sizes, ["key"])
+    tiles = (
+        probes.where("indexed")
+        .groupBy("key", "tiles", F.pmod(F.xxhash64("entry.place"), "tiles").alias("tile"))
+        .agg(F.collect_list("entry").alias("others"), F.min("entry.place").alias("earliest"))
+    )
+    if sizes.where(F.col("tiles") > matching.crowd).count() == 0:
+        return _search(probes, "sequence(0, tiles - 1)", tiles, matching.max_edits)
+    found = store(_search(probes, "array(0L)", tiles, matching.max_edits), "first_matches")
+    rest = probes.where("tiles > 1").join(found, F.col("entry.place") == F.col("place"), "left_anti")
+    return found.union(_search(rest, "sequence(1, tiles - 1)", tiles, matching.max_edits))
+
+
+def _search(probes: DataFrame, tile_numbers: str, tiles: DataFrame, edits: int) -> DataFrame:
+    own = F.col("entry")
 
     def is_earlier_match(other: Column) -> Column:
-        plausible = may_be_within(own["parities"], other["parities"], edits) & (other["place"] < own["place"])
+        plausible = (
+            (F.abs(own["length"] - other["length"]) <= edits)
+            & may_be_within(own["parities"], other["parities"], edits)
+            & (other["place"] < own["place"])
+        )
         return F.when(plausible, within_edit_distance(own["line"], other["line"], edits)).otherwise(False)
 
-    indexed_bytes = F.sum(F.when(F.col("indexed"), own["length"] + 64))
-    sizes = entries.groupBy("key").agg(F.ceil(indexed_bytes / matching.tile_bytes).alias("tiles"))
-    sized = look_up(entries, store(sizes.dropna(), "tile_counts"), ["key"])
-    tiles = (
-        sized.where("indexed")
-        .groupBy("key", F.pmod(F.xxhash64(own["place"]), "tiles").alias("tile"))
-        .agg(F.collect_list(own).alias("others"), F.min(own["place"]).alias("earliest"))
-    )
-    probes = sized.select("entry", "key", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
     matched = F.when(F.col("earliest") < own["place"], F.exists("others", is_earlier_match))
-    return probes.join(tiles, ["key", "tile"]).where(matched).select(own["place"].alias("place"))
+    # The probing lines of a key are split as finely as the indexed ones, so that no task gets all of either.
+    probing = probes.selectExpr(
+        "entry", "key", "pmod(xxhash64(entry.place), tiles) AS lane", f"explode({tile_numbers}) AS tile"
+    )
+    in_lanes = tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS lane")
+    return probing.join(in_lanes, ["key", "tile", "lane"]).where(matched).select(own["place"].alias("place"))

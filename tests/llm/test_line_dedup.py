@@ -22,7 +22,7 @@ def misspelt(chance, line, edits, letters="abé😀 "):
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(max_edits=4, min_length=9, tile_bytes=300)])
 def test_removal_equals_brute_force(spark, matching):
     chance = random.Random(matching.max_edits)
-    originals = [prose(chance, 40)[:length] for length in (8, 10, 30, 31, 32, 33, 40, 41, 62, 63, 64, 65, 72, 73, 96)]
+    originals = [prose(chance, 40)[:length] for length in (8, 10, 30, 31, 32, 33, 40, 41, 46, 47, 48, 49, 64, 73, 96)]
     lines = [misspelt(chance, chance.choice([*originals, *[NOTICE] * 7]), chance.randint(0, 6)) for _ in range(500)]
     texts = ["\n".join(lines[start : start + 5] + chance.choice([[], [""], [" "]])) for start in range(0, 500, 5)]
     rows = numbered([*texts, *ODD_TEXTS, *ODD_TEXTS])
@@ -63,4 +63,4 @@ def test_banded_distance_equals_the_full_table_and_the_filter_loses_nothing(spar
 
 def test_settings_that_would_lose_matches_are_refused():
     with pytest.raises(ValueError):
-        LineMatching(max_edits=16)
+        LineMatching(max_edits=8)
