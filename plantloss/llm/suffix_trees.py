@@ -124,7 +124,8 @@ def _finish_below(rightmost: list[Node], depth: int) -> Iterator[Match]:
         child = rightmost.pop()
         if rightmost[-1].depth < depth:
             rightmost.append(Node(depth))
-        yield from rightmost[-1].adopt(child)
+        if rightmost[-1].depth > 0:
+            yield from rightmost[-1].adopt(child)
 
 
 def _common_length(first: list[bytes], second: list[bytes]) -> int:
