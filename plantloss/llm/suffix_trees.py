@@ -77,7 +77,7 @@ class SuffixCensus:
 
 
 class Match(NamedTuple):
-    """The first ``depth`` words of a leaf's path also occur in the document ``source``."""
+    """The first ``depth`` words of a leaf's path occur first in the document ``source``."""
 
     leaf: int
     depth: int
@@ -86,22 +86,25 @@ class Match(NamedTuple):
 
 @dataclass
 class Node:
-    """A node ``depth`` words below the root. Of the leaves under it, ``leaders`` are those of its earliest document."""
+    """A node ``depth`` words below the root.
+
+    ``leaders`` are the leaves of the earliest document under it. ``beaten`` are those that led a child but do not lead
+    here, so that this node is their deepest match in an earlier document.
+    """
 
     depth: int
     first_doc: int | None = None
     leaders: list[int] = field(default_factory=list)
+    beaten: list[int] = field(default_factory=list)
 
-    def adopt(self, child: Node) -> Iterator[Match]:
-        """Take in a finished child. The leaders of the later of the two have their deepest earlier match here."""
+    def adopt(self, child: Node) -> None:
         if self.first_doc is None or child.first_doc < self.first_doc:
-            beaten, self.first_doc, self.leaders = self.leaders, child.first_doc, child.leaders
+            self.beaten += self.leaders
+            self.first_doc, self.leaders = child.first_doc, child.leaders
         elif child.first_doc == self.first_doc:
-            beaten = []
             self.leaders += child.leaders
         else:
-            beaten = child.leaders
-        yield from (Match(leaf, self.depth, self.first_doc) for leaf in beaten)
+            self.beaten += child.leaders
 
 
 def earlier_matches(leaves: Iterator[tuple[list[bytes], int]]) -> Iterator[Match]:
@@ -124,8 +127,8 @@ def _finish_below(rightmost: list[Node], depth: int) -> Iterator[Match]:
         child = rightmost.pop()
         if rightmost[-1].depth < depth:
             rightmost.append(Node(depth))
-        if rightmost[-1].depth > 0:
-            yield from rightmost[-1].adopt(child)
+        rightmost[-1].adopt(child)
+        yield from (Match(leaf, child.depth, child.first_doc) for leaf in child.beaten)
 
 
 def _common_length(first: list[bytes], second: list[bytes]) -> int:
