@@ -11,6 +11,9 @@ from plantloss.llm.documents import let
 
 MAX_THRESHOLD = 30
 
+# The two characters ahead, at every position except the middle of a surrogate pair.
+_BIGRAM = r"(?s)(?=([^\uDC00-\uDFFF].))"
+
 
 def within_edit_distance(first: Column, second: Column, threshold: int) -> Column:
     """Whether at most ``threshold`` insertions, deletions and substitutions turn one non-empty string into the other.
@@ -26,12 +29,8 @@ def within_edit_distance(first: Column, second: Column, threshold: int) -> Colum
 
 def bigram_parities(text: Column) -> Column:
     """64 bits, each the parity of how often a class of character pairs occurs. An edit flips at most four."""
-
-    def parities(points: Column) -> Column:
-        bits = F.transform(points, lambda point, at: _bit(F.hash(point, F.get(points, at + 1))))
-        return F.aggregate(bits, F.lit(0).cast("long"), lambda total, bit: total.bitwiseXOR(bit))
-
-    return let(code_points(text), parities)
+    bigrams = F.regexp_extract_all(text, F.lit(_BIGRAM))
+    return F.aggregate(bigrams, _long(0), lambda bits, bigram: bits.bitwiseXOR(_bit(F.hash(bigram))))
 
 
 def may_be_within(first_parities: Column, second_parities: Column, threshold: int) -> Column:
@@ -83,7 +82,8 @@ def _either(*words: Column) -> Column:
 
 
 def _bit(number: Column) -> Column:
-    return F.call_function("shiftleft", _long(1), number.bitwiseAND(63))
+    """The bit that the number's lowest six bits name."""
+    return F.call_function("shiftleft", _long(1), number)
 
 
 def _long(value: int) -> Column:

@@ -75,11 +75,11 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     Most lines share no key with any other. They are sorted out on narrow rows, and only the others' text is fetched.
     """
     sketches = store(_sketches(docs, matching), "line_sketches")
-    marks = _later_copies(sketches).unionByName(_index_hits(sketches, matching), allowMissingColumns=True)
-    marks = marks.groupBy(*_PLACE).agg(F.expr("any(hit IS NULL) AS exact"), F.collect_set("hit").alias("hits"))
+    marks = _later_copies(sketches).unionByName(_index_hits(sketches), allowMissingColumns=True)
+    marks = marks.groupBy(*_PLACE).agg(F.expr("any(key IS NULL) AS exact"), F.collect_set("key").alias("hits"))
     marks = store(marks, "marked_lines")
     suspects = store(_with_text(marks.where("NOT exact"), docs), "suspect_lines")
-    near = _verified(suspects.select("entry", F.inline("hits")), matching).select("place.*").distinct()
+    near = _verified(suspects.select("entry", F.explode("hits").alias("key")), matching).select("place.*").distinct()
     return marks.where("exact").drop("hits").union(near.withColumn("exact", F.lit(False)))
 
 
@@ -98,11 +98,12 @@ def _sketches(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _with_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Add ``keys``: first the one per segment under which a line is indexed, then the further ones that it looks up.
+    """Add the ``keys`` under which a line is indexed and with which it probes.
 
     Segment ``i`` of a match can be taken to have at most ``i`` edits before it and the rest after it. So the first is
-    sought only at the start, the last only at the end, and each other within ``i`` characters of its own place. A key
-    covers as many bytes as its segment has characters, because bytes can be cut out without walking through the line.
+    sought only at the start, the last only at the end, and each other within ``i`` characters of its own place. As both
+    lines of a pair probe, shifts to the right are enough. A key covers no more bytes than its segment has characters,
+    because bytes can be cut out without walking through the line.
     """
     edits, shortest = matching.max_edits, matching.min_length
 
@@ -110,25 +111,24 @@ def _with_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
         return f"({size} - ({size} - {shortest}) % {_LENGTH_CLASS})"
 
     def keys(side: str) -> str:
-        def key(part: int, shift: int) -> str:
-            source = f"substr({side}_{part}, {part + shift + 1})" if 0 < part < edits else "line"
-            start = f"-{side}_width" if part == edits else 1
-            return f"xxhash64({side}, {part}, substr(binary({source}), {start}, {side}_width))"
+        def key(part: int, source: str, start: int | str = 1, slack: int = 0) -> str:
+            return f"xxhash64({side}, {part}, substr(binary({source}), {start}, {side}_width - {slack}))"
 
-        moved = [key(part, shift) for part in range(edits) for shift in range(-part, part + 1) if shift]
-        return f"array({', '.join([key(part, 0) for part in range(edits + 1)] + moved)})"
-
-    # A line near the edge of its own class of lengths also probes the neighbouring class.
-    lowest, highest = class_of(f"greatest(length - {edits}, {shortest})"), class_of(f"length + {edits}")
-    lines = lines.selectExpr("*", "length(line) AS length").selectExpr("*", f"{class_of('length')} AS own")
-    lines = lines.selectExpr("*", f"nullif({lowest} + {highest} - own, own) AS beside")
-    for side in ("own", "beside"):
-        around = [
-            f"substr(line, {part} * ({side}_width - 1) + 1, {side}_width + {2 * part}) AS {side}_{part}"
+        inner = [
+            key(part, f"substr({side}_{part}, {shift + 1})", slack=part)
             for part in range(1, edits)
+            for shift in range(part + 1)
         ]
-        lines = lines.selectExpr("*", f"int({side} DIV {edits + 1}) AS {side}_width").selectExpr("*", *around)
-    both = f"concat({keys('own')}, IF(beside IS NULL, array(), {keys('beside')}))"
+        return f"array({', '.join([key(0, 'line'), *inner, key(edits, 'line', f'-{side}_width')])})"
+
+    # A line at the bottom of its class of lengths is also cut like the lines of the class below.
+    below = class_of(f"greatest(length - {edits}, {shortest})")
+    lines = lines.selectExpr("*", "length(line) AS length").selectExpr("*", f"{class_of('length')} AS own")
+    lines = lines.selectExpr("*", f"nullif({below}, own) AS below")
+    for side in ("own", "below"):
+        segments = [f"substr(line, {i} * {side}_width + 1, {side}_width) AS {side}_{i}" for i in range(1, edits)]
+        lines = lines.selectExpr("*", f"int({side} DIV {edits + 1}) AS {side}_width").selectExpr("*", *segments)
+    both = f"concat({keys('own')}, IF(below IS NULL, array(), {keys('below')}))"
     return lines.withColumn("keys", F.expr(f"IF(length < {shortest}, array(), {both})"))
 
 
@@ -140,13 +140,12 @@ def _later_copies(sketches: DataFrame) -> DataFrame:
     return look_up(sketches, copied.hint("shuffle_hash"), _DIGEST).where(place > F.col("first")).select(*_PLACE)
 
 
-def _index_hits(sketches: DataFrame, matching: LineMatching) -> DataFrame:
-    """The places of the lines that have a key in common with a different line, each with that ``hit``."""
-    by_key = sketches.select(*_PLACE, _DIGEST[0], F.posexplode("keys").alias("number", "key"))
+def _index_hits(sketches: DataFrame) -> DataFrame:
+    """The places of the lines that have a key in common with a different line, each with that ``key``."""
+    by_key = sketches.select(*_PLACE, _DIGEST[0], F.explode("keys").alias("key"))
     users = by_key.groupBy("key").agg(F.min(_DIGEST[0]).alias("one"), F.max(_DIGEST[0]).alias("other"))
     shared = store(users.where("one < other").select("key"), "shared_keys")
-    hit = F.struct("key", (F.col("number") <= matching.max_edits).alias("indexed")).alias("hit")
-    return by_key.join(shared.hint("shuffle_hash"), "key", "left_semi").select(*_PLACE, hit)
+    return by_key.join(shared.hint("shuffle_hash"), "key", "left_semi").select(*_PLACE, "key")
 
 
 def _with_text(marks: DataFrame, docs: DataFrame) -> DataFrame:
@@ -169,13 +168,11 @@ def _verified(entries: DataFrame, matching: LineMatching) -> DataFrame:
     of near copies nearly every line finds a match in any one tile, so only those that do not go on to the others.
     """
     indexed_bytes = F.sum(F.col("entry.length") + 64)
-    sizes = entries.where("indexed").groupBy("key").agg(F.ceil(indexed_bytes / matching.tile_bytes).alias("tiles"))
+    sizes = entries.groupBy("key").agg(F.ceil(indexed_bytes / matching.tile_bytes).alias("tiles"))
     sizes = store(sizes, "tile_counts")
     probes = look_up(entries, sizes, ["key"])
-    tiles = (
-        probes.where("indexed")
-        .groupBy("key", "tiles", F.pmod(F.xxhash64("entry.place"), "tiles").alias("tile"))
-        .agg(F.collect_list("entry").alias("others"), F.min("entry.place").alias("earliest"))
+    tiles = probes.groupBy("key", "tiles", F.pmod(F.xxhash64("entry.place"), "tiles").alias("tile")).agg(
+        F.collect_list("entry").alias("others"), F.min("entry.place").alias("earliest")
     )
     if sizes.where(F.col("tiles") > matching.crowd).count() == 0:
         return _search(probes, "sequence(0, tiles - 1)", tiles, matching.max_edits)
