@@ -1,15 +1,19 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plantloss.llm.tokenizing import TOKEN_ID
 from tests.llm import brute_force
-from tests.llm.corpora import frame, prose, reworded, with_clashing_columns
+from tests.llm.corpora import frame, prose, reworded, same_rows, with_clashing_columns
 
 # Two made-up languages.
 LETTERS = {"north": "aeioustnrlmk", "south": "bcdfghpqvwxy"}
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+STAGES = dict(corpus_pipeline.STAGES)
+WORDLESS = [(None,) * 5, (1, None, None, None, None), *[(2, "", "north", "", 0)] * 2, (3, " \n", None, "a", 2)]
 
 
 def test_each_stage_removes_its_own_kind_of_fault_and_leaves_clean_documents(spark, tmp_path, monkeypatch):
@@ -53,3 +57,18 @@ def test_each_stage_removes_its_own_kind_of_fault_and_leaves_clean_documents(spa
     assert len(pieces) == len(expected) + 1
     for piece in pieces:
         assert np.frombuffer(piece.token_ids, TOKEN_ID).tolist() == [*brute_force.token_ids(expected[piece.doc_id]), 1]
+
+
+@pytest.fixture(scope="module")
+def of_little_input(spark, side_by_side):
+    def results(name):
+        return [STAGES[name](spark, frame(spark, rows, DOCUMENTS), "").collect() for rows in ([], WORDLESS)]
+
+    return side_by_side(test_a_stage_takes_an_empty_table_and_rows_without_words, results)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_takes_an_empty_table_and_rows_without_words(of_little_input, name):
+    of_nothing, of_wordless = of_little_input[name].result()
+    assert of_nothing == [] and len(of_wordless) == len(WORDLESS)
+    assert name == "packing" or same_rows(of_wordless, WORDLESS)

@@ -11,7 +11,7 @@ from plantloss.llm import rans
 from plantloss.llm.token_files import read_index, read_token_files, write_token_files
 from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, TOKEN_ID, WordCache, load_encoder, vocabulary_path
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, frame, prose, same_rows, with_odd_rows
+from tests.llm.corpora import ODD_TEXTS, frame, prose, same_rows, with_clashing_columns, with_odd_rows
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　.,!?'-1aZéà日😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
@@ -63,7 +63,8 @@ def test_round_trip_in_id_order_across_blocks_and_shards(spark, tmp_path):
     chance, folder = random.Random(1), str(tmp_path / "100% odd name")
     rows = with_odd_rows([prose(chance, chance.choice([3, 50, 400, 3000])) for _ in range(60)])
     vocabulary = vocabulary_path(BYTE_LEVEL_VOCABULARY)
-    write_token_files(frame(spark, rows), folder, vocabulary, end_id=9, block_tokens=2000, shard_tokens=15_000)
+    docs = with_clashing_columns(frame(spark, rows))
+    write_token_files(docs, folder, vocabulary, end_id=9, block_tokens=2000, shard_tokens=15_000)
 
     rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
     ids = [np.array([*brute_force.token_ids(text), 9], TOKEN_ID) for _, text in rows]
@@ -75,7 +76,7 @@ def test_round_trip_in_id_order_across_blocks_and_shards(spark, tmp_path):
     blocks = read_index(spark, folder).collect()
     assert len(blocks) > len({block.shard for block in blocks}) > 3
     with pytest.raises(FileExistsError):
-        write_token_files(frame(spark, rows), folder, vocabulary, end_id=9)
+        write_token_files(docs, folder, vocabulary, end_id=9)
 
     shard = tmp_path / "100% odd name" / "shards" / blocks[0].shard
     shard.write_bytes(shard.read_bytes()[:-1])
