@@ -197,8 +197,10 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     assert [row.shift for row in csv_files.read_cascade(spark, str(tmp_path)).collect()] == [None]
 
 
-def test_a_missing_cascade_table_is_no_error_but_a_wrong_one_is(spark, tmp_path):
+def test_a_missing_or_unfinished_cascade_table_is_no_error_but_a_wrong_one_is(spark, tmp_path):
     assert csv_files.read_cascade(spark, str(tmp_path / "absent")) is None
     wrong = write_files(tmp_path / "wrong", {"other.csv": ["a,b,c,d,e,f,g,h", "1,2,3,4,5,6,7,8"]})
+    assert csv_files.read_cascade(spark, wrong) is None
+    (tmp_path / "wrong" / "_SUCCESS").touch()
     with pytest.raises(Exception, match="other.csv"):
         csv_files.read_cascade(spark, wrong).collect()
