@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantloss.llm import (
+    collocations,
     host_rules,
     jaccard_join,
     language_id,
@@ -132,5 +133,40 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", F.crc32("token_ids").alias("ids_crc32"), "round_trip", "token_ids")
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hold together best, of those found 100 times."""
+    return collocations.collocations(read_documents(spark, data_dir), top=2000)
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words[place:place + size - 1] AS phrase, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS place FROM pieces), generate_series(1, 5) AS sizes (size)
+    WHERE place + size - 1 <= len(words) GROUP BY ALL HAVING f >= 100
+), candidates AS (
+    SELECT * FROM counts WHERE len(phrase) > 1
+), inside AS (
+    SELECT lang, phrase[head:tail] AS phrase, f
+    FROM candidates, generate_series(1, 5) AS heads (head), generate_series(1, 5) AS tails (tail)
+    WHERE head < tail AND tail <= len(candidates.phrase) AND tail - head + 1 < len(candidates.phrase)
+), scored AS (
+    SELECT whole.lang, array_to_string(whole.phrase, ' ') AS phrase, whole.f AS a, opening.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(phrase))) AS k FROM candidates ANTI JOIN inside USING (lang, phrase, f)) whole
+    JOIN counts opening ON opening.lang = whole.lang AND opening.phrase = whole.phrase[:k]
+    JOIN counts rest ON rest.lang = whole.lang AND rest.phrase = whole.phrase[k + 1:]
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY 1) totals ON totals.lang = whole.lang
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000
+"""
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")

@@ -28,8 +28,9 @@ def data_dir(data_root):
     [
         (queries.near_duplicate_classes, queries.NEAR_DUPLICATE_CLASSES_SQL),
         (queries.passage_dedup, queries.PASSAGE_DEDUP_SQL),
+        (queries.top_collocations, queries.TOP_COLLOCATIONS_SQL),
     ],
-    ids=["near_duplicate_classes", "passage_dedup"],
+    ids=["near_duplicate_classes", "passage_dedup", "top_collocations"],
 )
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     with duckdb.connect() as connection:
