@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections import Counter
@@ -106,3 +107,47 @@ def without_repeated_lines(rows: Rows, max_edits: int, min_length: int) -> list[
                 seen[line] = letters
         results.append((doc_id, None if text is None else "\n".join(kept), exact, near))
     return results
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[str]]:
+    """The root, and for each leaf its siblings end to end."""
+    nodes, width, siblings = leaves, 1, [""] * len(leaves)
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for leaf in range(len(leaves)):
+            run, place = divmod(leaf // width, arity)
+            siblings[leaf] += "".join(runs[run][:place] + runs[run][place + 1 :])
+        nodes, width = [sha256("".join(run)) for run in runs], width * arity
+    return nodes[0], siblings
+
+
+def merkle_manifest(rows: list[tuple], arity: int) -> list[tuple]:
+    """Id, leaf, subroot, root and siblings, for rows of id, source, language, length and text."""
+    languages = {}
+    for row in sorted(rows, key=lambda row: (row[2] is not None, (row[2] or "").encode())):
+        leaf = sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+        languages.setdefault(row[2], []).append((row[0] is not None, row[0], leaf))
+    trees = [merkle_tree([leaf for *_, leaf in sorted(entries)], arity) for entries in languages.values()]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, leaf, subroot, root, below + above)
+        for entries, (subroot, lower), above in zip(languages.values(), trees, upper)
+        for (_, doc_id, leaf), below in zip(sorted(entries), lower)
+    ]
+
+
+def conversations(rows: list[tuple]) -> dict[int | None, list[tuple[str, str]]]:
+    """Each conversation's roles and texts in order, for rows of id, turn, role and text."""
+    found = {}
+    for conv_id, turn, role, text in rows:
+        found.setdefault(conv_id, []).append((turn is not None, turn, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in found.items()}
+
+
+def conversation_digests(turns: list[tuple[str, str]]) -> tuple[int, str, int, str]:
+    answers = "".join(text for role, text in turns if role == "assistant")
+    return len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(answers), sha256(answers)
