@@ -24,6 +24,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat transcripts, one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
