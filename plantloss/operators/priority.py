@@ -11,7 +11,7 @@ from plantloss.config import LEVELS, Scoring
 from plantloss.distributed.ordering import largest_first, top
 from plantloss.functions import priority
 from plantloss.functions.aggregates import row_count
-from plantloss.operators.trend import HISTORY_INPUTS, with_pair_history
+from plantloss.operators.trend import HISTORY_INPUTS, look_up_pair_history, with_pair_history
 
 SCORE_COLUMNS = [
     "impact_score",
@@ -27,10 +27,14 @@ def with_priority(priced: DataFrame, scoring: Scoring = Scoring(), keep: Sequenc
     """Add the four component scores, ``priority_score`` and ``priority_level`` to every run.
 
     A score depends on all runs of the same machine and product, so score first and filter afterwards.
-    Spark cannot prune columns across this step: ``keep`` names those wanted besides the id, pair,
-    date and total leakage. By default all are kept.
+    By default all columns are kept: pairs are fitted on narrow rows and the results joined back, so no text reaches
+    Python. A caller that wants only a few besides the id, pair, date and total leakage names them in ``keep``.
+    Those then ride along with the fit, which saves the join.
     """
-    carried = priced.drop(*SCORE_COLUMNS).columns if keep is None else dict.fromkeys([*HISTORY_INPUTS, *keep])
+    if keep is None:
+        carried, with_history = priced.drop(*SCORE_COLUMNS).columns, look_up_pair_history
+    else:
+        carried, with_history = dict.fromkeys([*HISTORY_INPUTS, *keep]), with_pair_history
     runs = priced.select(*carried, priority.preventability_score(scoring).alias("preventability_score"))
     components = {
         "impact_score": priority.impact_score(scoring),
@@ -38,7 +42,7 @@ def with_priority(priced: DataFrame, scoring: Scoring = Scoring(), keep: Sequenc
         "trend_score": priority.trend_score(scoring),
     }
     return (
-        with_pair_history(runs, scoring.trend_days)
+        with_history(runs, scoring.trend_days)
         .withColumns(components)
         .withColumn("priority_score", priority.priority_score(scoring))
         .withColumn("priority_level", priority.priority_level(scoring))

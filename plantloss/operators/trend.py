@@ -16,7 +16,7 @@ from plantloss.functions.aggregates import row_count, total
 from plantloss.functions.priority import trend_score
 from plantloss.operators import trend_sums
 from plantloss.schemas import BIGINT, DOUBLE, PAIR, schema_of
-from plantloss.sources.scratch import materialize
+from plantloss.sources.scratch import materialize, staged
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(trend_sums)
@@ -37,7 +37,7 @@ def with_pair_history(priced: DataFrame, window_days: int, max_pair_rows: int =
 
     Ordinary pairs take one shuffle and no join. A pair of more than ``max_pair_rows`` runs is first
     condensed in ranges of ids across the cluster, and its daily results are joined back to its runs.
-    All columns of ``priced`` ride through the shuffle, so pass only those that are needed.
+    All columns of ``priced`` ride through the shuffle and through Python; for wide rows use ``look_up_pair_history``.
     """
     ordinary, large = split_large_groups(priced, PAIR, max_pair_rows)
     history = _fit(ordinary, window_days, max_pair_rows)
@@ -47,14 +47,30 @@ def with_pair_history(priced: DataFrame, window_days: int, max_pair_rows: int =
     return history.fillna(0, ["pair_runs", "window_runs"])
 
 
+def look_up_pair_history(priced: DataFrame, window_days: int, max_pair_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """The same as ``with_pair_history``, by a join to the stored ``pair_day_history``.
+
+    The runs are read twice, but only five numbers of each leave the JVM. The rest is an ordinary join, through which
+    Spark prunes columns and pushes filters, and in which it splits a pair's hot day.
+    """
+    days = staged(priced.sparkSession, "pair_days", lambda: pair_day_history(priced, window_days, max_pair_rows))
+    return look_up(priced, days, _PAIR_DAY, "left").fillna(0, ["pair_runs", "window_runs"])
+
+
+def pair_day_history(priced: DataFrame, window_days: int, max_pair_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """What ``with_pair_history`` adds, once per pair and ``run_date``. A pair's undated runs share one row."""
+    ordinary, large = split_large_groups(priced.select(*HISTORY_INPUTS).dropna(subset=PAIR), PAIR, max_pair_rows)
+    days = _fit_days(ordinary, window_days, max_pair_rows)
+    if large is not None:
+        days = days.unionByName(_fit_days(_condense(large, max_pair_rows), window_days, max_pair_rows))
+    return days
+
+
 def pair_trend_scores(
     priced: DataFrame, scoring: Scoring = Scoring(), max_pair_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """The trend part of the priority score for every pair, as seen from each of its production days."""
-    ordinary, large = split_large_groups(priced.select(*HISTORY_INPUTS).dropna(subset=_PAIR_DAY), PAIR, max_pair_rows)
-    days = _fit_days(ordinary, scoring.trend_days, max_pair_rows)
-    if large is not None:
-        days = days.unionByName(_fit_days(_condense(large, max_pair_rows), scoring.trend_days, max_pair_rows))
+    days = pair_day_history(priced.dropna(subset="run_date"), scoring.trend_days, max_pair_rows)
     return days.select(*_PAIR_DAY, "window_runs", trend_score(scoring).alias("trend_score"))
 
 

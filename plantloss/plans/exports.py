@@ -31,8 +31,8 @@ def enrich(runs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Runs with their calendar columns, expected costs, leakage, priority score and level."""
     runs = conform(runs, FACT_PRODUCTION, "production runs")
     verdict = ["priority_score", "priority_level"]
-    scored = with_priority(with_leakage(runs, settings.rates), settings.scoring, keep=runs.columns)
-    # The derived columns are cheaper to work out again than to carry through the scoring shuffle.
+    scored = with_priority(with_leakage(runs, settings.rates), settings.scoring)
+    # The derived columns are cheaper to work out again than to carry through the scoring join.
     derived = with_leakage(with_calendar(scored.selectExpr(*runs.columns, *verdict)), settings.rates)
     return derived.selectExpr(*[column for column in derived.columns if column not in verdict], *verdict)
 

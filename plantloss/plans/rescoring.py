@@ -37,8 +37,8 @@ class ScoreStore:
     A score depends only on the runs of its own machine and product, so a change rescores the pair
     that a run leaves and the pair that it joins, and stores the runs that come out differently.
 
-    The scores lie in buckets by pair. A second, narrow table in buckets by id says which pair each run is in,
-    so an update reads only the buckets that it touches. That table is committed last and decides the version.
+    The scores lie together by pair. A second, narrow table by id says which pair each run is in, so an update reads
+    little more than the runs of the pairs that it touches. That table is committed last and decides the version.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = Settings()) -> None:
@@ -92,10 +92,14 @@ class ScoreStore:
             return stored
 
     def _inputs(self, records: DataFrame) -> DataFrame:
-        return with_leakage(records, self.settings.rates).select(*_INPUTS, VOID)
+        """Other reasons than the preventable ones all score alike, so their free text is not carried or stored."""
+        reason = F.col("downtime_reason")
+        preventable = F.when(reason.isin(*self.settings.scoring.preventable_reasons), reason)
+        priced = with_leakage(records, self.settings.rates)
+        return priced.withColumn("downtime_reason", preventable).select(*_INPUTS, VOID)
 
     def _score(self, rows: DataFrame) -> DataFrame:
-        scored = with_priority(rows.where(f"NOT {VOID}"), self.settings.scoring)
+        scored = with_priority(rows.where(f"NOT {VOID}"), self.settings.scoring, keep=rows.columns)
         return scored.unionByName(rows.where(VOID), allowMissingColumns=True)
 
     def _score_alone(self, changes: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ class ScoreStore:
         current = both.withColumn("run", F.coalesce("new", "old")).where(f"NOT run.{VOID}")
         current = current.selectExpr("production_id", "run.*", "old_score", "old_level", "new IS NULL AS is_bystander")
         has_changed = "NOT is_bystander OR priority_score != old_score"
-        rescored = with_priority(current, self.settings.scoring).where(has_changed)
+        rescored = with_priority(current, self.settings.scoring, keep=current.columns).where(has_changed)
         # A run is withdrawn from the pair that it leaves. Only if it is gone for good has that row replaced anything.
         stays = " AND ".join([f"NOT new.{VOID}", *(f"old.{key} <=> new.{key}" for key in PAIR)])
         withdrawn = both.where(f"old IS NOT NULL AND new IS NOT NULL AND NOT ({stays})").selectExpr(

@@ -88,6 +88,13 @@ def test_columns_and_filters_reach_the_scan(cluster, typical):
     assert "fuel_consumption" not in physical_plan(CATALOG["priority_scores"](cluster, typical))
 
 
+def test_only_five_numbers_of_an_enriched_run_reach_python(cluster, typical, tmp_path):
+    with event_log.recorded(cluster, tmp_path) as events:
+        CATALOG["enriched_fact_export"](cluster, typical)
+    steps = [node["simpleString"] for _, node in event_log.plan_nodes(events) if "Arrow" in node["nodeName"]]
+    assert {name for step in steps for name in re.findall(r"(\w+)#", step.split(")")[0])} == set(trend.HISTORY_INPUTS)
+
+
 @pytest.mark.parametrize("name", ["product_leaderboards", "top_sources_by_slice", "downtime_scatter_sample"])
 def test_rankings_per_group_are_cut_before_the_shuffle(cluster, typical, name):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(CATALOG[name](cluster, typical)))
@@ -115,6 +122,7 @@ def lopsided(cluster):
     [
         lambda priced: cascade.drilldown(cascade.run_impacts(priced)),
         lambda priced: audit.double_bookings(priced),
+        lambda priced: trend.look_up_pair_history(priced, 90),
         lambda priced: audit.inconsistent_runs(priced, factory.table(priced.sparkSession, "dim_machine", MACHINES)),
         lambda priced: rejection.predict(rejection.fit(priced), priced),
         lambda priced: with_average_ranks(priced.select("production_id", "machine_id"), place="machine_id"),

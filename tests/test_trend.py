@@ -56,8 +56,9 @@ def test_sums_survive_any_batching_and_condensing(rows, window_days, chunk_rows,
     assert_histories(fitted, rows, window_days)
 
 
+@pytest.mark.parametrize("with_history", [trend.with_pair_history, trend.look_up_pair_history])
 @pytest.mark.parametrize("max_pair_rows", [100_000, 60, 5])
-def test_history_is_the_same_whether_or_not_pairs_are_split(spark, configure, max_pair_rows):
+def test_history_is_the_same_whether_or_not_pairs_are_split(spark, configure, max_pair_rows, with_history):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     dice = random.Random(3)
     rows = []
@@ -66,7 +67,7 @@ def test_history_is_the_same_whether_or_not_pairs_are_split(spark, configure, ma
         when = dice.choice([None, *map(day, range(0, 400, 15))])
         leakage = None if when == day(0) and dice.random() < 0.3 else round(dice.uniform(-50, 9000), 2)
         rows.append((production_id, *pair, when, leakage))
-    fitted = trend.with_pair_history(spark.createDataFrame(as_table(rows)), 90, max_pair_rows).collect()
+    fitted = with_history(spark.createDataFrame(as_table(rows)), 90, max_pair_rows).collect()
     assert sorted(row.production_id for row in fitted) == sorted(row[0] for row in rows)
     assert_histories(fitted, rows, 90)
 
