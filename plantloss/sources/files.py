@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -39,6 +40,18 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def subfolder_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of Parquet files in each folder directly inside this one that has any."""
+    file_system, location = _locate(spark, folder)
+    sizes: Counter[str] = Counter()
+    for subfolder in file_system.listStatus(location):
+        if subfolder.isDirectory():
+            for status in file_system.listStatus(subfolder.getPath()):
+                if status.getPath().getName().endswith(".parquet"):
+                    sizes[subfolder.getPath().getName()] += status.getLen()
+    return sizes
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _locate(spark, path)

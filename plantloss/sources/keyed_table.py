@@ -6,19 +6,28 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from heapq import nlargest
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from plantloss.schemas import BOOLEAN, INT, STRING, VOID, conform
+from plantloss.schemas import BIGINT, BOOLEAN, INT, STRING, VOID, SchemaError, conform, schema_of
 from plantloss.sources import files
 
 _MAX_BUCKETS = 4096
-_IDS_PER_RANGE = 1 << 16
+_IDS_PER_RANGE = 1 << 12
 
-# A bucket's layers, oldest first: the commit that wrote each, and its number of rows.
+# Small row groups and pages, as these are what a lookup can skip.
+_FILE_LAYOUT = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 2000}
+# A lookup with more than a cell for every so many stored bytes would touch most pages, and reads whole buckets instead.
+_BYTES_PER_CELL = 64 << 10
+_MAX_CELLS = 50_000
+_MAX_CELL_RANGES = 64
+
+# A bucket's layers, oldest first: the commit that wrote each, and its size in bytes.
 _Layers = list[tuple[str, int]]
 
 
@@ -36,11 +45,13 @@ class KeyedTable:
     """A table in hash buckets, each a few layers of changed rows, for one writer at a time.
 
     A commit adds a layer to the buckets that it changes, and counts once its manifest is published, so a stop leaves
-    the old table or the new one. Lookups read only the buckets that their keys fall in. A bucket with too many layers
-    merges its small ones, and a large one only when the later ones amount to half of it. Nothing is overwritten or
-    removed; ``superseded_folders`` lists what a retention policy may clear.
+    the old table or the new one. A bucket with too many layers merges its small ones, and a large one only when the
+    later ones amount to half of it. Nothing is overwritten or removed; ``superseded_folders`` lists what a retention
+    policy may clear.
 
-    ``bucket_by`` is SQL over the key columns. There is a bucket per shuffle partition of the first commit.
+    ``bucket_by`` is SQL over the key columns, and the rows that agree in it are a *cell*. Files are sorted by cell,
+    so a lookup opens only the buckets of its keys, and Parquet's statistics skip nearly all of those. There is a
+    bucket per shuffle partition of the first commit.
     """
 
     def __init__(
@@ -67,16 +78,23 @@ class KeyedTable:
         return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda version: not self._attempts(version))
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The live rows, now or as they were before a version. With ``near``, only the buckets of its rows."""
+        """The live rows, now or as they were before a version. With ``near``, little but its rows' cells."""
         return self.read_with_voids(before, near).where(f"NOT {VOID}").drop(VOID)
 
     def read_with_voids(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The latest row of every key, withdrawn keys included."""
         count, buckets = self._manifest(self.next_version() if before is None else before)
-        if near is not None and buckets:
-            wanted = {row.bucket for row in near.select(self._bucket(count)).distinct().collect()}
-            buckets = {bucket: layers for bucket, layers in buckets.items() if bucket in wanted}
-        return self._merged(buckets)
+        if near is None or not buckets:
+            return self._merged(buckets)
+        stored_bytes = sum(size for layers in buckets.values() for _, size in layers)
+        most = min(max(stored_bytes // _BYTES_PER_CELL, _MAX_CELL_RANGES), _MAX_CELLS)
+        places = near.selectExpr(*self._place(count))
+        cells = places.distinct().take(most + 1)
+        wanted, is_listed = {place.bucket for place in cells}, len(cells) <= most
+        if not is_listed and buckets.keys() - wanted:
+            wanted = {place.bucket for place in places.select("bucket").distinct().collect()}
+        touched = {bucket: layers for bucket, layers in buckets.items() if bucket in wanted}
+        return self._merged(touched, _among([place.cell for place in cells]) if is_listed and cells else "true")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -121,7 +139,8 @@ class KeyedTable:
             merged = self._write(rows, f"{version:012d}-merged", count)
             buckets |= {bucket: buckets[bucket][:first] + merged[bucket] for bucket, first in merge_from.items()}
         path = files.join(self._version_folder(version), f"{len(self._attempts(version)):06d}.json")
-        files.publish_bytes(self.spark, path, json.dumps({"bucket_count": count, "buckets": buckets}).encode())
+        manifest = {"bucket_by": self._bucket_by, "bucket_count": count, "buckets": buckets}
+        files.publish_bytes(self.spark, path, json.dumps(manifest).encode())
 
     def _manifest(self, before: int) -> _Manifest:
         if before == 0:
@@ -129,6 +148,8 @@ class KeyedTable:
         if not (attempts := self._attempts(before - 1)):
             raise FileNotFoundError(f"{self.path} has no version {before - 1}")
         stored = json.loads(files.read_bytes(self.spark, files.join(self._version_folder(before - 1), max(attempts))))
+        if stored.get("bucket_by") != self._bucket_by:
+            raise SchemaError(f"{self.path} is not laid out by {self._bucket_by}; build it anew in another folder")
         return _Manifest(stored["bucket_count"], {int(bucket): layers for bucket, layers in stored["buckets"].items()})
 
     def _attempts(self, version: int) -> list[str]:
@@ -137,20 +158,23 @@ class KeyedTable:
     def _version_folder(self, version: int) -> str:
         return files.join(self.path, "_versions", str(version))
 
-    def _bucket(self, count: int) -> Column:
-        return F.expr(f"int(pmod(xxhash64({self._bucket_by}), {count})) AS bucket")
+    def _place(self, count: int) -> list[str]:
+        """SQL for a row's ``bucket`` and ``cell``. The cells of a bucket are a range of numbers of their own."""
+        digest = f"xxhash64({self._bucket_by})"
+        bucket = f"pmod({digest}, {count})"
+        return [f"int({bucket}) AS bucket", f"shiftleft({bucket}, 48) | shiftrightunsigned({digest}, 16) AS cell"]
 
     def _folders(self, buckets: Mapping[int, _Layers]) -> list[str]:
         names = [f"commit={commit}/bucket={bucket}" for bucket, layers in buckets.items() for commit, _ in layers]
         return [files.join(self.path, name) for name in names]
 
-    def _merged(self, buckets: Mapping[int, _Layers]) -> DataFrame:
+    def _merged(self, buckets: Mapping[int, _Layers], cells: str = "true") -> DataFrame:
         """The latest row of each key in these layers. The oldest ones, which hold most rows, are never aggregated."""
-        oldest = self._scan(self._folders({bucket: layers[:1] for bucket, layers in buckets.items()}))
+        oldest = self._scan(self._folders({bucket: layers[:1] for bucket, layers in buckets.items()})).where(cells)
         depth, names = max(map(len, buckets.values()), default=0), self._stored_schema.names
         if depth <= 1:
             return oldest.selectExpr(*names)
-        changes = self._scan(self._folders({bucket: layers[1:] for bucket, layers in buckets.items()}))
+        changes = self._scan(self._folders({bucket: layers[1:] for bucket, layers in buckets.items()})).where(cells)
         if depth > 2:
             latest = F.expr(f"max_by(struct({', '.join(names)}), commit) AS latest")
             changes = changes.groupBy(*self.keys).agg(latest).select("latest.*")
@@ -159,7 +183,7 @@ class KeyedTable:
         return untouched.selectExpr(*names).union(changes.selectExpr(*names))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self._stored_schema, StructField("commit", STRING), StructField("bucket", INT)])
+        schema = StructType([*self._stored_schema, *schema_of(cell=BIGINT, commit=STRING, bucket=INT)])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -170,10 +194,25 @@ class KeyedTable:
             rows = rows.withColumn(VOID, F.lit(False))
         commit = f"{label}-{uuid.uuid4().hex[:12]}"
         folder = files.join(self.path, f"commit={commit}")
+        placed = conform(rows, self._stored_schema, self.path).selectExpr("*", *self._place(count))
         # Rebalancing gives a small bucket one file and spreads a large one over many tasks.
-        bucketed = conform(rows, self._stored_schema, self.path).select("*", self._bucket(count))
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-        return {bucket: [(commit, size)] for bucket, size in self._scan([folder]).groupBy("bucket").count().collect()}
+        in_order = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "cell")
+        in_order.write.options(**_FILE_LAYOUT).partitionBy("bucket").parquet(folder)
+        sizes = files.subfolder_sizes(self.spark, folder)
+        return {int(name.removeprefix("bucket=")): [(commit, size)] for name, size in sizes.items()}
+
+
+def _among(cells: Sequence[int]) -> str:
+    """A filter for exactly these cells.
+
+    Parquet tests a long list against the dictionary of each row group. Only ranges let it skip single pages as well,
+    so the cells are also covered by a few of those, which leave out the widest gaps.
+    """
+    cells = sorted(cells)
+    gaps = nlargest(_MAX_CELL_RANGES - 1, range(1, len(cells)), key=lambda place: cells[place] - cells[place - 1])
+    runs = pairwise([0, *sorted(gaps), len(cells)])
+    ranges = " OR ".join(f"cell BETWEEN {cells[first]} AND {cells[end - 1]}" for first, end in runs)
+    return f"cell IN ({', '.join(map(str, cells))}) AND ({ranges})"
 
 
 def _first_to_merge(layers: _Layers) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def recorded(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
-    """A list that, once the block has ended, holds the SQL events of everything that ran in it."""
+    """A list that, once the block has ended, holds the SQL and task events of everything that ran in it."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -28,7 +28,7 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
         context.removeSparkListener(listener)
         listener.stop()
     with (folder / "events").open() as log:
-        events += [json.loads(line) for line in log if ".sql.execution." in line[:100]]
+        events += [json.loads(line) for line in log if ".sql.execution." in line[:100] or "TaskEnd" in line[:100]]
 
 
 def plan_nodes(events: list[dict]) -> Iterator[tuple[str, dict]]:
@@ -44,11 +44,17 @@ def plan_nodes(events: list[dict]) -> Iterator[tuple[str, dict]]:
 
 def scan_count(events: list[dict], table: str) -> int:
     """How many scans read files of the table whose path has this text."""
-    counters = {
-        metric["accumulatorId"]
-        for _, node in plan_nodes(events)
-        if table in node["metadata"].get("Location", "")
-        for metric in node["metrics"]
-        if metric["name"] == "number of files read"
-    }
+    counters = _scan_counters(events, table, "number of files read")
     return len(counters & {counter for event in events for counter, _ in event.get("accumUpdates", [])})
+
+
+def rows_scanned(events: list[dict], table: str) -> int:
+    """How many rows all scans of that table decoded together, before any filter of Spark's own."""
+    counters = _scan_counters(events, table, "number of output rows")
+    updates = [update for event in events for update in event.get("Task Info", {}).get("Accumulables", [])]
+    return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
+
+def _scan_counters(events: list[dict], table: str, name: str) -> set[int]:
+    scans = (node for _, node in plan_nodes(events) if table in node["metadata"].get("Location", ""))
+    return {metric["accumulatorId"] for node in scans for metric in node["metrics"] if metric["name"] == name}

@@ -9,7 +9,7 @@ from plantloss.plans.restatement import MonthlyLedger
 from plantloss.queries.corrections import MERGE_RUN_CORRECTIONS_SQL
 from plantloss.queries.inputs import priced_sql, scored_sql
 from plantloss.sources.tables import read_runs, read_table
-from tests import factory
+from tests import event_log, factory
 from tests.compare import assert_same, run_sql
 from tests.factory import day, message, run
 
@@ -51,6 +51,19 @@ def test_a_run_is_relevelled_by_a_message_about_its_neighbour(spark, tmp_path):
     assert store.apply(moved_away).isEmpty()
 
 
+def test_a_batch_of_three_runs_reads_a_small_part_of_a_large_bucket(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    size, store = 400_000, ScoreStore(spark, tmp_path / "store")
+    runs = factory.runs(spark, [run(100.0)]).withColumn("production_id", F.expr(f"explode(sequence(1L, {size}))"))
+    store.load(runs.withColumn("machine_id", F.col("production_id") % (size // 10)))
+    with event_log.recorded(spark, tmp_path) as events:
+        store.apply(factory.feed(spark, *(message(n, n * 130_001, machine_id=n + 100) for n in (1, 2, 3))))
+    assert 60 <= event_log.rows_scanned(events, "by_pair/commit=000000000000") < size / 25
+    assert 3 <= event_log.rows_scanned(events, "by_run/commit=000000000000") < size / 8
+    rescored = spark.read.parquet(str(max(tmp_path.glob("store/by_pair/commit=*"))))
+    assert rescored.where("NOT is_void").count() == 3 * (9 + 11)
+
+
 def test_a_rescoring_that_stops_between_its_two_tables_counts_for_nothing(spark, tmp_path):
     store = ScoreStore(spark, tmp_path)
     store.load(factory.runs(spark, [run()]))

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from plantloss.concurrency import concurrently
-from plantloss.schemas import BIGINT, STRING, schema_of
-from plantloss.sources import files, outputs, scratch
+from plantloss.schemas import BIGINT, STRING, SchemaError, schema_of
+from plantloss.sources import files, keyed_table, outputs, scratch
 from plantloss.sources.keyed_table import KeyedTable
 
 
@@ -130,6 +130,24 @@ def test_small_changes_neither_read_other_buckets_nor_rewrite_a_large_layer(spar
     assert table.path not in listed
 
 
+def test_a_lookup_finds_the_latest_rows_of_its_keys_however_many_they_are(spark, tmp_path, monkeypatch):
+    table, amounts = keyed(spark, tmp_path), {None: 1} | {f"name {number}": number for number in range(3000)}
+    table.replace(changes(spark, amounts))
+    table.commit(changes(spark, later := {None: 2, "name 1": None, "name 2": -2}))
+    live = {name: amount for name, amount in (amounts | later).items() if amount is not None}
+    monkeypatch.setattr(keyed_table, "_BYTES_PER_CELL", 100)
+    for count, is_exact in [(0, True), (4, True), (300, True), (2500, False)]:
+        wanted = dict.fromkeys(list(amounts)[:count], 0)
+        found = dict(table.read(near=changes(spark, wanted)).collect())
+        assert found == ({name: live[name] for name in wanted if name in live} if is_exact else live)
+
+
+def test_a_table_is_not_read_under_another_layout(spark, tmp_path):
+    keyed(spark, tmp_path).commit(changes(spark, {"a": 1}))
+    with pytest.raises(SchemaError, match="not laid out by"):
+        keyed(spark, tmp_path, bucket_by="lower(name)").read()
+
+
 def test_a_version_cannot_be_skipped(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no version 4"):
         keyed(spark, tmp_path).commit(changes(spark, {"a": 1}), version=5)
