@@ -6,6 +6,8 @@ repair quoting, trim spaces, and accept ``Infinity``, ``1d`` or ``2025-1``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -21,9 +23,13 @@ _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
-# The everyday spellings, which cannot overflow and need no further check.
-_PLAIN_WHOLE = r"^-?+\d{1,18}+\z"
-_PLAIN_DECIMAL = r"^-?+\d{1,18}+\.\d++\z"
+# Spellings that are sure to be sound: they cannot overflow, and the day is one that every year has.
+_PLAIN = {
+    BIGINT: r"(?:-?+\d{1,18}+(?:\.0)?+)?+",
+    DOUBLE: r"(?:-?+\d{1,18}+(?:\.\d*+)?+)?+",
+    DATE: r"(?:[12]\d{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01]))?+",
+    STRING: r"(?!NaN)[^,]*+",
+}
 
 
 def split_fields(line: str) -> Column:
@@ -37,46 +43,45 @@ def split_fields(line: str) -> Column:
         END""")
 
 
-def parse_text(text: str) -> Column:
-    """Text exactly as written, unless it stands for a missing value."""
-    return F.expr(f"IF({text} IN {MISSING}, NULL, {text})")
+def are_plain(fields: str, types: Sequence[DataType]) -> Column:
+    """Whether ``cast_field`` can take all of a line's fields as they are, from a single match."""
+    return F.concat_ws(",", fields).rlike(rf"^{','.join(_PLAIN[kind] for kind in types)}\z")
 
 
-def parse_date(text: str) -> Column:
-    """A real day written as ``yyyy-MM-dd``."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_DAY}' THEN try_cast({text} AS date) END")
+def checked_fields(fields: str, types: Sequence[DataType]) -> Column:
+    """The fields, checked one by one and spelled for ``cast_field``: empty if missing, and null if unreadable."""
+    checks = {
+        BIGINT: f"string({_whole('field')})",
+        DOUBLE: f"IF(field RLIKE r'{_DECIMAL}' AND abs(try_cast(field AS double)) < double('Infinity'), field, NULL)",
+        DATE: f"IF(field RLIKE r'{_DAY}' AND try_cast(field AS date) IS NOT NULL, field, NULL)",
+    }
+    places = {kind: ", ".join(str(place) for place, other in enumerate(types) if other == kind) for kind in checks}
+    by_type = " ".join(f"WHEN place IN ({places[kind]}) THEN {check}" for kind, check in checks.items() if places[kind])
+    checked = f"CASE WHEN field IN {MISSING} THEN '' {by_type} ELSE field END"
+    return F.expr(f"transform({fields}, (field, place) -> {checked})")
 
 
-def parse_double(text: str) -> Column:
-    """A finite decimal number, with optional sign and exponent."""
-    return F.expr(f"""
-        CASE
-            WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN try_cast({text} AS double)
-            WHEN {text} RLIKE r'{_DECIMAL}' AND abs(try_cast({text} AS double)) < double('Infinity')
-                THEN try_cast({text} AS double)
-        END""")
+def cast_field(field: str, data_type: DataType) -> str:
+    """SQL for a field that is known to be sound, as its type."""
+    digits = f"substring_index({field}, '.', 1)" if data_type == BIGINT else field
+    return f"IF({field} = '', NULL, CAST({digits} AS {data_type.simpleString()}))"
 
 
-def parse_bigint(text: str) -> Column:
+def _whole(text: str) -> str:
     """A whole 64-bit number in any decimal spelling, such as ``12``, ``12.0`` or ``1.2e1``.
 
     A number is whole if rounding keeps its significant digits. That test is exact at any length,
     where a comparison of doubles would pass ``1.00000000000000001``.
     """
     rounded = f"try_cast(try_cast({text} AS decimal(20, 0)) AS bigint)"
-    return F.expr(f"""
+    return f"""
         CASE
-            WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN try_cast({text} AS bigint)
+            WHEN {text} RLIKE r'^{_PLAIN[BIGINT]}\\z' THEN {cast_field(text, BIGINT)}
             WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
             WHEN {_significant_digits(text)} = '' THEN 0L
             WHEN abs(try_cast({text} AS double)) NOT BETWEEN 1 AND 1e19 THEN NULL
             WHEN {_significant_digits(text)} = {_significant_digits(f"string({rounded})")} THEN {rounded}
-        END""")
-
-
-def parse_as(text: str, data_type: DataType) -> Column:
-    """Read a text column as one of the types that a run has."""
-    return {DATE: parse_date, DOUBLE: parse_double, BIGINT: parse_bigint, STRING: parse_text}[data_type](text)
+        END"""
 
 
 def _significant_digits(number: str) -> str:

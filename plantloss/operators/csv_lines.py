@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantloss.distributed.ordering import running_totals
 from plantloss.functions.aggregates import row_count
-from plantloss.functions.csv_text import MISSING, parse_as, split_fields
+from plantloss.functions.csv_text import are_plain, cast_field, checked_fields, split_fields
 from plantloss.schemas import CSV_HEADERS, RUN_COLUMNS, RUN_TYPES
 from plantloss.sources.scratch import materialize
 
@@ -19,7 +19,10 @@ VERDICT_COLUMNS = ["file_name", "line_no", "reason", "bad_column", "line_text"]
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """For each file whose header names every run column exactly once: its ``width`` and their ``positions``."""
+    """For each file whose header names every run column exactly once: its ``width`` and their ``positions``.
+
+    ``is_usual`` says that it has just those columns, in the order of the production table.
+    """
     wanted = f"array({', '.join(map(repr, CSV_HEADERS.values()))})"
     return (
         lines.where("line_no = 1")
@@ -32,6 +35,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             f"size(filter(names, name -> array_contains({wanted}, name))) AS mentions",
         )
         .where(f"array_min(positions) >= 0 AND mentions = {len(CSV_HEADERS)}")
+        .withColumn("is_usual", F.expr("positions = sequence(0, width - 1)"))
         .drop("mentions")
     )
 
@@ -44,11 +48,23 @@ def parse(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame
 
     One shuffle into blocks serves three ends: it evens out the parsing, brings each block its file's
     layout, and lets ``place_in_block`` count the block's accepted lines.
+
+    Nearly every line is plain, with only everyday spellings of dates and numbers. One match shows that, and its
+    fields are simply cast. Only the other lines are checked field by field.
     """
     body = lines.where("line_no > 1").withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))
     layouts = materialize(body.select(*_BLOCK).distinct().join(file_layouts(lines), "file_name"), "block_layouts")
-    texts = [f"get(fields, positions[{index}]) AS {name}_text" for index, name in enumerate(RUN_COLUMNS)]
-    unreadable = [f"WHEN {name} IS NULL AND {name}_text NOT IN {MISSING} THEN '{name}'" for name in RUN_COLUMNS]
+    types = list(RUN_TYPES.values())
+    in_order = f"""
+        CASE
+            WHEN NOT size(fields) <=> width THEN NULL
+            WHEN is_usual THEN fields
+            ELSE transform(positions, position -> fields[position])
+        END"""
+    sound = F.when(F.col("is_plain"), F.col("in_order")).otherwise(checked_fields("in_order", types))
+    values = {name: F.expr(cast_field(f"sound[{place}]", kind)) for place, (name, kind) in enumerate(RUN_TYPES.items())}
+    first_unreadable = "int(array_position(transform(sound, field -> field IS NULL), true)) - 1"
+    bad_column = f"IF(is_plain OR malformed IS NOT NULL, NULL, get(array{tuple(RUN_COLUMNS)}, {first_unreadable}))"
     malformed = "CASE WHEN width IS NULL THEN 'bad_header' WHEN NOT size(fields) <=> width THEN 'bad_shape' END"
     so_far = Window.partitionBy(*_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
@@ -56,9 +72,10 @@ def parse(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame
         .repartition(*_BLOCK)
         .join(layouts, _BLOCK, "left")
         .withColumn("fields", split_fields("line_text"))
-        .selectExpr(*_BLOCK, "line_no", "line_text", f"{malformed} AS malformed", *texts)
-        .withColumns({name: parse_as(f"{name}_text", kind) for name, kind in RUN_TYPES.items()})
-        .withColumn("bad_column", F.expr(f"CASE WHEN malformed IS NOT NULL THEN NULL {' '.join(unreadable)} END"))
+        .selectExpr(*_BLOCK, "line_no", "line_text", f"{malformed} AS malformed", f"{in_order} AS in_order")
+        .withColumn("is_plain", are_plain("in_order", types))
+        .withColumn("sound", sound)
+        .withColumns({**values, "bad_column": F.expr(bad_column)})
         .withColumn("reason", F.expr("IF(bad_column IS NULL, malformed, 'bad_value')"))
         .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
         .selectExpr("block", *VERDICT_COLUMNS, *RUN_COLUMNS)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import math
 import random
 import re
@@ -118,6 +119,14 @@ def as_lines(files):
     return [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
 
 
+def read_alone(spark, spellings, kind):
+    """Each text's value when checked as a field, and the value of those that would pass as a plain line."""
+    texts = spark.createDataFrame([(text, [text]) for text in spellings], "text string, fields array<string>")
+    checked = texts.withColumn("sound", csv_text.checked_fields("fields", [kind])[0])
+    plain = texts.where(csv_text.are_plain("fields", [kind])).selectExpr("text", "text AS sound")
+    return [dict(table.selectExpr("text", csv_text.cast_field("sound", kind)).collect()) for table in (checked, plain)]
+
+
 def write_files(folder, files, ending="\n"):
     folder.mkdir()
     for name, texts in files.items():
@@ -129,8 +138,18 @@ def write_files(folder, files, ending="\n"):
 @pytest.mark.parametrize("kind", SPELLINGS, ids=str)
 def test_values_are_read_strictly(spark, configure, kind, is_ansi):
     configure("spark.sql.ansi.enabled", is_ansi)
-    texts = spark.createDataFrame([(text,) for text in SPELLINGS[kind]], "text string")
-    assert dict(texts.withColumn("value", csv_text.parse_as("text", kind)).collect()) == SPELLINGS[kind]
+    checked, plain = read_alone(spark, SPELLINGS[kind], kind)
+    assert checked == SPELLINGS[kind] and plain.items() <= checked.items()
+
+
+@pytest.mark.parametrize("kind", [BIGINT, DOUBLE, DATE, STRING], ids=str)
+def test_the_shortcut_for_plain_lines_passes_only_what_a_strict_reader_accepts(spark, kind):
+    spellings = ["".join(letters) for size in range(6) for letters in itertools.product("-.07", repeat=size)]
+    spellings += ["NaN", *("9" * digits for digits in (18, 19, 309))]
+    spellings += [f"{year}-{month:02}-{day:02}" for year in (1900, 2024) for month in range(14) for day in range(33)]
+    _, plain = read_alone(spark, spellings, kind)
+    assert plain == {text: read_value(text, kind) for text in plain}
+    assert len(plain) == 1 + 2 * 365 if kind == DATE else len(plain) > 60
 
 
 def test_dirty_lines_load_as_they_do_line_by_line(spark):
