@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial, update_wrapper
 from typing import Generic, NamedTuple, ParamSpec
@@ -14,11 +15,20 @@ from plantloss.sources.scratch import materialize
 
 MONTH = "month"
 
+# Labels with so few values that all their combinations together are cheaper than a grouping set for each.
+_COARSE_LABELS = (MONTH, "shift", "department")
+
+# A sum, count or mean whose argument has at most two levels of brackets.
+_AGGREGATE_CALL = re.compile(r"\b(sum|count|avg)\(((?:[^()]|\((?:[^()]|\([^()]*\))*\))*)\)")
+
 _Arguments = ParamSpec("_Arguments")
 
 
 class Rollup(NamedTuple):
-    """Named SQL aggregates per value of one column or per ``MONTH``, and the step that makes a report of them."""
+    """Named figures per value of one column or per ``MONTH``, and the step that makes a report of them.
+
+    A figure is SQL over ``sum``, ``count`` and ``avg``, the aggregates that can be merged from subtotals.
+    """
 
     by: str
     aggregates: Mapping[str, str]
@@ -51,20 +61,37 @@ def sum_and_count(column: str) -> dict[str, str]:
 
 
 def in_one_scan(runs: DataFrame, rollups: Mapping[str, Rollup]) -> dict[str, Callable[[], DataFrame]]:
-    """Store the subtotals of all the reports now, from one pass with grouping sets, and return what builds each."""
+    """Store the subtotals of all the reports now, from one pass with grouping sets, and return what builds each.
+
+    Every set costs a copy of each run, so the coarse labels share one. Each distinct sum and count is computed once.
+    """
+    parts: dict[str, str] = {}
+
+    def from_subtotals(figure: str, merge: str) -> str:
+        def part(function: str, argument: str) -> str:
+            return f"{merge}({parts.setdefault(f'{function}({argument})', f'part_{len(parts)}')})"
+
+        def rewritten(call: re.Match[str]) -> str:
+            if call[1] == "avg":
+                return f"try_divide({part('sum', call[2])}, {part('count', call[2])})"
+            return part(*call.groups())
+
+        return _AGGREGATE_CALL.sub(rewritten, figure)
+
+    figures = {}
+    for report, (label, aggregates, _) in rollups.items():
+        merge = "sum" if label in _COARSE_LABELS else ""
+        figures[report] = [F.expr(f"{from_subtotals(sql, merge)} AS {name}") for name, sql in aggregates.items()]
     labels = list(dict.fromkeys(rollup.by for rollup in rollups.values()))
-    wanted = dict.fromkeys(aggregate for rollup in rollups.values() for aggregate in rollup.aggregates.values())
-    columns = {aggregate: f"figure_{number}" for number, aggregate in enumerate(wanted)}
-    label = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in labels)
-    subtotals = (
-        runs.withColumn(MONTH, month_start())
-        .groupingSets([[name] for name in labels], *labels)
-        .agg(F.expr(f"CASE {label} END AS label"), *[F.expr(f"{sql} AS {name}") for sql, name in columns.items()])
-    )
-    subtotals = materialize(subtotals, "subtotals")
-
-    def build(rollup: Rollup) -> DataFrame:
-        figures = [f"{columns[aggregate]} AS {name}" for name, aggregate in rollup.aggregates.items()]
-        return rollup.finish(subtotals.where(f"label = '{rollup.by}'").selectExpr(rollup.by, *figures))
-
-    return {name: partial(build, rollup) for name, rollup in rollups.items()}
+    coarse = tuple(label for label in labels if label in _COARSE_LABELS)
+    sets = dict.fromkeys(coarse if label in coarse else (label,) for label in labels)
+    flags = [F.expr(f"grouping({label}) = 0 AS by_{label}") for label in labels]
+    grouped = runs.withColumn(MONTH, month_start()).groupingSets(list(map(list, sets)), *labels)
+    subtotals = materialize(grouped.agg(*flags, *[F.expr(f"{sql} AS {part}") for sql, part in parts.items()]), "totals")
+
+    def build(report: str) -> DataFrame:
+        label, _, finish = rollups[report]
+        rows, wanted = subtotals.where(f"by_{label}"), figures[report]
+        return finish(rows.groupBy(label).agg(*wanted) if label in coarse else rows.select(label, *wanted))
+
+    return {report: partial(build, report) for report in rollups}
