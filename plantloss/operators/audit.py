@@ -58,21 +58,28 @@ def inconsistent_runs(runs: DataFrame, machines: DataFrame, tolerance: float = 0
 
 
 def double_bookings(priced: DataFrame) -> DataFrame:
-    """Every booking of a run after its first, with the leakage that it overstates.
+    """Every booking of a run after its first, with the leakage that it overstates."""
+    candidates = materialize(possible_copies(priced).select("production_id", "total_leakage", *RUN_COLUMNS), "copies")
+    return later_bookings(candidates).selectExpr(
+        "production_id", "first_production_id", "bookings", "total_leakage AS overstated_leakage"
+    )
 
-    A hash of a few telling columns picks out the candidates, and only those are compared in full.
-    """
-    bookings = priced.withColumn("fingerprint", F.xxhash64(*_TELLING_COLUMNS))
+
+def possible_copies(runs: DataFrame) -> DataFrame:
+    """The runs that agree with another in a hash of a few telling columns, none of which is a label."""
+    bookings = runs.withColumn("fingerprint", F.xxhash64(*_TELLING_COLUMNS))
     repeated = materialize(bookings.groupBy("fingerprint").count().where("count > 1").drop("count"), "repeated")
+    return look_up(bookings, repeated, ["fingerprint"], "left_semi").drop("fingerprint")
+
+
+def later_bookings(runs: DataFrame) -> DataFrame:
+    """The runs that equal an earlier one in every run column, with ``first_production_id`` and their ``bookings``.
+
+    Runs are compared in full and read twice, so pass a stored table of ``possible_copies``.
+    """
     # Inside a struct, null equals null.
-    candidates = look_up(bookings, repeated, ["fingerprint"], "left_semi").selectExpr(
-        "production_id", "total_leakage", f"struct({', '.join(RUN_COLUMNS)}) AS run"
-    )
-    candidates = materialize(candidates, "candidates")
+    packed = runs.withColumn("run", F.struct(*RUN_COLUMNS)).drop(*RUN_COLUMNS)
     first_booking = F.expr("min(production_id) AS first_production_id")
-    originals = candidates.groupBy("run").agg(first_booking, row_count("bookings")).where("bookings > 1")
-    return (
-        look_up(candidates, materialize(originals, "originals"), ["run"])
-        .where("production_id > first_production_id")
-        .selectExpr("production_id", "first_production_id", "bookings", "total_leakage AS overstated_leakage")
-    )
+    originals = packed.groupBy("run").agg(first_booking, row_count("bookings")).where("bookings > 1")
+    repeats = look_up(packed, materialize(originals, "originals"), ["run"])
+    return repeats.where("production_id > first_production_id").drop("run")

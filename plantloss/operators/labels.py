@@ -11,6 +11,9 @@ from plantloss.sources.scratch import materialize
 
 LABEL_COLUMNS = ["shift", "department", "downtime_reason"]
 
+# What gets typed or pasted around a label: spaces, no-break spaces, tabs and line breaks.
+_PADDING = " \u00a0\t\r\n"
+
 
 def label_variants(runs: DataFrame) -> DataFrame:
     """Each ``spelling`` that differs from a commoner one only in case or white space, with that ``usual_spelling``."""
@@ -41,3 +44,29 @@ def with_usual_labels(runs: DataFrame) -> DataFrame:
         runs = look_up(runs, fixes, [column], "left")
         runs = runs.withColumn(column, F.coalesce("usual_spelling", column)).drop("usual_spelling")
     return runs
+
+
+def label_repairs(runs: DataFrame) -> DataFrame:
+    """Each combination of the three labels that unifying changes, with the ``unified`` labels as a struct.
+
+    Unifying is more cautious than ``label_variants``, as its outcome is stored: it strips padding from the ends, makes
+    an empty label null, and gives labels that are equal in lower case their most frequent spelling. A tie goes to the
+    first by code point. The runs are reduced to their distinct combinations first, and all else works on those.
+    """
+    trimmed = [F.nullif(F.btrim(column, F.lit(_PADDING)), F.lit("")).alias(column) for column in LABEL_COLUMNS]
+    counted = runs.groupBy(*LABEL_COLUMNS).agg(row_count("run_count"))
+    labels = materialize(counted.select(F.struct(*LABEL_COLUMNS).alias("written"), "run_count", *trimmed), "labels")
+    usual = (
+        labels.unpivot("run_count", LABEL_COLUMNS, "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(total("run_count"))
+        .groupBy("column_name", F.lower("spelling").alias("plain"))
+        .agg(F.expr("min_by(spelling, (-run_count, spelling)) AS usual_spelling"), row_count("spellings"))
+    )
+    usual = materialize(usual.where("spellings > 1"), "usual_spellings")
+    for column in LABEL_COLUMNS:
+        fixes = usual.where(F.col("column_name") == column).select("plain", "usual_spelling")
+        labels = look_up(labels.withColumn("plain", F.lower(column)), fixes, ["plain"], "left")
+        labels = labels.withColumn(column, F.coalesce("usual_spelling", column)).drop("usual_spelling")
+    changed = labels.withColumn("unified", F.struct(*LABEL_COLUMNS)).where("unified != written")
+    return changed.select("written.*", "unified")

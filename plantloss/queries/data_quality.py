@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.operators import anomalies, audit, labels
+from plantloss.plans import cleaning
 from plantloss.queries.inputs import PRICED_RUNS_SQL, read_priced
 from plantloss.schemas import MEASURES, RUN_COLUMNS
+from plantloss.sources.scratch import new_location
 from plantloss.sources.tables import read_runs, read_table
 
 
@@ -69,6 +71,38 @@ DOUBLE_BOOKED_RUNS_SQL = f"""
     QUALIFY production_id > first_production_id"""
 
 
+def clean_production_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a table with unified labels and no double-booked or inconsistent runs, and account for every run."""
+    return cleaning.clean(spark, data_dir, new_location(spark, "clean")).account()
+
+
+def _per_label(template: str) -> str:
+    return ", ".join(template.replace("LABEL", column) for column in labels.LABEL_COLUMNS)
+
+
+CLEAN_PRODUCTION_TABLE_SQL = f"""
+    WITH trimmed AS (
+        SELECT * REPLACE (
+            {_per_label("nullif(trim(LABEL, ' ' || chr(160) || chr(9) || chr(13) || chr(10)), '') AS LABEL")})
+        FROM {PRICED_RUNS_SQL}),
+    counted AS (SELECT *, {_per_label("count(*) OVER (PARTITION BY LABEL) AS LABEL_uses")} FROM trimmed),
+    unified AS (
+        SELECT * REPLACE (
+            {_per_label("first(LABEL) OVER (PARTITION BY lower(LABEL) ORDER BY LABEL_uses DESC, LABEL) AS LABEL")})
+        FROM counted),
+    compared AS (
+        SELECT *, nullif(min(production_id) OVER copies, production_id) AS first_production_id
+        FROM unified WINDOW copies AS (PARTITION BY {", ".join(RUN_COLUMNS)}))
+    SELECT production_id,
+        CASE
+            WHEN first_production_id IS NOT NULL THEN 'double_booked'
+            WHEN production_id IN (SELECT production_id FROM ({RUN_CONSISTENCY_AUDIT_SQL})) THEN 'inconsistent'
+            ELSE 'kept'
+        END AS status,
+        first_production_id, shift, department, downtime_reason, total_leakage
+    FROM compared"""
+
+
 def downtime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run, flagged if its downtime is above the exact 98th percentile."""
     return anomalies.downtime_outliers(read_runs(spark, data_dir))
