@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantloss.operators import diagnostics, maintenance, trend
+from plantloss.operators import diagnostics, hot_spots, maintenance, trend
 from plantloss.queries.inputs import PRICED_RUNS_SQL, read_priced
 from plantloss.sources.tables import read_runs, read_table
 
@@ -98,6 +98,31 @@ LEAKAGE_PARETO_SQL = f"""
     WHERE amount > 0 WINDOW worst_first AS (ORDER BY amount DESC, machine_id, product_id)"""
 
 
+def leakage_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of machine, product, supplier, operator, shift and department that outleak every broader one."""
+    return hot_spots.leakage_hot_spots(read_priced(spark, data_dir))
+
+
+_SLICE = ", ".join(hot_spots.DIMENSIONS)
+_SLICE_BITS = {name: 32 >> place for place, name in enumerate(hot_spots.DIMENSIONS)}
+
+LEAKAGE_HOT_SPOTS_SQL = f"""
+    WITH slices AS (
+        SELECT {_SLICE}, count(*) AS run_count, avg(total_leakage) AS avg_leakage, 63 - grouping({_SLICE}) AS fixed
+        FROM {PRICED_RUNS_SQL} WHERE total_leakage IS NOT NULL GROUP BY CUBE ({_SLICE})
+        HAVING run_count >= 30
+            AND fixed = {" + ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _SLICE_BITS.items())}),
+    compared AS (
+        SELECT spot.* EXCLUDE (fixed, kept), max(broader.avg_leakage) AS baseline
+        FROM (SELECT * FROM slices, range(64) AS subsets (kept) WHERE kept & fixed = kept AND kept < fixed) AS spot
+        JOIN slices AS broader ON {" AND ".join(
+            f"broader.{name} IS NOT DISTINCT FROM if(kept & {bit} > 0, spot.{name}, NULL)"
+            for name, bit in _SLICE_BITS.items())}
+        GROUP BY ALL)
+    SELECT *, run_count * (avg_leakage - baseline) AS excess_leakage
+    FROM compared WHERE avg_leakage - baseline > abs(baseline) / 5 + 1e-9"""
+
+
 def machine_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downtime, maintenance cost, rejection and leakage per machine type and year of age."""
     return diagnostics.machine_age_effect(read_priced(spark, data_dir), read_table(spark, data_dir, "dim_machine"))
