@@ -8,11 +8,16 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantloss.config import CascadeRule
 from plantloss.distributed.quantiles import exact_medians
+from plantloss.distributed.skew import look_up
 from plantloss.functions.aggregates import row_count, total
 from plantloss.schemas import MEASURES
 from plantloss.sources.scratch import materialize
 
+# A loss that begins at most this long after another follows it promptly.
+PROMPT_MINUTES = 30
+
 
 def run_onsets(events: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per run with events, its ``onsets``: when each measure first began, earliest first and ties by name.
@@ -59,3 +64,60 @@ def precedence_counts(events: DataFrame, measures: Sequence[str]) -> dict[tuple[
     )
     found = couples.groupBy(F.expr("earlier.measure AS first"), F.expr("later.measure AS second")).count().collect()
     return dict.fromkeys(permutations(measures, 2), 0) | {(first, second): runs for first, second, runs in found}
+
+
+def succession_counts(runs: DataFrame, events: DataFrame, prompt_minutes: int = PROMPT_MINUTES) -> DataFrame:
+    """Per ``cause`` and ``effect`` that ever begin in the same booked run, how their onsets relate.
+
+    ``shared_runs`` have both, in ``lead_runs`` the cause begins strictly earlier, and in ``prompt_runs`` the effect
+    also follows promptly with no other onset between. A run has at most one onset per measure, which bounds its pairs.
+    """
+    couples = (
+        run_onsets(events)
+        .join(runs, "production_id", "left_semi")
+        .selectExpr("onsets", "inline(onsets) AS (cause_at, cause)")
+        .withColumn("next_at", F.expr("array_min(filter(onsets.onset, onset -> onset > cause_at))"))
+        .selectExpr("cause", "cause_at", "next_at", "inline(onsets) AS (effect_at, effect)")
+        .where("cause != effect")
+    )
+    is_prompt = f"effect_at = next_at AND effect_at - cause_at <= INTERVAL {prompt_minutes} MINUTES"
+    return couples.groupBy("cause", "effect").agg(
+        row_count("shared_runs"), row_count("lead_runs", "cause_at < effect_at"), row_count("prompt_runs", is_prompt)
+    )
+
+
+def knock_on_alerts(starts: DataFrame, rules: Sequence[CascadeRule], minutes: int = PROMPT_MINUTES) -> DataFrame:
+    """Per run and rule whose effect started after its cause, and within so many minutes: when, and how often.
+
+    ``starts`` is a stored table of distinct ``production_id``, ``measure`` and ``started_at``. ``effect_at`` is the
+    first of the ``firings``, and ``cause_at`` the last start of the cause before it.
+
+    Time is cut into periods of that length. An effect fires if it follows the first cause of its own period or is near
+    enough to the last of the one before. So it meets a single row, however fast and long a sensor chatters.
+    """
+    span, same_cause = f"{minutes} MINUTES", ["production_id", "cause"]
+    links = ", ".join(f"('{cause}', '{effect}')" for cause, effect in dict.fromkeys((r.cause, r.effect) for r in rules))
+    timed = starts.withColumn("period", F.window("started_at", span)["start"])
+    causes = timed.where(F.col("measure").isin([rule.cause for rule in rules])).withColumnRenamed("measure", "cause")
+    reach = (
+        causes.withColumn("is_carried", F.expr("explode(array(false, true))"))
+        .groupBy(*same_cause, F.expr(f"IF(is_carried, period + INTERVAL {span}, period) AS period"))
+        .agg(
+            F.expr("min(started_at) FILTER (WHERE NOT is_carried) AS first_within"),
+            F.expr("max(started_at) FILTER (WHERE is_carried) AS last_before"),
+        )
+    )
+    effects = timed.selectExpr("*", f"inline(CAST(array({links}) AS array<struct<cause string, effect string>>))")
+    fired = (
+        look_up(effects.where("measure = effect"), materialize(reach, "cause_periods"), [*same_cause, "period"])
+        .where(f"started_at > first_within OR started_at - last_before <= INTERVAL {span}")
+        .groupBy(*same_cause, "effect")
+        .agg(F.min("started_at").alias("effect_at"), row_count("firings"))
+    )
+    return (
+        look_up(causes, materialize(fired, "fired_rules"), same_cause)
+        .where("started_at < effect_at")
+        .groupBy(*fired.columns)
+        .agg(F.max("started_at").alias("cause_at"))
+        .select(*same_cause, "effect", "cause_at", "effect_at", "firings")
+    )

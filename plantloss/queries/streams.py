@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantloss.config import DEFAULT_RULES
 from plantloss.queries.inputs import LATEST_MESSAGES_SQL, PRICED_RUNS_SQL, SCORED_RUNS_SQL, priced_sql
 from plantloss.schemas import RUN_COLUMNS
 from plantloss.sources.scratch import new_location
 from plantloss.sources.tables import read_runs, stream_table
+from plantloss.streaming.events import CascadeAlerts
 from plantloss.streaming.messages import CascadeTotals, CurrentRuns, MessageLog, RejectionAlerts
 from plantloss.streaming.production import BreakdownEpisodes, DailyLeakage, PriorityScores, SlidingDowntime
 
@@ -116,3 +118,20 @@ STREAM_BREAKDOWN_EPISODES_SQL = """
         coalesce(200 * sum(downtime_hrs), 0) AS downtime_loss
     FROM (SELECT *, count(*) FILTER (gap > 3) OVER (PARTITION BY machine_id ORDER BY run_date) AS episode FROM gaps)
     GROUP BY machine_id, episode"""
+
+
+def stream_cascade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each run in which a loss is followed by its knock-on loss within half an hour."""
+    alerts = CascadeAlerts(spark, new_location(spark, "cascade_alerts"))
+    return alerts.catch_up(stream_table(spark, data_dir, "loss_events"))
+
+
+STREAM_CASCADE_ALERTS_SQL = f"""
+    SELECT production_id, cause, effect,
+        first(earlier.started_at ORDER BY later.started_at, earlier.started_at DESC) AS cause_at,
+        min(later.started_at) AS effect_at, count(DISTINCT later.started_at) AS firings
+    FROM loss_events AS earlier JOIN loss_events AS later USING (production_id)
+    JOIN (VALUES {", ".join(str((rule.cause, rule.effect)) for rule in DEFAULT_RULES)}) AS rules (cause, effect)
+        ON earlier.measure = cause AND later.measure = effect
+    WHERE later.started_at > earlier.started_at AND later.started_at <= earlier.started_at + INTERVAL 30 MINUTES
+    GROUP BY ALL"""

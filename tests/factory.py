@@ -53,6 +53,15 @@ def message(message_id: int, production_id: int, revision: int = 1, is_void: boo
     return {**({} if is_void else run(**values)), **header, "sent_at": datetime(2026, 1, 1)}
 
 
+def minute(number: float) -> datetime:
+    """A clock time so many minutes after one o'clock, in a night when many clocks are put forward at two."""
+    return datetime(2025, 3, 30, 1) + timedelta(minutes=number)
+
+
+def event(measure: str | None, minutes: float, production_id: int | None = 0) -> dict:
+    return {"event_id": 0, "production_id": production_id, "measure": measure, "started_at": minute(minutes)}
+
+
 def numbered(rows: Iterable[dict]) -> list[dict]:
     """Give runs without a ``production_id`` their place in the list."""
     return [{"production_id": index, **row} for index, row in enumerate(rows)]

@@ -5,14 +5,16 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from plantloss.config import CascadeModel, CascadeRule, Settings
 from plantloss.queries import streams
 from plantloss.schemas import SchemaError
 from plantloss.sources.tables import read_runs, stream_table
+from plantloss.streaming.events import CascadeAlerts
 from plantloss.streaming.messages import CascadeTotals, CurrentRuns, MessageLog, RejectionAlerts
 from plantloss.streaming.production import BreakdownEpisodes, DailyLeakage, PriorityScores, SlidingDowntime
 from tests import event_log, factory
 from tests.compare import assert_same, run_sql
-from tests.factory import day, message, run
+from tests.factory import day, event, message, minute, run
 
 FEED, FACT = "production_feed", "fact_production"
 LIVE_TABLES = {
@@ -24,6 +26,7 @@ LIVE_TABLES = {
     DailyLeakage: (FACT, streams.STREAM_DAILY_LEAKAGE_SQL),
     SlidingDowntime: (FACT, streams.STREAM_SLIDING_DOWNTIME_SQL),
     BreakdownEpisodes: (FACT, streams.STREAM_BREAKDOWN_EPISODES_SQL),
+    CascadeAlerts: ("loss_events", streams.STREAM_CASCADE_ALERTS_SQL),
 }
 
 
@@ -80,6 +83,29 @@ def test_a_late_breakdown_joins_two_episodes(deliver):
     assert deliver(BreakdownEpisodes, [between]).collect() == [(1, day(0), day(6), 3, 600.0)]
 
 
+def test_a_late_cause_raises_an_alert_and_revises_it_in_any_time_zone(spark, configure, tmp_path, deliver):
+    configure("spark.sql.session.timeZone", "Europe/Berlin")
+    rule = (0, "rejected_units", "rework_units")
+    effects = [event("rework_units", minutes) for minutes in (45, 75, 75, 75.001, 200, 210)]
+    assert deliver(CascadeAlerts, [*effects, event("rejected_units", 200), event("Rejected_units", 44)]).collect() == [
+        (*rule, minute(200), minute(210), 1)
+    ]
+    late = [event("rejected_units", 45), event("rejected_units", 14.999), event("rejected_units", 40, production_id=1)]
+    assert deliver(CascadeAlerts, late, effects).collect() == [(*rule, minute(45), minute(75), 2)]
+    assert not list(tmp_path.glob("live/alerts/commit=000000000002*/bucket=*"))
+
+
+def test_a_chattering_sensor_is_not_paired_with_itself(spark, tmp_path):
+    measure = "IF(id % 2 = 0, 'energy_cost', 'fuel_consumption') AS measure"
+    started_at = f"TIMESTAMP_NTZ '{minute(0)}' + id * INTERVAL 10 MILLISECONDS AS started_at"
+    chatter = spark.range(400_000).selectExpr("id AS event_id", "7L AS production_id", measure, started_at)
+    chatter.write.parquet(str(tmp_path / "loss_events.parquet"))
+    settings = Settings(cascade=CascadeModel(rules=(CascadeRule("energy_cost", "fuel_consumption", 1.0),) * 2))
+    alerts = CascadeAlerts(spark, tmp_path / "live", settings)
+    (alert,) = alerts.catch_up(stream_table(spark, str(tmp_path), "loss_events")).collect()
+    assert (alert.cause_at, alert.firings) == (minute(0), 200_000)
+
+
 def test_a_corrected_typo_leaves_no_trace_in_the_totals(deliver):
     booked = [message(1, 1, leakage=0.1), message(2, 2, leakage=1e17), message(3, 3, machine_id=2)]
     corrected = [message(4, 2, revision=2, leakage=0.2), message(5, 3, revision=2, is_void=True)]
