@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +40,46 @@ def paired_moments(rows: DataFrame, columns: Sequence[tuple[str, str]]) -> DataF
         .withColumn("found", F.expr("try_element_at(results, position)"))
         .selectExpr("position", "names.*", "coalesce(found.n, 0) AS n", "found.moments.*")
     )
+
+
+def all_pair_scatter(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every two columns ``x`` and ``y`` that are ever known together: ``n``, ``sxx``, ``syy`` and ``sxy``.
+
+    These are sums of products of deviations over the rows that have both, and exactly 0 for a constant column.
+    Unlike ``paired_moments``, this does not copy each row for each pair: a task reduces its rows to a few matrices.
+    """
+    columns = list(columns)
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Entry [y, x] of each matrix is about x, in the rows that have y too.
+        n, mean, sxx, sxy = np.zeros((4, len(columns), len(columns)))
+        for batch in batches:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            known, (more, centre) = ~np.isnan(values), np.zeros((2, *n.shape))
+            for y, has_y in enumerate(known):
+                both = known & has_y
+                lowest = np.where(both.any(axis=1), values.min(axis=1, where=both, initial=np.inf), 0)
+                more[y] = both.sum(axis=1)
+                centre[y] = lowest + (values - lowest[:, None]).sum(axis=1, where=both) / np.maximum(more[y], 1)
+            for y, has_y in enumerate(known):
+                deviations = np.where(known & has_y, values - centre[y, :, None], 0)
+                sxx[y] += np.einsum("xr,xr->x", deviations, deviations)
+                sxy[y] += np.einsum("xr,xr->x", deviations, np.nan_to_num(values[y]) - centre[:, y, None])
+            share, step = more / np.maximum(n + more, 1), centre - mean
+            sxx += n * share * step * step
+            sxy += n * share * step * step.T
+            n, mean = n + more, mean + share * step
+        names = zip(("y", "x"), zip(*product(columns, repeat=2)))
+        figures = {"n": n, "mean_x": mean, "mean_y": mean.T, "sxx": sxx, "syy": sxx.T, "sxy": sxy}
+        yield pa.record_batch(dict(names) | {name: matrix.ravel() for name, matrix in figures.items()})
+
+    schema = "y string, x string, n double, mean_x double, mean_y double, sxx double, syy double, sxy double"
+    parts = rows.selectExpr(*[f"double({name}) AS {name}" for name in columns]).mapInArrow(summarise, schema)
+    # Measured from the means of the largest part, the parts merge without loss however far from zero they lie.
+    pair = Window.partitionBy("x", "y")
+    shifts = {f"d{side}": F.col(f"mean_{side}") - F.max_by(f"mean_{side}", "n").over(pair) for side in "xy"}
+    sums = [
+        F.expr(f"sum(s{a}{b} + n * d{a} * d{b}) - sum(n * d{a}) * sum(n * d{b}) / sum(n) AS s{a}{b}")
+        for a, b in ("xx", "yy", "xy")
+    ]
+    return parts.where("n > 0").withColumns(shifts).groupBy("x", "y").agg(F.expr("bigint(sum(n)) AS n"), *sums)

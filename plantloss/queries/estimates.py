@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.config import DEFAULT_RULES
 from plantloss.models import breakdown, cascade_rules, effects, forecast, rejection, schedule, segments, work_orders
+from plantloss.models.rule_screening import screen_links
 from plantloss.operators import sketches
 from plantloss.queries.inputs import read_priced
+from plantloss.schemas import MEASURES
 from plantloss.sources.tables import read_optional_table, read_runs, read_table
 
 
@@ -55,7 +57,41 @@ FIT_CASCADE_COEFFICIENTS_SQL = f"""
 
 
 def cascade_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plausible link between two losses, with its strength from the runs and its direction from the events."""
+    """For every two measures, how one grows with the other and follows it in time, and if that suggests a rule."""
+    return screen_links(read_runs(spark, data_dir), read_table(spark, data_dir, "loss_events"))
+
+
+CASCADE_RULE_DISCOVERY_SQL = f"""
+    WITH measures AS (SELECT unnest({MEASURES}) AS measure),
+    readings AS (
+        SELECT production_id, measure, value::DOUBLE AS value
+        FROM fact_production UNPIVOT (value FOR measure IN ({", ".join(MEASURES)}))),
+    fits AS (
+        SELECT a.measure AS cause, b.measure AS effect, regr_slope(b.value, a.value) AS coefficient,
+            CASE WHEN min(b.value) < max(b.value) THEN corr(b.value, a.value) ** 2 END AS r_squared
+        FROM readings AS a JOIN readings AS b USING (production_id)
+        GROUP BY 1, 2 HAVING count(*) >= 3 AND min(a.value) < max(a.value)),
+    onsets AS (
+        SELECT production_id, measure, min(started_at) AS onset,
+            dense_rank() OVER (PARTITION BY production_id ORDER BY min(started_at)) AS place
+        FROM loss_events SEMI JOIN fact_production USING (production_id) SEMI JOIN measures USING (measure)
+        WHERE started_at IS NOT NULL GROUP BY 1, 2),
+    counts AS (
+        SELECT a.measure AS cause, b.measure AS effect, count(*) AS shared, count(*) FILTER (a.place < b.place) AS led,
+            count(*) FILTER (b.place = a.place + 1 AND b.onset <= a.onset + INTERVAL 30 MINUTES) AS prompt,
+            count(*) FILTER (a.place = b.place + 1 AND a.onset <= b.onset + INTERVAL 30 MINUTES) AS reverse
+        FROM onsets AS a JOIN onsets AS b USING (production_id) GROUP BY 1, 2)
+    SELECT cause, effect, [cause, effect] IN {[[rule.cause, rule.effect] for rule in DEFAULT_RULES]} AS is_assumed,
+        coefficient, r_squared,
+        coalesce(shared, 0) AS shared_runs, coalesce(led, 0) AS lead_runs, coalesce(prompt, 0) AS prompt_runs,
+        (coefficient > 0 AND 10 * led > 7 * shared AND led >= 30
+            AND (r_squared > 0.2 OR 10 * prompt > shared AND prompt >= greatest(30, 5 * reverse))) IS TRUE AS proposed
+    FROM (SELECT * FROM measures AS a (cause), measures AS b (effect) WHERE cause != effect)
+    LEFT JOIN fits USING (cause, effect) LEFT JOIN counts USING (cause, effect)"""
+
+
+def cascade_rule_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plausible link between two losses, tested with the other losses held fixed, and a verdict on it."""
     return cascade_rules.discover_rules(read_runs(spark, data_dir), read_optional_table(spark, data_dir, "loss_events"))
 
 

@@ -264,7 +264,7 @@ def test_discovery_confirms_neither_a_reversed_link_nor_a_coefficient_that_is_fa
 
 
 def test_discovery_supports_nothing_without_runs(spark, empty):
-    assert cascade_rules.supported_rules(estimates.cascade_rule_discovery(spark, empty)) == ()
+    assert cascade_rules.supported_rules(estimates.cascade_rule_evidence(spark, empty)) == ()
 
 
 def test_schedule_picks_the_interval_that_a_search_finds_cheapest(spark):

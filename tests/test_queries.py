@@ -7,7 +7,7 @@ from tests.compare import assert_same, run_sql
 
 CATALOG = queries.catalog()
 WITH_SQL = [name for name, query in CATALOG.items() if queries.sql_definition(query)]
-ALWAYS_SOME_ROWS = ["cascade_rule_discovery", "dashboard_from_csv"]
+ALWAYS_SOME_ROWS = ["cascade_rule_evidence", "dashboard_from_csv"]
 
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
