@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from plantloss import queries
 from plantloss.config import Settings
 from plantloss.operators import cascade
-from plantloss.plans import batch_analysis, dashboard, exports, ingest, management_report, report_pack, star_schema
+from plantloss.plans import (
+    batch_analysis,
+    cleaning,
+    dashboard,
+    exports,
+    ingest,
+    management_report,
+    report_pack,
+    star_schema,
+)
 from plantloss.plans.corrections import ProductionStore
 from plantloss.plans.rescoring import ScoreStore
 from plantloss.plans.restatement import MonthlyLedger
@@ -25,6 +34,7 @@ from plantloss.session import get_session
 from plantloss.sources import csv_files, files
 from plantloss.sources.outputs import write_table
 from plantloss.sources.tables import read_runs, read_table, stream_table, table_path
+from plantloss.streaming.events import CascadeAlerts
 from plantloss.streaming.messages import CascadeTotals, CurrentRuns, MessageLog, RejectionAlerts
 from plantloss.streaming.production import BreakdownEpisodes, DailyLeakage, PriorityScores, SlidingDowntime
 
@@ -38,6 +48,7 @@ _STREAMS = {
     "daily-leakage": (DailyLeakage, "fact_production"),
     "sliding-downtime": (SlidingDowntime, "fact_production"),
     "breakdown-episodes": (BreakdownEpisodes, "fact_production"),
+    "cascade-alerts": (CascadeAlerts, "loss_events"),
 }
 
 _LOCATIONS = {
@@ -81,6 +92,12 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingest.load_files(spark, options.source, options.output).rejected.groupBy("reason", "bad_column").count()
 
 
+def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Unify labels, set double-booked and inconsistent runs aside, and store the clean production table."""
+    cleaning.clean(spark, options.data, options.output, options.settings.rates)
+    return cleaning.read_summary(spark, options.output)
+
+
 def _analyse(spark: SparkSession, options: Namespace) -> DataFrame:
     """Compute leakage, priority, cascade and what-if savings, and write them with a summary."""
     return batch_analysis.run(spark, options.source, options.output, options.format, options.settings)
@@ -189,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help=_LOCATIONS["output"])
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     add(_ingest, "source", "output")
+    add(_clean, "data", "output", settings=True)
     analyse = add(_analyse, "source", "output", settings=True)
     analyse.add_argument("--format", choices=ingest.INPUT_FORMATS, default="parquet", help="raw-csv has no ids")
     add(_export, "data", "output", settings=True).add_argument("table", choices=["production", "cascade", "enriched"])

@@ -71,12 +71,24 @@ def test_without_a_finished_cascade_table_only_the_cascade_page_is_skipped(spark
         assert_holds_its_query(spark, tmp_path / row.table_name, awkward)
 
 
-def test_a_dashboard_from_raw_files_equals_one_after_a_load(spark, typical, tmp_path, command):
+def test_a_dashboard_from_raw_files_equals_one_after_a_load_and_replaces_a_stopped_one(
+    spark, typical, tmp_path, command, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
     lines, raw, output = read_table(spark, typical, "production_csv"), tmp_path / "raw", tmp_path / "dashboard"
     raw.mkdir()
     for name, rows in lines.toPandas().sort_values("line_no").groupby("file_name"):
         (raw / name).write_text("".join(f"{line}\n" for line in rows.line_text), encoding="utf-8")
     rejected = ingest.load_lines(lines, str(tmp_path)).rejected
+
+    write_table(spark.range(5), str(output / "control_sheet"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(dashboard, "_write_sheet", stop)
+        dashboard.refresh_from_lines(lines.where("line_no < 5"), str(output))
+    assert "has not finished" in spark.read.parquet(str(output / "control_sheet")).first().stale
+    (output / "top_problems" / "_temporary" / "0").mkdir(parents=True)
     command("dashboard-from-csv", "--source", raw, "--output", output)
 
     sheet = spark.read.parquet(str(output / "control_sheet"))
@@ -90,6 +102,14 @@ def test_a_dashboard_from_raw_files_equals_one_after_a_load(spark, typical, tmp_
     ]
 
 
+def test_the_clean_table_serves_as_a_data_folder(tmp_path, command):
+    rows = factory.numbered([factory.run(7.0), factory.run(7.0, shift=" morning"), factory.run(-1.0)])
+    data_dir = factory.write_data(tmp_path, fact_production=rows)
+    summary = command("clean", "--data", data_dir, "--output", tmp_path / "ok")
+    assert all(status in summary for status in ("kept", "double_booked", "inconsistent"))
+    assert " 7.0" in command("query", "top_machines", "--data", tmp_path / "ok")
+
+
 def test_the_management_report_reads_as_text_and_replaces_an_earlier_one(tmp_path, command):
     for leakage in (1.0, 1234566.5):
         rows = [factory.run(leakage, machine_id=7, product_id=12), factory.run(-2000.5, machine_id=10, shift=None)]
