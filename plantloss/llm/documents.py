@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantloss.llm.execution import hashed_if_small
 from plantloss.sources.tables import table_path
 
 # A word is a run of anything but these characters.
@@ -63,12 +64,18 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     """Join a table with at most one ``finding`` per ``doc_id`` and ``version`` to the documents.
 
     Returns them with the finding, or null, in a new column, and that column's name. Findings are far smaller than
-    their texts, so they are hashed partition by partition, which spares sorting the texts.
+    their texts, so as a rule they can be hashed partition by partition, which spares sorting the texts.
     """
     doc_id, version, finding = (unused_name(docs, name) for name in ("found_id", "found_version", "finding"))
     found = findings.select("doc_id", "version", "finding").toDF(doc_id, version, finding)
     same_text = (F.col("doc_id") == F.col(doc_id)) & (_version() == F.col(version))
-    return docs.join(found.hint("shuffle_hash"), same_text, "left").drop(doc_id, version), finding
+    return docs.join(hashed_if_small(found), same_text, "left").drop(doc_id, version), finding
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents, unchanged, whose ``doc_id`` is not in a table of that one column."""
+    name = unused_name(docs, "unwanted")
+    return docs.join(ids.toDF(name), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -6,6 +6,7 @@ import io
 import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
@@ -26,7 +27,12 @@ Columns = Mapping[str, object]
 # A task works on about this much text at a time. A longer document is a slice of its own.
 SLICE_BYTES = 4 << 20
 
+# A hash table cannot spill, and takes up to some ten times the stored size of its rows.
+_HASHED_BYTES_PER_TASK = 16 << 20
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_switching = threading.Lock()
+_running_steps: Counter[SparkSession] = Counter()
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
@@ -46,6 +52,16 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return stored(rows.sparkSession, label, lambda: rows)
 
 
+def hashed_if_small(rows: DataFrame) -> DataFrame:
+    """Ask that a join hash this side instead of sorting both, but only if each task's share of it fits in memory.
+
+    The size is that of the stored table that the rows come from. A larger one is left to a sort-merge join.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash") if size <= tasks * _HASHED_BYTES_PER_TASK else rows
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
@@ -113,11 +129,18 @@ def _as_array(values: object, kind: pa.DataType) -> pa.Array:
 
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(_FREE_SHUFFLES) == "true":
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """Turn the setting on while any step of the session runs, unless the session has made a choice of its own."""
+    with _switching:
+        is_ours = spark in _running_steps or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            _running_steps[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, "false")
+        with _switching:
+            if is_ours:
+                _running_steps[spark] -= 1
+                if not _running_steps[spark]:
+                    del _running_steps[spark]
+                    spark.conf.unset(_FREE_SHUFFLES)
