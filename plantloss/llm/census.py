@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plantloss.llm import arrays
 from plantloss.llm.execution import SLICE_BYTES, Columns, arrow_layout, as_batch, ship_library
 
-_REPORTS = "block long, hash_range long, entries binary"
+_REPORTS = "block long, hash_range long, keys binary, notes binary"
 _ANSWERS = "sender long, hash_range long, answers binary"
 
 
@@ -28,11 +28,11 @@ class Census(Protocol):
 
     schema: str
 
-    def report(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The block's distinct 64-bit sequence hashes in ascending order, and a 32-bit value for each."""
+    def report(self, block: pa.Table) -> tuple[np.ndarray, pa.Array]:
+        """The block's distinct 64-bit sequence hashes in ascending order, and a note of a few bytes on each."""
 
-    def tally(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A 32-bit answer per sequence, from the ascending values that the blocks reported for it."""
+    def tally(self, notes: np.ndarray, order: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A 32-bit answer per sequence, from notes end to end. Each stretch of ``order`` numbers a sequence's notes."""
 
     def conclude(self, block: pa.Table, answers: np.ndarray) -> Columns:
         """The block's result rows, given the answers in the order of its report."""
@@ -50,23 +50,25 @@ def take_census(texts: DataFrame, census: Census) -> DataFrame:
     reports_layout, answers_layout, result_layout = map(arrow_layout, (_REPORTS, _ANSWERS, census.schema))
 
     def report(block: pa.Table) -> pa.Table:
-        hashes, values = census.report(block)
+        hashes, notes = census.report(block)
+        notes, note_offsets = arrays.unpack(notes)
         hash_ranges = (hashes >> 32) * np.uint64(count) >> 32
         offsets = arrays.run_offsets(hash_ranges)
         messages = {
             "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
             "hash_range": hash_ranges[offsets[:-1]],
-            "entries": arrays.pack(hashes << 32 | values.astype(np.uint64), offsets),
+            "keys": arrays.pack(hashes.astype(np.uint32), offsets),
+            "notes": arrays.pack(notes, note_offsets[offsets]),
         }
         return pa.table(as_batch(messages, reports_layout))
 
     def answer(messages: pa.Table) -> pa.Table:
-        entries, offsets = arrays.unpack(messages["entries"], np.uint64)
-        order = np.argsort(entries)
-        entries = entries[order]
-        sequences = arrays.run_offsets(entries >> 32)
-        answers = np.empty(len(entries), np.uint32)
-        answers[order] = np.repeat(census.tally(entries.astype(np.uint32), sequences), np.diff(sequences))
+        keys, offsets = arrays.unpack(messages["keys"], np.uint32)
+        entries = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+        order, sequences = entries & 0xFFFFFFFF, arrays.run_offsets(entries >> 32)
+        tallies = census.tally(arrays.unpack(messages["notes"])[0], order, sequences)
+        answers = np.empty(len(keys), np.uint32)
+        answers[order] = np.repeat(tallies, np.diff(sequences))
         replies = {"sender": messages["block"], "hash_range": messages["hash_range"]}
         return pa.table(as_batch({**replies, "answers": arrays.pack(answers, offsets)}, answers_layout))
 

@@ -67,12 +67,13 @@ class ShingleCensus:
     similarity: Similarity
     schema = "doc_id long, size long, private long, digest binary, group long, anchor long, shingles binary"
 
-    def report(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def report(self, block: pa.Table) -> tuple[np.ndarray, pa.Array]:
         hashes, _, shingles = self._sets(block["text"])
-        return hashes, np.bincount(shingles, minlength=len(hashes))
+        documents = np.bincount(shingles, minlength=len(hashes)).astype(np.uint32)
+        return hashes, arrays.pack(documents, np.arange(len(hashes) + 1))
 
-    def tally(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return np.minimum(arrays.sums(values.astype(np.int64), offsets), 2**32 - 1)
+    def tally(self, notes: np.ndarray, order: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.minimum(arrays.sums(notes.view(np.uint32)[order].astype(np.int64), offsets), 2**32 - 1)
 
     def conclude(self, block: pa.Table, answers: np.ndarray) -> Columns:
         hashes, rows, shingles = self._sets(block["text"])

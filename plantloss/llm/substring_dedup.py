@@ -73,21 +73,24 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     """Stretches of ``length`` words from word ``start`` that also occur in ``source``, a document with a smaller id.
 
     Rows name ``doc_id`` and the text's ``version``. They may overlap, and together they cover exactly the windows of
-    ``min_words`` words that an earlier document has.
+    ``min_words`` words that an earlier document has. In periodic text, overlapping occurrences of one such passage
+    are a single stretch.
     """
     suffixes = take_census(comparable_texts(docs), SuffixCensus(repeats.min_words))
     suffixes = store(suffixes.withColumn("leaf", _leaf_id()), "suffixes")
-    leaves = suffixes.groupBy("path").agg(F.min("doc_id").alias("first_doc")).withColumn("leaf", _leaf_id())
+    first_doc = F.min(F.array_min("places.doc_id")).alias("first_doc")
+    leaves = suffixes.groupBy("path").agg(first_doc).withColumn("leaf", _leaf_id())
     matches = store(_match_in_subtrees(_partition(store(leaves, "leaves"), repeats), repeats.min_words), "matches")
     is_copy = F.col("doc_id") > F.col("first_doc")
     return (
         look_up(suffixes.drop("path"), matches, ["leaf"])
+        .select("length", "first_doc", "depth", "source", F.inline("places"))
         .where(is_copy | F.col("depth").isNotNull())
         .select(
             "doc_id",
             "version",
             "start",
-            F.when(is_copy, F.col("length")).otherwise(F.col("depth")).alias("length"),
+            (F.col("run") + F.when(is_copy, F.col("length")).otherwise(F.col("depth"))).alias("length"),
             F.when(is_copy, F.col("first_doc")).otherwise(F.col("source")).alias("source"),
         )
     )

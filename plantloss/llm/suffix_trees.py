@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from plantloss.llm import arrays
 from plantloss.llm.execution import Columns
@@ -18,7 +19,10 @@ from plantloss.llm.words import Words
 
 # What the census learns of a window: that several documents hold it, and that different words precede it.
 _SHARED, _LEFT_DIVERSE = 1, 2
-_FLAG_BITS = 2
+
+# A block's note on a window is the word that always precedes it there, if one does. Then comes one of these bytes,
+# which no word holds: the second if several of the block's documents have the window.
+_ENDS_PRIVATE, _ENDS_SHARED = b" \n"
 
 
 @dataclass(frozen=True)
@@ -28,28 +32,42 @@ class SuffixCensus:
     Shipping every suffix would cost the text many times over. But a suffix whose first window is in no other document
     lies under no deep node that matters, and one whose window always follows the same word only continues the repeat
     that the suffix before it spells. The rest are chosen. Each runs until the next chosen one takes over or its
-    windows stop being shared, so together they hold each repeated passage about once. The census may choose too many,
-    which is harmless, because the trees compare the words themselves.
+    windows stop being shared, so together they hold each repeated passage about once. Preceding words are compared as
+    they are, so windows with equal hashes can only make the census choose too many. That is harmless, because the
+    trees compare the words themselves.
+
+    A block lists each distinct path once, with its ``places``. In periodic text a path recurs before its first window
+    has ended, and one place stands for the whole ``run`` of words from its first such start to its last.
     """
 
     min_words: int
-    schema = "doc_id long, version long, start long, length long, path string"
+    schema = "path string, length long, places array<struct<doc_id long, version long, start long, run long>>"
 
-    def report(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        hashes, counts = Words.of(block["text"]).windows(self.min_words)
-        # Two occurrences of a window follow the same word exactly if the windows before them are equal.
-        before = np.roll(hashes, 1).astype(np.uint32) >> _FLAG_BITS
-        before[arrays.offsets_of(counts)[:-1][counts > 0]] = 0
+    def report(self, block: pa.Table) -> tuple[np.ndarray, pa.Array]:
+        words = Words.of(block["text"])
+        hashes, counts = words.windows(self.min_words)
+        vocabulary = words.coded.dictionary.cast(pa.binary())
+        no_word = len(vocabulary)
+        before = words.coded.indices.to_numpy()[arrays.ranges(words.offsets[:-1] - 1, counts)]
+        before[arrays.offsets_of(counts)[:-1][counts > 0]] = no_word
         order = np.argsort(hashes)
         hashes, before, doc_ids = hashes[order], before[order], np.repeat(block["doc_id"].to_numpy(), counts)[order]
         firsts = arrays.run_offsets(hashes)[:-1]
-        flags = _SHARED * _varies(doc_ids, firsts) | _LEFT_DIVERSE * _varies(before, firsts)
-        return hashes[firsts], before[firsts] << _FLAG_BITS | flags
-
-    def tally(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        within_blocks = np.bitwise_or.reduceat(values, offsets[:-1]) & (_SHARED | _LEFT_DIVERSE)
-        across = _SHARED * (np.diff(offsets) > 1) | _LEFT_DIVERSE * _varies(values >> _FLAG_BITS, offsets[:-1])
-        return within_blocks | across
+        contexts = pa.concat_arrays([vocabulary, pa.array([b""])])
+        notes = [pc.binary_join_element_wise(contexts, bytes([end]), b"") for end in (_ENDS_PRIVATE, _ENDS_SHARED)]
+        context = np.where(_varies(before, firsts), no_word, before[firsts])
+        return hashes[firsts], pa.concat_arrays(notes).take(context + len(contexts) * _varies(doc_ids, firsts))
+
+    def tally(self, notes: np.ndarray, order: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        ends = np.append(-1, np.flatnonzero((notes == _ENDS_PRIVATE) | (notes == _ENDS_SHARED)))
+        blocks = np.diff(offsets)
+        shared = np.flatnonzero((blocks > 1) | (notes[ends[1:]] == _ENDS_SHARED)[order[offsets[:-1]]])
+        read, firsts = order[arrays.ranges(offsets[shared], blocks[shared])], arrays.offsets_of(blocks[shared])[:-1]
+        starts, lengths = ends[read] + 1, ends[read + 1] - ends[read] - 1
+        before = arrays.pack(notes[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)).dictionary_encode()
+        flags = np.zeros(len(blocks), np.uint32)
+        flags[shared] = _SHARED | _LEFT_DIVERSE * (_varies(before.indices.to_numpy(), firsts) | (lengths[firsts] == 0))
+        return flags
 
     def conclude(self, block: pa.Table, answers: np.ndarray) -> Columns:
         words = Words.of(block["text"])
@@ -66,13 +84,22 @@ class SuffixCensus:
         starts = windows - first_windows[rows]
         text, offsets = words.spaced()
         firsts, text = words.offsets[rows] + starts, text.tobytes()
-        paths = (text[start:end] for start, end in zip(offsets[firsts].tolist(), offsets[firsts + lengths].tolist()))
+        spans, paths = zip(memoryview(offsets[firsts]), memoryview(offsets[firsts + lengths])), {}
+        leaves = np.fromiter((paths.setdefault(text[start:end], len(paths)) for start, end in spans), np.int64)
+        order = np.argsort(leaves, kind="stable")
+        leaves, rows, starts = leaves[order], rows[order], starts[order]
+        apart = np.ones(len(leaves) + 1, bool)
+        apart[1:-1] = (np.diff(leaves) > 0) | (np.diff(rows) > 0) | (np.diff(starts) > self.min_words)
+        heads, tails = np.flatnonzero(apart[:-1]), np.flatnonzero(apart[1:])
+        owners = [block[name].take(rows[heads]).combine_chunks() for name in ("doc_id", "version")]
+        places = pa.StructArray.from_arrays(
+            [*owners, starts[heads], starts[tails] - starts[heads]], ["doc_id", "version", "start", "run"]
+        )
+        by_leaf = arrays.run_offsets(leaves[heads])
         return {
-            "doc_id": block["doc_id"].take(rows),
-            "version": block["version"].take(rows),
-            "start": starts,
-            "length": lengths,
-            "path": pa.array(paths, pa.string(), size=len(rows)),
+            "path": pa.array(list(paths), pa.string()),
+            "length": lengths[order[heads[by_leaf[:-1]]]],
+            "places": pa.ListArray.from_arrays(by_leaf.astype(np.int32), places),
         }
 
 

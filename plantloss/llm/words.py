@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +66,13 @@ class Words:
             hashes += symbols[place : place + len(hashes)]
         return arrays.scramble(hashes[arrays.ranges(firsts[:-1], counts)]), counts
 
-    def _hashes(self) -> np.ndarray:
+    @cached_property
+    def coded(self) -> pa.DictionaryArray:
+        """Every word as its number among the distinct ones."""
         letters = self.data[~IS_SPACE[self.data]]
-        coded = arrays.pack(letters, arrays.offsets_of(self.ends - self.starts)).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        return arrays.pack(letters, arrays.offsets_of(self.ends - self.starts)).dictionary_encode()
+
+    def _hashes(self) -> np.ndarray:
+        distinct = self.coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        return hashes[self.coded.indices.to_numpy()]

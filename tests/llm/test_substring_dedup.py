@@ -1,13 +1,16 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plantloss.llm import substring_dedup
+from plantloss.llm.census import take_census
+from plantloss.llm.documents import comparable_texts
 from plantloss.llm.substring_dedup import Repeats, remove_repeated_passages, repeated_passages
-from plantloss.llm.suffix_trees import earlier_matches
+from plantloss.llm.suffix_trees import SuffixCensus, earlier_matches
 from tests.llm import brute_force
 from tests.llm.corpora import frame, prose, reworded, same_rows, with_clashing_columns, with_odd_rows
 
@@ -39,6 +42,31 @@ def test_removal_equals_brute_force(spark, repeats):
     assert same_rows(found, expected)
 
 
+def test_a_window_is_found_after_different_words_whose_hashes_nearly_agree(spark):
+    window = " ".join(f"w{number}" for number in range(13))
+    docs = frame(spark, enumerate(f"{word} {window}" for word in ["x122263", "x137142"] * 2))
+    assert [row.n_removed for row in sorted(remove_repeated_passages(docs, Repeats(13)).collect())] == [0, 13, 14, 14]
+
+
+def test_removal_stays_exact_when_the_census_confuses_many_windows(spark, monkeypatch):
+    class ShortSighted(SuffixCensus):
+        def report(self, block):
+            hashes, notes = super().report(block)
+            return hashes & ~np.uint64(0xFFFFFF00), notes
+
+    monkeypatch.setattr(substring_dedup, "SuffixCensus", ShortSighted)
+    rows = list(enumerate(corpus(1)))
+    found = sorted(remove_repeated_passages(frame(spark, rows), Repeats(4)).collect())
+    assert [brute_force.words(row.text) for row in found] == brute_force.words_outside_repeats(rows, 4)
+
+
+def test_a_very_long_periodic_text_gives_a_few_short_paths(spark):
+    docs = frame(spark, [(1, "word " * 60), (2, "word " * 2_000_000 + "end")])
+    suffixes = take_census(comparable_texts(docs), SuffixCensus(50)).collect()
+    assert sum(len(row.path) + 32 * len(row.places) for row in suffixes) < 1000
+    assert remove_repeated_passages(docs).where("doc_id = 2").collect() == [(2, "end", 2_000_001, 2_000_000)]
+
+
 def test_layout_and_other_columns_survive(spark):
     rows = [(1, "a b c d"), (2, " Title\n\nintro  a b\nc d\ttail\n"), (3, "x y z x y z "), (4, "q b c d")]
     found = remove_repeated_passages(with_clashing_columns(frame(spark, rows)), Repeats(3))
