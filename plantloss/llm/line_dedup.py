@@ -4,12 +4,15 @@ Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, 201
 more than the allowed edits, so a line that close to it holds one of those segments unchanged, near the same place.
 Lines are indexed under their segments and their class of length, and probe the index with the few substrings that could
 be a segment of a line of about their own length. Hits are verified by banded bit-parallel edit distance.
-Everything here is a built-in Spark expression.
+
+Lines made from one template all share a segment without being near each other. Such a crowd is cut into segments anew,
+where its lines differ, until the groups are small. Everything here is a built-in Spark expression.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +20,15 @@ from pyspark.sql import functions as F
 from plantloss.distributed.skew import look_up
 from plantloss.llm.documents import WHITE_SPACE, comparable_texts, let, with_findings
 from plantloss.llm.edit_distance import bigram_parities, may_be_within, within_edit_distance
-from plantloss.llm.execution import store, stored
+from plantloss.llm.execution import hashed_if_small, store, stored
+from plantloss.llm.line_crowds import better_cuts, keys_at_cuts
 
 COUNTS = ("n_lines", "n_exact_repeats", "n_near_repeats")
 
 # Lines whose lengths fall in one class of this width are cut alike, so that most lines probe a single class.
 _LENGTH_CLASS = 16
+# Beyond so many new cuts, whatever is still crowded is searched as it is.
+_MAX_RECUTS = 8
 _PLACE = ["doc_id", "version", "line_no"]
 _DIGEST = ["digest_high", "digest_low"]
 
@@ -32,13 +38,15 @@ class LineMatching:
     """A line shorter than ``min_length`` only matches its exact copies: a few edits would make it any other.
 
     ``tile_bytes`` is about the most text of one index entry that a probing line is checked against at a time. An
-    entry of over ``crowd`` tiles is searched in two steps. Neither changes the result.
+    entry of over ``recut_lines`` is cut anew if that helps, and one that still has over ``crowd`` tiles is searched in
+    two steps. None of these changes the result.
     """
 
     max_edits: int = 2
     min_length: int = 32
     tile_bytes: int = 64 << 10
     crowd: int = 8
+    recut_lines: int = 500
 
     def __post_init__(self) -> None:
         if not 0 <= 2 * self.max_edits < min(_LENGTH_CLASS, self.min_length):
@@ -79,10 +87,21 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     marks = marks.groupBy(*_PLACE).agg(F.expr("any(key IS NULL) AS exact"), F.collect_set("key").alias("hits"))
     marks = store(marks, "marked_lines")
     suspects = store(_with_text(marks.where("NOT exact"), docs), "suspect_lines")
-    near = _verified(suspects.select("entry", F.explode("hits").alias("key")), matching).select("place.*").distinct()
+    near = _verified(suspects, matching).select("place.*").distinct()
     return marks.where("exact").drop("hits").union(near.withColumn("exact", F.lit(False)))
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the originals that the documents were made from by removing lines, or none.
+
+    An original counts only if it has the document's id and every one of its lines.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = store(docs.select(F.col("doc_id").alias("left_id"), lines.alias("left_lines")), "remaining_lines")
+    has_them_all = (F.col("doc_id") == F.col("left_id")) & (F.array_size(F.array_except("left_lines", lines)) == 0)
+    return originals.select("doc_id", "text").join(hashed_if_small(left), has_them_all, "left_semi")
+
+
 def _findings(docs: DataFrame, matching: LineMatching) -> DataFrame:
     finding = F.struct(F.collect_list("line_no").alias("line_numbers"), F.count_if(~F.col("exact")).alias("near"))
     return repeated_lines(docs, matching).groupBy("doc_id", "version").agg(finding.alias("finding"))
@@ -137,7 +156,7 @@ def _later_copies(sketches: DataFrame) -> DataFrame:
     place = F.struct(*_PLACE)
     distinct = sketches.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     copied = store(distinct.where("copies > 1").drop("copies"), "copied_lines")
-    return look_up(sketches, copied.hint("shuffle_hash"), _DIGEST).where(place > F.col("first")).select(*_PLACE)
+    return look_up(sketches, hashed_if_small(copied), _DIGEST).where(place > F.col("first")).select(*_PLACE)
 
 
 def _index_hits(sketches: DataFrame) -> DataFrame:
@@ -145,7 +164,7 @@ def _index_hits(sketches: DataFrame) -> DataFrame:
     by_key = sketches.select(*_PLACE, _DIGEST[0], F.explode("keys").alias("key"))
     users = by_key.groupBy("key").agg(F.min(_DIGEST[0]).alias("one"), F.max(_DIGEST[0]).alias("other"))
     shared = store(users.where("one < other").select("key"), "shared_keys")
-    return by_key.join(shared.hint("shuffle_hash"), "key", "left_semi").select(*_PLACE, "key")
+    return by_key.join(hashed_if_small(shared), "key", "left_semi").select(*_PLACE, "key")
 
 
 def _with_text(marks: DataFrame, docs: DataFrame) -> DataFrame:
@@ -155,22 +174,49 @@ def _with_text(marks: DataFrame, docs: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda mark: mark.withField("line", lines[mark["line_no"]]))
 
-    found = comparable_texts(docs).join(wanted.hint("shuffle_hash"), ["doc_id", "version"])
+    found = comparable_texts(docs).join(hashed_if_small(wanted), ["doc_id", "version"])
     lines = found.select("doc_id", "version", F.inline(let(F.split("text", "\n"), picked)))
     described = [F.length("line").alias("length"), bigram_parities(F.col("line")).alias("parities")]
     return lines.select(F.struct(F.struct(*_PLACE).alias("place"), *described, "line").alias("entry"), "hits")
 
 
-def _verified(entries: DataFrame, matching: LineMatching) -> DataFrame:
+def _small_groups(suspects: DataFrame, matching: LineMatching) -> list[tuple[DataFrame, DataFrame]]:
+    """Tables of ``entry`` and ``key``, each with the number of ``tiles`` of those keys that are to be searched in it.
+
+    Any two lines that match meet under one of those keys. The first table has the suspects' own keys, and each further
+    one the new keys of the lines that the one before left in crowds. The crowds of one template have nearly the same
+    lines, and so mostly the same least hash of a line. That makes them a *family*, which is cut only once.
+    """
+    levels = []
+    while True:
+        entries = suspects.select("entry", F.explode("hits").alias("key"))
+        draw = F.xxhash64(F.lit(len(levels)), "entry.place")
+        tiles = F.ceil(F.sum(F.col("entry.length") + 64) / matching.tile_bytes).alias("tiles")
+        sizes = entries.groupBy("key").agg(tiles, F.count("*").alias("lines"), F.min(draw).alias("family"))
+        sizes = store(sizes.where("lines > 1"), "key_sizes")
+        crowds = store(sizes.where(F.col("lines") > matching.recut_lines), "crowds")
+        if len(levels) == _MAX_RECUTS or crowds.count() == 0:
+            break
+        members = look_up(entries, crowds, ["key"]).select("key", "lines", "family", "entry.line", draw.alias("draw"))
+        cuts = store(better_cuts(members, matching.max_edits), "cuts")
+        if cuts.count() == 0:
+            break
+        levels.append((entries, sizes.join(cuts, "key", "left_anti").select("key", "tiles")))
+        recut = look_up(entries, cuts, ["key"]).drop("key").distinct()
+        hits = F.expr(keys_at_cuts("entry.line", matching.max_edits)).alias("hits")
+        suspects = store(recut.select("entry", hits), "recut_lines")
+    return [*levels, (entries, sizes.select("key", "tiles"))]
+
+
+def _verified(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``place`` of each line that matches an earlier one indexed under one of its keys.
 
     A key's lines are cut into tiles that spread over the cluster, and no row is made for a pair of lines. In a crowd
     of near copies nearly every line finds a match in any one tile, so only those that do not go on to the others.
     """
-    indexed_bytes = F.sum(F.col("entry.length") + 64)
-    sizes = entries.groupBy("key").agg(F.ceil(indexed_bytes / matching.tile_bytes).alias("tiles"))
-    sizes = store(sizes, "tile_counts")
-    probes = look_up(entries, sizes, ["key"])
+    levels = _small_groups(suspects, matching)
+    sizes = reduce(DataFrame.union, [sizes for _, sizes in levels])
+    probes = reduce(DataFrame.union, [look_up(*level, ["key"]) for level in levels])
     tiles = probes.groupBy("key", "tiles", F.pmod(F.xxhash64("entry.place"), "tiles").alias("tile")).agg(
         F.collect_list("entry").alias("others"), F.min("entry.place").alias("earliest")
     )

@@ -3,8 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from plantloss.llm import line_dedup
 from plantloss.llm.edit_distance import bigram_parities, may_be_within, within_edit_distance
-from plantloss.llm.line_dedup import LineMatching, remove_repeated_lines
+from plantloss.llm.line_crowds import keys_at_cuts
+from plantloss.llm.line_dedup import LineMatching, remove_repeated_lines, uncut_texts
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, same_rows, with_clashing_columns
 
@@ -31,6 +33,37 @@ def test_removal_equals_brute_force(spark, matching):
     assert same_rows(remove_repeated_lines(frame(spark, rows), matching).drop("n_lines"), expected)
 
 
+def test_template_lines_are_cut_into_small_groups_and_still_equal_brute_force(spark, monkeypatch):
+    chance, searched, small_groups = random.Random(4), [], line_dedup._small_groups
+    templates = ["Thank you for your order, your reference is {}", "{} was sent, as was the 😀 parcel of that order"]
+    lines = [chance.choice(templates).format(prose(chance, 4, "abcdefghijklmnopqrstuvwxyzé")) for _ in range(700)]
+    lines += [misspelt(chance, chance.choice(lines), chance.randint(1, 3)) for _ in range(100)]
+    rows = numbered(lines)
+    monkeypatch.setattr(line_dedup, "_small_groups", lambda *given: searched.extend(small_groups(*given)) or searched)
+    found = line_dedup.repeated_lines(frame(spark, rows), LineMatching(recut_lines=30)).select("doc_id", "exact")
+    expected = [(row[0], row[2] > 0) for row in brute_force.without_repeated_lines(rows, 2, 32) if not row[1]]
+    assert len(expected) > 60 and same_rows(found, expected)
+    levels = [entries.join(sizes, "key").groupBy("key").count().collect() for entries, sizes in searched]
+    assert len(levels) > 1 and sum(size * size for groups in levels for _, size in groups) < len(lines) ** 2 / 20
+
+
+@pytest.mark.parametrize("edits", [1, 2, 4])
+def test_lines_within_the_edits_share_a_key_wherever_the_cuts_are(spark, edits):
+    chance, pairs = random.Random(edits), []
+    for _ in range(3000):
+        line = prose(chance, 12, "abcdefgh😀")[: chance.randint(1, 24)]
+        cuts = [0, *sorted(chance.choices(range(1, 20), k=edits))]
+        pairs.append((0, cuts, line, misspelt(chance, line, edits)))
+    pairs = frame(spark, pairs, "family long, cuts array<int>, one string, other string")
+    assert pairs.where(f"NOT arrays_overlap({keys_at_cuts('one', edits)}, {keys_at_cuts('other', edits)})").isEmpty()
+
+
+def test_an_original_is_a_documents_uncut_text_only_if_it_has_all_its_lines(spark):
+    originals = frame(spark, [(1, "a\nb\nc"), (2, "a\nb"), (3, "a"), (4, None), (5, "gone"), (None, "a")])
+    docs = frame(spark, [(1, "a\nc"), (1, "a\nc"), (2, "a\nnew"), (3, "a"), (4, "a"), (None, "a")])
+    assert same_rows(uncut_texts(with_clashing_columns(docs), originals), [(1, "a\nb\nc"), (3, "a")])
+
+
 def test_repeated_rows_missing_ids_long_lines_and_other_columns(spark):
     long = prose(random.Random(0), 20_000)
     first, second = (1, f"{NOTICE}\n\nown\nown"), (2, f"{NOTICE}!\n{long}")
