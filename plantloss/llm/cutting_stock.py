@@ -26,8 +26,9 @@ class Pattern(NamedTuple):
 def plan_patterns(histogram: np.ndarray, length_classes: int = 256) -> list[Pattern]:
     """Patterns that use each of the ``histogram[n]`` items of length ``n`` once. The last index is the capacity.
 
-    The linear program has a row per class of lengths, which are rounded up. Its solution is rounded down, and the
-    few items that this leaves are placed by first fit decreasing.
+    The linear program has a row per class of lengths, which are rounded up; the room that exact lengths leave in
+    a pattern is filled with further items. Its solution is rounded down, and the few items that this leaves are placed
+    by first fit decreasing.
     """
     capacity, stock = len(histogram) - 1, histogram.tolist()
     grain = -(-capacity // length_classes)
@@ -40,7 +41,7 @@ def plan_patterns(histogram: np.ndarray, length_classes: int = 256) -> list[Patt
             classes = [range(size * grain, (size - 1) * grain, -1) for size in np.repeat(sizes, column)[::-1].tolist()]
             patterns += _exact_patterns(classes, int(amount + 1e-3), stock)
     while any(stock):
-        patterns.append(_repeated(_fill_greedily(stock), stock, sum(stock) + 1))
+        patterns.append(_repeated(_fill_greedily(stock, capacity), stock, sum(stock) + 1))
     return patterns
 
 
@@ -124,18 +125,18 @@ def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
 
 
 def _exact_patterns(classes: list[range], count: int, stock: list[int]) -> Iterator[Pattern]:
-    """Fill up to ``count`` sequences with the longest items in stock of each class."""
+    """Fill up to ``count`` sequences with the longest items in stock of each class, and then any that still fit."""
     while count > 0:
         lengths = [length for options in classes if (length := _take(options, stock))]
         if not lengths:
             return
-        pattern = _repeated(lengths, stock, count)
+        pattern = _repeated(lengths + _fill_greedily(stock, len(stock) - 1 - sum(lengths)), stock, count)
         count -= pattern.count
         yield pattern
 
 
-def _fill_greedily(stock: list[int]) -> list[int]:
-    lengths, room = [], len(stock) - 1
+def _fill_greedily(stock: list[int], room: int) -> list[int]:
+    lengths = []
     while length := _take(range(min([room, *lengths[-1:]]), 0, -1), stock):
         lengths.append(length)
         room -= length

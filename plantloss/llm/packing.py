@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length, with little padding and no needless cuts.
 
-Only a document longer than a sequence is cut, into full sequences and one remainder. The histogram of piece lengths
-goes to ``cutting_stock``, whose patterns say which lengths share a sequence. Pieces are ranked by length, and each
-slot of a pattern takes a range of ranks, so a piece finds its place from its rank alone.
+A document longer than a sequence is cut into full sequences and one remainder. The histogram of piece lengths goes to
+``cutting_stock``, whose patterns say which lengths share a sequence. Pieces are ranked by length, and each slot of a
+pattern takes a range of ranks, so a piece finds its place from its rank alone. Only if the patterns would leave too
+much padding does ``sequence_layout`` cut some pieces further to fill the gaps.
 """
 
 from __future__ import annotations
@@ -17,23 +18,32 @@ from pyspark.sql import functions as F
 
 from plantloss.distributed.ordering import running_totals
 from plantloss.llm import arrays
-from plantloss.llm.cutting_stock import Pattern, plan_patterns
+from plantloss.llm.cutting_stock import plan_patterns
 from plantloss.llm.documents import text_or_empty
-from plantloss.llm.execution import Columns, map_batches, slices, store, with_computed
+from plantloss.llm.execution import Columns, hashed_if_small, map_batches, slices, store
+from plantloss.llm.sequence_layout import SequenceLayout
 from plantloss.llm.tokenizing import TOKEN_ID, distributed_encoder, largest_id, with_end_id
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | Path, end_id: int, sequence_length: int = 2048, length_classes: int = 256
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    end_id: int,
+    sequence_length: int = 2048,
+    length_classes: int = 256,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``token_ids``, ``sequence_id``, ``offset``.
 
     Every id of every row, and the ``end_id`` after it, lies in exactly one piece; a null or empty text is the end id
     alone. Rows without an id and repeated rows are packed like any other. Sequences are numbered from 0, and their
-    pieces follow each other without gaps from offset 0.
+    pieces follow each other without gaps from offset 0. Whatever the mix of lengths, the padding is at most the share
+    ``max_padding`` of all sequences, or less than one sequence.
     """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and under 1")
     encode = distributed_encoder(docs.sparkSession, tokenizer_file)
     # Ids are stored and shuffled in as few bytes as the vocabulary allows, which for most is two.
     narrow = np.min_scalar_type(max(largest_id(tokenizer_file), end_id))
@@ -52,15 +62,25 @@ def pack_documents(
                 "token_ids": arrays.pack(ids.astype(narrow), cuts),
             }
 
-    def widen(narrow_ids: pa.Array) -> Columns:
-        ids, offsets = arrays.unpack(narrow_ids, narrow)
-        return {"token_ids": arrays.pack(ids.astype(TOKEN_ID), offsets)}
-
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     pieces = store(map_batches(texts, cut, _PIECES).withColumn("piece", F.monotonically_increasing_id()), "pieces")
-    places = _place(pieces.select("length", "doc_id", "start", "piece"), sequence_length, length_classes)
-    placed = pieces.join(places.hint("shuffle_hash"), "piece").drop("piece")
-    return with_computed(placed, "token_ids", widen, "token_ids binary").select(*placed.columns)
+    layout = docs.sparkSession.sparkContext.broadcast(_lay_out(pieces, sequence_length, length_classes, max_padding))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "token_ids"):
+            parts = layout.value.place(batch["through"].to_numpy() - 1, batch["length"].to_numpy())
+            ids, _ = arrays.unpack(batch["token_ids"], narrow)
+            yield {
+                **parts._asdict(),
+                "doc_id": batch["doc_id"].take(parts.owner),
+                "start": batch["start"].to_numpy()[parts.owner] + parts.skipped,
+                "doc_tokens": batch["doc_tokens"].take(parts.owner),
+                "token_ids": arrays.pack(ids.astype(TOKEN_ID), arrays.offsets_of(parts.length)),
+            }
+
+    by_length = ["length", "doc_id", "start", "piece"]
+    ranks = running_totals(pieces.select(*by_length), by_length, through="1").rows.select("piece", "through")
+    return map_batches(pieces.join(hashed_if_small(ranks), "piece"), place, f"{_PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -83,33 +103,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     )
 
 
-def _place(pieces: DataFrame, sequence_length: int, length_classes: int) -> DataFrame:
-    """The ``sequence_id`` and ``offset`` of each ``piece``. One row per distinct length is collected."""
+def _lay_out(pieces: DataFrame, sequence_length: int, length_classes: int, max_padding: float) -> SequenceLayout:
+    """One row per distinct length is collected."""
     histogram = np.zeros(sequence_length + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    slots = _slots(plan_patterns(histogram, length_classes), histogram)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first_rank, first_sequence, offset = slots
-        for batch in batches:
-            ranks = batch["through"].to_numpy() - 1
-            slot = np.searchsorted(first_rank, ranks, "right") - 1
-            sequence_id = first_sequence[slot] + ranks - first_rank[slot]
-            yield {"piece": batch["piece"], "sequence_id": sequence_id, "offset": offset[slot]}
-
-    ranked = running_totals(pieces, pieces.columns, through="1").rows.select("piece", "through")
-    return map_batches(ranked, look_up, "piece long, sequence_id long, offset long")
-
-
-def _slots(patterns: list[Pattern], histogram: np.ndarray) -> np.ndarray:
-    """Three rows with an entry per slot, by rank: its first rank, its first sequence and its offset there."""
-    next_rank, sequence, slots = arrays.offsets_of(histogram).tolist(), 0, []
-    for lengths, count in patterns:
-        offset = 0
-        for length in lengths:
-            slots.append((next_rank[length], sequence, offset))
-            next_rank[length] += count
-            offset += length
-        sequence += count
-    return np.array(sorted(slots), np.int64).reshape(-1, 3).T.copy()
+    return SequenceLayout(plan_patterns(histogram, length_classes), histogram, max_padding)

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from plantloss.llm.cutting_stock import plan_patterns, solve_relaxation
 from plantloss.llm.packing import assemble_sequences, pack_documents
+from plantloss.llm.sequence_layout import SequenceLayout
 from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, TOKEN_ID, vocabulary_path
 from tests.llm import brute_force
 from tests.llm.corpora import frame, prose, same_rows, with_clashing_columns, with_odd_rows
@@ -38,6 +39,45 @@ def test_the_relaxation_reaches_the_optimum_when_waste_is_unavoidable():
     assert (amounts @ patterns >= [5000, 1000]).all()
 
 
+def lay_out(lengths, capacity, max_padding):
+    """The padding and the number of cuts, after checking that sequences are gapless and pieces complete."""
+    lengths, histogram = np.sort(lengths), np.bincount(lengths, minlength=capacity + 1)
+    parts = SequenceLayout(plan_patterns(histogram), histogram, max_padding).place(np.arange(len(lengths)), lengths)
+    for whole, start in ((parts.owner, parts.skipped), (parts.sequence_id, parts.offset)):
+        order = np.lexsort((start, whole))
+        follows = np.diff(whole[order], prepend=-1) == 0
+        assert (start[order] == follows * np.roll((start + parts.length)[order], 1)).all()
+    filled = np.bincount(parts.sequence_id, parts.length)
+    assert (np.bincount(parts.owner, parts.length) == lengths).all() and parts.length.min() > 0
+    assert 0 < filled.min() <= filled.max() <= capacity
+    return len(filled) * capacity - lengths.sum(), len(parts.owner) - len(lengths)
+
+
+@pytest.mark.parametrize(("shortest", "longest"), [(1025, 1300), (1000, 2048), (9, 9), (5, 40), (1, 1)])
+def test_any_mix_of_lengths_gets_little_padding_and_short_documents_stay_whole(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, 300_000)
+    padding, cuts = lay_out(lengths, 2048, 0.01)
+    assert padding <= 0.01 * (padding + lengths.sum()) and cuts <= len(lengths) * (longest > 1024)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=200))
+def test_without_any_allowance_less_than_one_sequence_is_padding(lengths):
+    assert lay_out(np.array(lengths), 20, 0)[0] < 20
+
+
+def test_documents_that_no_pattern_can_pair_are_cut_and_a_very_long_one_comes_back_whole(spark):
+    texts = {number: f" {number}" + " the" * (1030 + number) for number in range(200)} | {200: " long" * 300_000}
+    pieces = pack_documents(frame(spark, texts.items()), vocabulary_path(BYTE_LEVEL_VOCABULARY), end_id=1).collect()
+    for doc_id, own in groupby(sorted(pieces), lambda piece: piece.doc_id):
+        ids = np.array([*brute_force.token_ids(texts.pop(doc_id)), 1], TOKEN_ID)
+        own = list(own)
+        assert [piece.token_ids for piece in own] == [ids[piece.start :][: piece.length].tobytes() for piece in own]
+        assert b"".join(piece.token_ids for piece in own) == ids.tobytes()
+    sequences = len({piece.sequence_id for piece in pieces})
+    assert not texts and sum(piece.length for piece in pieces) >= 0.99 * 2048 * sequences
+
+
 def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_full(spark):
     chance = random.Random(0)
     rows = with_odd_rows([prose(chance, chance.randint(1, 130)) for _ in range(400)] + ["the same text"] * 200)
