@@ -5,11 +5,15 @@ all its occurrences, which are the edges of a lattice. The edges are sorted by t
 in that order. For a BPE model, relaxing does not add up scores, which are only merge ranks: a sequence of pieces is the
 BPE encoding exactly if each piece can follow the one before it (Berglund and van der Merwe, 2023). So each position
 takes the one edge that can follow the piece already chosen at its start. The ids equal those of SentencePiece itself.
+
+A long run without a space is indexed in windows that overlap by the longest piece, and the relaxation carries on from
+one to the next. So only the text, its ids and the chosen piece per position are ever held whole.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from plantloss.llm import arrays
-from plantloss.llm.execution import Columns, slices, with_computed
+from plantloss.llm.execution import SLICE_BYTES, Columns, slices, with_computed
 from plantloss.llm.piece_model import SPACE_MARK, PieceModel
 from plantloss.llm.suffix_array import END, SuffixArray
 from plantloss.llm.tokenizing import TOKEN_ID, WordCache
 
 # The index and the lattice take a few hundred bytes per byte of text.
 _LATTICE_BYTES = 1 << 17
+_WORD_BYTES = _LATTICE_BYTES - 1000
+_IDS_AT_ONCE = 1 << 20
 _MAX_KNOWN_SEAMS = 500_000
 _SPACE = ord(" ")
 
@@ -76,26 +82,46 @@ class PieceCodec:
         self._opens_with_space = np.zeros(len(model.surfaces), bool)
         self._opens_with_space[[i for text, i in model.ids.items() if text.startswith(b" ")]] = True
         self._pieces_span_words = any(b" " in text.lstrip(b" ") for text in model.ids)
+        self._narrow_id = np.min_scalar_type(-len(model.surfaces))
         self._cache = WordCache(self._word_edges, self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE_MARK, " ")
         if self._model.adds_space:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
-        return self._cache(texts)
+        data, offsets = arrays.unpack(texts)
+        cuts, ids, sizes = np.union1d(offsets, self._part_edges(data)), bytearray(), [np.zeros(0, np.int64)]
+        for parts in slices([pa.record_batch({"part": arrays.pack(data, cuts)})], "part"):
+            # Remembering a word of many megabytes would only cost more copies of it.
+            encode = self._encode_together if parts.nbytes > 2 * SLICE_BYTES else self._cache
+            encoded, ends = arrays.unpack(encode(parts["part"]))
+            ids += encoded.data
+            sizes.append(np.diff(ends))
+        ends = arrays.offsets_of(np.concatenate(sizes))
+        return arrays.pack(np.frombuffer(ids, np.uint8), ends[np.searchsorted(cuts, offsets)])
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """Bytes that are not valid UTF-8, as a model may generate, become replacement characters."""
         ids, offsets = arrays.unpack(encoded, TOKEN_ID)
-        data, byte_offsets = arrays.unpack(self._surfaces.take(ids))
-        starts, ends = byte_offsets[offsets[:-1]], byte_offsets[offsets[1:]]
-        if self._model.adds_space:
-            filled = np.flatnonzero(ends > starts)
-            first_visible = np.searchsorted(byte_offsets, starts[filled], "right") - 1
-            starts[filled] += self._opens_with_space[ids[first_visible]]
-        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)]
+        data, edges = bytearray(), np.zeros_like(offsets)
+        for first in range(0, len(ids), _IDS_AT_ONCE):
+            spelled, ends = arrays.unpack(self._surfaces.take(ids[first : first + _IDS_AT_ONCE]))
+            data += spelled.data
+            edges += ends[np.clip(offsets - first, 0, len(ends) - 1)]
+        is_visible, texts = (self._widths > 0)[ids], []
+        for first, (start, end) in zip(offsets.tolist(), pairwise(edges.tolist())):
+            if self._model.adds_space and end > start:
+                start += self._opens_with_space[ids[first + is_visible[first:].argmax()]]
+            texts.append(str(memoryview(data)[start:end], "utf-8", "replace"))
         return pa.array(texts, pa.large_string())
 
+    def _part_edges(self, data: np.ndarray) -> np.ndarray:
+        """The first edge of a word in each further slice of a long text, where there is one."""
+        edges = []
+        for start in range(SLICE_BYTES, len(data) - SLICE_BYTES // 2, SLICE_BYTES):
+            edges += (start + np.flatnonzero(self._word_edges(data[start : start + SLICE_BYTES]))[:1]).tolist()
+        return np.array(edges, np.int64)
+
     def _word_edges(self, data: np.ndarray) -> np.ndarray:
         edges = np.zeros(len(data) + 1, bool)
         if not self._pieces_span_words:
@@ -103,23 +129,35 @@ class PieceCodec:
         return edges
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"word": words})], "word", _LATTICE_BYTES)
+        parts = slices([pa.record_batch({"word": words})], "word", _WORD_BYTES)
         return pa.concat_arrays([self._encode_together(part["word"]) for part in parts])
 
     def _encode_together(self, words: pa.Array) -> pa.Array:
         data, offsets = arrays.unpack(words)
-        text = np.insert(data, offsets[1:], END)
-        chosen = self._relax(len(text), *self._edges(text))
-        # Where no piece ends, the byte before stands for itself.
-        ids = np.where(chosen >= 0, chosen, self._byte_ids[np.append(0, text)])
-        widths, path, end = self._widths[ids].tolist(), [], len(text)
-        while end:
-            path.append(end)
-            end -= widths[end]
-        ends = np.array(path[::-1])
-        closes_word = text[ends - 1] == END
+        ids = self._best_path(np.insert(data, offsets[1:], END))
+        closes_word = ids == self._byte_ids[END]
         id_offsets = np.append(0, np.flatnonzero(closes_word) - np.arange(len(words)))
-        return arrays.pack(ids[ends[~closes_word]].astype(TOKEN_ID), id_offsets)
+        return arrays.pack(ids[~closes_word].astype(TOKEN_ID), id_offsets)
+
+    def _best_path(self, text: np.ndarray) -> np.ndarray:
+        """The ids of a text, by relaxing its lattice window by window and then walking back from its end."""
+        chosen = np.full(len(text) + 1, -1, self._narrow_id)
+        for done in range(0, len(text), _LATTICE_BYTES):
+            first, end = max(done - int(self._widths.max()), 0), done + _LATTICE_BYTES
+            chosen[first : end + 1] = self._relax(chosen[first : end + 1].tolist(), *self._edges(text[first:end]))
+        stretches, end = [], len(text)
+        while end:
+            first = max(end - _LATTICE_BYTES, 0)
+            # Where no piece ends, the byte before stands for itself.
+            ids = chosen[first + 1 : end + 1]
+            ids = np.where(ids >= 0, ids, self._byte_ids[text[first:end]])
+            widths, path, last = self._widths[ids].tolist(), [], len(ids) - 1
+            while last >= 0:
+                path.append(last)
+                last -= widths[last]
+            stretches.append(ids[path[::-1]].astype(self._narrow_id))
+            end = first + last + 1
+        return np.concatenate(stretches[::-1])
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and id of every occurrence of every piece, by end and then longest first."""
@@ -131,11 +169,11 @@ class PieceCodec:
         order = np.argsort(ends * longest + starts)
         return starts[order], ends[order], ids[order]
 
-    def _relax(self, size: int, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """For each position, the last piece of the encoding of the text up to it, or -1."""
+    def _relax(self, chosen: list[int], starts: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> list[int]:
+        """Fill in, for each position that is still -1, the last piece of the encoding of the text up to it."""
         if len(self._seams) > _MAX_KNOWN_SEAMS:
             self._seams.clear()
-        chosen, seams, vocabulary = [-1] * (size + 1), self._seams, len(self._widths)
+        seams, vocabulary = self._seams, len(self._widths)
         for start, end, piece in zip(memoryview(starts), memoryview(ends), memoryview(ids)):
             if chosen[end] >= 0:
                 continue
@@ -145,7 +183,7 @@ class PieceCodec:
                 fits = seams[seam] = self._model.can_follow(previous, piece)
             if fits:
                 chosen[end] = piece
-        return np.array(chosen)
+        return chosen
 
 
 def _broadcast_model(rows: DataFrame, model_file: str | Path) -> Broadcast[bytes]:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from plantloss.llm import arrays
+from plantloss.llm import arrays, sentence_pieces
 from plantloss.llm.piece_model import PieceModel
-from plantloss.llm.sentence_pieces import decode_pieces, encode_pieces, load_codec
+from plantloss.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces, load_codec
 from plantloss.llm.suffix_array import SuffixArray
 from plantloss.llm.tokenizing import PIECE_VOCABULARY, TOKEN_ID, vocabulary_path
 from tests.llm.corpora import frame, prose, same_rows, with_clashing_columns, with_odd_rows
@@ -49,6 +50,28 @@ def test_ids_equal_the_official_ones_on_shuffled_pieces_and_runs(model_file, off
     assert [np.frombuffer(own, TOKEN_ID).tolist() for own in ids] == official.encode(texts + vocabulary)
 
 
+def test_ids_and_texts_do_not_depend_on_where_windows_and_parts_end(model_file, official, monkeypatch):
+    for name, size in {"_LATTICE_BYTES": 101, "SLICE_BYTES": 300, "_IDS_AT_ONCE": 7}.items():
+        monkeypatch.setattr(sentence_pieces, name, size)
+    words = prose(random.Random(2), 300)
+    texts = [words.replace(" ", ""), "", words, "=" * 777, "日本語の文章𐍈" * 40, " " * 700 + "x", "short"]
+    codec = PieceCodec(PieceModel(model_file.read_bytes()))
+    ids = codec.encode(pa.array(texts))
+    assert [np.frombuffer(own, TOKEN_ID).tolist() for own in ids.to_pylist()] == official.encode(texts)
+    assert codec.decode(ids).to_pylist() == texts
+
+
+def test_a_long_text_without_spaces_takes_little_memory(model_file, official):
+    text, codec = "日本語の文章には空白がありません。\n" * 20_000, PieceCodec(PieceModel(model_file.read_bytes()))
+    tracemalloc.start()
+    try:
+        (ids,) = codec.encode(pa.array([text])).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.frombuffer(ids, TOKEN_ID).tolist() == official.encode(text) and peak < 80 << 20
+
+
 def test_decoding_equals_the_official_one_for_control_unknown_and_stray_byte_ids(model_file, official):
     the, space = official.piece_to_id(["▁the", "▁"])
     samples = [[], [1, 2], [1, the, the, 2], [space, the], [the, 0, the], [3 + 0xC3, the], [3 + 0x20, the]]
