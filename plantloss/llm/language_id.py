@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from plantloss.llm import arrays
 from plantloss.llm.execution import Columns, map_batches, slices, with_computed
-from plantloss.llm.sampling import SampleBound, collect_examples, draw
+from plantloss.llm.sampling import SampleBound, collect_examples, draw, is_short_enough
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
+# In training, no language gets more than this many times the turns of another.
+_MOST_OUTNUMBERED = 8
 _BREAK = ord(" ")
 # N-grams take some fifty times the memory of their text.
 _SLICE_BYTES = 1 << 18
@@ -38,7 +39,10 @@ _SLICE_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class Training:
-    """``alpha`` and ``beta`` shape each weight's learning rate. One example in ``calibrate_every`` is held back."""
+    """``alpha`` and ``beta`` shape each weight's learning rate. One example in ``calibrate_every`` is held back.
+
+    Fitting takes up to 4 MB per language, so over ``max_languages`` are refused as a sign of a wrong column.
+    """
 
     alpha: float = 2.0
     beta: float = 0.1
@@ -46,6 +50,7 @@ class Training:
     l2: float = 0.01
     epochs: int = 2
     calibrate_every: int = 5
+    max_languages: int = 500
     sample: SampleBound = SampleBound()
 
 
@@ -87,23 +92,35 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     """Learn from ``text`` and ``lang``; rows in which either is null are ignored.
 
     Document frequencies are counted over all the rows. The weights are fitted within ``training.sample``, of which
-    every language gets an equal share, so that rare ones are learned too. Without rows, no language is learned.
+    every language gets an equal share of its distinct texts, so that rare ones are learned too and copies count once.
+    A text under two languages is an example of both. A language is learned if it has a text with a letter that is not
+    too long for the sample, and a sample too small to hold one of each is an error. Without rows, none is learned.
     """
     examples = labelled.select("text", F.col("lang").cast("string").alias("label")).dropna()
-    sizes = dict(examples.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    idf = _inverse_document_frequencies(examples, sum(sizes.values()))
-    share = F.when(F.lit(False), 0.0)
-    for language, size in sizes.items():
-        share = share.when(F.col("label") == language, training.sample.max_rows / len(sizes) / size)
-    return train(collect_examples(examples.where(draw("text", "label") < share), training.sample), idf, training)
+    lot = F.when(is_short_enough(training.sample) & F.col("text").rlike(r"\p{L}"), draw("text", "label"))
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("lot").cast("string"), 14)).alias("texts")
+    figures = examples.withColumn("lot", lot).groupBy("label").agg(F.count("*").alias("rows"), distinct, F.min("lot"))
+    languages = figures.limit(training.max_languages + 1).collect()
+    if len(languages) > training.max_languages:
+        raise ValueError(f"lang has more than max_languages = {training.max_languages} distinct values")
+    idf = _inverse_document_frequencies(examples, sum(language.rows for language in languages))
+
+    # About how many of a language's distinct texts have a lower lot, and exactly 0 for the first.
+    own = F.when(F.lit(False), F.lit([0.0, 0.0]))
+    for label, _, texts, lowest in languages:
+        own = own.when(F.col("label") == label, F.lit([lowest or 0.0, float(texts)]))
+    rank = F.when(lot == own[0], 0.0).otherwise(lot * own[1])
+    sample = collect_examples(examples.where(rank * len(languages) < training.sample.max_rows), training.sample, rank)
+    if left_out := {language.label for language in languages if language.texts} - set(sample["label"].to_pylist()):
+        raise ValueError(f"the sample is too small to hold a text in {', '.join(sorted(left_out))}")
+    return train(sample, idf, training)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, prefix: str = "") -> DataFrame:
     """The documents with ``lang_pred`` and its probability ``score``, both after ``prefix``, from the text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    Of equally likely languages, the first by name is given.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -140,7 +157,7 @@ def train(examples: pa.Table, idf: np.ndarray, training: Training = Training())
     for label in range(len(languages)):
         held_back[np.flatnonzero(labels == label)[training.calibrate_every - 1 :: training.calibrate_every]] = True
 
-    fitting = [(vectors[row], labels[row]) for row in np.flatnonzero(~held_back)]
+    fitting = [(vectors[row], labels[row]) for row in _with_rare_repeated(np.flatnonzero(~held_back), labels)]
     model = LanguageModel(tuple(languages), idf, *_follow_the_leader(fitting, len(languages), training))
     if not held_back.any() or len(languages) < 2:
         return model
@@ -163,6 +180,16 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return temperature
 
 
+def _with_rare_repeated(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The rows, with those of a language that would be outvoted inserted again at even steps."""
+    counts, ordered = np.bincount(labels[rows]), rows
+    for label, count in enumerate(counts):
+        if (lacking := counts.max() // _MOST_OUTNUMBERED - count) > 0:
+            places = np.linspace(0, len(ordered), lacking).astype(np.intp)
+            ordered = np.insert(ordered, places, np.resize(rows[labels[rows] == label], lacking))
+    return ordered
+
+
 def _follow_the_leader(
     examples: list[tuple[_Rows, int]], classes: int, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:

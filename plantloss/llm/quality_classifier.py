@@ -8,6 +8,7 @@ and how widely, feed one hidden layer that gives the probability of good quality
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,10 +31,13 @@ _CHUNKS_AT_ONCE = 16
 
 @dataclass(frozen=True)
 class Training:
+    """There are at least ``steps`` steps, and more if it takes more to see the whole sample ``min_passes`` times."""
+
     filters: int = 32
     filter_width: int = 4
     hidden_units: int = 16
     steps: int = 400
+    min_passes: float = 1.5
     batch_size: int = 16
     learning_rate: float = 0.02
     weight_decay: float = 0.05
@@ -61,7 +65,8 @@ class QualityModel(NamedTuple):
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Fit on the documents that ``labels`` (``doc_id``, ``quality``) marks 0 or 1, within ``training.sample``.
 
-    Other labels, null ones included, are ignored. Without any, the model scores every text 0.5.
+    Other labels, null ones included, are ignored. Without any, the model scores every text 0.5. Copies of a text
+    with one label count once. With both labels it is one example of each, which draws its score towards 0.5.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     known = known.select("doc_id", F.col("quality").cast("int").alias("label"))
@@ -84,11 +89,12 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     if len(labels) == 0:
         return model
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
-    passes = -(-training.steps * training.batch_size // len(labels))
+    steps = max(training.steps, math.ceil(training.min_passes * len(labels) / training.batch_size))
+    passes = -(-steps * training.batch_size // len(labels))
     order = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
-    for step in range(1, training.steps + 1):
+    for step in range(1, steps + 1):
         batch = order[(step - 1) * training.batch_size : step * training.batch_size]
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
+        rate = training.learning_rate * (1 - (step - 1) / steps)
         gradients = model.gradients(texts.take(batch), labels[batch])
         for weights, gradient, mean, square in zip(model, gradients, means, squares):
             mean += 0.1 * (gradient - mean)

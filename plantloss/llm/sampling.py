@@ -25,10 +25,18 @@ def draw(*columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns, F.lit("sample")), 11) / float(1 << 53)
 
 
-def collect_examples(examples: DataFrame, bound: SampleBound) -> pa.Table:
-    """Distinct ``text`` and ``label`` pairs in a shuffled but fixed order, as many as fit the bound."""
-    order = [draw("text"), "label"]
-    size = F.octet_length("text")
-    fitting = examples.select("text", "label").where(size <= bound.max_bytes // 8).distinct()
-    first = fitting.orderBy(*order).limit(bound.max_rows).withColumn("bytes", F.sum(size).over(Window.orderBy(*order)))
-    return first.where(F.col("bytes") <= bound.max_bytes).toArrow().sort_by("bytes").select(["text", "label"])
+def is_short_enough(bound: SampleBound) -> Column:
+    return F.octet_length("text") <= bound.max_bytes // 8
+
+
+def collect_examples(examples: DataFrame, bound: SampleBound, priority: Column | None = None) -> pa.Table:
+    """Distinct ``text`` and ``label`` pairs in a shuffled but fixed order, as many as fit the bound.
+
+    With a ``priority``, those that have the lowest are taken.
+    """
+    order = ["draw", "label"] if priority is None else [priority, "draw", "label"]
+    fitting = examples.select("text", "label").where(is_short_enough(bound)).distinct().withColumn("draw", draw("text"))
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(*order))
+    first = fitting.orderBy(*order).limit(bound.max_rows).withColumn("bytes", so_far)
+    taken = first.where(F.col("bytes") <= bound.max_bytes).toArrow()
+    return taken.sort_by([("draw", "ascending"), ("label", "ascending")]).select(["text", "label"])

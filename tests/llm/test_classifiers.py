@@ -1,5 +1,7 @@
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,34 @@ def test_folds_follow_the_checksum_of_the_id(spark):
     assert same_rows(found, [(None, False), *((doc_id, zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id in ids)])
 
 
+def test_the_network_equals_a_plain_pass_over_every_window():
+    chance, texts = np.random.default_rng(1), [None, "", "é", "x" * 252, "y" * 253, prose(random.Random(0), 150)]
+    shapes = quality_classifier.train(pa.array([]), np.zeros(0), BRIEF)
+    model = quality_classifier.QualityModel(*[chance.normal(0, 0.3, weights.shape) for weights in shapes])
+    for text, found in zip(texts, model.probabilities(pa.array(texts))):
+        data = [256] * 3 + list((text or "").encode())
+        chunks = len(data) // 256 + 1
+        data += [256] * 260
+        windows = [sum(model.filters[step][data[at + step]] for step in range(4)) for at in range(256 * chunks)]
+        pooled = [np.max(windows[256 * chunk : 256 * (chunk + 1)], axis=0) for chunk in range(chunks)]
+        units = np.tanh(np.append(np.max(pooled, axis=0), np.mean(pooled, axis=0)) @ model.hidden + model.hidden_bias)
+        assert found == pytest.approx(1 / (1 + math.exp(-units @ model.output - model.output_bias[0])))
+
+
+def test_training_sees_all_of_a_large_sample_and_is_unsure_of_a_text_with_both_labels(monkeypatch):
+    seen, gradients = set(), quality_classifier.QualityModel.gradients
+
+    def watched(model, texts, labels):
+        seen.update(texts.to_pylist())
+        return gradients(model, texts, labels)
+
+    monkeypatch.setattr(quality_classifier.QualityModel, "gradients", watched)
+    quality_classifier.train(pa.array(map(str, range(3000))), np.arange(3000) % 2, BRIEF)
+    assert len(seen) == 3000
+    model = quality_classifier.train(pa.array(["good", "####", "both", "both"]), np.array([1, 0, 1, 0]), BRIEF)
+    assert model.probabilities(pa.array(["good", "####", "both"])) == pytest.approx([1, 0, 0.5], abs=0.15)
+
+
 def test_network_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     texts, labels = pa.array([prose(random.Random(size), size) for size in (0, 3, 70, 200)]), np.array([0, 1, 1, 0])
@@ -122,6 +152,64 @@ def test_n_grams_do_not_depend_on_the_batch():
     assert sorted(alone.values) == [1, 2, 2, 2, 2, 2, 2, 2, 3]
 
 
+def test_a_language_of_three_much_copied_texts_is_learned_beside_a_varied_one(spark):
+    chance = random.Random(7)
+    copied = [prose(chance, 40, "aeikmpu") for _ in range(3)]
+    rows = [(text, "copied", 30_000) for text in copied]
+    rows += [(prose(chance, 40, "aeistn"), "varied", 1) for _ in range(3000)]
+    labelled = frame(spark, rows, "text string, lang string, rows int").selectExpr("*", "explode(sequence(1, rows))")
+    model = language_id.fit_language_model(labelled)
+    unseen = [prose(chance, 40, letters) for letters in ("aeikmpu", "aeistn")]
+    assert model.predict(pa.array([*copied, *unseen]))["lang_pred"].to_pylist() == ["copied"] * 4 + ["varied"]
+
+
+@pytest.mark.parametrize("limit", [{"max_languages": 2}, {"sample": SampleBound(max_rows=2)}], ids=str)
+def test_no_language_is_left_out_silently(spark, limit):
+    labelled = frame(spark, [(name, name) for name in ALPHABETS], "text string, lang string")
+    with pytest.raises(ValueError, match="max_languages|too small"):
+        language_id.fit_language_model(labelled, language_id.Training(**limit))
+
+
+def test_a_tie_between_languages_goes_to_the_first_by_name():
+    examples = pa.table({"text": ["same words"] * 2, "label": ["b", "a"]})
+    model = language_id.train(examples, np.ones(1 << 18, np.float32), language_id.Training(l1=100))
+    found = model.predict(examples["text"].chunk(0))
+    assert found["lang_pred"].to_pylist() == ["a", "a"] and found["score"].tolist() == [0.5, 0.5]
+
+
+def test_tf_idf_equals_a_plain_count_of_character_n_grams(spark):
+    texts = ["Ab, ab!", "abc é", "b 12 c"]
+    spaced = [f" {' '.join(''.join(c if c.isalpha() else ' ' for c in text.lower()).split())} " for text in texts]
+    grams = [Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)) for text in spaced]
+    idf = language_id._inverse_document_frequencies(frame(spark, zip(texts), "text string"), len(texts))
+    offsets, _, values = language_id._tf_idf(pa.array(texts), idf)
+    for counts, found in zip(grams, np.split(values, offsets[1:-1])):
+        rarity = {gram: 1 + math.log(4 / (1 + sum(gram in other for other in grams))) for gram in counts}
+        weights = sorted(count**0.5 * rarity[gram] for gram, count in counts.items())
+        assert sorted(found) == pytest.approx([weight / math.hypot(*weights) for weight in weights])
+
+
+def test_the_weights_equal_those_of_plain_ftrl_proximal():
+    chance, training = random.Random(8), language_id.Training(l1=0.3)
+    examples = [({feature: chance.random() for feature in chance.sample(range(30), 4)}, n % 3) for n in range(40)]
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(key):
+        beyond = math.copysign(max(abs(z[key]) - training.l1, 0), z[key])
+        return -beyond / ((training.beta + n[key] ** 0.5) / training.alpha + training.l2)
+
+    for features, label in examples * training.epochs:
+        odds = [math.exp(sum(weight((feature, c)) * x for feature, x in features.items())) for c in range(3)]
+        for key in [(feature, c) for feature in features for c in range(3)]:
+            gradient = (odds[key[1]] / sum(odds) - (key[1] == label)) * features[key[0]]
+            z[key] += gradient - ((n[key] + gradient**2) ** 0.5 - n[key] ** 0.5) / training.alpha * weight(key)
+            n[key] += gradient**2
+    vectors = [(language_id._Rows(None, np.array([*row]), np.array([*row.values()])), label) for row, label in examples]
+    rows, weights = language_id._follow_the_leader(vectors, 3, training)
+    expected = np.array([[weight((feature, c)) for c in range(3)] for feature in range(30)])
+    assert weights[rows[:30]] == pytest.approx(expected, abs=1e-4) and (expected == 0).any()
+
+
 def test_temperature_undoes_overconfidence():
     chance = np.random.default_rng(6)
     logits = chance.normal(0, 2, (20_000, 4))
