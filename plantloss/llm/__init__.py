@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: filtering, deduplication, tokenizing and packing.
+"""Preparing text corpora for language-model training: filtering, deduplication, formatting, packing and manifests.
 
 Operators take ``docs``, a DataFrame with an integer ``doc_id`` and a string ``text``. They share these rules,
 and each states what it adds to them:
@@ -7,7 +7,8 @@ and each states what it adds to them:
 * No operator fails on an empty table; it returns no rows.
 * Where documents compete, the smaller ``doc_id`` wins, so results do not depend on partitioning.
 * A row without a ``doc_id`` is compared with no other row. Repeated rows each get their own result row.
-* Other columns are left alone. One that has the name of a result column is replaced by it.
+* An operator that returns the documents leaves their other columns alone, except that a result column replaces its
+  namesake. One that returns a report, pieces or files reads no other columns and returns none.
 
 Nothing else in the library depends on this subpackage.
 """

@@ -23,7 +23,11 @@ _SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document that is too short or repetitive is dropped. The other rules only count against its host."""
+    """A document that is too short or repetitive is dropped. The other rules only count against its host.
+
+    The prior is never firmer than the hosts behind it can justify: it weighs at most ``max_prior_per_host`` documents
+    for each of them.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -31,6 +35,7 @@ class QualityRules:
     max_dup_line_share: float = 0.3
     mean_word_length: tuple[float, float] = (3.0, 12.0)
     max_host_failure_rate: float = 0.5
+    max_prior_per_host: float = 10.0
 
 
 class BetaPrior(NamedTuple):
@@ -45,6 +50,7 @@ def apply_host_rules(docs: DataFrame, rules: QualityRules = QualityRules(), host
 
     A document is kept unless it is too short or repetitive (``base_failed``) or its host is rejected. A null or
     empty text has no words and fails. A row without a host is judged alone. Repeated rows all count.
+    This is a report by ``doc_id``: the text and other columns are not carried, so that they need not be shuffled.
     """
     # The salt names the task that measured a document. Counting and joining by host and salt splits a hot host
     # into parts no larger than an input partition.
@@ -85,12 +91,11 @@ def host_of(address: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(address.cast("string"))), pattern, 1), F.lit(""))
 
 
-def fit_prior(hosts: DataFrame) -> BetaPrior:
+def fit_prior(hosts: DataFrame, rules: QualityRules = QualityRules()) -> BetaPrior:
     """Fit a beta distribution to the hosts' failure rates by the method of moments (Kleinman, 1973).
 
     Observed rates also vary by chance, the more the smaller the host, and that part is taken out first. Every host
-    has one vote, so a huge one cannot set the prior. The prior is never firmer than the hosts behind it can justify:
-    it weighs at most ten documents for each.
+    has one vote, so a huge one cannot set the prior.
     """
     rate = F.col("n_failed") / F.col("n_documents")
     count, mean, variance, chance = hosts.agg(
@@ -98,7 +103,7 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
     ).first()
     if count == 0:
         return BetaPrior(0.0, 1.0)
-    firmest = 10.0 * count
+    firmest = rules.max_prior_per_host * count
     if not variance or chance == 1:
         return BetaPrior(mean, firmest)
     correlation = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
@@ -111,7 +116,7 @@ def _failure_counts(checked: DataFrame, *keys: str) -> DataFrame:
 
 
 def _judge(hosts: DataFrame, rules: QualityRules) -> DataFrame:
-    prior = fit_prior(hosts)
+    prior = fit_prior(hosts, rules)
     shrunk = F.round((F.col("n_failed") + prior.rate * prior.strength) / (F.col("n_documents") + prior.strength), 9)
     return hosts.withColumns({"host_failure_rate": shrunk, "host_kept": shrunk <= rules.max_host_failure_rate})
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from plantloss.distributed.skew import look_up
 from plantloss.llm.census import take_census
 from plantloss.llm.components import connected_components
-from plantloss.llm.documents import comparable_texts, unused_name
+from plantloss.llm.documents import comparable_texts, without_ids
 from plantloss.llm.execution import Columns, map_batches, store, stored, with_computed
 from plantloss.llm.shingle_sets import BUNDLES, Bundle, ShingleCensus, Similarity, bundle_sets, link_bundles
 
@@ -60,12 +60,15 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), bundling: Bundling = Bundling()
 ) -> DataFrame:
     """The documents, unchanged, that have the least id of their class. Rows without an id stay."""
+    duplicates = stored(docs.sparkSession, "duplicates", lambda: later_duplicates(docs, similarity, bundling))
+    return without_ids(docs, duplicates)
 
-    def duplicates() -> DataFrame:
-        return _classes(_profiles(docs, similarity), similarity, bundling).select(F.col("doc_id").alias(name))
 
-    name = unused_name(docs, "duplicate")
-    return docs.join(stored(docs.sparkSession, "duplicates", duplicates), F.col("doc_id") == F.col(name), "left_anti")
+def later_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), bundling: Bundling = Bundling()
+) -> DataFrame:
+    """The ``doc_id`` of every document that does not have the least id of its class."""
+    return _classes(_profiles(docs, similarity), similarity, bundling).select("doc_id")
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,7 +5,8 @@
 * ``{% for message in messages %}`` to ``{% endfor %}`` is written once per turn.
 * ``{% generation %}`` to ``{% endgeneration %}`` marks what a model is trained to produce.
 * Values are strings, whole numbers, ``true``, ``false``, lists and names. From the loosest to the tightest they combine
-  by ``a if b else c``, ``or``, ``and``, ``not``, comparisons and ``in``, ``+`` and ``-``, ``~``, ``%`` and ``| filter``.
+  by ``a if b else c``, ``or``, ``and``, ``not``, comparisons and ``in``, ``+`` and ``-``, ``~``, ``%`` and
+  ``| filter``. The remainder of a division by 0 is the number itself.
 
 There are no calls, and a dotted name is only a name: nothing in a template can reach a Python object.
 """

@@ -62,6 +62,7 @@ def write_token_files(
     if files.exists(spark, files.join(folder, "index", "_SUCCESS")):
         raise FileExistsError(f"{folder} already holds token files")
     encode, shards = distributed_encoder(spark, tokenizer_file), files.qualified(spark, files.join(folder, "shards"))
+    _check_reachable(shards)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         id_range, written = TaskContext.get().partitionId(), 0
@@ -186,6 +187,16 @@ def _read_frame(shard: pa.NativeFile, offset: int, uri: str) -> bytes:
     raise rans.CorruptData(f"{uri} is damaged in the frame at byte {offset}")
 
 
+def _check_reachable(uri: str) -> None:
+    """Fail before any text is shuffled if tasks could not write there."""
+    try:
+        file_system, path = _locate(uri)
+        file_system.get_file_info(path)
+    except (OSError, pa.ArrowException) as fault:
+        hint = "shards are written with Arrow's file systems, to which Hadoop's settings and credentials do not apply"
+        raise OSError(f"cannot reach {uri}: {hint} ({fault})") from fault
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it."""
     scheme, _, rest = uri.partition(":")

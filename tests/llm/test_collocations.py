@@ -41,8 +41,8 @@ def rank_phrases(rows, mining):
         scored = []
         for phrase in set(candidates) - absorbed:
             cuts = [(f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
-            left, right = min(cuts, key=lambda cut: 1000 * f[phrase] * f[()] // (cut[0] * cut[1]))
-            scored.append((" ".join(phrase), f[phrase], left, right, f[()], 1000 * f[phrase] * f[()] // (left * right)))
+            scores = [1000 * f[phrase] * f[()] // (left * right) for left, right in cuts]
+            scored.append((" ".join(phrase), f[phrase], *cuts[scores.index(min(scores))], f[()], min(scores)))
         scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
         ranked += [(lang, rank, *row) for rank, row in enumerate(scored, 1)]
     return ranked

@@ -19,6 +19,8 @@ WORDLESS = [(None,) * 5, (1, None, None, None, None), *[(2, "", "north", "", 0)]
 def test_each_stage_removes_its_own_kind_of_fault_and_leaves_clean_documents(spark, tmp_path, monkeypatch):
     chance = random.Random(0)
     clean = {number: prose(chance, 200, LETTERS["south" if number > 20 else "north"]) for number in range(40)}
+    lines = [prose(chance, 40) for _ in range(10)]
+    clean |= {40: "\n".join(lines), 41: prose(chance, 200_000)}
     own = {number: prose(chance, 100) for number in range(104, 107)}
     passage = " ".join(clean[3].split()[70:130])
     faulty = {
@@ -28,6 +30,7 @@ def test_each_stage_removes_its_own_kind_of_fault_and_leaves_clean_documents(spa
         103: reworded(chance, clean[1], 2) + " and some more",
         104: f"{own[104]}\n{clean[2]}!",
         105: f"{passage} {own[105]}",
+        107: "\n".join(f"{line} and more" if number % 5 == 0 else line for number, line in enumerate(lines)),
     }
     rows = [*(clean | faulty).items(), (5, clean[5]), (None, own[106])]
     language = F.expr("CASE WHEN doc_id BETWEEN 21 AND 39 THEN 'south' WHEN doc_id < 21 THEN 'north' END")
@@ -49,14 +52,17 @@ def test_each_stage_removes_its_own_kind_of_fault_and_leaves_clean_documents(spa
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
     ids = [{row.doc_id for row in given} for given in inputs]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{100, 101}, {102}, {103}, set()]
+    assert [before - after for before, after in zip(ids, ids[1:])] == [{100, 101}, {102}, {103, 107}, set()]
     expected = clean | {104: own[104], 105: own[105], None: own[106]}
     assert {row.doc_id: row.text for row in inputs[-1]} == expected
     for row in inputs[-1]:
         assert (row.n_chars, row.n_words, row.n_lines) == (len(row.text), "my n_words", "my n_lines")
-    assert len(pieces) == len(expected) + 1
-    for piece in pieces:
-        assert np.frombuffer(piece.token_ids, TOKEN_ID).tolist() == [*brute_force.token_ids(expected[piece.doc_id]), 1]
+    of_long_text = sorted(piece for piece in pieces if piece.doc_id == 41)
+    whole = [(piece.doc_id, piece.token_ids) for piece in pieces if piece.doc_id != 41]
+    whole.append((41, b"".join(piece.token_ids for piece in of_long_text)))
+    assert len(whole) == len(expected) + 1
+    for doc_id, ids in whole:
+        assert np.frombuffer(ids, TOKEN_ID).tolist() == [*brute_force.token_ids(expected[doc_id]), 1]
 
 
 @pytest.fixture(scope="module")

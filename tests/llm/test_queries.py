@@ -2,16 +2,22 @@
 
 import random
 import re
+import zlib
+from collections import Counter
+from itertools import accumulate
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from plantloss.llm import host_rules, line_dedup, queries, substring_dedup, syncmers
-from plantloss.llm.documents import read_documents, read_labels
+from plantloss.llm.documents import in_fold, read_documents, read_labels
 from plantloss.llm.packing import pack_documents
-from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, vocabulary_path
+from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, PIECE_VOCABULARY, vocabulary_path
 from tests import event_log
 from tests.compare import assert_same
 from tests.llm import brute_force
@@ -38,6 +44,71 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
         assert_same(query(spark, data_dir), pa.table(connection.sql(sql)))
 
 
+@pytest.fixture(scope="module")
+def texts(spark, typical):
+    return dict(sorted(read_documents(spark, typical).select("doc_id", "text").collect()))
+
+
+def checksum(ids):
+    return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_token_files_hold_every_document_in_order_and_ended_by_id_0(spark, typical, texts):
+    ids = [[*brute_force.token_ids(text), 0] for text in texts.values()]
+    expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))
+    found = queries.token_file_round_trip(spark, typical)
+    assert same_rows(found.select("doc_id", "start", "n_tokens", "ids_crc32"), expected)
+
+
+def test_host_quality_measures_every_document_and_keeps_none_that_fails(spark, typical, texts):
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rows = queries.host_quality(spark, typical).select("doc_id", *names, "base_failed", "kept").collect()
+    assert {row.doc_id: row[1:6] for row in rows} == {i: brute_force.quality_signals(t) for i, t in texts.items()}
+    for row in rows:
+        assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) != row.kept
+
+
+def test_deduplicated_lines_equal_brute_force(spark, tmp_path, texts):
+    rows = [(doc_id, "\n".join(line[:40] for line in text.split("\n")[:3])) for doc_id, text in texts.items()]
+    rows += [(1000 + doc_id, "xyz"[: doc_id % 4] + text) for doc_id, text in rows[:20]]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.deduplicated_lines(spark, str(tmp_path))
+    expected = brute_force.without_repeated_lines(rows, max_edits=2, min_length=32)
+    assert same_rows(found.select("doc_id", "text", "n_exact_repeats", "n_near_repeats"), expected)
+
+
+def test_packed_pieces_cover_every_document_with_id_1_in_sequences_of_2048(spark, typical, texts):
+    ids, covered, filled = {i: [*brute_force.token_ids(text), 1] for i, text in texts.items()}, Counter(), Counter()
+    pieces = queries.packed_pieces(spark, typical).collect()
+    for piece in sorted(pieces):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(own))
+        assert piece.ids_crc32 == checksum(own[piece.start : piece.start + piece.length])
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert max(filled.values()) == 2048 and filled.total() > 0.98 * 2048 * len(filled)
+
+
+def test_sentence_piece_ids_are_the_official_ones(spark, typical, texts):
+    ids = SentencePieceProcessor(model_file=str(vocabulary_path(PIECE_VOCABULARY))).encode(list(texts.values()))
+    found = queries.sentence_piece_ids(spark, typical).select("doc_id", "n_tokens", "ids_crc32", "round_trip")
+    assert same_rows(found, [(doc_id, len(own), checksum(own), True) for doc_id, own in zip(texts, ids)])
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.languages], ids=["quality", "languages"])
+def test_wrong_labels_on_held_out_documents_change_no_score(spark, typical, tmp_path, query):
+    # Made-up errors: the held-out rows get the opposite quality and a language of their own.
+    labels, docs = read_labels(spark, typical), read_documents(spark, typical)
+    labels = labels.withColumn("quality", F.abs(F.col("quality") - in_fold(5, 0).cast("int")))
+    docs = docs.withColumn("lang", F.when(in_fold(4, 2), "other").otherwise(F.col("lang")))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same(query(spark, str(tmp_path)), query(spark, typical))
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, data_dir):
     rows = queries.quality_scores(spark, data_dir).join(read_labels(spark, data_dir), "doc_id", "left").toPandas()
     assert len(rows) == read_documents(spark, data_dir).count() and rows.score.between(0, 1).all()

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plantloss.llm import rans
+from plantloss.llm import rans, token_files
 from plantloss.llm.token_files import read_index, read_token_files, write_token_files
 from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, TOKEN_ID, WordCache, load_encoder, vocabulary_path
 from tests.llm import brute_force
@@ -89,3 +89,15 @@ def test_empty_table_and_unfinished_folder(spark, tmp_path):
         read_token_files(spark, str(tmp_path))
     write_token_files(frame(spark, []), str(tmp_path), vocabulary_path(BYTE_LEVEL_VOCABULARY), end_id=0)
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_a_text_far_longer_than_a_block_comes_back_whole(spark, tmp_path):
+    text = prose(random.Random(0), 200_000)
+    write_token_files(frame(spark, [(1, text)]), str(tmp_path), vocabulary_path(BYTE_LEVEL_VOCABULARY), 0, 1000, 5000)
+    (row,) = read_token_files(spark, str(tmp_path)).collect()
+    assert np.frombuffer(row.token_ids, TOKEN_ID).tolist() == [*brute_force.token_ids(text), 0]
+
+
+def test_a_location_that_only_hadoop_can_reach_is_refused_with_the_reason():
+    with pytest.raises(OSError, match="Hadoop's settings"):
+        token_files._check_reachable("viewfs://store/tokens")
