@@ -2,8 +2,9 @@
 
 Every stage takes ``(spark, docs, data_dir)``. All but the last return the columns that they were given, with
 ``n_chars`` brought up to date where they shorten texts. Null and empty texts leave in the first stage, as they have no
-language; a later stage that is handed one lets it pass. Rows without an id are never taken for duplicates, and
-repeated rows stay or go together.
+language, unless no row teaches it any: then it rejects nothing. A later stage that is handed one lets it pass. Texts of
+any length are processed whole. Rows without an id are never taken for duplicates, and repeated rows stay or go
+together.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantloss.llm import jaccard_join, language_id, line_dedup, packing, substring_dedup
-from plantloss.llm.documents import WORD, read_documents, unused_name
+from plantloss.llm.documents import WORD, read_documents, unused_name, without_ids
 from plantloss.llm.execution import stored
 from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, vocabulary_path
 from plantloss.session import get_session
+from plantloss.sources import files
 from plantloss.sources.outputs import write_table
+from plantloss.sources.tables import table_path
 
 END_OF_DOCUMENT = 1
 
@@ -36,8 +39,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the earliest of each class of documents linked by five-word shingles at a similarity of 0.8 or more."""
-    return jaccard_join.drop_near_duplicates(docs)
+    """Keep the earliest of each class of documents linked by five-word shingles at a similarity of 0.8 or more.
+
+    By now a near copy has lost the lines that it shared with its original, and looks less like it than it was. So the
+    documents are joined twice: as they are, and with the uncut texts that the data folder has for them.
+    """
+
+    def uncut_duplicates() -> DataFrame:
+        uncut = stored(spark, "uncut", lambda: line_dedup.uncut_texts(docs, read_documents(spark, data_dir)))
+        return jaccard_join.later_duplicates(uncut)
+
+    duplicates = stored(spark, "duplicates", lambda: jaccard_join.later_duplicates(docs))
+    if files.exists(spark, table_path(data_dir, "documents")):
+        duplicates = duplicates.union(stored(spark, "uncut_duplicates", uncut_duplicates))
+    return without_ids(docs, duplicates)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
