@@ -103,7 +103,8 @@ def test_a_dashboard_from_raw_files_equals_one_after_a_load_and_replaces_a_stopp
 
 
 def test_the_clean_table_serves_as_a_data_folder(tmp_path, command):
-    rows = factory.numbered([factory.run(7.0), factory.run(7.0, shift=" morning"), factory.run(-1.0)])
+    sound = factory.run(7.0, total_production_cost=7)
+    rows = factory.numbered([sound, sound | {"shift": " morning"}, factory.run(-1.0)])
     data_dir = factory.write_data(tmp_path, fact_production=rows)
     summary = command("clean", "--data", data_dir, "--output", tmp_path / "ok")
     assert all(status in summary for status in ("kept", "double_booked", "inconsistent"))
