@@ -4,8 +4,8 @@
    are done, and documents with equal sets collapse to one.
 2. Sets with the same size and prefix form a *group*, which passes or fails every filter as one. Groups that look
    alike are packed into bounded *bundles*, so that a large family costs a row per pair of bundles, not of documents.
-3. Bundles are joined on the shingles of their prefixes. In each joined pair the groups are filtered, expanded to
-   their members and verified.
+3. Bundles are joined on the shingles of their prefixes, those that very many have in bounded *tiles*. In each joined
+   pair the groups are filtered, expanded to their members and verified.
 4. A family of very many bundles is first tied to its most central one. What that connects is never compared again.
 """
 
@@ -31,11 +31,16 @@ _UPPER_BOUNDS = ("max_size", "reach", "indexed")
 
 @dataclass(frozen=True)
 class Bundling:
-    """How the work is cut up, which never changes the result. An anchor with over ``crowd`` bundles is tied first."""
+    """How the work is cut up, which never changes the result.
+
+    An anchor with over ``crowd`` bundles is tied first. Bundles that share a prefix shingle meet in tiles of about
+    ``tile`` by ``tile``.
+    """
 
     max_members: int = 256
     max_shingles: int = 1 << 17
     crowd: int = 32
+    tile: int = 512
 
 
 def near_duplicate_classes(
@@ -86,10 +91,10 @@ def _classes(profiles: DataFrame, similarity: Similarity, bundling: Bundling) ->
     crowds = bundles.groupBy("anchor").agg(F.min("bundle").alias("lead"), F.count("*").alias("bundles"))
     crowds = crowds.where(F.col("bundles") > bundling.crowd)
     if crowds.count():
-        ties = _tie_crowds(bundles, store(crowds, "crowds"), similarity)
+        ties = _tie_crowds(bundles, store(crowds, "crowds"), similarity, bundling)
         bundles = _bundles(_with_known_families(sets, ties, bundling), similarity, bundling)
         links = links.union(ties)
-    links = links.union(_verify(_candidate_pairs(bundles, similarity), bundles, similarity))
+    links = links.union(_verify(_candidate_pairs(bundles, similarity, bundling), bundles, similarity))
     return connected_components(links).toDF("doc_id", "component_id")
 
 
@@ -104,7 +109,7 @@ def _bundles(sets: DataFrame, similarity: Similarity, bundling: Bundling) -> Dat
     return store(packed.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
 
 
-def _candidate_pairs(bundles: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidate_pairs(bundles: DataFrame, similarity: Similarity, bundling: Bundling) -> DataFrame:
     """The pairs of bundles, ``first`` and ``second``, that could hold a link which is not known yet.
 
     The join is between *sides*. All bundles of a family that is already connected are one side, so that they are never
@@ -117,14 +122,15 @@ def _candidate_pairs(bundles: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("shingle", "side")
         .agg(F.min("min_size").alias("min_size"), *[F.max(name).alias(name) for name in _UPPER_BOUNDS])
     )
+    prefixes = _with_bands(prefixes, bundles.count(), bundling.tile)
     smallest = F.col("small.min_size") + F.greatest("small.min_size", "large.min_size")
     may_link = (F.col("small.min_size") <= F.col("large.max_size")) & similarity.is_enough(
         F.least("small.reach", "large.reach"), smallest
     )
     pairs = (
-        prefixes.where("indexed")
+        _in_tiles(prefixes.where("indexed"), "row", "column")
         .alias("small")
-        .join(prefixes.alias("large"), "shingle")
+        .join(_in_tiles(prefixes, "column", "row").alias("large"), ["shingle", "row", "column"])
         .where(may_link & (F.col("small.side") != F.col("large.side")))
         .select(F.least("small.side", "large.side").alias("one"), F.greatest("small.side", "large.side").alias("other"))
         .distinct()
@@ -135,6 +141,20 @@ def _candidate_pairs(bundles: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.select("first", "second").union(own)
 
 
+def _with_bands(prefixes: DataFrame, n_bundles: int, tile: int) -> DataFrame:
+    """Add into how many ``bands`` of about ``tile`` the sides that have each shingle are dealt."""
+    if n_bundles <= tile:
+        return prefixes.withColumn("bands", F.lit(1))
+    bands = prefixes.groupBy("shingle").agg(F.ceil(F.count("*") / tile).alias("bands"))
+    return look_up(prefixes, store(bands.where("bands > 1"), "common_shingles"), ["shingle"], "left").fillna(1, "bands")
+
+
+def _in_tiles(prefixes: DataFrame, own: str, opposite: str) -> DataFrame:
+    """Put each side in its ``own`` band, once for every ``opposite`` one, so that two sides meet in just one tile."""
+    dealt = prefixes.withColumn(own, F.pmod(F.xxhash64("side"), "bands").cast("int"))
+    return dealt.withColumn(opposite, F.explode(F.expr("sequence(0, int(bands) - 1)"))).drop("bands")
+
+
 def _verify(pairs: DataFrame, bundles: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -148,11 +168,12 @@ def _verify(pairs: DataFrame, bundles: DataFrame, similarity: Similarity) -> Dat
     return map_batches(pairs.drop("first", "second"), compare, "set_id long, least_id long")
 
 
-def _tie_crowds(bundles: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+def _tie_crowds(bundles: DataFrame, crowds: DataFrame, similarity: Similarity, bundling: Bundling) -> DataFrame:
     """The components that come of comparing each crowd with its lead bundle, and the leads with each other."""
     spokes = look_up(bundles.select("anchor", "bundle"), crowds, ["anchor"]).select("lead", "bundle")
     leads = bundles.join(crowds.select(F.col("lead").alias("bundle")), "bundle", "left_semi")
-    return connected_components(_verify(_candidate_pairs(leads, similarity).union(spokes), bundles, similarity))
+    pairs = _candidate_pairs(leads, similarity, bundling).union(spokes)
+    return connected_components(_verify(pairs, bundles, similarity))
 
 
 def _with_known_families(sets: DataFrame, ties: DataFrame, bundling: Bundling) -> DataFrame:

@@ -28,7 +28,12 @@ def families(seed):
 
 @pytest.mark.parametrize(
     ("width", "threshold", "bundling"),
-    [(3, 0.9, Bundling()), (5, 0.8, Bundling(max_members=4, max_shingles=1024, crowd=2)), (1, 0.5, Bundling(8))],
+    [
+        (3, 0.9, Bundling()),
+        (5, 0.8, Bundling(max_members=4, max_shingles=1024, crowd=2)),
+        (1, 0.5, Bundling(8)),
+        (2, 0.7, Bundling(max_members=2, tile=3)),
+    ],
 )
 def test_classes_equal_brute_force(spark, width, threshold, bundling):
     rows = with_odd_rows(families(width))
@@ -59,6 +64,26 @@ def test_a_large_family_takes_a_linear_number_of_comparisons(spark, monkeypatch)
     assert sum(compared) < 3 * len(rows) / 8
 
 
+def test_a_family_that_shares_prefixes_without_linking_is_paired_in_bounded_tiles(spark, monkeypatch):
+    chance, crowding, in_tiles = random.Random(6), [], jaccard_join._in_tiles
+    paragraphs = [prose(chance, 40) for _ in range(12)]
+    rows = numbered([" ".join(chance.sample(paragraphs, 5)) for _ in range(300)])
+
+    def measuring(*arguments):
+        tiled = in_tiles(*arguments)
+        crowding.append(tiled.groupBy("shingle", "row", "column").count().agg({"count": "max"}).first()[0])
+        return tiled
+
+    def fullest_tile(tile):
+        crowding.clear()
+        found = near_duplicate_classes(frame(spark, rows), bundling=Bundling(max_members=1, crowd=1000, tile=tile))
+        assert same_rows(found, brute_force.jaccard_classes(rows, 5, 0.8))
+        return max(crowding)
+
+    monkeypatch.setattr(jaccard_join, "_in_tiles", measuring)
+    assert fullest_tile(10) <= 25 < 100 <= fullest_tile(1000)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
 
