@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import batched, groupby
 from operator import itemgetter
@@ -23,7 +23,7 @@ from plantloss.distributed.skew import split_large_groups
 from plantloss.llm.documents import text_or_empty
 from plantloss.llm.execution import Columns, map_batches, slices
 from plantloss.llm.ranking import with_positions
-from plantloss.llm.template_compiler import Page, Turn, compile_template
+from plantloss.llm.template_compiler import Escape, Page, Turn, compile_template
 
 TEMPLATE = """
 {{- bos -}}
@@ -79,19 +79,30 @@ class ChatFormat:
         if clashing := [control for control in self.control_strings if re.search(r"[&;]|\A#?[0-9]*\Z", control)]:
             raise ValueError(f"an escape could spell the control strings {clashing}")
 
-    def escaper(self) -> Callable[[str], str]:
+    def escaper(self) -> Escape:
         """A function that writes the first character of every control string as ``&#60;`` and the like.
 
         So it does with ``&#``, which makes it reversible, and with a beginning of either at the end of the text,
-        which whatever follows could complete. All other text is left as it is.
+        which whatever follows could complete. A text that would carry on such a beginning ``before`` it has its own
+        first character escaped. All other text is left as it is.
         """
+        controls = (*self.control_strings, "&#")
         alternatives = dict.fromkeys(
             re.escape(control[0]) + f"(?={re.escape(control[1:end])}" + (")" if end == len(control) else r"\Z)")
-            for control in (*self.control_strings, "&#")
+            for control in controls
             for end in range(1, len(control) + 1)
         )
         openings = re.compile("|".join(alternatives))
-        return lambda text: openings.sub(lambda found: f"&#{ord(found[0])};", text)
+        halves = [(control[:cut], control[cut:]) for control in controls for cut in range(1, len(control))]
+        beginnings = tuple({beginning for beginning, _ in halves})
+
+        def escape(text: str, before: str = "") -> str:
+            rests = (rest for beginning, rest in halves if before.endswith(beginning))
+            if text and before.endswith(beginnings) and any(rest.startswith(text[: len(rest)]) for rest in rests):
+                return f"&#{ord(text[0])};{escape(text[1:])}"
+            return openings.sub(lambda found: f"&#{ord(found[0])};", text)
+
+        return escape
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,8 @@
 
 Folding settles all that does not depend on a turn: options, branches on them, and neighbouring text. It also takes
 joined values apart, so that whatever is written is either the template's own text or comes from the data. The latter is
-always escaped, after any filter, which leaves a template no way to let a message forge a control string.
+always escaped, after any filter and in view of the template's text before it, so that a message can neither hold a
+control string nor complete one.
 
 A template has one loop, whose body sees one turn. Rendering therefore takes linear time, and any stretch of a
 conversation can be rendered without the rest.
@@ -69,6 +70,9 @@ _FUNCTIONS: dict[str, Callable[..., object]] = {
 }
 _ANY_TURN = Turn("", "", 0, 1)
 
+# Makes a text from the data harmless, given the template's own text that precedes it.
+Escape = Callable[[str, str], str]
+
 
 class Page:
     """Rendered text so far, and the ``spans`` of it to be generated, as start and end in code points."""
@@ -77,16 +81,23 @@ class Page:
         self.pieces: list[str] = []
         self.spans: list[tuple[int, int]] = []
         self.size = 0
+        self._since_data = ""
 
     def write(self, text: str) -> None:
         self.pieces.append(text)
         self.size += len(text)
+        self._since_data += text
+
+    def write_data(self, text: str, escape: Escape) -> None:
+        if text:
+            self.pieces.append(escaped := escape(text, self._since_data))
+            self.size, self._since_data = self.size + len(escaped), ""
 
 
 Renderer = Callable[[Turn, Page], None]
 
 
-def compile_template(source: str, options: Mapping[str, str | int | bool], escape: Callable[[str], str]) -> Renderer:
+def compile_template(source: str, options: Mapping[str, str | int | bool], escape: Escape) -> Renderer:
     """A function that adds a turn to a page, with the template's opening before the first and ending after the last.
 
     Unknown names and mismatched types are found here, so rendering cannot fail on any conversation.
@@ -193,13 +204,13 @@ def _evaluator(value: Node) -> Callable[[Turn], object]:
     return lambda turn: then(turn) if test(turn) else otherwise(turn)
 
 
-def _renderer(statement: Node, escape: Callable[[str], str], in_generation: bool = False) -> Renderer:
+def _renderer(statement: Node, escape: Escape, in_generation: bool = False) -> Renderer:
     match statement:
         case Write(Constant(text)):
             return lambda turn, page: page.write(text)
         case Write(value):
             evaluate = _evaluator(value)
-            return lambda turn, page: page.write(escape(str(evaluate(turn))))
+            return lambda turn, page: page.write_data(str(evaluate(turn)), escape)
         case Choice(test, then, otherwise):
             holds = _evaluator(test)
             first, second = (_renderer(branch, escape, in_generation) for branch in (then, otherwise))

@@ -85,6 +85,13 @@ def test_neither_a_filter_nor_two_texts_together_can_forge_a_control_string():
     assert "</s>" not in text and chat.unescape(text) == "</s> </s>"
 
 
+def test_a_role_cannot_complete_a_control_string_that_the_template_begins():
+    roles = ["user", "im_end", "endoftext|> and more", ""]
+    text, _ = render(each_turn("<{{ '|' if m.text }}{{ m.role }}|>"), [(role, "Hi") for role in roles])
+    assert text.startswith("<|user|>") and not any(control in text for control in CONTROL_STRINGS)
+    assert chat.unescape(text) == "".join(f"<|{role}|>" for role in roles)
+
+
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from([*CONTROL_STRINGS, *"<[&#;|/s>6\n", "&#60;"])).map("".join), max_size=3))
 def test_escaped_texts_hold_no_control_string_and_come_back_exactly(texts):
