@@ -11,8 +11,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def near_duplicate_classes(
     A-Z are lower-cased. A text with fewer words than a shingle is one shingle; one without words links with nothing.
     Rows that share an id are one document with several texts, and a row without an id has no component.
     """
-    profiles, sizes = _profiles(docs, similarity), ShingleCensus(similarity).sizes
+    profiles, sizes = store(_profiles(docs, similarity), "shingle_sets"), ShingleCensus(similarity).sizes
     classes = profiles.select("doc_id", "size").join(_classes(profiles, similarity, bundling), "doc_id", "left")
     unidentified = with_computed(docs.where("doc_id IS NULL").select("text"), "text", sizes, "size long")
     return (
@@ -62,22 +63,40 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), bundling: Bundling = Bundling()
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    bundling: Bundling = Bundling(),
+    other_edition: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """The documents, unchanged, that have the least id of their class. Rows without an id stay."""
-    duplicates = stored(docs.sparkSession, "duplicates", lambda: later_duplicates(docs, similarity, bundling))
-    return without_ids(docs, duplicates)
+    """The documents, unchanged, that ``later_duplicates`` does not list. Rows without an id stay."""
+    find = partial(later_duplicates, docs, similarity, bundling, other_edition)
+    return without_ids(docs, stored(docs.sparkSession, "duplicates", find))
 
 
 def later_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), bundling: Bundling = Bundling()
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    bundling: Bundling = Bundling(),
+    other_edition: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """The ``doc_id`` of every document that does not have the least id of its class."""
-    return _classes(_profiles(docs, similarity), similarity, bundling).select("doc_id")
+    """The ``doc_id`` of every document that does not have the least id of its class.
+
+    ``other_edition`` builds a second ``text`` for any of the documents, such as the one they had before a cleaning.
+    Two documents then link if they are similar in either edition; texts of different editions are never compared. Each
+    edition has a census of its own, so that only one is shuffled at a time, and a single join serves both.
+    """
+    spark = docs.sparkSession
+
+    def other_profiles() -> DataFrame:
+        return _profiles(stored(spark, "other_edition", other_edition), similarity, edition=1)
+
+    editions = [] if other_edition is None else [stored(spark, "shingle_sets", other_profiles)]
+    editions.append(store(_profiles(docs, similarity), "shingle_sets"))
+    return _classes(reduce(DataFrame.union, editions), similarity, bundling).select("doc_id")
 
 
-def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    return store(take_census(comparable_texts(docs).drop("version"), ShingleCensus(similarity)), "shingle_sets")
+def _profiles(docs: DataFrame, similarity: Similarity, edition: int = 0) -> DataFrame:
+    return take_census(comparable_texts(docs).drop("version"), ShingleCensus(similarity, edition))
 
 
 def _classes(profiles: DataFrame, similarity: Similarity, bundling: Bundling) -> DataFrame:

@@ -26,6 +26,7 @@ BUNDLES = (
 )
 _MEMBER = np.dtype([(name, "<i8") for name in ("set_id", "size", "private", "group")])
 _COLUMNS_AT_ONCE = 2048
+_EDITION_SALT = 0x9E3779B97F4A7C15
 
 _Number = TypeVar("_Number")
 
@@ -62,9 +63,11 @@ class ShingleCensus:
 
     ``digest`` is equal for equal sets and ``group`` for equal size and prefix. Similar sets mostly agree in ``anchor``,
     their least shared shingle. ``shingles`` has the shared ones in order, or is null if the prefix is all private.
+    Each ``edition`` hashes shingles in its own way, so that its sets have nothing in common with another's.
     """
 
     similarity: Similarity
+    edition: int = 0
     schema = "doc_id long, size long, private long, digest binary, group long, anchor long, shingles binary"
 
     def report(self, block: pa.Table) -> tuple[np.ndarray, pa.Array]:
@@ -109,7 +112,7 @@ class ShingleCensus:
         """The texts' distinct hashes, and each row's distinct shingles as indexes into them, by row and hash."""
         words = Words.of(pc.ascii_lower(texts))
         windows, counts = words.windows(self.similarity.shingle_words, keep_short=True)
-        hashes, shingles = np.unique(windows, return_inverse=True)
+        hashes, shingles = np.unique(windows ^ np.uint64(self.edition * _EDITION_SALT % 2**64), return_inverse=True)
         pairs = np.sort(arrays.owners(counts) << 32 | shingles)
         pairs = pairs[arrays.run_offsets(pairs)[:-1]]
         return hashes, pairs >> 32, pairs & 0xFFFFFFFF

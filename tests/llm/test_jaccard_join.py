@@ -49,6 +49,15 @@ def test_a_pair_exactly_on_the_threshold_links_and_only_the_least_id_stays(spark
     assert same_rows(drop_near_duplicates(docs), docs.where("NOT doc_id <=> 7").collect())
 
 
+def test_links_of_two_editions_form_one_class_but_no_text_meets_the_other_edition(spark):
+    chance = random.Random(7)
+    a, b, c, d, e, f = (prose(chance, 150) for _ in range(6))
+    docs = frame(spark, [(1, a), (2, b), (3, reworded(chance, a, 1)), (4, c), (5, d), (6, None), (None, a)])
+    other = frame(spark, [(2, e), (3, reworded(chance, e, 1)), (4, f), (5, c), (6, None), (1, ""), (None, e)])
+    kept = drop_near_duplicates(docs, other_edition=lambda: other)
+    assert {row.doc_id for row in kept.collect()} == {1, 4, 5, 6, None}
+
+
 def test_a_large_family_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     chance, compared, verify = random.Random(5), [], jaccard_join._verify
     original = prose(chance, 150)
