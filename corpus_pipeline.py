@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantloss.llm import jaccard_join, language_id, line_dedup, packing, substring_dedup
-from plantloss.llm.documents import WORD, read_documents, unused_name, without_ids
+from plantloss.llm.documents import WORD, read_documents, unused_name
 from plantloss.llm.execution import stored
 from plantloss.llm.tokenizing import BYTE_LEVEL_VOCABULARY, vocabulary_path
 from plantloss.session import get_session
@@ -42,17 +42,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the earliest of each class of documents linked by five-word shingles at a similarity of 0.8 or more.
 
     By now a near copy has lost the lines that it shared with its original, and looks less like it than it was. So the
-    documents are joined twice: as they are, and with the uncut texts that the data folder has for them.
+    documents link in two ways: as they are, and by the uncut texts that the data folder has for them.
     """
 
-    def uncut_duplicates() -> DataFrame:
-        uncut = stored(spark, "uncut", lambda: line_dedup.uncut_texts(docs, read_documents(spark, data_dir)))
-        return jaccard_join.later_duplicates(uncut)
+    def uncut() -> DataFrame:
+        return line_dedup.uncut_texts(docs, read_documents(spark, data_dir))
 
-    duplicates = stored(spark, "duplicates", lambda: jaccard_join.later_duplicates(docs))
-    if files.exists(spark, table_path(data_dir, "documents")):
-        duplicates = duplicates.union(stored(spark, "uncut_duplicates", uncut_duplicates))
-    return without_ids(docs, duplicates)
+    has_originals = files.exists(spark, table_path(data_dir, "documents"))
+    return jaccard_join.drop_near_duplicates(docs, other_edition=uncut if has_originals else None)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
