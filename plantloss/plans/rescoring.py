@@ -13,6 +13,7 @@ from plantloss.operators.priority import with_priority
 from plantloss.schemas import BIGINT, DATE, DOUBLE, PAIR, STRING, VOID, schema_of
 from plantloss.sources import files, scratch
 from plantloss.sources.keyed_table import KeyedTable, id_range
+from plantloss.sources.pinned_settings import pin_settings
 
 _INPUTS = {
     "production_id": BIGINT,
@@ -39,10 +40,11 @@ class ScoreStore:
 
     The scores lie together by pair. A second, narrow table by id says which pair each run is in, so an update reads
     little more than the runs of the pairs that it touches. That table is committed last and decides the version.
+    A store keeps the rates and scoring that it was built with, and refuses others.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = Settings()) -> None:
-        self.spark, self.settings = spark, settings
+        self.spark, self.location, self.settings = spark, str(location), settings
         by_pair, by_run = (files.join(location, name) for name in ("by_pair", "by_run"))
         self.scores = KeyedTable(spark, by_pair, _SCHEMA, [*PAIR, "production_id"], ", ".join(PAIR))
         self.whereabouts = KeyedTable(spark, by_run, _WHEREABOUTS, ["production_id"], id_range("production_id"))
@@ -52,6 +54,7 @@ class ScoreStore:
 
     def load(self, runs: DataFrame) -> None:
         """Start over by scoring a closed production table."""
+        self._pin_settings()
         version = self.whereabouts.next_version()
         with scratch.scope(self.spark):
             self.whereabouts.replace(self.scores.replace(self._score_alone(self.as_changes(runs)), version), version)
@@ -84,6 +87,7 @@ class ScoreStore:
 
     def rescore(self, changes: DataFrame, version: int) -> DataFrame:
         """Store changed runs and all whose score they change. Repeating a version changes nothing."""
+        self._pin_settings()
         with scratch.scope(self.spark):
             changes = scratch.materialize(changes, "changed_runs", self.spark)
             rows = self._score_alone(changes) if version == 0 else self._score_with_stored(changes, version)
@@ -91,6 +95,9 @@ class ScoreStore:
             self.whereabouts.commit(changes, version)
             return stored
 
+    def _pin_settings(self) -> None:
+        pin_settings(self.spark, self.location, rates=self.settings.rates, scoring=self.settings.scoring)
+
     def _inputs(self, records: DataFrame) -> DataFrame:
         """Other reasons than the preventable ones all score alike, so their free text is not carried or stored."""
         reason = F.col("downtime_reason")

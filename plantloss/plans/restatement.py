@@ -16,6 +16,7 @@ from plantloss.operators.leakage import with_leakage
 from plantloss.schemas import BIGINT, DOUBLE, STRING, VOID, schema_of
 from plantloss.sources import files, scratch
 from plantloss.sources.keyed_table import KeyedTable
+from plantloss.sources.pinned_settings import pin_settings
 
 # Besides the months there are two more periods. The second remembers withdrawals against outdated messages.
 _UNDATED = "undated"
@@ -30,7 +31,8 @@ class MonthlyLedger:
 
     A restatement writes its months to new folders and then commits the index. Until then readers
     see the old months, and running it again after a stop does all that is still outstanding. The
-    index has one row per calendar month, so it is safe to collect.
+    index has one row per calendar month, so it is safe to collect. A ledger keeps the rates that it
+    was built with, and refuses others.
     """
 
     def __init__(self, spark: SparkSession, location: str, rates: Rates = Rates()) -> None:
@@ -42,10 +44,12 @@ class MonthlyLedger:
 
     def load(self, runs: DataFrame) -> None:
         """Start over from a closed production table."""
+        pin_settings(self.spark, self.location, rates=self.rates)
         self.index.replace(self._store(self._as_entries(feed.without_message(runs))))
 
     def apply(self, messages: DataFrame) -> DataFrame:
         """Restate the months that feed messages touch, and return every month's figures before and after."""
+        pin_settings(self.spark, self.location, rates=self.rates)
         version = self.index.next_version()
         folders = self.folders()
         stored = self._scan(list(folders.values()))

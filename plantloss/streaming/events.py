@@ -27,6 +27,7 @@ class CascadeAlerts(LiveTable):
     are new or revised, which lets an event of any age count, whether it is the cause or the effect.
     """
 
+    depends_on = ("cascade",)
     within_minutes = PROMPT_MINUTES
 
     @property

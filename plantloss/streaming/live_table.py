@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from plantloss.config import Settings
 from plantloss.sources import files
 from plantloss.sources.keyed_table import KeyedTable
+from plantloss.sources.pinned_settings import pin_settings
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,7 +26,12 @@ _starting = threading.Lock()
 
 
 class LiveTable(ABC):
-    """A stored table fed by a stream. Started again on the same location, it resumes where it stopped."""
+    """A stored table fed by a stream. Started again on the same location, it resumes where it stopped.
+
+    It refuses to resume if a section of the settings that it ``depends_on`` has changed.
+    """
+
+    depends_on: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = Settings()) -> None:
         self.spark, self.location, self.settings = spark, str(location), settings
@@ -36,6 +42,7 @@ class LiveTable(ABC):
         Late runs always count, so state never expires. It is kept in RocksDB unless the session names a provider.
         """
         writer = self._writer(arriving).option("checkpointLocation", self._folder("progress"))
+        pin_settings(self.spark, self.location, **{name: getattr(self.settings, name) for name in self.depends_on})
         with _state_on_disk(arriving.sparkSession):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

@@ -28,6 +28,8 @@ class MessageLog(LiveTable):
     The log and the review folder are partitions of one file sink, so they always agree.
     """
 
+    depends_on = ("rates", "cascade")
+
     _SCHEMA = schema_of(
         message_id=BIGINT, production_id=BIGINT, revision=INT, status=STRING, total_leakage=DOUBLE, indirect_loss=DOUBLE
     )
@@ -82,6 +84,8 @@ class CascadeTotals(LiveTable):
     the totals and puts the new ones in, so a corrected run can move to another machine or vanish.
     """
 
+    depends_on = ("rates", "cascade")
+
     @property
     def contributions(self) -> KeyedTable:
         schema = schema_of(production_id=BIGINT, machine_id=BIGINT, **dict.fromkeys(LOSSES, DOUBLE))

@@ -20,6 +20,8 @@ from plantloss.streaming.live_table import LiveTable
 class DailyLeakage(LiveTable):
     """Leakage and production cost per day and department. A late run updates its own day."""
 
+    depends_on = ("rates",)
+
     @property
     def table(self) -> KeyedTable:
         schema = schema_of(
@@ -73,6 +75,7 @@ class BreakdownEpisodes(LiveTable):
     stored episodes are the state: a batch merges its breakdown days into those of its machines.
     """
 
+    depends_on = ("rates",)
     max_gap_days = 3
 
     @property
@@ -125,6 +128,8 @@ class BreakdownEpisodes(LiveTable):
 class PriorityScores(LiveTable):
     """Every run's priority. A new run also revises the earlier runs of its machine and product."""
 
+    depends_on = ("rates", "scoring")
+
     @property
     def store(self) -> ScoreStore:
         return ScoreStore(self.spark, self._folder("scores"), self.settings)
