@@ -78,12 +78,7 @@ def scored_sql(runs: str) -> str:
             coalesce(trend, 50) AS trend_score,
             if(downtime_reason IN ('Breakdown', 'Maintenance'), 8e1, 5e1) AS preventability_score,
             0.4 * impact_score + 0.2 * (frequency_score + trend_score + preventability_score) AS priority_score,
-            CASE
-                WHEN round(priority_score, 9) > 80 THEN 'Critical'
-                WHEN round(priority_score, 9) > 60 THEN 'High'
-                WHEN round(priority_score, 9) > 40 THEN 'Medium'
-                WHEN round(priority_score, 9) > 0 THEN 'Low'
-            END AS priority_level
+            {level_sql("priority_score")} AS priority_level
         FROM {priced_sql(runs)}
         LEFT JOIN (SELECT machine_id, product_id, count(*) AS pair_runs FROM {runs} GROUP BY ALL)
             USING (machine_id, product_id)
@@ -91,6 +86,17 @@ def scored_sql(runs: str) -> str:
             USING (machine_id, product_id, run_date))"""
 
 
+def level_sql(score: str) -> str:
+    """The priority level of a score."""
+    return f"""
+        CASE
+            WHEN round({score}, 9) > 80 THEN 'Critical'
+            WHEN round({score}, 9) > 60 THEN 'High'
+            WHEN round({score}, 9) > 40 THEN 'Medium'
+            WHEN round({score}, 9) > 0 THEN 'Low'
+        END"""
+
+
 def _floored(amount: str) -> str:
     return f"if({amount} < 0, 0, {amount})"
 

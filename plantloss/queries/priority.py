@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.functions.calendar import month_label, month_start
+from plantloss.models import score_review
 from plantloss.operators import actions, measures, priority, summaries, trend
 from plantloss.operators.cascade import with_cascade
-from plantloss.queries.inputs import PRICED_RUNS_SQL, SCORED_RUNS_SQL, read_priced, read_scored, trends_sql
+from plantloss.queries.inputs import (
+    PRICED_RUNS_SQL,
+    SCORED_RUNS_SQL,
+    level_sql,
+    priced_sql,
+    read_priced,
+    read_scored,
+    scored_sql,
+    trends_sql,
+)
 from plantloss.schemas import PROBLEM
 
 
@@ -38,6 +48,50 @@ PRIORITY_SUMMARY_SQL = f"""
     LEFT JOIN {SCORED_RUNS_SQL} USING (priority_level) GROUP BY ALL"""
 
 
+def priority_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What machine and product pairs leaked in the last 90 days, by the priority level that they had before."""
+    return score_review.backtest(read_priced(spark, data_dir))
+
+
+PRIORITY_BACKTEST_SQL = f"""
+    WITH paired AS (
+        SELECT *, (SELECT max(run_date) FROM fact_production) - run_date AS days_ago
+        FROM fact_production WHERE machine_id IS NOT NULL AND product_id IS NOT NULL
+    ), earlier AS (
+        SELECT * FROM paired WHERE days_ago >= 90
+    ), recent AS (
+        SELECT machine_id, product_id, avg(priority_score) AS score, sum(total_leakage) AS leakage
+        FROM {scored_sql("earlier")} WHERE days_ago < 180 GROUP BY ALL
+    ), later AS (
+        SELECT machine_id, product_id, count(total_leakage) AS runs, sum(total_leakage) AS leakage
+        FROM {priced_sql("paired")} WHERE days_ago < 90 GROUP BY ALL
+    )
+    SELECT {level_sql("score")} AS priority_level, count(*) AS pairs, coalesce(sum(runs), 0)::BIGINT AS later_runs,
+        coalesce(sum(recent.leakage), 0) AS recent_leakage, coalesce(sum(later.leakage), 0) AS later_leakage,
+        later_leakage / pairs AS later_leakage_per_pair, later_leakage / nullif(later_runs, 0) AS later_leakage_per_run
+    FROM recent FULL JOIN later USING (machine_id, product_id) GROUP BY 1"""
+
+
+def priority_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs and leakage that would move between priority levels if the score did without one of its components."""
+    return score_review.level_shifts(read_priced(spark, data_dir), score_review.without_each_component())
+
+
+PRIORITY_WEIGHT_SENSITIVITY_SQL = f"""
+    SELECT proposal, priority_level AS old_level, {level_sql("score")} AS new_level,
+        count(*) AS run_count, coalesce(sum(total_leakage), 0) AS total_leakage
+    FROM (
+        SELECT priority_level, total_leakage,
+            'without_' || unnest(['impact', 'frequency', 'trend', 'preventability']) AS proposal,
+            unnest([
+                (frequency_score + trend_score + preventability_score) / 3,
+                (2 * impact_score + trend_score + preventability_score) / 4,
+                (2 * impact_score + frequency_score + preventability_score) / 4,
+                (2 * impact_score + frequency_score + trend_score) / 4]) AS score
+        FROM {SCORED_RUNS_SQL})
+    GROUP BY ALL"""
+
+
 def top_critical_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three Critical runs with the highest scores."""
     return priority.top_critical_issues(read_scored(spark, data_dir, keep=["shift"]))
