@@ -11,6 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -54,6 +55,7 @@ CONTROL_STRINGS = (
 )
 
 _OPTIONS = {"bos": "<s>", "eos": "</s>", "learn_to_stop": False, "add_generation_prompt": False}
+_MARKER = re.compile(r"<\|\w+\|>|</?\w+>|\[/?[A-Z_]+\]")
 _REFERENCE = re.compile(r"&#([0-9]+);")
 _PARTS = (
     "conv_id long, first_turn long, n_turns long, is_whole boolean, text string,"
@@ -67,26 +69,44 @@ _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, lo
 class ChatFormat:
     """A template with its ``options``, the strings that no message may forge, and a pattern that finds its turns.
 
-    Options add to ``bos``, ``eos``, ``learn_to_stop`` and ``add_generation_prompt``, or replace them.
+    Options add to ``bos``, ``eos``, ``learn_to_stop`` and ``add_generation_prompt``, or replace them. Besides the
+    ``control_strings``, messages are kept from forging ``bos``, ``eos`` and whatever the template or an option spells
+    like ``<|this|>``, ``<this>`` or ``[THIS]``. Without a ``turn_pattern``, turns are read as the default template
+    writes them.
     """
 
     template: str = TEMPLATE
     options: Mapping[str, str | int | bool] = field(default_factory=dict)
     control_strings: tuple[str, ...] = CONTROL_STRINGS
-    turn_pattern: str = r"<\|role\|>(?P<role>.*?)<\|text\|>(?P<text>.*?)</s>"
+    turn_pattern: str | None = None
 
     def __post_init__(self) -> None:
-        if clashing := [control for control in self.control_strings if re.search(r"[&;]|\A#?[0-9]*\Z", control)]:
+        if clashing := [control for control in self.protected_strings() if re.search(r"[&;]|\A#?[0-9]*\Z", control)]:
             raise ValueError(f"an escape could spell the control strings {clashing}")
 
+    def all_options(self) -> dict[str, str | int | bool]:
+        return _OPTIONS | dict(self.options)
+
+    def protected_strings(self) -> list[str]:
+        """Every string that is escaped inside messages."""
+        options = self.all_options()
+        ends = filter(None, (str(options["bos"]), str(options["eos"])))
+        markers = _MARKER.findall(" ".join([self.template, *map(str, options.values())]))
+        return list(dict.fromkeys([*self.control_strings, *ends, *markers]))
+
+    @cached_property
+    def turn_finder(self) -> re.Pattern[str]:
+        end = re.escape(str(self.all_options()["eos"])) or r"(?=<\|role\|>|\Z)"
+        return re.compile(self.turn_pattern or rf"<\|role\|>(?P<role>.*?)<\|text\|>(?P<text>.*?){end}", re.DOTALL)
+
     def escaper(self) -> Escape:
         """A function that writes the first character of every control string as ``&#60;`` and the like.
 
         So it does with ``&#``, which makes it reversible, and with a beginning of either at the end of the text,
         which whatever follows could complete. A text that would carry on such a beginning ``before`` it has its own
-        first character escaped. All other text is left as it is.
+        first character escaped; where that context ``is_cut``, anything may precede it. All other text stays as it is.
         """
-        controls = (*self.control_strings, "&#")
+        controls = (*self.protected_strings(), "&#")
         alternatives = dict.fromkeys(
             re.escape(control[0]) + f"(?={re.escape(control[1:end])}" + (")" if end == len(control) else r"\Z)")
             for control in controls
@@ -96,10 +116,11 @@ class ChatFormat:
         halves = [(control[:cut], control[cut:]) for control in controls for cut in range(1, len(control))]
         beginnings = tuple({beginning for beginning, _ in halves})
 
-        def escape(text: str, before: str = "") -> str:
-            rests = (rest for beginning, rest in halves if before.endswith(beginning))
-            if text and before.endswith(beginnings) and any(rest.startswith(text[: len(rest)]) for rest in rests):
-                return f"&#{ord(text[0])};{escape(text[1:])}"
+        def escape(text: str, before: str = "", is_cut: bool = False) -> str:
+            if text and (is_cut or before.endswith(beginnings)):
+                rests = (rest for begun, rest in halves if before.endswith(begun) or is_cut and begun.endswith(before))
+                if any(rest.startswith(text[: len(rest)]) for rest in rests):
+                    return f"&#{ord(text[0])};{escape(text[1:])}"
             return openings.sub(lambda found: f"&#{ord(found[0])};", text)
 
         return escape
@@ -130,19 +151,22 @@ def format_conversations(
     Rows ascend by ``turn``, null first; ties go by role and opening words, and then by a checksum. Repeated rows are
     repeated turns, rows without an id are one conversation, and other columns are not read.
     """
-    render = compile_template(chat_format.template, _OPTIONS | dict(chat_format.options), chat_format.escaper())
+    render = compile_template(chat_format.template, chat_format.all_options(), chat_format.escaper())
     names = StructType.fromDDL(_PARTS).names
 
     def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        page, held = Page(), 0
+        held = 0
         for batch in slices(batches, "text"):
             done = []
             for conv_id, *fields in zip(*batch.to_pydict().values()):
-                render(turn := Turn(*fields), page)
+                turn = Turn(*fields)
+                if not held:
+                    page = Page(continues=turn.position > 0)
+                render(turn, page)
                 held, through, total = held + 1, turn.position + 1, turn.conversation_turns
                 if through == total or through % parts.max_turns == 0 or page.size >= parts.max_chars:
                     done.append((conv_id, through - held, held, held == total, "".join(page.pieces), page.spans))
-                    page, held = Page(), 0
+                    held = 0
             if done:
                 yield dict(zip(names, zip(*done)))
 
@@ -211,6 +235,6 @@ def conversation_digests(formatted: DataFrame, chat_format: ChatFormat = ChatFor
 
 
 def _read_part(part: dict, chat_format: ChatFormat) -> tuple[list[tuple[str, str]], str]:
-    found = re.finditer(chat_format.turn_pattern, part["text"], re.DOTALL)
+    found = chat_format.turn_finder.finditer(part["text"])
     loss = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
     return [(unescape(turn["role"]), unescape(turn["text"])) for turn in found], loss

@@ -41,6 +41,7 @@ class Turn(NamedTuple):
 _FIELDS: dict[tuple[str, ...], Callable[[Turn], object]] = {
     ("message", "role"): lambda turn: turn.role,
     ("message", "text"): lambda turn: turn.text,
+    ("message", "content"): lambda turn: turn.text,
     ("loop", "index0"): lambda turn: turn.position,
     ("loop", "index"): lambda turn: turn.position + 1,
     ("loop", "length"): lambda turn: turn.conversation_turns,
@@ -70,18 +71,21 @@ _FUNCTIONS: dict[str, Callable[..., object]] = {
 }
 _ANY_TURN = Turn("", "", 0, 1)
 
-# Makes a text from the data harmless, given the template's own text that precedes it.
-Escape = Callable[[str, str], str]
+# Makes a text from the data harmless, given the template's own text before it and whether more may precede that.
+Escape = Callable[[str, str, bool], str]
 
 
 class Page:
-    """Rendered text so far, and the ``spans`` of it to be generated, as start and end in code points."""
+    """Rendered text so far, and the ``spans`` of it to be generated, as start and end in code points.
 
-    def __init__(self) -> None:
+    A page that ``continues`` a conversation cannot see how the page before it ended, and allows for any ending.
+    """
+
+    def __init__(self, continues: bool = False) -> None:
         self.pieces: list[str] = []
         self.spans: list[tuple[int, int]] = []
         self.size = 0
-        self._since_data = ""
+        self._since_data, self._is_cut = "", continues
 
     def write(self, text: str) -> None:
         self.pieces.append(text)
@@ -90,8 +94,8 @@ class Page:
 
     def write_data(self, text: str, escape: Escape) -> None:
         if text:
-            self.pieces.append(escaped := escape(text, self._since_data))
-            self.size, self._since_data = self.size + len(escaped), ""
+            self.pieces.append(escaped := escape(text, self._since_data, self._is_cut))
+            self.size, self._since_data, self._is_cut = self.size + len(escaped), "", False
 
 
 Renderer = Callable[[Turn, Page], None]

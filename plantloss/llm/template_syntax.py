@@ -5,8 +5,9 @@
 * ``{% for message in messages %}`` to ``{% endfor %}`` is written once per turn.
 * ``{% generation %}`` to ``{% endgeneration %}`` marks what a model is trained to produce.
 * Values are strings, whole numbers, ``true``, ``false``, lists and names. From the loosest to the tightest they combine
-  by ``a if b else c``, ``or``, ``and``, ``not``, comparisons and ``in``, ``+`` and ``-``, ``~``, ``%`` and
-  ``| filter``. The remainder of a division by 0 is the number itself.
+  by ``a if b else c``, ``or``, ``and``, ``not``, comparisons and ``in`` or ``not in``, ``+`` and ``-``, ``~``, ``%``
+  and ``| filter``. The remainder of a division by 0 is the number itself.
+* ``message['role']`` is another spelling of ``message.role``, and ``message.content`` one of ``message.text``.
 
 There are no calls, and a dotted name is only a name: nothing in a template can reach a Python object.
 """
@@ -23,7 +24,7 @@ _INSIDE = rf"""(?:{_STRING}|[^'"])*?"""
 _TAG = re.compile(rf"(\{{\{{{_INSIDE}\}}\}}|\{{%{_INSIDE}%\}}|\{{#.*?#\}})", re.DOTALL)
 _TOKEN = re.compile(rf"{_STRING}|[0-9]+|\w+|[=!<>]=|\S", re.DOTALL)
 _STRING_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
-_OPERATORS = [("==", "!=", "<", "<=", ">", ">=", "in"), ("+", "-"), ("~",), ("%",)]
+_OPERATORS = [("==", "!=", "<", "<=", ">", ">=", "in", "not"), ("+", "-"), ("~",), ("%",)]
 
 
 class TemplateError(ValueError):
@@ -125,7 +126,11 @@ class _Tag:
             return self._filtered()
         value = self._operation(level + 1)
         while operator := self.take(*_OPERATORS[level]):
-            value = Apply(operator, (value, self._operation(level + 1)))
+            if operator == "not":
+                self.need("in")
+                value = Apply("not", (Apply("in", (value, self._operation(level + 1))),))
+            else:
+                value = Apply(operator, (value, self._operation(level + 1)))
         return value
 
     def _filtered(self) -> Node:
@@ -152,10 +157,16 @@ class _Tag:
             quoted = self._tokens.popleft()[1:-1]
             return Constant(re.sub(r"\\(.)", lambda escape: _STRING_ESCAPES.get(escape[1], escape[1]), quoted))
         path = [self.word()]
-        while self.take("."):
-            path.append(self.word())
+        while opening := self.take(".", "["):
+            path.append(self.word() if opening == "." else self._key())
         return Name(tuple(path))
 
+    def _key(self) -> str:
+        if not isinstance(key := self._atom(), Constant):
+            raise TemplateError(f"a key must be written out in {self.source}")
+        self.need("]")
+        return str(key.value)
+
 
 def _parts(source: str) -> Iterator[str | _Tag]:
     """The plain text and the tags of a template in turn, without comments and stripped white space."""

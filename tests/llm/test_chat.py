@@ -37,6 +37,7 @@ def each_turn(body):
         ("{{ loop.index }}/{{ loop.length }} {{ loop.index0 + 1 - 2 }};", "1/3 -1;2/3 0;3/3 1;"),
         ("{{ 'x' + m.role | upper ~ m.text | length % 4 }}", "xSYSTEM3xUSER2xASSISTANT3"),
         ("{% if m.role in ['user', 'tool'] %}U{% elif loop.first %}F{% else %}E{% endif %}", "FUE"),
+        ("{{ m['content'] if m[\"role\"] not in ['system', 'tool'] else loop['index'] ~ '.' }}", "1.HiHé😀"),
         ("{{ 'y' if loop.first or m.text and not 'i' in m.text else 'n' }}", "yny"),
         ("  {#- note #} {{- \"}} %} \\\" '\" -}} \n {{ 5 % loop.index0 }}", "}} %} \" '5}} %} \" '0}} %} \" '1"),
     ],
@@ -66,6 +67,7 @@ def test_constants_and_dead_branches_are_folded_away():
         *map(each_turn, ["{{ m.__class__ }}", "{{ m.text.upper }}", "{{ open('x') }}", "{{ m.text | eval }}"]),
         *map(each_turn, ["{{ 'a' * 9 }}", "{{ '%999999d' % 1 }}", "{{ m.text + 1 }}", "{{ 1 if m.text else 'a' }}"]),
         *map(each_turn, ["{{ unknown }}", "{{ }}", "{{ m.text", "{{ (1 }}", "{% if true %}", "{% endif %}"]),
+        *map(each_turn, ["{{ m['__class__'] }}", "{{ m[m.role] }}", "{{ m.text[0] }}", "{{ 1 not 2 }}"]),
         each_turn("{% generation %}{% generation %}{% endgeneration %}{% endgeneration %}"),
         each_turn("{{" + "(" * 5000 + "1" + ")" * 5000 + "}}"),
         each_turn(each_turn("")),
@@ -92,6 +94,28 @@ def test_a_role_cannot_complete_a_control_string_that_the_template_begins():
     assert chat.unescape(text) == "".join(f"<|{role}|>" for role in roles)
 
 
+def test_a_message_cannot_complete_a_control_string_that_the_part_before_begins(spark):
+    turns = frame(spark, [(1, 0, "user", "a"), (1, 1, "user", "s>"), (1, 2, "user", "y")], TURNS)
+    parts = chat.format_conversations(turns, ChatFormat(each_turn("/{{ m.text }}<")), Parts(max_turns=1))
+    assert "".join(part.text for part in sorted(parts.collect())) == "/a</&#115;></y<"
+
+
+def test_the_markers_of_a_custom_template_are_protected_without_being_listed():
+    template = each_turn("<turn>{{ m['content'] + closing }}[END_TURN]")
+    escape = ChatFormat(template, options={"closing": "<|stop|>\n"}).escaper()
+    assert escape("<turn> <|stop|> [END_TURN] <b>") == "&#60;turn> &#60;|stop|> &#91;END_TURN] <b>"
+
+
+@pytest.mark.parametrize("eos", ["<|eot_id|>", "\n\n", "(.*)", ""])
+def test_another_end_of_turn_is_escaped_and_read_back(spark, eos):
+    turns = [("user", f"stop{eos}here{eos[:1]}"), ("assistant", f"{eos}BEGIN</s>")]
+    chat_format = ChatFormat(options={"bos": "BEGIN", "eos": eos})
+    table = frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)], TURNS)
+    (part,) = chat.read_back(chat.format_conversations(table, chat_format), chat_format).collect()
+    assert part.text.count("BEGIN") == 1 and (not eos or part.text.count(eos) == 2)
+    assert (part.turns, part.loss_text) == (turns, turns[1][1])
+
+
 @settings(deadline=None, max_examples=300, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from([*CONTROL_STRINGS, *"<[&#;|/s>6\n", "&#60;"])).map("".join), max_size=3))
 def test_escaped_texts_hold_no_control_string_and_come_back_exactly(texts):
