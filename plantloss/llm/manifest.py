@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from plantloss.distributed.skew import look_up
 from plantloss.llm.execution import arrow_layout, as_batch, ship_library, store, stored
 from plantloss.llm.ranking import with_positions
+from plantloss.sources import scratch
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 COLUMNS = ("doc_id", "lang", "position", "leaf", "subroot", "root", "proof")
@@ -120,30 +121,29 @@ def build_manifest(
     digest, and repeated rows are a leaf each. A last run of one node still gets a parent, but a tree of one leaf is
     that leaf. A null field differs from an empty one. An empty table has no rows, and so no root.
     """
-    spark, kept = docs.sparkSession, [name for name in keep if name.lower() not in COLUMNS]
-    ship_library(spark)
+    return _with_proofs(_leaves(docs, leaf_digest(fields), keep), shape)
 
-    def leaves() -> DataFrame:
-        entry = F.struct("doc_id", "lang", *kept).alias("entry")
-        hashed = store(docs.select("lang", "doc_id", entry, leaf_digest(fields).alias("node")), "leaves")
-        unique = hashed.withColumn("row", F.monotonically_increasing_id())
-        placed = with_positions(unique, "lang", ["doc_id", "node", "row"])
-        return _witness_blocks(placed.drop("lang", "doc_id", "row"), shape)
 
-    blocks = stored(spark, "leaf_blocks", leaves)
-    languages = _finish_trees(blocks, shape)
-    subroots = languages.tops.selectExpr("0 AS corpus", "group_start AS language", "top AS node")
-    subroots = store(_witness_blocks(with_positions(subroots, "corpus", ["language"]), shape), "subroot_blocks")
-    subroots = _finish_trees(subroots, shape).leaves
-    upper = subroots.selectExpr("language AS group_start", "top AS root", "witness AS rest")
-    return look_up(languages.leaves, upper, ["group_start"]).select(
-        "entry.*",
-        "position",
-        F.col("node").alias("leaf"),
-        F.col("top").alias("subroot"),
-        "root",
-        F.concat("witness", "rest").alias("proof"),
-    )
+def extend_manifest(
+    manifest: DataFrame, docs: DataFrame, shape: TreeShape = TreeShape(), fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """What ``build_manifest`` gives for a manifest's documents and these together, without reading the earlier texts.
+
+    New documents may have any ids and languages, and need the columns that the manifest keeps. One that is listed
+    already becomes a second leaf. The root changes, and with it every proof.
+    """
+    listed = _leaves(manifest, F.col("leaf"), manifest.columns)
+    return _with_proofs(listed.union(_leaves(docs, leaf_digest(fields), manifest.columns)), shape)
+
+
+def is_complete(manifest: DataFrame, root: str, shape: TreeShape = TreeShape()) -> bool:
+    """Whether the manifest lists every leaf under a trusted root, each as often as it is there. An empty one does not.
+
+    A proof shows that a document belongs, not that no other does. So ``audit`` cannot see a document that was removed
+    or doubled together with its entry; building the root anew from the listed leaves does.
+    """
+    with scratch.scope(manifest.sparkSession):
+        return _with_proofs(_leaves(manifest, F.col("leaf"), ()), shape).select("root").first() == (root,)
 
 
 def audit(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -151,6 +151,7 @@ def audit(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str]
 
     That is ``unproven`` if its entry does not lead to the root, and otherwise ``added``, ``missing``, ``changed`` or
     ``intact``. Rows that share an id, or have none, are intact only if each is there as often as it is listed.
+    The corpus is untouched if all are intact and the manifest ``is_complete``.
     """
     is_proven = folded_root(F.col("leaf"), F.col("proof")).eqNullSafe(root)
     listed = manifest.select("doc_id", "leaf", F.lit(True).alias("is_listed"), is_proven.alias("is_proven"))
@@ -167,6 +168,34 @@ def audit(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str]
     return listed.union(found).groupBy("doc_id", "leaf").agg(*map(F.expr, tallies)).groupBy("doc_id").agg(status)
 
 
+def _leaves(rows: DataFrame, digest: Column, keep: Sequence[str]) -> DataFrame:
+    entry = F.struct("doc_id", "lang", *[name for name in keep if name.lower() not in COLUMNS])
+    return rows.select("lang", "doc_id", entry.alias("entry"), digest.alias("node"))
+
+
+def _with_proofs(leaves: DataFrame, shape: TreeShape) -> DataFrame:
+    ship_library(leaves.sparkSession)
+
+    def leaf_blocks() -> DataFrame:
+        unique = store(leaves, "leaves").withColumn("row", F.monotonically_increasing_id())
+        placed = with_positions(unique, "lang", ["doc_id", "node", "row"])
+        return _witness_blocks(placed.drop("lang", "doc_id", "row"), shape)
+
+    languages = _finish_trees(stored(leaves.sparkSession, "leaf_blocks", leaf_blocks), shape)
+    subroots = languages.tops.selectExpr("0 AS corpus", "group_start AS language", "top AS node")
+    subroots = store(_witness_blocks(with_positions(subroots, "corpus", ["language"]), shape), "subroot_blocks")
+    subroots = _finish_trees(subroots, shape).leaves
+    upper = subroots.selectExpr("language AS group_start", "top AS root", "witness AS rest")
+    return look_up(languages.leaves, upper, ["group_start"]).select(
+        "entry.*",
+        "position",
+        F.col("node").alias("leaf"),
+        F.col("top").alias("subroot"),
+        "root",
+        F.concat("witness", "rest").alias("proof"),
+    )
+
+
 class _Trees(NamedTuple):
     """The leaves with their whole ``witness`` and their tree's ``top``, and one row per tree with its ``top``."""
 

@@ -3,7 +3,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plantloss.llm.manifest import TreeShape, WitnessedTree, audit, build_manifest, folded_root, siblings_of
+from plantloss.llm.manifest import (
+    TreeShape,
+    WitnessedTree,
+    audit,
+    build_manifest,
+    extend_manifest,
+    folded_root,
+    is_complete,
+    siblings_of,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import frame, prose, same_rows, with_clashing_columns, with_odd_rows
 
@@ -52,6 +61,23 @@ def test_one_document_is_its_own_root_and_none_give_no_rows(spark, rows):
     assert build_manifest(frame(spark, [], DOCUMENTS)).collect() == []
 
 
+def test_an_extended_manifest_equals_brute_force_on_all_documents(spark, rows):
+    is_early = [number % 3 > 0 and row[2] != "Z" for number, row in enumerate(rows)]
+    early, late = ([row for row, flag in zip(rows, is_early) if flag == wanted] for wanted in (True, False))
+    listed = build_manifest(with_clashing_columns(frame(spark, early, DOCUMENTS)), keep=["block"])
+    extended = extend_manifest(listed, with_clashing_columns(frame(spark, late, DOCUMENTS)))
+    found = extended.select("doc_id", "leaf", "subroot", "root", siblings_of(F.col("proof")), "block")
+    assert same_rows(found, [(*row, "my block") for row in brute_force.merkle_manifest(rows, 2)])
+
+
+def test_a_document_removed_with_its_entry_passes_the_audit_but_leaves_the_manifest_incomplete(spark):
+    docs = frame(spark, [(number, "web", "en", 4, "text") for number in range(5)], DOCUMENTS)
+    built = build_manifest(docs)
+    root, thinned = built.first().root, built.where("doc_id != 4")
+    assert {row.status for row in audit(docs.where("doc_id != 4"), thinned, root).collect()} == {"intact"}
+    assert [is_complete(manifest, root) for manifest in (built, thinned, built.limit(0))] == [True, False, False]
+
+
 def test_an_audit_names_what_happened_to_each_document(spark):
     original = [(number, "web", "en", 4, "text") for number in [*range(6), None]]
     built = build_manifest(frame(spark, original, DOCUMENTS))
