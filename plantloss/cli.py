@@ -27,12 +27,14 @@ from plantloss.plans import (
     star_schema,
 )
 from plantloss.plans.corrections import ProductionStore
+from plantloss.plans.deliveries import DeliveryStore
 from plantloss.plans.rescoring import ScoreStore
 from plantloss.plans.restatement import MonthlyLedger
 from plantloss.schemas import TABLES, SchemaError
 from plantloss.session import get_session
 from plantloss.sources import csv_files, files
 from plantloss.sources.outputs import write_table
+from plantloss.sources.pinned_settings import SettingsConflict
 from plantloss.sources.tables import read_runs, read_table, stream_table, table_path
 from plantloss.streaming.events import CascadeAlerts
 from plantloss.streaming.messages import CascadeTotals, CurrentRuns, MessageLog, RejectionAlerts
@@ -72,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         _protect_inputs(spark, options)
         options.handler(spark, options).show(options.rows, truncate=40)
-    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as fault:
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError, SettingsConflict) as fault:
         parser.exit(1, f"{parser.prog}: {fault}\n")
 
 
@@ -92,6 +94,11 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingest.load_files(spark, options.source, options.output).rejected.groupBy("reason", "bad_column").count()
 
 
+def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the new lines of raw CSV files to a store, keeping all earlier ids. Altered files are listed first."""
+    return DeliveryStore(spark, options.store).add_files(options.source).orderBy("status", "file_name")
+
+
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Unify labels, set double-booked and inconsistent runs aside, and store the clean production table."""
     cleaning.clean(spark, options.data, options.output, options.settings.rates)
@@ -206,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help=_LOCATIONS["output"])
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     add(_ingest, "source", "output")
+    add(_deliver, "source", "store")
     add(_clean, "data", "output", settings=True)
     analyse = add(_analyse, "source", "output", settings=True)
     analyse.add_argument("--format", choices=ingest.INPUT_FORMATS, default="parquet", help="raw-csv has no ids")

@@ -16,6 +16,9 @@ LINES_PER_BLOCK = 20_000
 _BLOCK = ["file_name", "block"]
 
 VERDICT_COLUMNS = ["file_name", "line_no", "reason", "bad_column", "line_text"]
+REASONS = ["bad_header", "bad_shape", "bad_value"]
+
+_WANTED = f"array({', '.join(map(repr, CSV_HEADERS.values()))})"
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
@@ -23,16 +26,13 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
     ``is_usual`` says that it has just those columns, in the order of the production table.
     """
-    wanted = f"array({', '.join(map(repr, CSV_HEADERS.values()))})"
     return (
-        lines.where("line_no = 1")
-        .withColumn("header", F.regexp_replace("line_text", "^\ufeff", ""))
-        .withColumn("names", split_fields("header"))
+        _headers(lines)
         .selectExpr(
             "file_name",
             "size(names) AS width",
-            f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS positions",
-            f"size(filter(names, name -> array_contains({wanted}, name))) AS mentions",
+            f"transform({_WANTED}, name -> int(array_position(names, name)) - 1) AS positions",
+            f"size(filter(names, name -> array_contains({_WANTED}, name))) AS mentions",
         )
         .where(f"array_min(positions) >= 0 AND mentions = {len(CSV_HEADERS)}")
         .withColumn("is_usual", F.expr("positions = sequence(0, width - 1)"))
@@ -40,6 +40,20 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_faults(lines: DataFrame) -> DataFrame:
+    """For each file with a first line: its ``missing_columns`` and ``repeated_columns``, joined by commas, or null.
+
+    A header whose quoting is broken names no column at all.
+    """
+
+    def named(times: str) -> str:
+        mentions = "size(filter(coalesce(names, array()), name -> name = wanted))"
+        return f"nullif(array_join(filter({_WANTED}, wanted -> {mentions} {times}), ','), '')"
+
+    faults = [f"{named('= 0')} AS missing_columns", f"{named('> 1')} AS repeated_columns"]
+    return _headers(lines).selectExpr("file_name", *faults)
+
+
 def parse(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Every non-empty line after its file's header, with typed run columns or the ``reason`` to reject it.
 
@@ -98,3 +112,8 @@ def accepted_runs(parsed: DataFrame) -> DataFrame:
     return accepted.join(materialize(blocks, "line_blocks"), _BLOCK).selectExpr(
         "runs_so_far - runs + place_in_block - 1 AS production_id", "file_name", "line_no", *RUN_COLUMNS
     )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    first_lines = lines.where("line_no = 1").withColumn("header", F.regexp_replace("line_text", "^\ufeff", ""))
+    return first_lines.withColumn("names", split_fields("header"))

@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.operators import csv_lines
+from plantloss.plans.deliveries import DeliveryStore
 from plantloss.schemas import FACT_PRODUCTION, SchemaError, conform
 from plantloss.sources import csv_files, files, scratch
 from plantloss.sources.outputs import write_table, write_tables
 
-INPUT_FORMATS = ("parquet", "csv", "raw-csv")
+INPUT_FORMATS = ("parquet", "csv", "raw-csv", "deliveries")
 
 _RUNS = "fact_production.parquet"
 _QUARANTINE = "quarantine"
@@ -49,7 +50,7 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
 
 
 def read_production(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
-    """Runs with their schema checked, from Parquet, from this library's CSV export or from raw CSV files.
+    """Runs with their schema checked, from Parquet, this library's CSV export, raw CSV files or a ``DeliveryStore``.
 
     Raw files have no ids, so their runs are numbered in file order. A line that cannot be read is
     an error here; ``load_files`` sets such lines aside instead.
@@ -64,6 +65,10 @@ def read_production(spark: SparkSession, path: str, input_format: str = "parquet
         if bad := csv_lines.rejected_lines(parsed).first():
             raise SchemaError(f"{bad.file_name}, line {bad.line_no}: {bad.reason} {bad.bad_column or ''}".rstrip())
         runs = scratch.materialize(csv_lines.accepted_runs(parsed), "runs")
+    elif input_format == "deliveries":
+        if not (store := DeliveryStore(spark, path)).exists():
+            raise FileNotFoundError(f"no delivery has been loaded into {path}")
+        runs = store.read()
     else:
         raise ValueError(f"unknown input format {input_format!r}; choose from {INPUT_FORMATS}")
     return conform(runs, FACT_PRODUCTION, str(path))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantloss.plans import exports, ingest, star_schema
+from plantloss.plans.deliveries import DeliveryStore
 from plantloss.queries.inputs import PRICED_RUNS_SQL
 from plantloss.queries.priority import PRIORITY_SCORES_SQL
 from plantloss.queries.summaries import RUN_LEAKAGE_SQL
+from plantloss.schemas import CSV_HEADERS, RUN_TYPES
 from plantloss.sources.scratch import new_location
 from plantloss.sources.tables import read_runs, read_table
 
@@ -22,6 +24,58 @@ def ingest_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_lines(read_table(spark, data_dir, "production_csv"), new_location(spark, "load"))
 
 
+def ingest_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each raw CSV file: its runs and their ids, its rejected lines, and its header's faults."""
+    store = DeliveryStore(spark, new_location(spark, "deliveries"))
+    store.add_lines(read_table(spark, data_dir, "production_csv"))
+    return store.read_ledger()
+
+
+_CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+
+# Unlike the load, this tells whole numbers from others only to the precision of a double.
+INGEST_FILE_LEDGER_SQL = rf"""
+    WITH wanted AS (
+        SELECT unnest({list(CSV_HEADERS.values())}) AS heading, unnest(range({len(CSV_HEADERS)})) AS place,
+            unnest({[kind.simpleString() for kind in RUN_TYPES.values()]}) AS kind
+    ), split AS (
+        SELECT *, if(line_no = 1, regexp_replace(line_text, '^' || chr(65279), ''), line_text) AS bare,
+            if(regexp_full_match(bare, '{_CSV_FIELD}(,{_CSV_FIELD})*'), [
+                if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
+                FOR field IN regexp_extract_all(',' || bare, ',{_CSV_FIELD}', 1)], NULL) AS fields
+        FROM production_csv
+    ), headers AS (
+        SELECT file_name, any_value(fields) AS headings,
+            string_agg(heading, ',' ORDER BY place) FILTER (mentions = 0) AS missing_columns,
+            string_agg(heading, ',' ORDER BY place) FILTER (mentions > 1) AS repeated_columns
+        FROM (
+            SELECT *, coalesce(len([field FOR field IN fields IF field = heading]), 0) AS mentions
+            FROM split, wanted WHERE line_no = 1)
+        GROUP BY file_name
+    ), verdicts AS (
+        SELECT file_name, line_no, min(CASE
+            WHEN headings IS NULL OR coalesce(missing_columns, repeated_columns) IS NOT NULL THEN 'bad_header'
+            WHEN len(fields) IS DISTINCT FROM len(headings) THEN 'bad_shape'
+            WHEN kind = 'string' OR field IN ('', 'NaN') THEN 'run'
+            WHEN kind = 'date' THEN if(try_cast(field AS DATE)::VARCHAR = field AND len(field) = 10, 'run', 'bad_value')
+            WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(amount)
+                AND (kind = 'double' OR amount = floor(amount) AND abs(amount) < 2 ** 63) THEN 'run'
+            ELSE 'bad_value' END) AS verdict
+        FROM (
+            SELECT *, fields[list_position(headings, heading)] AS field, try_cast(field AS DOUBLE) AS amount
+            FROM split LEFT JOIN headers USING (file_name), wanted WHERE line_no > 1 AND line_text != '')
+        GROUP BY file_name, line_no
+    ), counted AS (
+        SELECT file_name, max(line_no) AS last_line_no, count(*) FILTER (verdict = 'run') AS runs,
+            count(*) FILTER (verdict = 'bad_header') AS bad_header,
+            count(*) FILTER (verdict = 'bad_shape') AS bad_shape, count(*) FILTER (verdict = 'bad_value') AS bad_value
+        FROM production_csv LEFT JOIN verdicts USING (file_name, line_no) GROUP BY file_name
+    )
+    SELECT counted.*, (sum(runs) OVER (ORDER BY file_name) - nullif(runs, 0))::BIGINT AS first_production_id,
+        first_production_id + runs - 1 AS last_production_id, missing_columns, repeated_columns
+    FROM counted LEFT JOIN headers USING (file_name)"""
+
+
 def production_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production table as CSV for BI tools and databases, with every value and id intact."""
     return exports.export_production(read_runs(spark, data_dir), new_location(spark, "production"))
